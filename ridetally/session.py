@@ -26,10 +26,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ridetally").config(map=settings).getOrCreate()
 
 
-def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, memory: str = "8g", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
