@@ -1,14 +1,51 @@
 """What the audits return, stated in DuckDB SQL. The tests compare the Spark jobs with it."""
 
 from ridetally.feeds.duckdb_sql import (
+    CSV_PAGE_CTES,
     DAY,
+    JSON_PAGE_CTES,
     MISSING,
     PARSED_CTES,
+    RESPONSE_CTES,
     TRANSFORM_LENIENT,
     TRANSFORM_STRICT,
 )
 from ridetally.warehouse.duckdb_sql import CENTS, KEY
 
+PAGES_TO_REFETCH = f"""
+WITH {RESPONSE_CTES},{JSON_PAGE_CTES},{CSV_PAGE_CTES},
+good AS (
+    SELECT 'subway_bus' AS feed, page_id FROM json_pages WHERE status = 'ok'
+    UNION ALL SELECT 'ferry', page_id FROM headers
+)
+SELECT feed, site_id, page_offset, count(*) AS responses,
+    count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed,
+    count(*) FILTER (http_status = 200) AS malformed, CAST(max(fetched_at) AS DATE) AS last_tried
+FROM responses
+ANTI JOIN (FROM responses SEMI JOIN good USING (feed, page_id)) USING (feed, site_id, page_offset)
+GROUP BY ALL
+"""
+
+FEED_FIELD_SPELLINGS = f"""
+WITH {RESPONSE_CTES},{JSON_PAGE_CTES},{CSV_PAGE_CTES},
+used AS (
+    SELECT 'subway_bus' AS feed, page_id, unnest(json_keys(item)) AS spelling,
+        ['date', 'subways_total_estimated_ridership', 'buses_total_estimated_ridersip'] AS wanted
+    FROM json_records
+    UNION
+    SELECT 'ferry', page_id, unnest(spellings),
+        ['date', 'whitehall_terminal', 'stgeorge_terminal', 'sailings']
+    FROM headers
+)
+SELECT feed, spelling, count(*) AS pages, CAST(min(fetched_at) AS DATE) AS first_seen,
+    CAST(max(fetched_at) AS DATE) AS last_seen,
+    CASE WHEN NOT list_contains(wanted, replace(lower(trim(spelling)), ' ', '_')) THEN 'none'
+        WHEN feed = 'ferry' OR list_contains(wanted, spelling) THEN 'all'
+        ELSE 'refresh_only' END AS read_by
+FROM used JOIN responses USING (feed, page_id) WHERE spelling IS NOT NULL
+GROUP BY ALL
+"""
+
 CLEANING_FUNNEL = f"""
 WITH {PARSED_CTES},
 sent AS (
@@ -145,6 +182,14 @@ WHERE transport_type IN ('subway', 'bus') AND year(date) BETWEEN 2020 AND 2024
 GROUP BY 1, 2, 3
 """
 
+WAREHOUSE_FRESHNESS = f"""
+SELECT *, CAST(if(last_stored > last_sent, 0, last_sent - last_stored) AS INT) AS days_behind
+FROM (SELECT site_id, transport_type, max(date) AS last_sent FROM ({TRANSFORM_STRICT}) GROUP BY ALL)
+LEFT JOIN (
+    SELECT site_id, transport_type, max(date) AS last_stored FROM daily_ridership GROUP BY ALL
+) USING (site_id, transport_type)
+"""
+
 SUMMARY_DRIFT = """
 SELECT site_id, year, transport_type,
     CASE WHEN id IS NULL THEN 'missing' WHEN days IS NULL THEN 'orphan' ELSE 'stale' END AS status,
@@ -165,7 +210,8 @@ WITH spans AS (
         lead(date) OVER (PARTITION BY site_id, transport_type ORDER BY date) - 1 AS gap_end
     FROM daily_ridership WHERE ridership IS NOT NULL
 )
-SELECT spans.*, CAST(gap_end - gap_start + 1 AS INT) AS gap_days, CAST(count(id) AS INT) AS null_rows
+SELECT spans.*, CAST(gap_end - gap_start + 1 AS INT) AS gap_days,
+    CAST(count(id) AS INT) AS null_rows
 FROM spans
 LEFT JOIN (FROM daily_ridership WHERE ridership IS NULL) blank
     ON blank.site_id = spans.site_id AND blank.transport_type = spans.transport_type

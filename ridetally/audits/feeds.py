@@ -27,8 +27,8 @@ def funnel(
     loss = F.coalesce(rules.fault, F.when(~in_years(years), "outside_years"))
     identity = [F.col("day"), *rules.riders.values(), *map(F.col, rules.identity)]
     # Rows that are already lost need no identity, so they collapse before the shuffle.
-    still_in = [F.when(F.isnull("loss"), part).alias(f"part_{n}") for n, part in enumerate(identity)]
-    copies = parse_feed(raw, feed).withColumn("loss", loss).groupBy("site_id", "loss", *still_in)
+    kept_as = [F.when(F.isnull("loss"), part).alias(f"key_{n}") for n, part in enumerate(identity)]
+    copies = parse_feed(raw, feed).withColumn("loss", loss).groupBy("site_id", "loss", *kept_as)
     outcomes = F.nvl2(
         "loss",
         F.create_map("loss", "count"),

@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.audits import feeds, stored, versions
-from ridetally.feeds.definitions import SUBWAY_BUS, read_raw, stack_feeds
+from ridetally.audits import feeds, pages, stored, versions
+from ridetally.feeds.definitions import SUBWAY_BUS, read_pages, read_raw, stack_feeds
 from ridetally.operators.columns import union_all
 from ridetally.sources.tables import read_facts, read_summary, read_table
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose every response failed or was malformed, so that their data is missing."""
+    return stack_feeds(read_pages(spark, data_dir), pages.unanswered_requests)
+
+
+def feed_field_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names that each feed has used, to notice a renamed or new one."""
+    return stack_feeds(read_pages(spark, data_dir), pages.field_spellings)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row accounted for under strict cleaning, per feed and site."""
     return stack_feeds(read_raw(spark, data_dir), feeds.funnel)
@@ -55,6 +65,11 @@ def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return stored.reconcile(raw, SUBWAY_BUS, read_facts(spark, data_dir))
 
 
+def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored facts of each site and mode lag behind its feed."""
+    return stored.freshness(read_raw(spark, data_dir), read_facts(spark, data_dir))
+
+
 def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored yearly total that is missing, orphaned or stale."""
     return stored.drift(read_facts(spark, data_dir), read_summary(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.feeds.cleaning import accepted_rows, strict
-from ridetally.feeds.definitions import Feed
+from ridetally.feeds.definitions import Feed, PerFeed
 from ridetally.functions.numbers import to_stored_ridership
-from ridetally.operators.columns import modes_to_rows
+from ridetally.operators.columns import modes_to_rows, union_all
 from ridetally.operators.keyed import first_per_key
 from ridetally.schemas import FACT_KEY, REPORTING_YEARS, SERIES_KEY, SUMMARY_KEY, YearSpan
 
@@ -36,6 +36,23 @@ def reconcile(
     )
 
 
+def freshness(raw: PerFeed, facts: DataFrame, years: YearSpan = REPORTING_YEARS) -> DataFrame:
+    """For each series that a feed reports, by how many days the stored facts lag behind it.
+
+    `last_stored` and `days_behind` are null for a series that was never loaded.
+    """
+
+    def last_sent(rows: DataFrame, feed: Feed) -> DataFrame:
+        sites = accepted_rows(rows, feed, strict, years).groupBy("site_id")
+        modes = F.explode(F.lit(list(feed.modes)))
+        return sites.agg(F.max("date").alias("last_sent")).withColumn("transport_type", modes)
+
+    sent = union_all(last_sent(rows, feed) for feed, rows in raw.items())
+    stored = facts.groupBy(*SERIES_KEY).agg(F.max("date").alias("last_stored"))
+    days_behind = F.datediff(F.greatest("last_sent", "last_stored"), "last_stored")
+    return sent.join(stored, SERIES_KEY, "left").withColumn("days_behind", days_behind)
+
+
 def drift(facts: DataFrame, summary: DataFrame) -> DataFrame:
     """The summary rows that are `missing`, an `orphan` without facts, or `stale`."""
     actual = facts.groupBy(*SUMMARY_KEY).agg(

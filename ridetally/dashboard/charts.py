@@ -77,9 +77,14 @@ def top_sites(facts: DataFrame, places: int) -> DataFrame:
     # The rank is filtered before anything else uses the window, so that each task passes on only
     # its own leaders.
     ranking = Window.partitionBy(*group).orderBy(F.desc("total_ridership"), "site_id")
-    leaders = sites.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    share_pct = percent("total_ridership", "all_riders").alias("share_pct")
-    return leaders.join(totals, group).select(*group, "place", "site_id", "total_ridership", share_pct)
+    place = F.row_number().over(ranking)
+    return (
+        sites.select(*group, place.alias("place"), "site_id", "total_ridership")
+        .where(F.col("place") <= places)
+        .join(totals, group)
+        .withColumn("share_pct", percent("total_ridership", "all_riders"))
+        .drop("all_riders")
+    )
 
 
 def _mean_per_mode(facts: DataFrame, period: Column) -> DataFrame:

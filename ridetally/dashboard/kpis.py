@@ -50,7 +50,7 @@ def headline(facts: DataFrame) -> DataFrame:
 def kpis_per_selection(facts: DataFrame, years: Sequence[int], modes: Sequence[str]) -> DataFrame:
     """The figures for every non-empty subset of `years` with every non-empty subset of `modes`."""
     if not years or not modes or len(years) + len(modes) > MAX_FILTER_CHOICES:
-        raise ValueError(f"give at least one year and one mode, {MAX_FILTER_CHOICES} at most in all")
+        raise ValueError(f"give both years and modes, at most {MAX_FILTER_CHOICES} in all")
     listed = [{"years": y, "modes": m} for y in _subsets(years) for m in _subsets(modes)]
     selections = facts.sparkSession.createDataFrame(pa.Table.from_pylist(listed))
     names = {name: F.concat_ws(",", F.col(name).cast("array<string>")) for name in listed[0]}
@@ -70,7 +70,9 @@ def kpis_per_selection(facts: DataFrame, years: Sequence[int], modes: Sequence[s
 
 def _cells(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     day = F.unix_date("date")
-    placed = as_tallies(facts).withColumns({"span": F.shiftright(day, 6), "bit": day.bitwiseAND(63)})
+    placed = as_tallies(facts).withColumns(
+        {"span": F.shiftright(day, 6), "bit": day.bitwiseAND(63)}
+    )
     most_then_earliest = to_cents("peak_riders") * 64 - F.col("bit")
     return placed.groupBy(*by, "transport_type", "span").agg(
         F.sum("ridership").alias("riders"),

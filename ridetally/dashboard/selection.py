@@ -43,7 +43,9 @@ def filter_choices(facts: DataFrame, modes: DataFrame) -> DataFrame:
         "count", F.col("year").cast("string"), F.col("transport_type").alias("mode")
     ).unpivot("count", ["year", "mode"], "kind", "choice")
     of_modes = modes.select(
-        F.lit(0).alias("count"), F.lit("mode").alias("kind"), F.col("transport_type").alias("choice")
+        F.lit(0).alias("count"),
+        F.lit("mode").alias("kind"),
+        F.col("transport_type").alias("choice"),
     )
     return (
         of_facts.withColumn("offered", F.col("kind") == "year")

@@ -4,11 +4,11 @@ Each takes one shuffle by series. A series has at most one fact per calendar day
 grows with the number of sites or with how much a site sends.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from ridetally.functions.numbers import percent_change, to_cents
+from ridetally.functions.numbers import percent_change, ratio, to_cents
 from ridetally.functions.quantiles import sorted_quantile
 from ridetally.operators.columns import compute_once
 from ridetally.schemas import FACT_KEY, SERIES_KEY, SUM_TYPE
@@ -19,24 +19,35 @@ _YEAR_OF_WEEKS = 364
 
 def trailing_averages(facts: DataFrame) -> DataFrame:
     """Each fact with the mean of its series over the 7 and the 28 calendar days ending on it."""
-    week, four_weeks = _days_back(6, 0), _days_back(27, 0)
-    with_cents = facts.select(*FACT_KEY, "ridership", to_cents("ridership").alias("cents"))
-    return _with_day_number(with_cents).select(
+
+    def over_last(days: int, total: Column) -> Column:
+        # Spark adds up a sliding frame afresh for every row, but extends a running total.
+        until_now = _series().rangeBetween(Window.unboundedPreceding, 0)
+        until_then = _series().rangeBetween(Window.unboundedPreceding, -days)
+        return total.over(until_now) - F.coalesce(total.over(until_then), F.lit(0))
+
+    sums = _with_day_number(facts).withColumn("cents", to_cents("ridership")).select(
+        *FACT_KEY,
+        "ridership",
+        *[over_last(days, F.sum("cents")).alias(f"cents_{days}d") for days in (7, 28)],
+        *[over_last(days, F.count("cents")).alias(f"values_{days}d") for days in (7, 28)],
+    )
+    return sums.select(
         *FACT_KEY,
         "ridership",
-        (F.avg("cents").over(week) / 100).alias("avg_7d"),
-        (F.avg("cents").over(four_weeks) / 100).alias("avg_28d"),
-        F.count("cents").over(four_weeks).cast("int").alias("values_28d"),
+        (ratio("cents_7d", "values_7d") / 100).alias("avg_7d"),
+        (ratio("cents_28d", "values_28d") / 100).alias("avg_28d"),
+        F.col("values_28d").cast("int"),
     )
 
 
 def like_for_like(facts: DataFrame) -> DataFrame:
     """Monthly change from the year before, over the site-days that have a value in both years."""
-    a_year_earlier = F.max("ridership").over(_days_back(_YEAR_OF_WEEKS, _YEAR_OF_WEEKS))
+    year_before = F.max("ridership").over(_series().rangeBetween(-_YEAR_OF_WEEKS, -_YEAR_OF_WEEKS))
     # Grouping by site first reuses the window's partitioning and spares a distinct count.
     per_site = (
         _with_day_number(facts.dropna(subset="ridership"))
-        .withColumn("previous", a_year_earlier)
+        .withColumn("previous", year_before)
         .dropna(subset="previous")
         .groupBy(*SERIES_KEY, F.trunc("date", "month").alias("month_start"))
         .agg(
@@ -66,7 +77,7 @@ def far_from_usual(
     at least `min_history` values.
     """
     valued = facts.dropna(subset="ridership").select(*FACT_KEY, "ridership")
-    history = F.collect_list("cents").over(_days_back(7 * weeks, 7, "weekday"))
+    history = F.collect_list("cents").over(_series("weekday").rangeBetween(-7 * weeks, -7))
     with_history = (
         _with_day_number(valued)
         .withColumns({"cents": to_cents("ridership"), "weekday": F.weekday("date")})
@@ -87,6 +98,5 @@ def _with_day_number(facts: DataFrame) -> DataFrame:
     return facts.withColumn("day_number", F.unix_date("date"))
 
 
-def _days_back(furthest: int, nearest: int, *also_equal: str) -> WindowSpec:
-    series = Window.partitionBy(*SERIES_KEY, *also_equal)
-    return series.orderBy("day_number").rangeBetween(-furthest, -nearest)
+def _series(*also_equal: str) -> WindowSpec:
+    return Window.partitionBy(*SERIES_KEY, *also_equal).orderBy("day_number")

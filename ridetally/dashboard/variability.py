@@ -11,6 +11,8 @@ from ridetally.runtime import checkpoint
 from ridetally.schemas import FACT_KEY, SERIES_KEY
 
 _MODE = ["transport_type"]
+# A sketch of this size is off by less than 0.1% of rank 99 times out of 100.
+_SKETCH_SIZE = 4096
 
 
 def box_stats(facts: DataFrame) -> DataFrame:
@@ -42,31 +44,34 @@ def outliers(facts: DataFrame) -> DataFrame:
     )
 
 
-def estimated_quartiles(facts: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each mode's quartiles per stored year and for `all` years, from one pass of sketches.
+def estimated_quartiles(facts: DataFrame) -> DataFrame:
+    """Each mode's quartiles per stored year and for `all` years, from one pass of KLL sketches.
 
-    An estimate's rank is off by at most `rank_error` times the number of values.
+    The sketches of the years are merged for the total. Counts and extremes are exact.
     """
-    estimates = F.percentile_approx(
-        F.col("ridership").cast("double"), list(QUARTILES.values()), round(1 / rank_error)
-    )
-    periods = (
+    years = (
         facts.dropna(subset="ridership")
-        .groupingSets([[*_MODE, "year"], _MODE], *_MODE, "year")
+        .groupBy(*_MODE, F.col("year").cast("string").alias("year"))
         .agg(
-            F.count("*").alias("value_count"),
-            F.min("ridership").alias("min_ridership"),
-            estimates.alias("estimates"),
-            F.max("ridership").alias("max_ridership"),
+            F.kll_sketch_agg_bigint(to_cents("ridership"), _SKETCH_SIZE).alias("sketch"),
+            F.min("ridership").alias("lowest"),
+            F.max("ridership").alias("highest"),
         )
     )
-    return periods.select(
-        *_MODE,
-        F.coalesce(F.col("year").cast("string"), F.lit("all")).alias("period"),
-        "value_count",
-        "min_ridership",
-        *[F.get("estimates", index).alias(name) for index, name in enumerate(QUARTILES)],
-        "max_ridership",
+    sketch = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    estimates = [
+        (F.kll_sketch_get_quantile_bigint(sketch, F.lit(p)) / 100).alias(name)
+        for name, p in QUARTILES.items()
+    ]
+    return (
+        years.withColumn("period", F.explode(F.array("year", F.lit("all"))))
+        .groupBy(*_MODE, "period")
+        .agg(
+            F.kll_sketch_get_n_bigint(sketch).alias("value_count"),
+            F.min("lowest").alias("min_ridership"),
+            *estimates,
+            F.max("highest").alias("max_ridership"),
+        )
     )
 
 

@@ -77,9 +77,13 @@ def accepted_rows(
 
 
 def rejected_rows(raw: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
-    """The raw rows that the policy cannot use, in any year, with the `reason`."""
+    """The raw rows that the policy cannot use, in any year, with the `reason`.
+
+    Columns that cleaning ignores, such as free-text notes, are not read; `seq` leads to them.
+    """
     judged = parse_feed(raw, feed).withColumn("reason", policy(feed).fault)
-    return judged.where(F.col("reason").isNotNull()).drop("day", *feed.counts)
+    fields = [name for name in feed.fields if name in raw.columns]
+    return judged.dropna(subset="reason").select("seq", "site_id", *fields, "reason")
 
 
 def clean_feed(
@@ -89,7 +93,13 @@ def clean_feed(
 
     Rows that give one site and day different values all stay; the loader chooses among them.
     """
-    distinct = drop_repeats(_accepted(raw, feed, policy(feed), years), "seq")
+    rules = policy(feed)
+    if rules.identity == feed.fields:
+        # Repeats are judged by their text alone, so they can go before anything is parsed.
+        texts = drop_repeats(raw.select("seq", "site_id", *feed.fields), "seq")
+        distinct = _accepted(texts, feed, rules, years)
+    else:
+        distinct = drop_repeats(_accepted(raw, feed, rules, years), "seq")
     return modes_to_rows(distinct, ["seq", "site_id", "day"], feed.modes).select(
         "transport_type",
         "seq",

@@ -34,6 +34,12 @@ class Feed:
         """All fields that are taken from a page."""
         return [*self.required_fields, *self.extras]
 
+    @property
+    def record_schema(self) -> str:
+        """The columns of an extracted record. Values stay text until they are cleaned."""
+        fields = ", ".join(f"{name} string" for name in self.fields)
+        return f"page_id bigint, record_no int, site_id bigint, {fields}"
+
     @property
     def has_terminals(self) -> bool:
         """Whether the counts are parts of one mode's total, rather than a mode each."""
@@ -80,6 +86,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> PerFeed:
     return {feed: read_table(spark, data_dir, feed.raw_table) for feed in FEEDS}
 
 
+def session_of(tables: PerFeed) -> SparkSession:
+    """The session that the tables belong to."""
+    return next(iter(tables.values())).sparkSession
+
+
 def stack_feeds(tables: PerFeed, prepare: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     """Each feed's table after `prepare`, in one table whose first column names the `feed`."""
     return union_all(

@@ -93,8 +93,8 @@ SELECT page_id, record_no, site_id, item ->> 'date' AS date,
 FROM json_records
 """
 
-EXTRACT_FERRY_FEED = r"""
-WITH bodies AS (
+CSV_PAGE_CTES = r"""
+bodies AS (
     SELECT page_id, site_id,
         [line FOR line IN regexp_split_to_array(body, '\r?\n') IF line <> ''] AS lines
     FROM (SELECT DISTINCT * FROM ferry_pages) WHERE http_status = 200
@@ -110,9 +110,14 @@ split AS (
     FROM lines
 ),
 headers AS (
-    SELECT page_id, [replace(lower(trim(name)), ' ', '_') FOR name IN fields] AS names
-    FROM split WHERE record_no = 0
-)
+    SELECT page_id, fields AS spellings,
+        [replace(lower(trim(name)), ' ', '_') FOR name IN fields] AS names
+    FROM split
+    WHERE record_no = 0 AND list_has_all(names, ['date', 'whitehall_terminal', 'stgeorge_terminal'])
+)"""
+
+EXTRACT_FERRY_FEED = f"""
+WITH {CSV_PAGE_CTES}
 SELECT page_id, CAST(record_no AS INT) AS record_no, site_id,
     fields[list_position(names, 'date')] AS date,
     fields[list_position(names, 'whitehall_terminal')] AS whitehall_terminal,
@@ -120,7 +125,7 @@ SELECT page_id, CAST(record_no AS INT) AS record_no, site_id,
     fields[list_position(names, 'sailings')] AS sailings,
     'ferry' AS transport_type
 FROM split JOIN headers USING (page_id)
-WHERE record_no > 0 AND list_has_all(names, ['date', 'whitehall_terminal', 'stgeorge_terminal'])
+WHERE record_no > 0
 """
 
 TRANSFORM_STRICT = f"WITH {STRICT_CTES} SELECT * FROM clean"

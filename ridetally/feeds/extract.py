@@ -1,17 +1,19 @@
 """The extract stage: fetched pages become raw records, and bad pages are set aside."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.feeds.definitions import Feed
+from ridetally.feeds.definitions import FEEDS, Feed, PerFeed, session_of
 from ridetally.runtime import cached, run_together
-from ridetally.sources.csv_files import land_csv
+from ridetally.sources.csv_files import read_written_csv, write_csv
 from ridetally.sources.pages import (
     bad_pages,
-    drop_good_bodies,
     page_records,
     parse_csv_pages,
     parse_json_pages,
+    records_or_body,
 )
 
 # More than any page can hold, so that one number can order records by page and then position.
@@ -30,28 +32,44 @@ def extract_feed(
 ) -> DataFrame:
     """Land the records of the good pages as CSV, quarantine the rest, and return the records.
 
-    A page stored twice counts once. Values are left as they came; a feed with only one mode is
-    tagged with it.
+    A page stored twice counts once. Values are left as they came. The records of a terminal
+    feed are tagged with its mode, which their fields do not name.
     """
-    parsed = drop_good_bodies(parse_pages(pages.dropDuplicates(["page_id"]), feed, tidy_keys))
+    parsed = records_or_body(parse_pages(pages.dropDuplicates(["page_id"]), feed, tidy_keys))
     with cached(parsed):
         records = page_records(parsed)
-        if len(feed.modes) == 1:
+        if feed.has_terminals:
             records = records.withColumn("transport_type", F.lit(*feed.modes))
-        landed, _ = run_together(
+        run_together(
             pages.sparkSession,
-            lambda: land_csv(records, f"{output_dir}/{feed.raw_table}"),
+            lambda: write_csv(records, f"{output_dir}/{feed.raw_table}"),
             lambda: quarantine(bad_pages(parsed), output_dir, feed.pages_table),
         )
-    return landed
+    return _read_records(pages.sparkSession, feed, output_dir)
 
 
-def in_page_order(records: DataFrame) -> DataFrame:
-    """Add the `seq` that cleaning orders by: page id first, then position in the page."""
-    seq = F.col("page_id").cast("decimal(19,0)") * _RECORDS_PER_PAGE_ID + F.col("record_no")
-    return records.withColumn("seq", seq.cast("decimal(30,0)"))
+def extract_feeds(pages: PerFeed, output_dir: str, tidy_keys: bool = False) -> PerFeed:
+    """Extract all feeds at once, and return their records ready for cleaning."""
+    jobs = [partial(extract_feed, pages[feed], feed, output_dir, tidy_keys) for feed in pages]
+    return dict(zip(pages, map(_in_page_order, run_together(session_of(pages), *jobs))))
+
+
+def read_extracted(spark: SparkSession, output_dir: str) -> PerFeed:
+    """The records that an earlier extract landed, ready for cleaning."""
+    return {feed: _in_page_order(_read_records(spark, feed, output_dir)) for feed in FEEDS}
 
 
 def quarantine(rows: DataFrame, output_dir: str, source: str) -> None:
     """Replace the rows of table `source` that a stage has set aside."""
     rows.write.parquet(f"{output_dir}/quarantine/{source}", "overwrite")
+
+
+def _read_records(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
+    tag = ", transport_type string" if feed.has_terminals else ""
+    return read_written_csv(spark, f"{output_dir}/{feed.raw_table}", feed.record_schema + tag)
+
+
+def _in_page_order(records: DataFrame) -> DataFrame:
+    """Add the `seq` that cleaning orders by: page id first, then position in the page."""
+    seq = F.col("page_id").cast("decimal(19,0)") * _RECORDS_PER_PAGE_ID + F.col("record_no")
+    return records.withColumn("seq", seq.cast("decimal(30,0)"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.feeds.cleaning import Policy, clean_feeds, rejected_rows, strict
-from ridetally.feeds.definitions import PerFeed
+from ridetally.feeds.definitions import PerFeed, session_of
 from ridetally.feeds.extract import quarantine
 from ridetally.operators.columns import normalize_headers
 from ridetally.runtime import run_together
@@ -60,7 +60,7 @@ def quarantine_rejected(raw: PerFeed, output_dir: str, policy: Policy) -> None:
         partial(quarantine, rejected_rows(rows, feed, policy), output_dir, feed.raw_table)
         for feed, rows in raw.items()
     ]
-    run_together(next(iter(raw.values())).sparkSession, *writes)
+    run_together(session_of(raw), *writes)
 
 
 def _with_tidy_headers(raw: PerFeed) -> PerFeed:

@@ -12,11 +12,12 @@ from ridetally.functions import ColumnOrName, as_column
 # Texts that stand for "no value" in a feed or a CSV file.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
-_YEAR = "(?!0000)[0-9]{4}"
-_TIME_OF_DAY = r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
-_YEAR_FIRST = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9](?:{_TIME_OF_DAY})?\z"
-_MONTH_FIRST = rf"\A[0-9][0-9]/[0-9][0-9]/{_YEAR}\z"
-_COUNT = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+# In Java's patterns `\d` is an ASCII digit. Midnight comes first because nearly every time is.
+_YEAR = r"(?!0000)\d\d\d\d"
+_TIME_OF_DAY = r"T00:00:00\.000|T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\d"
+_YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:{_TIME_OF_DAY})?\z"
+_MONTH_FIRST = rf"\A\d\d/\d\d/{_YEAR}\z"
+_COUNT = r"\A *+[+-]?\d++(?:\.\d++)? *+\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -27,9 +27,11 @@ def quantile_weight(run: Column, up_to: Column, size: Column, p: float) -> Colum
     return F.greatest(F.least(rank, up_to) - F.greatest(rank - 1, up_to - run), F.lit(0.0))
 
 
-def sorted_quantile(values: Column, p: float) -> Column:
-    """Quantile `p` of an ascending array without nulls; null if the array is empty."""
-    index = quantile_rank(F.size(values), p) - 1
+def sorted_quantile(
+    values: Column, p: float, first: Column | int = 0, size: Column | None = None
+) -> Column:
+    """Quantile `p` of an ascending array, or of its `size` elements from index `first` on."""
+    index = quantile_rank(F.size(values) if size is None else size, p) + (first - 1)
     below = F.get(values, F.floor(index).cast("int"))
     above = F.get(values, F.ceil(index).cast("int"))
     return below + (above - below) * (index % 1)

@@ -1,5 +1,7 @@
 """One spelling for column names and mode names."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,5 +39,6 @@ def tidy_name(name: str) -> str:
 
 
 def tidy_name_column(name: ColumnOrName) -> Column:
-    """`tidy_name` for names that are data, such as the header of a fetched page."""
-    return F.replace(normalize_text(name), F.lit(" "), F.lit("_"))
+    """`tidy_name` for names that are data, such as a page's header. Only A to Z change case."""
+    trimmed = F.btrim(name, F.lit(WHITE_SPACE))
+    return F.translate(trimmed, f"{ascii_uppercase} ", f"{ascii_lowercase}_")

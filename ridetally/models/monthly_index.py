@@ -31,9 +31,9 @@ def fit_monthly_index(facts: DataFrame, tolerance: float = 0.004) -> DataFrame:
             F.sum("total_ridership").cast("double").alias("riders"),
         )
     )
-    flat_index = F.map_from_arrays("months.month_start", F.array_repeat(F.lit(1.0), F.size("months")))
-    fit = _fit_levels(series.withColumn("index", flat_index))
-    while ((index := _fit_index(fit)).metrics["misfit"] or 0) > tolerance:
+    ones = F.array_repeat(F.lit(1.0), F.size("months"))
+    fit = _fit_levels(series.withColumn("index", F.map_from_arrays("months.month_start", ones)))
+    while (index := _fit_index(fit)).metrics["misfit"] > tolerance:
         fit = _fit_levels(index.join_to(series))
     return fit
 
@@ -68,4 +68,4 @@ def _fit_index(fit: DataFrame) -> Lookup:
             F.max(F.abs(F.col("excess") - 1)).alias("misfit"),
         )
     )
-    return Lookup(modes, ["transport_type"], misfit=F.max("misfit"))
+    return Lookup(modes, ["transport_type"], misfit=F.coalesce(F.max("misfit"), F.lit(0)))

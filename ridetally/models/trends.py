@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.dates import is_weekend
+from ridetally.operators.joins import Lookup
 from ridetally.schemas import SERIES_KEY
 
 DAYS_PER_YEAR = 365.25
@@ -22,7 +23,7 @@ def fit_trends(facts: DataFrame, min_values: int = 28) -> DataFrame:
         is_weekend("date").alias("weekend"),
         F.col("ridership").cast("double").alias("riders"),
     )
-    models = _coefficients(points).where(F.col("value_count") >= min_values)
+    models = Lookup(_coefficients(points).where(F.col("value_count") >= min_values), SERIES_KEY)
     # Residuals are summed directly; derived from the moments they would drown in rounding error
     # for a series that the model fits closely.
     fitted = (
@@ -31,7 +32,7 @@ def fit_trends(facts: DataFrame, min_values: int = 28) -> DataFrame:
         + F.zeroifnull(F.when(F.col("weekend"), F.col("weekend_effect")))
     )
     return (
-        points.join(models, SERIES_KEY)
+        models.join_to(points, hot_keys=False)
         .groupBy(*SERIES_KEY, "value_count", "level", "yearly_slope", "weekend_effect")
         .agg(F.sqrt(F.avg(F.pow(F.col("riders") - fitted, 2))).alias("rmse"))
     )

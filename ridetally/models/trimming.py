@@ -23,38 +23,48 @@ def trim_outliers(facts: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list(to_cents("ridership"))).alias("cents"))
     )
-    kept = F.col("trimmed.kept")
+    trimmed = compute_once(groups, run=_surviving_run(F.col("cents")))
+    kept = F.slice("cents", F.col("run.first") + 1, "run.size")
     kept_sum = F.aggregate(kept, F.lit(0).cast("bigint"), lambda total, value: total + value)
-    return compute_once(groups, trimmed=_trimmed(F.col("cents"))).select(
+    return trimmed.select(
         *group,
-        "trimmed.rounds",
-        F.size(kept).cast("bigint").alias("kept"),
-        (F.size("cents") - F.size(kept)).cast("bigint").alias("removed"),
+        "run.rounds",
+        F.col("run.size").cast("bigint").alias("kept"),
+        (F.size("cents") - F.col("run.size")).cast("bigint").alias("removed"),
         from_cents(F.array_min(kept)).alias("kept_min"),
         from_cents(F.array_max(kept)).alias("kept_max"),
-        (kept_sum / F.size(kept) / 100).alias("kept_mean"),
+        (kept_sum / F.col("run.size") / 100).alias("kept_mean"),
     )
 
 
-def _trimmed(values: Column) -> Column:
-    """Fold once per value: every step but the last removes one, so that is always enough."""
+def _surviving_run(values: Column) -> Column:
+    """The `first` index and `size` of what is left, and how many `rounds` removed something.
 
-    def state(kept: Column, size_before: Column, rounds: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("before"), rounds.alias("rounds"))
+    Outliers lie at the ends of the sorted array, so a step only moves two indexes. Folding over
+    the values gives one step for each, which is always enough.
+    """
+
+    def run(first: Column, size: Column, size_before: Column, rounds: Column) -> Column:
+        parts = {"first": first, "size": size, "size_before": size_before, "rounds": rounds}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
 
     def step(last: Column, _: Column) -> Column:
-        size = F.size(last.kept)
-        again = state(_within_fences(last.kept), size, last.rounds + 1)
-        return F.when(size < last.before, again).otherwise(last)
+        q1, q3 = (sorted_quantile(values, p, last.first, last.size) for p in (0.25, 0.75))
+        low, high = fences(q1, q3)
+        first = F.greatest(last.first, _count_below(values, low))
+        end = F.least(last.first + last.size, _count_below(values, F.floor(high) + 1))
+        narrowed = run(first, end - first, last.size, last.rounds + 1)
+        return F.when(last.size < last.size_before, narrowed).otherwise(last)
 
-    return F.aggregate(values, state(_within_fences(values), F.size(values), F.lit(0)), step)
+    return F.aggregate(values, run(F.lit(0), F.size(values), F.size(values) + 1, F.lit(-1)), step)
 
 
-def _within_fences(values: Column) -> Column:
-    limits = F.array(*fences(sorted_quantile(values, 0.25), sorted_quantile(values, 0.75)))
+def _count_below(values: Column, limit: Column) -> Column:
+    """How many of the sorted values lie below `limit`, by binary search."""
+    bits = F.sequence(F.log2(F.size(values)).cast("int") + 1, F.lit(0))
 
-    def inside(fence: Column) -> Column:
-        return F.filter(values, lambda value: value.between(fence[0], fence[1]))
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.pow(2, bit).cast("int")
+        return F.when(F.get(values, further - 1) < limit, further).otherwise(count)
 
-    # As the argument of a lambda, the fences are worked out once and not for every value.
-    return F.transform(F.array(limits), inside)[0]
+    return F.aggregate(bits, F.lit(0), advance)

@@ -29,10 +29,15 @@ class Lookup:
         self.key = list(key)
         self.table, self.metrics = measured(table, checkpoint, size_bytes=size, **metrics)
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join: broadcast if the table is small, else salted."""
+    def join_to(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """An inner, left, semi or anti join, which broadcasts the table if it is small enough.
+
+        A larger table is shuffled, and salted unless `rows` is known to have no `hot_keys`.
+        """
         if self.metrics["size_bytes"] <= BROADCAST_LIMIT_BYTES:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if not hot_keys:
+            return rows.join(self.table, self.key, how)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         spread = rows.withColumn("_salt", salt_of(*rows.columns))
         return spread.join(copies, [*self.key, "_salt"], how).drop("_salt")

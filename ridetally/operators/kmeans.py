@@ -6,7 +6,6 @@ Several starts are refined side by side in the same passes, and only their centr
 """
 
 import json
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,31 +15,21 @@ from ridetally.operators.columns import compute_once
 Centres = list[list[float]]
 
 _EXACT = "decimal(38,12)"
+# Squared distances count in a cost only up to this, so that their exact sum cannot overflow.
+_LARGEST_COST = 1e12
+# A squared distance that shrinks by less than this has changed by rounding alone.
+_ROUNDING_ERROR = 1e-18
 
 
-def kmeans(
-    points: DataFrame, k: int, starts: int = 8, tolerance: float = 0.002
-) -> DataFrame:
+def kmeans(points: DataFrame, k: int, starts: int = 8, tolerance: float = 0.002) -> DataFrame:
     """Add the `cluster` of each row's `point`, an array of doubles, and its `distance`.
 
     That is the distance to the mean of the cluster. At most a `tolerance` share of the points
     lies nearer to another mean. All `k` clusters are used if there are as many distinct points.
     `points` is read many times, so it should be checkpointed.
     """
-    candidates = _seed(points, k, starts)
-    centres = means = candidates[0]
-    earlier = None
-    while centres:
-        clusters = _assign(points, candidates, earlier or candidates)
-        best = min(range(starts), key=lambda start: sum(c.cost for c in clusters[start]))
-        moved, size = (sum(c[name] for c in clusters[best]) for name in ("moved", "size"))
-        all_used = earlier and len(used[best]) == len(centres)
-        if all_used and moved <= tolerance * size:
-            centres, means = earlier[best], candidates[best]
-            break
-        earlier, used = candidates, clusters
-        candidates = [_means(clusters[start], len(centres)) for start in range(starts)]
-
+    seeds = _seed(points, k, starts)
+    centres, means = _refine(points, seeds, tolerance) if seeds[0] else ([], [])
     assigned = compute_once(points, cluster=_nearest(_gaps(_literal([centres])[0])))
     own_gap = F.get(_gaps(_literal([means])[0]), "cluster")
     return assigned.withColumn("distance", F.sqrt(own_gap))
@@ -59,11 +48,30 @@ def _seed(points: DataFrame, k: int, starts: int) -> list[Centres]:
     return candidates
 
 
+def _refine(
+    points: DataFrame, candidates: list[Centres], tolerance: float
+) -> tuple[Centres, Centres]:
+    """Lloyd's steps until the best start settles: its last centres, and their clusters' means."""
+    k = len(candidates[0])
+    clusters = _assign(points, candidates, candidates)
+    while True:
+        means = [_means(of_start, k) for of_start in clusters]
+        regrouped = _assign(points, means, candidates)
+        costs = [sum(cluster.cost for cluster in of_start) for of_start in regrouped]
+        best = costs.index(min(costs))
+        moved = sum(cluster.moved for cluster in regrouped[best])
+        size = sum(cluster.size for cluster in regrouped[best])
+        if len(clusters[best]) == k and moved <= tolerance * size:
+            return candidates[best], means[best]
+        candidates, clusters = means, regrouped
+
+
 def _assign(
     points: DataFrame, candidates: list[Centres], earlier: list[Centres]
-) -> dict[int, list[Row]]:
+) -> list[list[Row]]:
     """Each start's clusters: size, sum, cost, outermost point, and how many points moved in."""
     gap, earlier_gaps = F.array_min("gaps"), _gaps(_literal(earlier)[F.col("start")])
+    has_moved = F.get("gaps", _nearest(earlier_gaps)) - gap > _ROUNDING_ERROR
     dimensions = range(len(candidates[0][0]))
     summed = F.array(*[F.sum(F.get("point", axis).cast(_EXACT)) for axis in dimensions])
     clusters = (
@@ -72,15 +80,13 @@ def _assign(
         .agg(
             F.count("*").alias("size"),
             summed.alias("sums"),
-            F.sum(gap.try_cast(_EXACT)).alias("cost"),
+            F.sum(F.least(gap, F.lit(_LARGEST_COST)).cast(_EXACT)).alias("cost"),
             F.max(F.struct(gap.alias("gap"), "point")).alias("outermost"),
-            F.count_if(F.get("gaps", _nearest(earlier_gaps)) > gap).alias("moved"),
+            F.count_if(has_moved).alias("moved"),
         )
     )
-    per_start = defaultdict(list)
-    for cluster in clusters.collect():
-        per_start[cluster.start].append(cluster)
-    return per_start
+    found = clusters.collect()
+    return [[c for c in found if c.start == start] for start in range(len(candidates))]
 
 
 def _means(clusters: list[Row], k: int) -> Centres:

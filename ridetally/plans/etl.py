@@ -2,17 +2,15 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.feeds.cleaning import lenient, strict
-from ridetally.feeds.definitions import FEEDS, Feed, PerFeed
-from ridetally.feeds.extract import extract_feed, in_page_order
-from ridetally.feeds.transform import transform
-from ridetally.runtime import run_together
+from ridetally.feeds.definitions import read_pages
+from ridetally.feeds.extract import extract_feeds
+from ridetally.feeds.transform import transform, transform_without_file
+from ridetally.runtime import cached
 from ridetally.schemas import REPORTING_YEARS, YearSpan
-from ridetally.sources.tables import read_table
 from ridetally.warehouse.changes import LoadReport
 from ridetally.warehouse.lines import Batch
 from ridetally.warehouse.loads import load_if_changed, replace_all
@@ -53,10 +51,12 @@ def run_etl(
     raises, so the later ones do not run, and running the job again is always safe. Feeds that
     clean down to nothing may start a warehouse, but not empty one.
     """
-    clean = transform(_extract(spark, input_dir, output_dir), output_dir, strict, years)
+    raw = extract_feeds(read_pages(spark, input_dir), output_dir)
+    clean = transform(raw, output_dir, strict, years)
     warehouse = Warehouse(spark, f"{output_dir}/warehouse")
     is_first_run = warehouse.snapshot().number == 0
-    load = load_if_changed(warehouse, _as_batch(clean, input_dir), allow_empty=is_first_run)
+    with cached(clean):
+        load = load_if_changed(warehouse, _as_batch(clean, input_dir), allow_empty=is_first_run)
     row_counts = dict(warehouse.row_counts().collect())
     log.info("rows stored: %s", row_counts)
     return EtlResult(warehouse, load, row_counts)
@@ -72,29 +72,20 @@ def refresh(
     """Replace the warehouse's facts and summary by the pages in `input_dir`, cleaned leniently.
 
     Meant to stand behind a button, so a failure is reported and not raised. The earlier tables
-    then stay in force. Raw feeds, clean file and quarantine go to `output_dir`.
+    then stay in force. Raw feeds and quarantine go to `output_dir`.
     """
     fetched, stage = 0, "read the feeds"
     try:
-        raw = _extract(warehouse.spark, input_dir, output_dir, tidy_keys=True)
-        batch = _as_batch(transform(raw, output_dir, lenient, years), input_dir)
-        fetched, stage = batch.row_count, "replace the stored facts"
-        load = replace_all(warehouse, batch, allow_empty)
+        raw = extract_feeds(read_pages(warehouse.spark, input_dir), output_dir, tidy_keys=True)
+        with cached(transform_without_file(raw, output_dir, lenient, years)) as clean:
+            batch = _as_batch(clean, input_dir)
+            fetched, stage = batch.row_count, "replace the stored facts"
+            load = replace_all(warehouse, batch, allow_empty)
     except Exception as error:
         log.exception("could not %s", stage)
         return RefreshResult(fetched, f"Could not {stage}: {error}", error)
     return RefreshResult(fetched, f"{fetched:,} rows fetched, {load.inserted:,} facts stored.")
 
 
-def _extract(
-    spark: SparkSession, input_dir: str, output_dir: str, tidy_keys: bool = False
-) -> PerFeed:
-    def extract(feed: Feed) -> DataFrame:
-        pages = read_table(spark, input_dir, feed.pages_table)
-        return in_page_order(extract_feed(pages, feed, output_dir, tidy_keys))
-
-    return dict(zip(FEEDS, run_together(spark, *[partial(extract, feed) for feed in FEEDS])))
-
-
 def _as_batch(clean: DataFrame, source: str) -> Batch:
     return Batch.of(clean.withColumnRenamed("seq", "line_no"), source)

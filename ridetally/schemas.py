@@ -16,6 +16,9 @@ YEARLY_TOTAL_TYPE = "decimal(15,2)"
 SUM_TYPE = "decimal(22,2)"
 MODE_MAX_CHARS = 20
 
+# The site of a network that reports as a whole, and so names none.
+SINGLE_SITE = 0
+
 # First and last year, both included.
 YearSpan = tuple[int, int]
 REPORTING_YEARS: YearSpan = (2020, 2024)

@@ -1,7 +1,8 @@
 """Records from the bodies of fetched pages, parsed by Spark's own expressions.
 
-A parser adds two columns to the pages. `problem` says why a page is unusable and is null for a
-good one. `records` is a good page's array of structs, with one text per requested field.
+A parser adds three columns to the pages. `problem` says why a page is unusable and is null for a
+good one. A good page has `records`, an array of structs with one text per requested field, and
+`spellings`, the names of all its fields as it writes them.
 """
 
 from collections.abc import Sequence
@@ -49,7 +50,10 @@ def parse_json_pages(pages: DataFrame, fields: Sequence[str], tidy_keys: bool =
         return F.struct(*[item[name].alias(name) for name in fields])
 
     def tidied(item: Column) -> Column:
-        names = F.transform(F.map_keys(item), tidy_name_column)
+        names = F.transform(
+            F.map_keys(item),
+            lambda key: F.when(key.isin(*fields), key).otherwise(tidy_name_column(key)),
+        )
         return F.struct(names.alias("names"), F.map_values(item).alias("texts"))
 
     def tidied_to_record(item: Column) -> Column:
@@ -59,7 +63,10 @@ def parse_json_pages(pages: DataFrame, fields: Sequence[str], tidy_keys: bool =
         records = F.transform(F.transform(objects, tidied), tidied_to_record)
     else:
         records = F.transform(objects, to_record)
-    return compute_once(pages, _outer=outer).select(*pages.columns, *_verdict(well_formed, records))
+    spellings = F.flatten(F.transform(objects, lambda item: F.map_keys(item)))
+    return compute_once(pages, _outer=outer).select(
+        *pages.columns, *_verdict(well_formed, records, spellings)
+    )
 
 
 def parse_csv_pages(pages: DataFrame, fields: Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -70,7 +77,8 @@ def parse_csv_pages(pages: DataFrame, fields: Sequence[str], required: Sequence[
     """
     lines = F.array_remove(F.split(F.when(succeeded(), F.col("body")), r"\r?\n"), "")
     split = compute_once(pages, _lines=F.transform(lines, _split_fields))
-    header = F.transform(F.get("_lines", 0), lambda name: tidy_name_column(_unquote(name)))
+    spellings = F.transform(F.get("_lines", 0), _unquote)
+    header = F.transform(spellings, tidy_name_column)
     well_formed = F.size(F.array_except(F.lit(list(required)), "_header")) == 0
 
     def to_record(line: Column) -> Column:
@@ -79,7 +87,7 @@ def parse_csv_pages(pages: DataFrame, fields: Sequence[str], required: Sequence[
 
     records = F.transform(F.slice("_lines", 2, F.size("_lines")), to_record)
     return compute_once(split, _header=header).select(
-        *pages.columns, *_verdict(well_formed, records)
+        *pages.columns, *_verdict(well_formed, records, spellings)
     )
 
 
@@ -96,14 +104,19 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     return bad.drop("records").withColumnRenamed("problem", "reason")
 
 
-def drop_good_bodies(parsed: DataFrame) -> DataFrame:
-    """Keep the body only where it gave no records, which is all that a quarantine needs."""
-    return parsed.withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
+def records_or_body(parsed: DataFrame) -> DataFrame:
+    """Just what extracting keeps of a parsed page: its records, or else its body."""
+    body = F.when(F.col("problem").isNotNull(), F.col("body"))
+    return parsed.withColumn("body", body).drop("spellings")
 
 
-def _verdict(well_formed: Column, records: Column) -> list[Column]:
+def _verdict(well_formed: Column, records: Column, spellings: Column) -> list[Column]:
     problem = F.when(~succeeded(), FAILED).when(well_formed, None).otherwise(MALFORMED)
-    return [problem.alias("problem"), F.when(well_formed, records).alias("records")]
+    return [
+        problem.alias("problem"),
+        F.when(well_formed, records).alias("records"),
+        F.when(well_formed, F.array_distinct(spellings)).alias("spellings"),
+    ]
 
 
 def _quote_fractions(body: Column) -> Column:

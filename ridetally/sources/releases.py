@@ -51,6 +51,7 @@ class Release:
     spark: SparkSession
     root: str
     number: int = 0
+    schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[Folder]] = field(default_factory=dict)
     state: dict[str, Any] = field(default_factory=dict)
 
@@ -69,19 +70,28 @@ class Release:
 
     def draft(self) -> "Draft":
         """Start the next release from this one."""
-        return Draft(self.spark, self.root, self.number + 1, dict(self.folders), dict(self.state))
+        contents = dict(self.schemas), dict(self.folders), dict(self.state)
+        return Draft(self.spark, self.root, self.number + 1, *contents)
 
 
 class Draft(Release):
     """A release in the making. It reads its own writes; nobody else does until it is published."""
 
+    def create(self, table: Table) -> None:
+        """Declare the table, empty, unless it exists. If it does, its columns must be the same."""
+        self.folders.setdefault(table.name, [])
+        if self.schemas.setdefault(table.name, table.schema) != table.schema:
+            raise ValueError(f"{table.name} has other columns: {self.schemas[table.name]}")
+
     def adopt(self, table: Table, path: str, years: Collection[int] = ()) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
+        self.create(table)
         periods = sorted(years) if table.by_year else [None]
         self.folders[table.name] = [Folder(path, year, adopted=True) for year in periods]
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add rows to a table. Returns their `row_count` and the aggregates asked for."""
+        self.create(table)
         path = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(StructType.fromDDL(table.schema))
         metrics["row_count"] = F.count("*")
@@ -98,7 +108,7 @@ class Draft(Release):
             added = [Folder(f"{path}/date_year={year}", year) for year in sorted(found["years"])]
         else:
             added = [Folder(path)] if found["row_count"] else []
-        self.folders[table.name] = self.folders.get(table.name, []) + added
+        self.folders[table.name] = self.folders[table.name] + added
         return found
 
     def clear(self, table: Table, years: Collection[int] | None = None) -> None:
@@ -110,9 +120,9 @@ class Draft(Release):
         """Put the draft in force. Fails if another run has published since it was started."""
         self.state.update(state)
         folders = {name: [f._asdict() for f in listed] for name, listed in self.folders.items()}
-        entry = {"number": self.number, "state": self.state, "folders": folders}
+        entry = dict(number=self.number, state=self.state, schemas=self.schemas, folders=folders)
         _log(self.spark, self.root).create(_entry_name(self.number), json.dumps(entry, default=str))
-        return Release(self.spark, self.root, self.number, self.folders, self.state)
+        return Release(self.spark, self.root, self.number, self.schemas, self.folders, self.state)
 
 
 def latest_release(spark: SparkSession, root: str) -> Release:
@@ -127,7 +137,7 @@ def latest_release(spark: SparkSession, root: str) -> Release:
         return Release(spark, root)
     entry = json.loads(log.read(_entry_name(number)))
     folders = {name: [Folder(**f) for f in listed] for name, listed in entry["folders"].items()}
-    return Release(spark, root, number, folders, entry["state"])
+    return Release(spark, root, number, entry["schemas"], folders, entry["state"])
 
 
 def release_log(spark: SparkSession, root: str, state_schema: str) -> DataFrame:

@@ -141,4 +141,4 @@ class RecordedService:
             .groupBy(F.col("last_page_id").alias("page_id"))
             .agg(F.count("*").alias("attempts"))
         )
-        return self.pages.dropDuplicates(["page_id"]).join(attempts, "page_id")
+        return self.pages.drop("attempts").dropDuplicates(["page_id"]).join(attempts, "page_id")

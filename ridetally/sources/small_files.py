@@ -19,6 +19,10 @@ class SmallFiles:
         """Whether the folder has a file of that name."""
         return self._system.exists(self._path(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._path("*"))]
+
     def read(self, name: str) -> str:
         """The whole text of a file."""
         with closing(self._system.open(self._path(name))) as stream:

@@ -8,10 +8,11 @@ from ridetally.feeds.cleaning import accepted_rows, lenient, rejected_rows, stri
 from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
 from ridetally.operators.columns import modes_to_rows, union_all
 from ridetally.runtime import cached
-from ridetally.schemas import FACT_KEY, REPORTING_YEARS, YearSpan
+from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import start
 from ridetally.streaming.sinks import KeyedTable, exactly_once
+from ridetally.streaming.state import first_sightings
 
 CLEAN_VALUES = Table(
     "clean_ridership",
@@ -35,7 +36,7 @@ def start_cleaning(
         return modes_to_rows(accepted_rows(rows, feed, lenient, years), _SITE_DAY, feed.modes)
 
     def rejects(rows: DataFrame, feed: Feed) -> DataFrame:
-        raw_row = F.to_json(F.struct(*rows.columns)).alias("raw_row")
+        raw_row = F.to_json(F.struct("site_id", *feed.required_fields)).alias("raw_row")
         return rejected_rows(rows, feed, lenient).select("seq", "reason", raw_row)
 
     def write(rows: DataFrame, draft: Draft) -> None:
@@ -43,14 +44,9 @@ def start_cleaning(
             draft.append(CLEAN_VALUES, rows.where(F.isnull("reason")))
             draft.append(REJECTED_ROWS, rows.where(F.isnotnull("reason")))
 
-    unseen = (
-        union_all(values(rows, feed) for feed, rows in raw.items())
-        # State compares keys byte by byte; adding 0.0 turns -0.0 into 0.0.
-        .withColumn("ridership", F.col("ridership") + 0.0)
-        .dropDuplicates([*FACT_KEY, "ridership"])
-        .withColumn("year", F.year("date"))
-    )
-    writer = union_all([unseen, stack_feeds(raw, rejects)]).writeStream
+    sent = union_all(values(rows, feed) for feed, rows in raw.items())
+    unseen = first_sightings(sent).withColumn("year", F.year("date"))
+    writer = union_all([unseen, stack_feeds(raw, rejects)]).writeStream.outputMode("update")
     writer = writer.foreachBatch(exactly_once(output_dir, write))
     return start(unseen.sparkSession, writer, f"{output_dir}/checkpoint", every)
 

@@ -9,10 +9,11 @@ from ridetally.feeds.extract import parse_pages
 from ridetally.functions.numbers import percent
 from ridetally.runtime import cached, run_together
 from ridetally.schemas import PAGE_SCHEMA
-from ridetally.sources.pages import bad_pages, drop_good_bodies, page_records, succeeded
+from ridetally.sources.pages import bad_pages, page_records, records_or_body, succeeded
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import start
 from ridetally.streaming.sinks import exactly_once
+from ridetally.streaming.state import first_sightings
 
 PAGE_LEDGER = Table("page_ledger", "page_id bigint, site_id bigint, status string, records bigint")
 BAD_PAGES = Table("quarantine", f"{PAGE_SCHEMA}, reason string")
@@ -25,8 +26,7 @@ FEED_HEALTH = Table(
 
 def raw_records(feed: Feed) -> Table:
     """The table to which `start_extracting` appends a feed's records."""
-    fields = ", ".join(f"{name} string" for name in feed.fields)
-    return Table(feed.raw_table, f"page_id bigint, record_no int, site_id bigint, {fields}")
+    return Table(feed.raw_table, feed.record_schema)
 
 
 def start_extracting(
@@ -34,30 +34,36 @@ def start_extracting(
 ) -> StreamingQuery:
     """Append the records of each new page, quarantine bad pages, and note all in a ledger.
 
-    Spark's state remembers the page ids seen, so a page that comes again is not even parsed.
+    A page that the ledger already has is not even parsed. Page ids rise with time, so looking
+    up the range of a batch skips most of the ledger's files.
     """
 
-    def write(new_pages: DataFrame, draft: Draft) -> None:
-        with cached(drop_good_bodies(parse_pages(new_pages, feed))) as parsed:
+    def write(arrived: DataFrame, draft: Draft) -> None:
+        id_range = arrived.select(F.min("page_id"), F.max("page_id")).first()
+        seen = draft.read(PAGE_LEDGER).where(F.col("page_id").between(*id_range))
+        new_pages = arrived.dropDuplicates(["page_id"]).join(seen, "page_id", "left_anti")
+        with cached(records_or_body(parse_pages(new_pages, feed))) as parsed:
             status = F.coalesce("problem", F.lit("ok"))
             records = F.zeroifnull(F.array_size("records"))
-            # The first write fills the cache, so that the state is updated only once.
-            draft.append(PAGE_LEDGER, parsed.withColumns({"status": status, "records": records}))
+            ledger = parsed.withColumns({"status": status, "records": records})
             run_together(
                 draft.spark,
                 lambda: draft.append(raw_records(feed), page_records(parsed)),
                 lambda: draft.append(BAD_PAGES, bad_pages(parsed)),
+                lambda: draft.append(PAGE_LEDGER, ledger),
             )
 
-    writer = pages.dropDuplicates(["page_id"]).writeStream
-    writer = writer.foreachBatch(exactly_once(output_dir, write))
+    writer = pages.writeStream.foreachBatch(exactly_once(output_dir, write))
     return start(pages.sparkSession, writer, f"{output_dir}/checkpoint", every)
 
 
 def start_watching_health(
     pages: PerFeed, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each feed's daily counts of responses, failures and timeouts. Bodies are not read."""
+    """Keep each feed's daily counts of responses, failures and timeouts.
+
+    A response that comes again counts once. Bodies are not read.
+    """
     counts = ["responses", "failures", "timeouts"]
 
     def as_counts(responses: DataFrame, _: Feed) -> DataFrame:
@@ -80,6 +86,7 @@ def start_watching_health(
         draft.clear(FEED_HEALTH)
         draft.append(FEED_HEALTH, days.withColumn("failure_pct", percent("failures", "responses")))
 
-    responses = stack_feeds(pages, as_counts).dropDuplicates(["feed", "page_id"])
-    writer = responses.writeStream.foreachBatch(exactly_once(output_dir, write))
+    responses = first_sightings(stack_feeds(pages, as_counts))
+    writer = responses.writeStream.outputMode("update")
+    writer = writer.foreachBatch(exactly_once(output_dir, write))
     return start(responses.sparkSession, writer, f"{output_dir}/checkpoint", every)

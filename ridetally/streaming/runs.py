@@ -36,11 +36,11 @@ def start(
     up. Settings that the session leaves open are chosen here, for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
+        for key in left_open:
+            spark.conf.set(key, _STATE_SETTINGS[key])
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
     finally:
-        for key in defaults:
+        for key in left_open:
             spark.conf.unset(key)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from ridetally.sources.releases import Draft, Release, Table, latest_release
 
-# Changes are folded into a keyed table once they reach this share of it, or this many folders.
-_FOLD_AT_SHARE = 0.25
-_FOLD_AT_FOLDERS = 64
+# A keyed table is rewritten once its pending changes reach this share of it, or this many folders.
+_REWRITE_AT_SHARE = 0.25
+_REWRITE_AT_FOLDERS = 64
 
 
 def exactly_once(
@@ -56,17 +56,15 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Merge in changes that have one row per key."""
-        name = self.table.name
-        folded, pending = draft.state.get(name, (0, 0))
-        pending += draft.append(self.table, changes)["row_count"]
+        merged_rows, pending_rows = draft.state.get(self.table.name, (0, 0))
         folders = self._folder_count(draft)
-        if folders <= 1:
-            folded, pending = folded + pending, 0
-        elif pending >= folded * _FOLD_AT_SHARE or folders > _FOLD_AT_FOLDERS:
-            merged = self.read(draft)
+        if pending_rows < merged_rows * _REWRITE_AT_SHARE and folders < _REWRITE_AT_FOLDERS:
+            pending_rows += draft.append(self.table, changes)["row_count"]
+        else:
+            whole = self.merge(draft.read(self.table).unionByName(changes)) if folders else changes
             draft.clear(self.table)
-            folded, pending = draft.append(self.table, merged)["row_count"], 0
-        draft.state[name] = (folded, pending)
+            merged_rows, pending_rows = draft.append(self.table, whole)["row_count"], 0
+        draft.state[self.table.name] = (merged_rows, pending_rows)
 
     def _folder_count(self, stored: Release) -> int:
         return len(stored.folders.get(self.table.name, []))

@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 class LoadReport:
     """What a load did. The latest report is the state from which the next load is decided."""
 
+    load_no: int
     decision: str
     finished_at: str
     inserted: int
@@ -51,6 +52,8 @@ class Change:
         self.warehouse = warehouse
         self.before = warehouse.snapshot()
         self.draft = self.before.draft()
+        for table in ID_COLUMNS:
+            self.draft.create(table)
         self._last_ids = {table.name: last_id(self.before, table) for table in ID_COLUMNS}
         self._inserted = 0
         self._in_written_years = F.lit(False)
@@ -91,6 +94,7 @@ class Change:
         )
         ridership = F.nvl2("new", "new.ridership", "ridership")
         is_unchanged = F.col("id").isNotNull() & ridership.eqNullSafe(F.col("ridership"))
+        load_no = F.when(is_unchanged, F.col("load_no")).otherwise(self.draft.number)
         self.clear_facts(years)
         self._write_facts(
             merged.select(
@@ -98,7 +102,7 @@ class Change:
                 *FACT_KEY,
                 ridership.alias("ridership"),
                 F.coalesce("year", "new.year").alias("year"),
-                F.when(is_unchanged, F.col("load_no")).otherwise(self.draft.number).alias("load_no"),
+                load_no.alias("load_no"),
             )
         )
 
@@ -143,6 +147,7 @@ class Change:
         size = self.draft.state.get("size", {})
         of_batch = ("source", "fingerprint", "row_count", "offered", "invalid_rows")
         report = LoadReport(
+            load_no=self.draft.number,
             decision=decision,
             finished_at=datetime.now(UTC).isoformat(timespec="milliseconds"),
             inserted=self._inserted,
@@ -151,7 +156,7 @@ class Change:
             **({name: getattr(batch, name) for name in of_batch} if batch else {}),
         )
         self.draft.publish(last_ids=self._last_ids, load=asdict(report))
-        log.info("load %d of %s: %s", self.draft.number, self.warehouse.root, report)
+        log.info("%s: %s", self.warehouse.root, report)
         return report
 
     def _new_id(self, table: Table) -> Column:

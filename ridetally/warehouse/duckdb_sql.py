@@ -99,7 +99,8 @@ UNION ALL SELECT {KEY}, ridership, year FROM winners WHERE year(date) = 2023
 REGISTER_TRANSPORT_TYPES_WITHOUT_IDS = """
 SELECT transport_type, false AS is_new FROM transport_types
 UNION ALL
-SELECT DISTINCT transport_type, true FROM load_batch ANTI JOIN transport_types USING (transport_type)
+SELECT DISTINCT transport_type, true
+FROM load_batch ANTI JOIN transport_types USING (transport_type)
 WHERE length(transport_type) <= 20
 """
 

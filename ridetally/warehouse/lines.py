@@ -17,7 +17,7 @@ from ridetally.operators.columns import normalize_text_columns
 from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.keyed import first_per_key
 from ridetally.operators.ordering import rows_after, with_position
-from ridetally.schemas import FACT_COLUMNS, FACT_KEY, MODE_MAX_CHARS
+from ridetally.schemas import FACT_COLUMNS, FACT_KEY, MODE_MAX_CHARS, SINGLE_SITE
 from ridetally.sources.csv_files import scan_csv
 
 LINE_COLUMNS = ["line_no", *FACT_COLUMNS]
@@ -80,6 +80,12 @@ def normalize_modes(lines: DataFrame) -> DataFrame:
     ).drop("_given")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a clean file: Parquet if the path ends in `.parquet`, else CSV."""
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_parquet else read_csv_lines(spark, path)
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines from CSV files with a header, binding columns by their tidied names.
 
@@ -88,6 +94,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     ridership is an error, since null would be stored as a day without a count.
     """
     texts = scan_csv(spark, path)
+    if "site_id" not in texts.columns:
+        texts = texts.withColumn("site_id", F.lit(SINGLE_SITE))
     order = next((name for name in ("line_no", "seq") if name in texts.columns), None)
     if order is None:
         # Such a scan never splits a file, so the generated ids rise through each one.

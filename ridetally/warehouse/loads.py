@@ -9,7 +9,9 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridetally.operators.joins import BROADCAST_LIMIT_BYTES
 from ridetally.operators.keyed import first_per_key, last_per_key
 from ridetally.runtime import run_together
 from ridetally.schemas import FACT_KEY
@@ -20,12 +22,19 @@ from ridetally.warehouse.tables import FACTS, Warehouse
 
 FULL, INCREMENTAL, SKIP = "full", "incremental", "skip"
 
+# The key of a valid line takes at most 128 bytes, since its mode has at most 20 characters.
+SMALL_BATCH_LINES = BROADCAST_LIMIT_BYTES // 128
+
 
 def append_unseen(warehouse: Warehouse, batch: Batch) -> LoadReport:
     """Insert the first line of each key that is not stored yet. Stored facts are not touched."""
 
     def store(change: Change, valid: DataFrame) -> None:
-        change.insert_facts(unseen_facts(valid, change.before.read(FACTS, batch.years)))
+        stored = change.before.read(FACTS, batch.years)
+        if batch.offered <= SMALL_BATCH_LINES:
+            # Sent to the scan, the batch's keys spare the stored facts a shuffle.
+            stored = stored.join(F.broadcast(valid.select(*FACT_KEY)), FACT_KEY, "left_semi")
+        change.insert_facts(unseen_facts(valid, stored))
         change.upsert_summary()
 
     return _load(warehouse, batch, INCREMENTAL, store)

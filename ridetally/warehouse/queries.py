@@ -5,16 +5,14 @@ starts empty or from the folder's stored tables, and returns what that warehouse
 """
 
 import logging
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.columns import union_all
-from ridetally.runtime import is_local, new_folder
+from ridetally.runtime import new_folder
 from ridetally.schemas import FACT_COLUMNS, FACT_KEY, SUMMARY_KEY
-from ridetally.sources.database import Database
+from ridetally.sources.database import Database, in_process_database
 from ridetally.sources.tables import read_facts, read_modes, read_summary, read_table
 from ridetally.warehouse import loads
 from ridetally.warehouse.constraints import broken_rules, table_health
@@ -23,6 +21,7 @@ from ridetally.warehouse.export import export_tables, scan_tables
 from ridetally.warehouse.lines import (
     Batch,
     normalize_modes,
+    read_lines,
     rejection_reason,
     unseen_facts,
     valid_lines,
@@ -32,13 +31,15 @@ from ridetally.warehouse.tables import FACTS, MODES, SUMMARY, Warehouse, last_id
 
 log = logging.getLogger(__name__)
 
+BATCH_FILE = "load_batch.parquet"
 DATABASE_URL_SETTING = "spark.ridetally.jdbc.url"
 
 
-def load_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the batch into an empty warehouse, and return the stored facts."""
+def load_first_run(spark: SparkSession, data_dir: str, file: str = BATCH_FILE) -> DataFrame:
+    """Load a Parquet or CSV `file` into an empty warehouse, and return the stored facts."""
     warehouse = _empty_warehouse(spark)
-    loads.load_if_changed(warehouse, _batch(spark, data_dir), allow_empty=True)
+    batch = Batch.of(read_lines(spark, f"{data_dir}/{file}"), source=file)
+    loads.load_if_changed(warehouse, batch, allow_empty=True)
     log.info("rows stored: %s", dict(warehouse.row_counts().collect()))
     return warehouse.read(FACTS).select("id", *FACT_COLUMNS)
 
@@ -167,25 +168,18 @@ def database_write_and_scan(
     The default is the session's `spark.ridetally.jdbc.url`. Without that, a local session uses
     an in-memory database that only its own process sees, and a cluster session fails.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or _in_process_database(spark)
-    database = Database(spark, url)
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    database = Database(spark, url) if url else in_process_database(spark)
     export_tables(database, *_stored_tables(spark, data_dir))
     return scan_tables(database)
 
 
-def _in_process_database(spark: SparkSession) -> str:
-    if not is_local(spark):
-        raise ValueError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:ridership{uuid.uuid4().hex};create=true"
-
-
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "load_batch")
+    return read_lines(spark, f"{data_dir}/{BATCH_FILE}")
 
 
 def _batch(spark: SparkSession, data_dir: str) -> Batch:
-    return Batch.of(_lines(spark, data_dir), source="load_batch")
+    return Batch.of(_lines(spark, data_dir), source=BATCH_FILE)
 
 
 def _stored_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.columns import union_all
-from ridetally.schemas import FACT_SCHEMA, MODE_SCHEMA, SUMMARY_SCHEMA
+from ridetally.schemas import FACT_SCHEMA, MODE_SCHEMA, SUM_TYPE, SUMMARY_SCHEMA
 from ridetally.sources.releases import Release, Table, latest_release, release_log
 from ridetally.sources.tables import table_path
 
@@ -23,9 +23,9 @@ QUARANTINE = Table(
 ID_COLUMNS = {MODES: "transport_type_id", FACTS: "id", SUMMARY: "id"}
 
 _LOGGED_LOAD = (
-    "decision string, source string, fingerprint string, row_count bigint, offered bigint, "
-    "inserted bigint, invalid_rows bigint, stored_rows bigint, stored_total string, "
-    "finished_at timestamp"
+    "load_no bigint, decision string, source string, fingerprint string, row_count bigint, "
+    "offered bigint, inserted bigint, invalid_rows bigint, stored_rows bigint, "
+    f"stored_total {SUM_TYPE}, finished_at timestamp"
 )
 
 
@@ -50,6 +50,12 @@ class Warehouse:
         """One table as of the latest load."""
         return self.snapshot().read(table)
 
+    def create_views(self) -> None:
+        """Make the tables, as of the latest load, available to `spark.sql` under their names."""
+        stored = self.snapshot()
+        for table in (*ID_COLUMNS, QUARANTINE):
+            stored.read(table).createOrReplaceTempView(table.name)
+
     def row_counts(self) -> DataFrame:
         """The `row_count` of the mode, daily and yearly tables, counted from their files."""
         stored = self.snapshot()
@@ -63,10 +69,8 @@ class Warehouse:
     def load_log(self) -> DataFrame:
         """One row per load so far, with its `load_no` and its report."""
         entries = release_log(self.spark, self.root, f"load struct<{_LOGGED_LOAD}>")
-        loads = entries.where(F.col("load").isNotNull())
-        return loads.select(F.col("number").alias("load_no"), "load.*").withColumn(
-            "stored_total", F.col("stored_total").cast("decimal(22,2)")
-        )
+        # Releases that are not loads, such as a compaction, repeat the last load's report.
+        return entries.where(F.col("load.load_no") == F.col("number")).select("load.*")
 
     def adopt(self, data_dir: str, tables: tuple[Table, ...] = tuple(ID_COLUMNS)) -> "Warehouse":
         """Start a new warehouse from existing tables, which are read in place and never changed.

@@ -1,0 +1,38 @@
+"""Housekeeping for a warehouse that has taken many loads."""
+
+from collections import Counter
+
+from ridetally.sources.small_files import SmallFiles
+from ridetally.warehouse.tables import FACTS, ID_COLUMNS, QUARANTINE, Warehouse
+
+
+def compact(warehouse: Warehouse, max_folders: int = 1) -> list[int]:
+    """Rewrite each year of facts that lies in more than `max_folders`, and return those years.
+
+    Every load adds a folder to the years it touches. The rewritten files are of even size and
+    sorted by date, so that date filters skip most of them. No row changes.
+    """
+    draft = warehouse.snapshot().draft()
+    folders = Counter(folder.year for folder in draft.folders.get(FACTS.name, []))
+    years = sorted(year for year, count in folders.items() if count > max_folders)
+    if years:
+        facts = draft.read(FACTS, years).orderBy("date", "site_id", "transport_type")
+        draft.clear(FACTS, years)
+        draft.append(FACTS, facts)
+        draft.publish()
+    return years
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders left by replaced data and failed loads. The library itself deletes nothing.
+
+    They are safe to remove once no load is running and no reader holds an older snapshot.
+    """
+    listed = warehouse.snapshot().folders.values()
+    in_use = {tuple(folder.path.split("/")[:2]) for folders in listed for folder in folders}
+    return [
+        f"{warehouse.root}/{table.name}/{name}"
+        for table in (*ID_COLUMNS, QUARANTINE)
+        for name in SmallFiles(warehouse.spark, f"{warehouse.root}/{table.name}").names()
+        if (table.name, name) not in in_use
+    ]

@@ -42,7 +42,12 @@ LINE_VALUES = [
     *[None, math.nan, math.inf, -math.inf, 1e10, 9999999999.995, 9999999999.99],
     *[0.0, -0.0, -1.0, 10.0, 10.0, 20.0, 1.005, 2.675, -0.125, 0.004],
 ]
-LINE_DATES = [None, "2020-01-01", "2021-03-01", "2022-12-31", "2023-01-01", "2023-12-31", "1969-07-20"]
+LINE_DATES = [
+    *[None, "2020-01-01", "2021-03-01", "2022-12-31"],
+    *["2023-01-01", "2023-12-31", "1969-07-20"],
+]
+TIMES = ["2020-01-02T00:00:00", "2021-03-02T23:59:59.999999", "2023-07-04T12:00:00"]
+STORED_MODES = [(2, "subway"), (5, "bus"), (9, "all null"), (11, "idle")]
 
 
 def write_tables(folder: Path, empty: bool = False) -> str:
@@ -74,7 +79,7 @@ def write_tables(folder: Path, empty: bool = False) -> str:
                 (14, 7, 2021, "one value", 3),
             ],
         ),
-        "transport_types": (MODE_SCHEMA, [(2, "subway"), (5, "bus"), (9, "all null"), (11, "idle")]),
+        "transport_types": (MODE_SCHEMA, STORED_MODES),
     }
     for name, (schema, rows) in tables.items():
         random.shuffle(rows)
@@ -86,19 +91,15 @@ def _record(random: Random) -> list[str | None]:
     def text(good: list, bad: list) -> str | None:
         return random.choice(good if random.random() < 0.8 else bad)
 
-    return [text(GOOD_DATES, BAD_DATES), text(GOOD_COUNTS, BAD_COUNTS), text(GOOD_COUNTS, BAD_COUNTS)]
-
-
-def _time(random: Random) -> str:
-    return random.choice(["2020-01-02T00:00:00", "2021-03-02T23:59:59.999999", "2023-07-04T12:00:00"])
+    return [text(GOOD_DATES, BAD_DATES), *(text(GOOD_COUNTS, BAD_COUNTS) for _ in range(2))]
 
 
 def _raw_rows(random: Random, extras: list) -> list[tuple]:
     rows = [
-        (seq**3, random.choice(SITES), *_record(random), random.choice(extras), _time(random))
-        for seq in range(-300, 900)
+        (n**3, random.choice(SITES), *_record(random), random.choice(extras), random.choice(TIMES))
+        for n in range(-300, 900)
     ]
-    never_complete = (2**62, 55, "2021-03-01", "10", None, extras[0], _time(random))
+    never_complete = (2**62, 55, "2021-03-01", "10", None, extras[0], random.choice(TIMES))
     return [*rows, never_complete]
 
 
@@ -147,7 +148,7 @@ def _pages(random: Random, body) -> list[tuple]:
             number * 2**55,
             random.choice(SITES),
             random.randrange(12) * 20,
-            _time(random),
+            random.choice(TIMES),
             random.choice(statuses),
             body(random),
         )

@@ -41,6 +41,14 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep tiny shuffles spread over several tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")

@@ -1,8 +1,10 @@
 """Building small tables, running DuckDB over a data folder, and comparing results."""
 
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -50,6 +52,12 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -80,7 +80,8 @@ def test_new_ids_follow_the_stored_ones(spark, data_dir, query, sql, table, colu
 
 def test_search_hits_are_numbered_newest_first(spark, data_dir):
     sql = dashboard_sql.SEARCH_AND_BROWSE_WITHOUT_NUMBERS
-    hits = rows_of(matching_result(spark, dashboard.search_and_browse, sql, data_dir), "row_no", "date")
+    result = matching_result(spark, dashboard.search_and_browse, sql, data_dir)
+    hits = rows_of(result, "row_no", "date")
     assert [row_no for row_no, _ in hits] == list(range(1, len(hits) + 1))
     assert [date for _, date in hits] == sorted((date for _, date in hits), reverse=True)
 

@@ -59,7 +59,8 @@ def test_trends_equal_least_squares(spark, data_dir):
     for key, values in sorted(series_of(data_dir).items()):
         if len(values) < 28:
             continue
-        design = np.array([[1, (d - values[0][0]).days / 365.25, d.weekday() > 4] for d, _ in values])
+        start = values[0][0]
+        design = np.array([[1, (d - start).days / 365.25, d.weekday() > 4] for d, _ in values])
         design = design if len(set(design[:, 2])) == 2 else design[:, :2]
         riders = np.array([float(value) for _, value in values])
         solution = np.linalg.lstsq(design, riders)[0]
@@ -115,7 +116,7 @@ def test_forecast_ahead_continues_a_weekly_pattern_on_the_days_a_series_runs():
     dates = [day("2024-01-01") + datetime.timedelta(n) for n in range(7 * 34)]
     pattern = [(1, d, "bus", 100.0 + d.weekday()) for d in dates]
     pattern += [(2, d, "ferry", 10.0 * d.weekday()) for d in dates if d.weekday() > 4]
-    known = [(0, site, d, riders, mode, 2024) for site, d, mode, riders in pattern if d < dates[-28]]
+    known = [(0, site, d, value, mode, 2024) for site, d, mode, value in pattern if d < dates[-28]]
     ahead = forecast_ahead(frame(FACT_SCHEMA, known))
     assert rows_of(ahead, *FACT_KEY, "forecast") == [row for row in pattern if row[1] >= dates[-28]]
 
