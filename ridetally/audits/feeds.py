@@ -25,17 +25,17 @@ def funnel(
     """How many of each site's rows are `kept` by cleaning, and how many are lost to each cause."""
     rules = policy(feed)
     loss = F.coalesce(rules.fault, F.when(~in_years(years), "outside_years"))
-    identity = [F.col("day"), *rules.riders.values(), *map(F.col, rules.identity)]
+    judged = parse_feed(raw, feed).withColumns({"loss": loss, **rules.riders})
     # Rows that are already lost need no identity, so they collapse before the shuffle.
-    kept_as = [F.when(F.isnull("loss"), part).alias(f"key_{n}") for n, part in enumerate(identity)]
-    copies = parse_feed(raw, feed).withColumn("loss", loss).groupBy("site_id", "loss", *kept_as)
+    identity = [F.when(F.isnull("loss"), F.col(name)).alias(name) for name in rules.identity]
     outcomes = F.nvl2(
         "loss",
         F.create_map("loss", "count"),
         F.create_map(F.lit("kept"), F.lit(1), F.lit("repeat"), F.col("count") - 1),
     )
     return (
-        copies.count()
+        judged.groupBy("site_id", "loss", *identity)
+        .count()
         .select("site_id", F.explode(outcomes).alias("outcome", "rows"))
         .where(F.col("rows") > 0)
         .groupBy("site_id", "outcome")
@@ -157,7 +157,13 @@ def _overtaken_rows(arrivals: DataFrame) -> DataFrame:
     so that one that is resent without end joins back in many tasks.
     """
     cell = [*_SENDER, "day_number", "salt"]
-    salted = arrivals.withColumns({"day_number": F.unix_date("day"), "salt": salt_of("seq")})
+    # The join would add this filter on its side alone; as it is, both sides share one shuffle.
+    salted = (
+        arrivals.withColumns({"day_number": F.unix_date("day"), "salt": salt_of("seq")})
+        .select(*cell, "seq")
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in cell))
+        .repartition(*cell)
+    )
     newest_first = Window.partitionBy(*_SENDER).orderBy(F.desc("day_number"))
     later_days = newest_first.rangeBetween(Window.unboundedPreceding, -1)
     overtaken = (

@@ -1,14 +1,15 @@
 """Audits of the stored tables: against the feeds, against each other, and against the calendar."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.feeds.cleaning import accepted_rows, strict
 from ridetally.feeds.definitions import Feed, PerFeed
 from ridetally.functions.numbers import to_stored_ridership
 from ridetally.operators.columns import modes_to_rows, union_all
-from ridetally.operators.keyed import first_per_key
-from ridetally.schemas import FACT_KEY, REPORTING_YEARS, SERIES_KEY, SUMMARY_KEY, YearSpan
+from ridetally.schemas import REPORTING_YEARS, SERIES_KEY, SUMMARY_KEY, YearSpan
+
+_OUTCOMES = ("matching", "differing", "feed_only", "stored_only")
 
 
 def reconcile(
@@ -18,21 +19,31 @@ def reconcile(
 
     The feed's figure for a day is the one a strict load would store: its first readable row's.
     """
-    first_sent = first_per_key(accepted_rows(raw, feed, strict, years), ["site_id", "date"], "seq")
-    sent = modes_to_rows(first_sent, ["seq", "site_id", "date"], feed.modes, "sent")
+
+    def outcome(mode: str) -> Column:
+        of_mode = F.col("transport_type") == mode
+        sent, is_stored = F.min_by(mode, "seq"), F.count_if(of_mode) > 0
+        stored_value = F.max(F.when(of_mode, F.col("ridership")))
+        return (
+            F.when(sent.isNull(), F.when(is_stored, "stored_only"))
+            .when(~is_stored, "feed_only")
+            .when(to_stored_ridership(sent) == stored_value, "matching")
+            .otherwise("differing")
+        )
+
     stored = facts.where(F.col("transport_type").isin(*feed.modes) & F.year("date").between(*years))
-    stored = stored.select(*FACT_KEY, "ridership", F.lit(True).alias("is_stored"))
-    in_feed, is_stored = F.isnotnull("seq"), F.isnotnull("is_stored")
-    matching = F.count_if(to_stored_ridership("sent") == F.col("ridership"))
+    # One aggregation both picks a day's first row and sets it beside the day's facts.
+    days = (
+        union_all([accepted_rows(raw, feed, strict, years), stored])
+        .groupBy("site_id", "date")
+        .agg(*[outcome(mode).alias(mode) for mode in feed.modes])
+    )
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
     return (
-        sent.join(stored, FACT_KEY, "full")
+        modes_to_rows(days, ["site_id", "date"], feed.modes, "outcome")
+        .dropna(subset="outcome")
         .groupBy("site_id", F.year("date").alias("year"), "transport_type")
-        .agg(
-            matching.alias("matching"),
-            (F.count_if(in_feed & is_stored) - matching).alias("differing"),
-            F.count_if(~is_stored).alias("feed_only"),
-            F.count_if(~in_feed).alias("stored_only"),
-        )
+        .agg(*counts)
     )
 
 

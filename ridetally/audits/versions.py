@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ridetally.functions.numbers import nan_to_null
 from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.joins import Lookup
-from ridetally.operators.keyed import first_per_key
 from ridetally.operators.ordering import with_position
 from ridetally.schemas import FACT_COLUMNS, FACT_KEY
 
@@ -36,23 +35,21 @@ def version_changes(versions: DataFrame) -> DataFrame:
 
     A key's value in a version is that of its first line, as a load would store it.
     """
-    lines = versions.select(*_VERSIONED_KEY, "line_no", nan_to_null("ridership").alias("ridership"))
-    facts = _succession(versions).join_to(first_per_key(lines, _VERSIONED_KEY, "line_no"))
-    # A fact is the new side of its own version's comparison, and the old side of the next one's.
-    sides = facts.select(
-        *FACT_KEY,
-        "ridership",
-        F.when(F.isnotnull("previous_rows"), F.col("version_no")).alias("new"),
-        F.col("next_version").alias("old"),
-    ).unpivot([*FACT_KEY, "ridership"], ["old", "new"], "side", "version_no")
+    ridership = nan_to_null("ridership").alias("ridership")
+    lines = _succession(versions).join_to(versions.select(*_VERSIONED_KEY, "line_no", ridership))
+    # A line is on the new side of its own version's comparison, and the old side of the next's.
+    own_version = F.when(F.isnotnull("previous_rows"), F.col("version_no"))
+    sides = lines.withColumns({"old": F.col("next_version"), "new": own_version}).unpivot(
+        [*FACT_KEY, "line_no", "ridership"], ["old", "new"], "side", "version_no"
+    )
     is_old = F.col("side") == "old"
     compared = (
         sides.dropna(subset="version_no")
         .groupBy(*_VERSIONED_KEY)
         .agg(
             F.when(F.bool_and(is_old), "removed").when(~F.bool_or(is_old), "added").alias("change"),
-            F.max(F.when(is_old, F.col("ridership"))).alias("old_ridership"),
-            F.max(F.when(~is_old, F.col("ridership"))).alias("new_ridership"),
+            F.min_by("ridership", F.when(is_old, F.col("line_no"))).alias("old_ridership"),
+            F.min_by("ridership", F.when(~is_old, F.col("line_no"))).alias("new_ridership"),
         )
     )
     differs = F.isnotnull("change") | ~F.equal_null("old_ridership", "new_ridership")

@@ -27,7 +27,7 @@ class Rules(NamedTuple):
     fault: Column
     # The value that the row gives each mode.
     riders: dict[str, Column]
-    # Rows of a site and day with equal riders are repeats if these columns are equal too.
+    # Rows of a site are repeats if they are equal in these columns, which may include modes.
     identity: list[str]
 
 
@@ -41,7 +41,7 @@ def strict(feed: Feed) -> Rules:
         .when(F.isnull("day"), "bad_date")
         .when(_any(F.isnull(name) for name in feed.counts), "bad_count")
     )
-    identity = [*feed.counts, *feed.extras] if feed.has_terminals else feed.fields
+    identity = ["day", *feed.counts, *feed.extras] if feed.has_terminals else feed.fields
     return Rules(fault, _mode_totals(feed, F.col), identity)
 
 
@@ -49,7 +49,7 @@ def lenient(feed: Feed) -> Rules:
     """A missing or unreadable terminal counts 0; any other unreadable count gives null riders."""
     fault = F.when(F.isnull("day"), "bad_date")
     if feed.has_terminals:
-        return Rules(fault, _mode_totals(feed, F.zeroifnull), identity=[])
+        return Rules(fault, _mode_totals(feed, F.zeroifnull), identity=["day", *feed.modes])
     fault = fault.when(_any(F.isnull(name) for name in feed.counts.values()), "missing_value")
     return Rules(fault, _mode_totals(feed, F.col), identity=feed.required_fields)
 
@@ -117,8 +117,8 @@ def clean_feeds(raw: PerFeed, policy: Policy, years: YearSpan = REPORTING_YEARS)
 
 def _accepted(raw: DataFrame, feed: Feed, rules: Rules, years: YearSpan | None) -> DataFrame:
     usable = parse_feed(raw, feed).where(rules.fault.isNull() & in_years(years))
-    riders = [value.alias(mode) for mode, value in rules.riders.items()]
-    return usable.select("seq", "site_id", "day", *riders, *rules.identity)
+    columns = dict.fromkeys(["seq", "site_id", "day", *feed.modes, *rules.identity])
+    return usable.withColumns(rules.riders).select(*columns)
 
 
 def _mode_totals(feed: Feed, count: Callable[[str], Column]) -> dict[str, Column]:

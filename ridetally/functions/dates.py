@@ -1,5 +1,7 @@
 """Calendar groupings and their labels."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ MONTH_LABELS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "
 _SATURDAY = 5
 
 
+def dated_in(date: ColumnOrName, years: Iterable[int]) -> Column:
+    """Whether the date lies in one of the years, as ranges that Spark can push into a scan."""
+    years = set(years)
+    firsts = sorted(year for year in years if year - 1 not in years)
+    lasts = sorted(year for year in years if year + 1 not in years)
+    inside = F.lit(False)
+    for first, last in zip(firsts, lasts):
+        ends = F.expr(f"make_date({first:d}, 1, 1)"), F.expr(f"make_date({last:d}, 12, 31)")
+        inside |= as_column(date).between(*ends)
+    return inside
+
+
 def is_weekend(date: ColumnOrName) -> Column:
     """Whether the date is a Saturday or a Sunday. Holidays play no part."""
     return F.weekday(date) >= _SATURDAY

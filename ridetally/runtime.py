@@ -1,8 +1,9 @@
 """What jobs need from the cluster: a shared folder, checkpoints and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -12,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark does not merge small shuffle partitions under a cache.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_SETTINGS_LOCK = threading.Lock()
+
 Result = TypeVar("Result")
 
 
@@ -55,10 +60,25 @@ def measured(
     return result, observation.get
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a brief block, those of the settings that the session has left open."""
+    with _SETTINGS_LOCK:
+        left_open = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions in the block. Blocks lost with an executor are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

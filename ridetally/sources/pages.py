@@ -57,7 +57,8 @@ def parse_json_pages(pages: DataFrame, fields: Sequence[str], tidy_keys: bool =
         return F.struct(names.alias("names"), F.map_values(item).alias("texts"))
 
     def tidied_to_record(item: Column) -> Column:
-        return F.struct(*[_named(item.names, item.texts, name).alias(name) for name in fields])
+        texts = {name: F.get(item.texts, _index_of(item.names, name)) for name in fields}
+        return F.struct(*[text.alias(name) for name, text in texts.items()])
 
     if tidy_keys:
         records = F.transform(F.transform(objects, tidied), tidied_to_record)
@@ -76,17 +77,22 @@ def parse_csv_pages(pages: DataFrame, fields: Sequence[str], required: Sequence[
     malformed. Empty fields, and those that the header or a short line lacks, are null.
     """
     lines = F.array_remove(F.split(F.when(succeeded(), F.col("body")), r"\r?\n"), "")
-    split = compute_once(pages, _lines=F.transform(lines, _split_fields))
-    spellings = F.transform(F.get("_lines", 0), _unquote)
+    spellings = F.transform(_split_fields(F.get("_lines", 0)), _unquote)
     header = F.transform(spellings, tidy_name_column)
-    well_formed = F.size(F.array_except(F.lit(list(required)), "_header")) == 0
+    indexes = F.struct(*[_index_of(header, name).alias(name) for name in fields])
+    well_formed = F.array_min(F.array(*[f"_indexes.{name}" for name in required])) >= 0
 
-    def to_record(line: Column) -> Column:
-        texts = {name: _unquote(_named(F.col("_header"), line, name)) for name in fields}
-        return F.struct(*[text.alias(name) for name, text in texts.items()])
+    def pick(line: Column) -> Column:
+        return F.transform(F.array(*[F.get(line, f"_indexes.{name}") for name in fields]), _unquote)
+
+    def to_record(texts: Column) -> Column:
+        return F.struct(*[texts[place].alias(name) for place, name in enumerate(fields)])
 
-    records = F.transform(F.slice("_lines", 2, F.size("_lines")), to_record)
-    return compute_once(split, _header=header).select(
+    # Each step is its own `transform`, since Spark shares no subexpressions inside a lambda.
+    records = F.slice("_lines", 2, F.size("_lines"))
+    for step in (_split_fields, pick, to_record):
+        records = F.transform(records, step)
+    return compute_once(compute_once(pages, _lines=lines), _indexes=indexes).select(
         *pages.columns, *_verdict(well_formed, records, spellings)
     )
 
@@ -125,9 +131,9 @@ def _quote_fractions(body: Column) -> Column:
     return F.when(body.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), quoted).otherwise(body)
 
 
-def _named(names: Column, values: Column, name: str) -> Column:
-    """The value at the first place where `names` holds `name`, or null."""
-    return F.get(values, F.array_position(names, name).cast("int") - 1)
+def _index_of(names: Column, name: str) -> Column:
+    """The index of the first `name`, or -1, at which `get` gives null."""
+    return F.array_position(names, name).cast("int") - 1
 
 
 def _split_fields(line: Column) -> Column:

@@ -10,14 +10,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridetally.functions.dates import dated_in
 from ridetally.operators.columns import union_all
 from ridetally.runtime import measured
 from ridetally.sources.small_files import SmallFiles
@@ -64,7 +63,7 @@ class Release:
         if adopted := [folder for folder in wanted if folder.adopted]:
             rows = reader.parquet(adopted[0].path)
             if table.by_year:
-                rows = rows.where(reduce(or_, [dated_in(folder.year) for folder in adopted]))
+                rows = rows.where(dated_in("date", [folder.year for folder in adopted]))
             parts.append(rows)
         return union_all(parts) if parts else empty_table(self.spark, table.schema)
 
@@ -148,11 +147,6 @@ def release_log(spark: SparkSession, root: str, state_schema: str) -> DataFrame:
     return empty_table(spark, schema).select("number", "state.*")
 
 
-def dated_in(year: int) -> Column:
-    """`year(date) = year`, written as a range so that it reaches the Parquet scan."""
-    return F.expr(f"date BETWEEN make_date({year:d}, 1, 1) AND make_date({year:d}, 12, 31)")
-
-
 def _log(spark: SparkSession, root: str) -> SmallFiles:
     return SmallFiles(spark, f"{root}/log")
 

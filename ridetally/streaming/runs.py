@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridetally.runtime import default_settings, is_local
+
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,11 +38,9 @@ def start(
     up. Settings that the session leaves open are chosen here, for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in left_open:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition is a state store, and Spark's 200 are far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)

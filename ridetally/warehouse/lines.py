@@ -126,19 +126,18 @@ class Batch:
     # How many of the file's rows `lines` holds.
     offered: int
     invalid_rows: int
-    # The years in which valid lines are dated; no stored fact of another year can share a key.
+    # No valid line is dated in another year, so no stored fact of one can share its key.
     years: tuple[int, ...]
 
     @classmethod
     def of(cls, lines: DataFrame, source: str | None = None) -> "Batch":
         """Inspect a file's lines in one pass."""
-        return cls._from_profile(lines, source, lines.agg(*_profile()).first())
+        return cls._from_profile(lines, source, _profiles(lines)[0])
 
     @classmethod
     def per_version(cls, versions: DataFrame) -> Iterator["Batch"]:
         """One batch per `version_no`, ascending, all inspected in one pass."""
-        profiles = versions.groupBy("version_no").agg(*_profile()).collect()
-        for profile in sorted(profiles, key=lambda row: row.version_no):
+        for profile in _profiles(versions, "version_no"):
             lines = versions.where(F.col("version_no") == profile.version_no)
             yield cls._from_profile(lines, str(profile.version_no), profile)
 
@@ -155,6 +154,7 @@ class Batch:
 
     @classmethod
     def _from_profile(cls, lines: DataFrame, source: str | None, profile: Row) -> "Batch":
+        span = range(profile.first_year, profile.last_year + 1) if profile.year_bits else ()
         return cls(
             lines=lines.select(*LINE_COLUMNS),
             source=source,
@@ -162,15 +162,21 @@ class Batch:
             row_count=profile.row_count,
             offered=profile.row_count,
             invalid_rows=profile.invalid_rows,
-            years=tuple(sorted(profile.years)),
+            years=tuple(year for year in span if profile.year_bits >> (year % 64) & 1),
         )
 
 
-def _profile() -> list[Column]:
-    reason = rejection_reason()
-    return [
+def _profiles(lines: DataFrame, *by: str) -> list[Row]:
+    judged = lines.withColumn("reason", rejection_reason()).withColumn(
+        "valid_year", F.when(F.isnull("reason"), F.year("date"))
+    )
+    profiles = judged.groupBy(*by).agg(
         fingerprint(LINE_COLUMNS).alias("fingerprint"),
         F.count("*").alias("row_count"),
-        F.count(reason).alias("invalid_rows"),
-        F.collect_set(F.when(reason.isNull(), F.year("date"))).alias("years"),
-    ]
+        F.count("reason").alias("invalid_rows"),
+        F.min("valid_year").alias("first_year"),
+        F.max("valid_year").alias("last_year"),
+        # Bits stand in for a set of years, which would take the aggregate out of generated code.
+        F.expr("bit_or(shiftleft(1L, pmod(valid_year, 64)))").alias("year_bits"),
+    )
+    return sorted(profiles.collect())

@@ -11,11 +11,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.functions.dates import dated_in
 from ridetally.operators.joins import BROADCAST_LIMIT_BYTES
 from ridetally.operators.keyed import first_per_key, last_per_key
 from ridetally.runtime import run_together
 from ridetally.schemas import FACT_KEY
-from ridetally.sources.releases import dated_in
 from ridetally.warehouse.changes import Change, LoadReport
 from ridetally.warehouse.lines import Batch, InvalidBatch, unseen_facts, valid_lines
 from ridetally.warehouse.tables import FACTS, Warehouse
@@ -65,7 +65,8 @@ def replace_year(warehouse: Warehouse, lines: DataFrame, year: int) -> LoadRepor
         change.insert_facts(first_per_key(valid, FACT_KEY, "line_no"))
         change.rebuild_summary_year(year)
 
-    return _load(warehouse, Batch.of(lines.where(dated_in(year))), f"year {year}", store)
+    batch = Batch.of(lines.where(dated_in("date", [year])))
+    return _load(warehouse, batch, f"year {year}", store)
 
 
 def apply_corrections(warehouse: Warehouse, batch: Batch) -> LoadReport:

@@ -212,7 +212,7 @@ def _facts(random: Random) -> list[tuple]:
     series[0, "bus"] = [(d, 10) for d in dates("2020-01-01", 100)]
     series[0, "negative"] = [(d, -n) for n, d in enumerate(dates("2024-12-01", 90))]
     series[0, "weekends"] = [(d, usual(d, 70)) for d in dates("2023-01-01", 350) if d.weekday() > 4]
-    series[9, "straight"] = [(d, 9 * 10**9 - n * 10**6) for n, d in enumerate(dates("2021-01-01", 60))]
+    series[9, "straight"] = [(d, 9e9 - n * 1e6) for n, d in enumerate(dates("2021-01-01", 60))]
     series[9, "doubling"] = [(d, 2**n) for n, d in enumerate(dates("2021-01-01", 33))]
     series[9, "ferry"] = [(day("0001-01-01"), 9999999999.99), (day("9999-12-31"), 1)]
     series[10, "bus"] = [(day("0001-01-01"), 9999999999.99), (day("2023-01-01"), -9999999999.99)]
