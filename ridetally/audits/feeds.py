@@ -8,7 +8,7 @@ from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
 from ridetally.functions.parsing import parse_date
 from ridetally.functions.quantiles import quantile_weight
 from ridetally.operators.columns import compute_once, modes_to_rows
-from ridetally.operators.joins import salt_of
+from ridetally.operators.joins import with_salt
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 
 # Figures are due the morning after their service day.
@@ -157,9 +157,11 @@ def _overtaken_rows(arrivals: DataFrame) -> DataFrame:
     so that one that is resent without end joins back in many tasks.
     """
     cell = [*_SENDER, "day_number", "salt"]
-    # The join would add this filter on its side alone; as it is, both sides share one shuffle.
+    # Aggregation and join share one shuffle only if their inputs are planned alike, so the null
+    # checks that Catalyst would add for the join alone are written out.
     salted = (
-        arrivals.withColumns({"day_number": F.unix_date("day"), "salt": salt_of("seq")})
+        with_salt(arrivals, "seq")
+        .withColumn("day_number", F.unix_date("day"))
         .select(*cell, "seq")
         .where(" AND ".join(f"{name} IS NOT NULL" for name in cell))
         .repartition(*cell)

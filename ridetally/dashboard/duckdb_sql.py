@@ -114,7 +114,8 @@ points(panel, series, label, value) AS (
     FROM facts GROUP BY 2
     UNION ALL
     SELECT 'variability', transport_type, unnest(['q1', 'median', 'q3']), unnest([q1, median, q3])
-    FROM {_quartiles("transport_type", "facts")}
+    FROM (SELECT DISTINCT transport_type FROM facts)
+    LEFT JOIN {_quartiles("transport_type", "facts")} USING (transport_type)
 )
 SELECT * FROM points
 """

@@ -50,7 +50,10 @@ def publish_panels(
             lambda: publish("share", charts.share(tallies)),
         )
 
-    run_together(spark, publish_from_tallies, lambda: publish("variability", box_stats(selected)))
+    _, boxes = run_together(spark, publish_from_tallies, lambda: box_stats(selected))
+    # A mode whose facts are all null has no box, but keeps its place on the axis.
+    shown_modes = published["share"].select("transport_type")
+    publish("variability", shown_modes.join(boxes, "transport_type", "left"))
     return published
 
 

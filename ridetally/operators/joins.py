@@ -2,18 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.runtime import checkpoint, measured
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 128
 
+_MAX_SALTS = 4096
+# A lookup table is copied once per salt. Adaptive execution splits what skew remains after these.
+_MAX_COPIES = 128
 
-def salt_of(*columns: str) -> Column:
-    """A number below `SALTS` that spreads the rows of one key, the same on every retry."""
-    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts to spread one key over all of the session's shuffle partitions."""
+    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+
+def with_salt(rows: DataFrame, *columns: str, salts: int | None = None) -> DataFrame:
+    """Add a `salt` that spreads the rows of a key by `columns`, the same way on every retry."""
+    salts = salts or salt_count(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.hash(*columns), F.lit(salts)))
 
 
 class Lookup:
@@ -38,9 +47,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         if not hot_keys:
             return rows.join(self.table, self.key, how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        spread = rows.withColumn("_salt", salt_of(*rows.columns))
-        return spread.join(copies, [*self.key, "_salt"], how).drop("_salt")
+        salts = min(salt_count(rows.sparkSession), _MAX_COPIES)
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        spread = with_salt(rows, *rows.columns, salts=salts)
+        return spread.join(copies, [*self.key, "salt"], how).drop("salt")
 
 
 def join_lookup(

@@ -18,11 +18,15 @@ FAILED = "failed"
 MALFORMED = "malformed"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# These find the next bare fraction that is a record's value, stepping over strings and inner
+# objects. Every repetition is possessive, so that a long body cannot overflow the stack.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _INNER_OBJECT = rf':\s*+\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}'
 _UP_TO_FRACTION = rf'(?:[^":]++|{_JSON_STRING}|{_INNER_OBJECT}|:(?!\s*+{_JSON_FRACTION}))*+:\s*+'
 
+# A quoted or a plain field, up to its comma.
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.operators.joins import salt_of
+from ridetally.operators.joins import with_salt
 from ridetally.schemas import PAGE_SCHEMA
 from ridetally.sources.pages import HTTP_OK, succeeded
 
@@ -123,7 +123,7 @@ class RecordedService:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The last response to each request. One that was never recorded gives no row."""
         calls = self.pages.select(*REQUEST_KEY, "page_id", succeeded().alias("ok")).distinct()
-        calls = calls.withColumn("salt", salt_of("page_id"))
+        calls = with_salt(calls, "page_id")
         first_success = F.min(F.when(F.col("ok"), F.col("page_id")))
         # A request's outcome is copied to each salt in use, so that no task gets all its calls.
         outcomes = (

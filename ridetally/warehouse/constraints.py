@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.operators.columns import union_all
-from ridetally.operators.joins import join_lookup, salt_of
+from ridetally.operators.joins import join_lookup, with_salt
 from ridetally.schemas import FACT_KEY
 from ridetally.warehouse.lines import mode_too_long, ridership_overflows
 from ridetally.warehouse.tables import FACTS, MODES, SUMMARY
@@ -12,19 +12,17 @@ from ridetally.warehouse.tables import FACTS, MODES, SUMMARY
 
 def broken_rules(lines: DataFrame, facts: DataFrame, modes: DataFrame) -> DataFrame:
     """One row per line and `rule` that it breaks. The rules are judged independently."""
-    salted = lines.withColumn("salt", salt_of("line_no"))
     # Each key is judged once per salt in use, so a much repeated key joins back in many tasks.
     keys = (
-        salted.dropna(subset=FACT_KEY)
+        with_salt(lines.dropna(subset=FACT_KEY), "line_no")
         .groupBy(*FACT_KEY, "salt")
         .agg(F.min("line_no").alias("first_line"))
         .withColumn("first_line", F.min("first_line").over(Window.partitionBy(*FACT_KEY)))
         .join(facts.select(*FACT_KEY, F.lit(True).alias("is_stored")), FACT_KEY, "left")
     )
     known_modes = modes.select("transport_type", F.lit(True).alias("is_known")).distinct()
-    judged = join_lookup(salted, known_modes, ["transport_type"], "left").join(
-        keys, [*FACT_KEY, "salt"], "left"
-    )
+    with_mode = join_lookup(lines, known_modes, ["transport_type"], "left")
+    judged = with_salt(with_mode, "line_no").join(keys, [*FACT_KEY, "salt"], "left")
     rules = {
         "null_key": F.isnull("date") | F.isnull("transport_type"),
         "repeated_key": F.col("line_no") > F.col("first_line"),

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against DuckDB, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -37,9 +38,22 @@ def assert_ids_extend(after: list[tuple], before: list[tuple]) -> None:
     assert all(row[0] > highest for row in set(after) - set(before))
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL.values(), ids=STATED_IN_SQL)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected queries, a few at a time: on small tables, each one mostly waits."""
+    tests = [item for item in request.session.items if item.function is test_query_equals_its_sql]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return STATED_IN_SQL[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(runs, data_dir, name):
+    assert_same_rows(runs[name].result(), run_sql(sql_of(STATED_IN_SQL[name]), data_dir))
 
 
 def test_first_run_gives_unique_positive_ids(spark, data_dir):

@@ -46,7 +46,7 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(monkeypatch, how, limit):
     rows = frame("key int, id int", [([1, 1, 1, 2, 3, None][n % 6], n) for n in range(600)])
     table = frame("key int, name string", [(1, "hot"), (2, "cold"), (4, "unused")])
     joined = joins.join_lookup(rows, table, ["key"], how)
-    assert ("_salt" in plan_of(joined)) == (limit == 0)
+    assert ("salt" in plan_of(joined)) == (limit == 0)
     assert rows_of(joined) == rows_of(rows.join(table, ["key"], how))
 
 
