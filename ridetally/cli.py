@@ -91,8 +91,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Load each Parquet file of a landing folder into a warehouse, once."""
-    lines = arriving_files(spark, args.landing, LINE_SCHEMA, args.files_per_batch)
+    """Load each file of a landing folder into a warehouse, once."""
+    lines = arriving_files(spark, args.landing, LINE_SCHEMA, args.files_per_batch, args.format)
     warehouse = Warehouse(spark, args.warehouse)
     start_loading(lines, warehouse, args.checkpoint, args.every).awaitTermination()
 
@@ -111,15 +111,15 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's panels for a selection of a warehouse's facts."""
-    stored = Warehouse(spark, args.warehouse).snapshot()
+    stored = Warehouse(spark, args.warehouse).existing()
     publish_panels(stored.read(FACTS), stored.read(MODES), args.output, args.years, args.modes)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy a warehouse to the database at a JDBC URL."""
-    stored = Warehouse(spark, args.warehouse).snapshot()
+    stored = Warehouse(spark, args.warehouse).existing()
     tables = [stored.read(table) for table in (FACTS, SUMMARY, MODES)]
-    export_tables(Database(spark, args.url), *tables, replace_facts=args.replace_facts)
+    export_tables(Database(spark, args.url), *tables)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +167,7 @@ def _parser() -> ArgumentParser:
 
     follow = add("follow", _follow, "landing", "warehouse", "checkpoint")
     follow.add_argument("--every", help='keep running, and look for files this often: "5 minutes"')
+    follow.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     follow.add_argument("--files-per-batch", type=int)
 
     add("adopt", _adopt, "input", "warehouse")
@@ -174,7 +175,7 @@ def _parser() -> ArgumentParser:
     publish = add("publish", _publish, "warehouse", "output")
     publish.add_argument("--years", type=int, nargs="*")
     publish.add_argument("--modes", nargs="*")
-    add("export", _export, "warehouse", "url").add_argument("--replace-facts", action="store_true")
+    add("export", _export, "warehouse", "url")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")

@@ -11,7 +11,7 @@ from ridetally.operators.columns import map_text_columns, normalize_headers
 # A file with line breaks inside values is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from quoted text.
@@ -25,13 +25,13 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the CSV files in `folder`. Null is an empty field, and empty text is `""`."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(folder, mode="overwrite", lineSep="\n")
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Exactly the rows that `write_csv` wrote. Other headers or broken rows are an error."""
-    return spark.read.options(**_DIALECT).csv(
+    return spark.read.options(**DIALECT).csv(
         folder,
         schema=schema,
         enforceSchema=False,
@@ -55,7 +55,7 @@ def scan_csv(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     Empty fields and tokens such as `NA` are null. All files must have the same header. Line
     ends are detected unless `line_end` is given.
     """
-    rows = spark.read.options(**_DIALECT).csv(
+    rows = spark.read.options(**DIALECT).csv(
         path, enforceSchema=False, multiLine=True, lineSep=line_end
     )
     return map_text_columns(normalize_headers(rows), missing_to_null)

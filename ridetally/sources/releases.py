@@ -85,6 +85,7 @@ class Draft(Release):
     def adopt(self, table: Table, path: str, years: Collection[int] = ()) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
         self.create(table)
+        path = SmallFiles(self.spark, path).absolute_folder()
         periods = sorted(years) if table.by_year else [None]
         self.folders[table.name] = [Folder(path, year, adopted=True) for year in periods]
 

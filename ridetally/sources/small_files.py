@@ -15,6 +15,10 @@ class SmallFiles:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_folder(self) -> str:
+        """The folder's address with its file system, valid from any working directory."""
+        return self._system.makeQualified(self._hadoop_path(self.folder)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder has a file of that name."""
         return self._system.exists(self._path(name))

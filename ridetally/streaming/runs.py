@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridetally.runtime import default_settings, is_local
+from ridetally.sources.csv_files import DIALECT
 
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -21,12 +22,15 @@ def arriving_files(
     landing_dir: str,
     schema: StructType | str,
     files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, oldest files first."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the files that land in a folder, oldest first. CSV headers must fit `schema`."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    if file_format == "csv":
+        reader = reader.options(**DIALECT, enforceSchema=False, multiLine=True, mode="FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.load(landing_dir)
 
 
 def start(

@@ -24,7 +24,7 @@ LINE_COLUMNS = ["line_no", *FACT_COLUMNS]
 
 
 class InvalidBatch(ValueError):
-    """A batch that must load as a whole has lines that cannot be stored."""
+    """A batch that cannot be loaded as asked. The warehouse has not been touched."""
 
 
 def mode_too_long() -> Column:
@@ -96,6 +96,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     texts = scan_csv(spark, path)
     if "site_id" not in texts.columns:
         texts = texts.withColumn("site_id", F.lit(SINGLE_SITE))
+    if absent := [name for name in FACT_COLUMNS if name not in texts.columns]:
+        raise InvalidBatch(f"{path} lacks the columns {absent}")
     order = next((name for name in ("line_no", "seq") if name in texts.columns), None)
     if order is None:
         # Such a scan never splits a file, so the generated ids rise through each one.

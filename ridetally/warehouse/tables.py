@@ -46,13 +46,20 @@ class Warehouse:
         """All tables as of the latest load. Later loads do not change what it reads."""
         return latest_release(self.spark, self.root)
 
+    def existing(self) -> Release:
+        """Like `snapshot`, but an error if nothing was ever loaded, as with a mistyped `root`."""
+        stored = self.snapshot()
+        if stored.number == 0:
+            raise FileNotFoundError(f"there is no warehouse in {self.root}")
+        return stored
+
     def read(self, table: Table) -> DataFrame:
         """One table as of the latest load."""
         return self.snapshot().read(table)
 
     def create_views(self) -> None:
         """Make the tables, as of the latest load, available to `spark.sql` under their names."""
-        stored = self.snapshot()
+        stored = self.existing()
         for table in (*ID_COLUMNS, QUARANTINE):
             stored.read(table).createOrReplaceTempView(table.name)
 

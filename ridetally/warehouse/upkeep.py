@@ -12,7 +12,7 @@ def compact(warehouse: Warehouse, max_folders: int = 1) -> list[int]:
     Every load adds a folder to the years it touches. The rewritten files are of even size and
     sorted by date, so that date filters skip most of them. No row changes.
     """
-    draft = warehouse.snapshot().draft()
+    draft = warehouse.existing().draft()
     folders = Counter(folder.year for folder in draft.folders.get(FACTS.name, []))
     years = sorted(year for year, count in folders.items() if count > max_folders)
     if years:
@@ -28,7 +28,7 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
 
     They are safe to remove once no load is running and no reader holds an older snapshot.
     """
-    listed = warehouse.snapshot().folders.values()
+    listed = warehouse.existing().folders.values()
     in_use = {tuple(folder.path.split("/")[:2]) for folders in listed for folder in folders}
     return [
         f"{warehouse.root}/{table.name}/{name}"

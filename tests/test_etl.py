@@ -10,6 +10,7 @@ from ridetally.cli import main
 from ridetally.dashboard.kpis import headline
 from ridetally.plans.etl import refresh, run_etl
 from ridetally.schemas import LINE_SCHEMA
+from ridetally.sources.csv_files import write_csv
 from ridetally.sources.database import in_process_database
 from ridetally.warehouse.export import scan_table
 from ridetally.warehouse.tables import FACTS, SUMMARY, Warehouse
@@ -63,13 +64,13 @@ def test_a_refresh_replaces_the_facts_or_leaves_them_in_force(warehouse, tmp_pat
 
 def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, output_dir):
     root, landing, panels = (f"{tmp_path}/{name}" for name in ("warehouse", "landing", "panels"))
-    frame(LINE_SCHEMA, [(1, 1, "2021-03-03", 5, "ferry", 2021)]).write.parquet(landing)
+    write_csv(frame(LINE_SCHEMA, [(1, 1, "2021-03-03", 5, "ferry", 2021)]), landing)
     database = in_process_database(spark)
     for command in [
         ["extract", write_pages(tmp_path), output_dir],
         ["transform", output_dir, output_dir, "--span", "2020", "2021"],
         ["load", f"{output_dir}/clean_ridership", root, "--all-or-nothing"],
-        ["follow", landing, root, f"{tmp_path}/checkpoint"],
+        ["follow", landing, root, f"{tmp_path}/checkpoint", "--format", "csv"],
         ["compact", root],
         ["publish", root, panels, "--years", "2021", "2024", "--modes", "bus", "ferry"],
         ["export", root, database.url],
@@ -84,3 +85,9 @@ def test_the_command_line_runs_queries_and_reports_failure(awkward_dir, output_d
     assert main(["query", "mode_share", awkward_dir]) == 0
     assert "share_pct" in capsys.readouterr().out
     assert main(["refresh", f"{output_dir}/nowhere", output_dir, f"{output_dir}/warehouse"]) == 1
+
+
+def test_a_mistyped_warehouse_does_not_publish_empty_panels(tmp_path, output_dir):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["publish", f"{tmp_path}/nowhere", output_dir])
+    assert not Path(output_dir).exists()

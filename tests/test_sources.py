@@ -65,7 +65,7 @@ def stored_tables(spark, awkward_dir):
     return [read(spark, awkward_dir) for read in (read_facts, read_summary, read_modes)]
 
 
-def test_exporting_adds_only_what_the_database_lacks(spark, stored_tables):
+def test_the_database_follows_the_warehouse_as_it_grows_and_shrinks(spark, stored_tables):
     facts, summary, modes = stored_tables
     database = in_process_database(spark)
     export_tables(database, facts.where("year = 2021"), summary, modes)
@@ -76,7 +76,7 @@ def test_exporting_adds_only_what_the_database_lacks(spark, stored_tables):
     export_tables(database, *stored_tables)
     assert rows_of(scan_tables(database)) == once
 
-    export_tables(database, facts.where("year = 2021"), summary, modes, replace_facts=True)
+    export_tables(database, facts.where("year = 2021"), summary, modes)
     assert rows_of(scan_table(database, FACTS).select("year").distinct()) == [(2021,)]
 
 
