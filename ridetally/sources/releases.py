@@ -92,7 +92,7 @@ class Draft(Release):
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add rows to a table. Returns their `row_count` and the aggregates asked for."""
         self.create(table)
-        path = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
+        path = self._prefix(table) + uuid.uuid4().hex[:8]
         rows = rows.to(StructType.fromDDL(table.schema))
         metrics["row_count"] = F.count("*")
         if table.by_year:
@@ -111,6 +111,11 @@ class Draft(Release):
         self.folders[table.name] = self.folders[table.name] + added
         return found
 
+    def appended(self, table: Table) -> DataFrame:
+        """Only the rows that this draft has added to the table."""
+        own = [f for f in self.folders[table.name] if f.path.startswith(self._prefix(table))]
+        return Release(self.spark, self.root, folders={table.name: own}).read(table)
+
     def clear(self, table: Table, years: Collection[int] | None = None) -> None:
         """Leave the table's rows, or those dated in `years`, out of this release. No file goes."""
         folders = self.folders.get(table.name, [])
@@ -124,6 +129,9 @@ class Draft(Release):
         _log(self.spark, self.root).create(_entry_name(self.number), json.dumps(entry, default=str))
         return Release(self.spark, self.root, self.number, self.schemas, self.folders, self.state)
 
+    def _prefix(self, table: Table) -> str:
+        return f"{table.name}/{self.number:08d}-"
+
 
 def latest_release(spark: SparkSession, root: str) -> Release:
     """The release in force under `root`; an empty one, number 0, if there is none yet."""

@@ -23,16 +23,16 @@ def exactly_once(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         stored = latest_release(rows.sparkSession, root)
-        last_batch_id = stored.state.get("batch_id", -1)
-        if batch_id < last_batch_id:
-            raise RuntimeError(f"the tables in {root} are ahead of the stream's checkpoint")
-        if batch_id == last_batch_id:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stored.state.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"the tables in {root} were written under another checkpoint")
+        if batch_id <= stored.state.get("batch_id", -1):
             # Spark saves a batch's state only if all its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
         draft = stored.draft()
         write(rows, draft)
-        draft.publish(batch_id=batch_id)
+        draft.publish(stream_id=stream_id, batch_id=batch_id)
 
     return handle
 

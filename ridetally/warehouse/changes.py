@@ -56,7 +56,6 @@ class Change:
             self.draft.create(table)
         self._last_ids = {table.name: last_id(self.before, table) for table in ID_COLUMNS}
         self._inserted = 0
-        self._in_written_years = F.lit(False)
 
     def quarantine(self, lines: DataFrame) -> None:
         """Set the invalid lines aside with a reason, unless an earlier load already has."""
@@ -106,21 +105,24 @@ class Change:
             )
         )
 
-    def upsert_summary(self, from_all_facts: bool = False) -> None:
-        """Merge the facts' totals into the summary. Rows without facts keep their total.
-
-        If the summary was current before, only the years of the facts just written are summed.
-        """
-        facts = self.draft.read(FACTS)
-        if not (from_all_facts or self.before.state.get("summary_is_stale")):
-            facts = facts.where(self._in_written_years)
+    def upsert_summary(self) -> None:
+        """Merge the totals of all facts into the summary. Rows without facts keep their total."""
+        totals = summarize(self.draft.read(FACTS))
         self.draft.state["summary_is_stale"] = False
-        self._write_summary(merge_totals(self.draft.read(SUMMARY), summarize(facts)))
+        self._write_summary(merge_totals(self.draft.read(SUMMARY), totals))
+
+    def add_inserts_to_summary(self) -> None:
+        """`upsert_summary` after inserts alone. A current summary needs only the new facts."""
+        if self.before.state.get("summary_is_stale"):
+            self.upsert_summary()
+        elif self._inserted:
+            totals = summarize(self.draft.appended(FACTS))
+            self._write_summary(merge_totals(self.draft.read(SUMMARY), totals, add=True))
 
     def rebuild_summary(self) -> None:
         """Replace the summary by the facts' totals, so that rows without facts go."""
         self.draft.clear(SUMMARY)
-        self.upsert_summary(from_all_facts=True)
+        self.upsert_summary()
 
     def rebuild_summary_year(self, year: int) -> None:
         """Rebuild the summary rows that replacing the facts dated in `year` bears on.
@@ -144,15 +146,16 @@ class Change:
 
     def commit(self, decision: str, batch: Batch | None = None) -> LoadReport:
         """Save the load state, which puts all tables written so far in force together."""
-        size = self.draft.state.get("size", {})
+        is_current = not self.draft.state.get("summary_is_stale")
+        size = self.draft.state.get("size", {"rows": 0, "total": 0})
         of_batch = ("source", "fingerprint", "row_count", "offered", "invalid_rows")
         report = LoadReport(
             load_no=self.draft.number,
             decision=decision,
             finished_at=datetime.now(UTC).isoformat(timespec="milliseconds"),
             inserted=self._inserted,
-            stored_rows=size.get("rows"),
-            stored_total=Decimal(size["total"]) if size else None,
+            stored_rows=size["rows"] if is_current else None,
+            stored_total=Decimal(size["total"]) if is_current else None,
             **({name: getattr(batch, name) for name in of_batch} if batch else {}),
         )
         self.draft.publish(last_ids=self._last_ids, load=asdict(report))
@@ -164,15 +167,8 @@ class Change:
         return F.monotonically_increasing_id() + (self._last_ids[table.name] + 1)
 
     def _write_facts(self, facts: DataFrame) -> None:
-        written = self._write(
-            FACTS,
-            facts,
-            inserted=F.count_if(F.col("id") > self._last_ids[FACTS.name]),
-            first_year=F.min("year"),
-            last_year=F.max("year"),
-        )
-        self._inserted += written["inserted"]
-        self._in_written_years |= F.col("year").between(written["first_year"], written["last_year"])
+        is_new = F.col("id") > self._last_ids[FACTS.name]
+        self._inserted += self._write(FACTS, facts, inserted=F.count_if(is_new))["inserted"]
 
     def _write_summary(self, rows: DataFrame) -> None:
         self.draft.clear(SUMMARY)
@@ -182,9 +178,7 @@ class Change:
             facts=F.sum("days"),
             total=F.sum(F.when(F.col("days") > 0, F.col("total_ridership"))).cast("string"),
         )
-        if not self.draft.state.get("summary_is_stale"):
-            size = {"rows": written["facts"] or 0, "total": written["total"] or "0"}
-            self.draft.state["size"] = size
+        self.draft.state["size"] = {"rows": written["facts"] or 0, "total": written["total"] or 0}
 
     def _write(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         written = self.draft.append(table, rows, last_id=F.max(ID_COLUMNS[table]), **metrics)

@@ -130,6 +130,8 @@ class Batch:
     invalid_rows: int
     # No valid line is dated in another year, so no stored fact of one can share its key.
     years: tuple[int, ...]
+    # The first and last date of the valid lines, as text; None if there are none.
+    date_span: tuple[str | None, str | None]
 
     @classmethod
     def of(cls, lines: DataFrame, source: str | None = None) -> "Batch":
@@ -148,6 +150,10 @@ class Batch:
         tail = rows_after(self.lines, "line_no", rows)
         return replace(self, lines=tail, offered=max(self.row_count - rows, 0))
 
+    def spans_date(self) -> Column:
+        """Whether a row's date lies within the batch's dates. A scan can skip files by this."""
+        return F.col("date").between(*(F.lit(end).cast("date") for end in self.date_span))
+
     def require_valid(self) -> "Batch":
         """The batch itself if every line can be stored. Loading that is all or nothing."""
         if self.invalid_rows:
@@ -165,20 +171,22 @@ class Batch:
             offered=profile.row_count,
             invalid_rows=profile.invalid_rows,
             years=tuple(year for year in span if profile.year_bits >> (year % 64) & 1),
+            date_span=(profile.first_date, profile.last_date),
         )
 
 
 def _profiles(lines: DataFrame, *by: str) -> list[Row]:
-    judged = lines.withColumn("reason", rejection_reason()).withColumn(
-        "valid_year", F.when(F.isnull("reason"), F.year("date"))
-    )
+    judged = lines.withColumn("valid_date", F.when(rejection_reason().isNull(), F.col("date")))
+    first, last = F.min("valid_date"), F.max("valid_date")
     profiles = judged.groupBy(*by).agg(
         fingerprint(LINE_COLUMNS).alias("fingerprint"),
         F.count("*").alias("row_count"),
-        F.count("reason").alias("invalid_rows"),
-        F.min("valid_year").alias("first_year"),
-        F.max("valid_year").alias("last_year"),
+        F.count_if(F.isnull("valid_date")).alias("invalid_rows"),
+        first.cast("string").alias("first_date"),
+        last.cast("string").alias("last_date"),
+        F.year(first).alias("first_year"),
+        F.year(last).alias("last_year"),
         # Bits stand in for a set of years, which would take the aggregate out of generated code.
-        F.expr("bit_or(shiftleft(1L, pmod(valid_year, 64)))").alias("year_bits"),
+        F.expr("bit_or(shiftleft(1L, pmod(year(valid_date), 64)))").alias("year_bits"),
     )
     return sorted(profiles.collect())

@@ -30,12 +30,12 @@ def append_unseen(warehouse: Warehouse, batch: Batch) -> LoadReport:
     """Insert the first line of each key that is not stored yet. Stored facts are not touched."""
 
     def store(change: Change, valid: DataFrame) -> None:
-        stored = change.before.read(FACTS, batch.years)
+        stored = change.before.read(FACTS, batch.years).where(batch.spans_date())
         if batch.offered <= SMALL_BATCH_LINES:
             # Sent to the scan, the batch's keys spare the stored facts a shuffle.
             stored = stored.join(F.broadcast(valid.select(*FACT_KEY)), FACT_KEY, "left_semi")
         change.insert_facts(unseen_facts(valid, stored))
-        change.upsert_summary()
+        change.add_inserts_to_summary()
 
     return _load(warehouse, batch, INCREMENTAL, store)
 
@@ -118,7 +118,7 @@ def register_modes(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
 def refresh_summary(warehouse: Warehouse) -> LoadReport:
     """Recompute every total from the stored facts and merge it into the summary."""
     change = Change(warehouse)
-    change.upsert_summary(from_all_facts=True)
+    change.upsert_summary()
     return change.commit("summary")
 
 

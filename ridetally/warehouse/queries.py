@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.columns import union_all
-from ridetally.runtime import new_folder
+from ridetally.runtime import new_folder, run_together
 from ridetally.schemas import FACT_COLUMNS, FACT_KEY, SUMMARY_KEY
 from ridetally.sources.database import Database, in_process_database
 from ridetally.sources.tables import read_facts, read_modes, read_summary, read_table
@@ -46,17 +46,17 @@ def load_first_run(spark: SparkSession, data_dir: str, file: str = BATCH_FILE) -
 
 def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the batch's unseen facts to the stored ones, and return all with the new ones marked."""
-    warehouse = _empty_warehouse(spark).adopt(data_dir)
-    loads.append_unseen(warehouse, _batch(spark, data_dir))
+    warehouse, batch = _warehouse_and_batch(spark, data_dir)
+    loads.append_unseen(warehouse, batch)
     return warehouse.read(FACTS).select("id", *FACT_COLUMNS, F.isnotnull("load_no").alias("is_new"))
 
 
 def load_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored facts by the batch, and return the new summary beside the old totals."""
-    warehouse = _empty_warehouse(spark).adopt(data_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir)
     previous_total = F.col("total_ridership").alias("previous_total")
     previous = warehouse.read(SUMMARY).select(*SUMMARY_KEY, previous_total)
-    loads.replace_all(warehouse, _batch(spark, data_dir), allow_empty=True)
+    loads.replace_all(warehouse, batch, allow_empty=True)
     return warehouse.read(SUMMARY).join(previous, SUMMARY_KEY, "left").select(
         *SUMMARY_KEY, "days", "total_ridership", "previous_total"
     )
@@ -86,8 +86,8 @@ def load_changed_files_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between its facts and its summary, restart it, and return the summary."""
-    warehouse = _empty_warehouse(spark).adopt(data_dir)
-    stop_and_restart(warehouse, _batch(spark, data_dir))
+    warehouse, batch = _warehouse_and_batch(spark, data_dir)
+    stop_and_restart(warehouse, batch)
     return warehouse.read(SUMMARY).select(*SUMMARY_KEY, "days", "total_ridership")
 
 
@@ -104,9 +104,9 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch's newest figures into the stored facts, and say what happened to each."""
-    warehouse = _empty_warehouse(spark).adopt(data_dir)
+    warehouse, batch = _warehouse_and_batch(spark, data_dir)
     is_new = F.col("id") > last_id(warehouse.snapshot(), FACTS)
-    loads.apply_corrections(warehouse, _batch(spark, data_dir))
+    loads.apply_corrections(warehouse, batch)
     action = F.when(is_new, "inserted").when(F.isnull("load_no"), "unchanged").otherwise("updated")
     return warehouse.read(FACTS).select(*FACT_COLUMNS, action.alias("action"))
 
@@ -178,8 +178,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, f"{data_dir}/{BATCH_FILE}")
 
 
-def _batch(spark: SparkSession, data_dir: str) -> Batch:
-    return Batch.of(_lines(spark, data_dir), source=BATCH_FILE)
+def _warehouse_and_batch(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Batch]:
+    warehouse, batch = run_together(
+        spark,
+        lambda: _empty_warehouse(spark).adopt(data_dir),
+        lambda: Batch.of(_lines(spark, data_dir), source=BATCH_FILE),
+    )
+    return warehouse, batch
 
 
 def _stored_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -12,16 +12,22 @@ def summarize(facts: DataFrame, *more: Column) -> DataFrame:
     return facts.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("days"), total, *more)
 
 
-def merge_totals(summary: DataFrame, totals: DataFrame) -> DataFrame:
+def merge_totals(summary: DataFrame, totals: DataFrame, add: bool = False) -> DataFrame:
     """Upsert `totals` into a summary. Stored rows keep their `id`; new ones have none yet.
 
-    A new total replaces the stored one even if it is null. Rows without a new total stay.
+    A new total replaces the stored one even if it is null. With `add`, the totals are those of
+    further facts, and are added instead. Rows without a new total stay as they are.
     """
     fresh = totals.withColumnsRenamed({"days": "new_days", "total_ridership": "new_total"})
-    total = F.when(F.isnull("new_days"), F.col("total_ridership")).otherwise(F.col("new_total"))
+    stored_days, stored_total = F.coalesce("days", F.lit(0)), F.col("total_ridership")
+    days, total = F.col("new_days"), F.col("new_total")
+    if add:
+        # A stored total without facts behind it does not carry over.
+        so_far = F.when(stored_days > 0, stored_total)
+        days, total = days + stored_days, F.coalesce(total + so_far, total, so_far)
     return summary.join(fresh, SUMMARY_KEY, "full").select(
         "id",
         *SUMMARY_KEY,
-        total.alias("total_ridership"),
-        F.coalesce("new_days", "days", F.lit(0)).alias("days"),
+        F.nvl2(days, total, stored_total).alias("total_ridership"),
+        F.coalesce(days, stored_days).alias("days"),
     )

@@ -1,7 +1,5 @@
 """Streams end with the same tables however their rows arrive, and wherever they are stopped."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from ridetally.sources.releases import Draft, latest_release
 from ridetally.sources.tables import read_facts, read_table
 from ridetally.streaming import duckdb_sql, facts, feeds, pages
 from ridetally.streaming.backfill import backfill
-from ridetally.streaming.runs import arriving_files
+from ridetally.streaming.runs import arriving_files, start
 from ridetally.streaming.sinks import exactly_once
 from ridetally.warehouse.duckdb_sql import LOAD_FIRST_RUN_WITHOUT_IDS
 from ridetally.warehouse.tables import FACTS, MODES, QUARANTINE, SUMMARY
@@ -149,9 +147,10 @@ def test_small_upserts_are_kept_beside_the_table_until_a_rewrite_pays(spark, out
     assert [peak for *_, peak in rows_of(facts.PEAKS.read(draft))] == [0, 3, 2, 0, 0, 0, 0, 0, 3]
 
 
-def test_tables_are_not_fed_again_after_their_checkpoint_is_lost(spark, output_dir):
-    handle = exactly_once(output_dir, lambda rows, draft: None)
-    handle(spark.range(1), 5)
-    with pytest.raises(RuntimeError, match="ahead"):
-        handle(spark.range(1), 0)
-    assert len(list(Path(output_dir, "log").glob("*.json"))) == 1
+def test_tables_are_not_fed_again_after_their_checkpoint_is_lost(spark, tmp_path, output_dir):
+    spark.range(1).write.parquet(f"{tmp_path}/landing")
+    rows = arriving_files(spark, f"{tmp_path}/landing", "id bigint")
+    writer = rows.writeStream.foreachBatch(exactly_once(output_dir, lambda rows, draft: None))
+    start(spark, writer, f"{tmp_path}/checkpoint", every=None).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start(spark, writer, f"{tmp_path}/new-checkpoint", every=None).awaitTermination()
