@@ -1,3 +1,5 @@
+"""Run as `python -m ridetally`, or hand this file to `spark-submit`."""
+
 from ridetally.cli import main
 
 raise SystemExit(main())

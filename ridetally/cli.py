@@ -13,14 +13,17 @@ from ridetally.feeds.definitions import FEEDS, read_pages
 from ridetally.feeds.extract import extract_feeds, read_extracted
 from ridetally.feeds.fetch import PAGE_SIZE, crawl, land_responses
 from ridetally.feeds.transform import transform
+from ridetally.operators.columns import normalize_text_columns
 from ridetally.plans.etl import refresh, run_etl
 from ridetally.schemas import LINE_SCHEMA, REPORTING_YEARS, SINGLE_SITE
 from ridetally.session import build_session
 from ridetally.sources.database import Database
+from ridetally.sources.releases import latest_release
 from ridetally.sources.services import HttpService
+from ridetally.sources.upkeep import compact, unused_folders
 from ridetally.streaming.facts import start_loading
 from ridetally.streaming.runs import arriving_files
-from ridetally.warehouse import loads, upkeep
+from ridetally.warehouse import loads
 from ridetally.warehouse.export import export_tables
 from ridetally.warehouse.lines import Batch, read_lines
 from ridetally.warehouse.tables import FACTS, MODES, SUMMARY, Warehouse
@@ -63,7 +66,8 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a clean CSV or Parquet file into a warehouse."""
-    batch = Batch.of(read_lines(spark, args.file), source=args.file)
+    lines = read_lines(spark, args.file)
+    batch = Batch.of(normalize_text_columns(lines) if args.tidy_modes else lines, args.file)
     if args.all_or_nothing:
         batch.require_valid()
     warehouse = Warehouse(spark, args.warehouse, args.consecutive_ids)
@@ -103,10 +107,9 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the folders that many small loads leave, and list those no longer in use."""
-    warehouse = Warehouse(spark, args.warehouse)
-    upkeep.compact(warehouse)
-    print(*upkeep.unused_folders(warehouse), sep="\n")
+    """Merge the small folders of a warehouse or a stopped stream; list those no longer in use."""
+    for folder in unused_folders(compact(latest_release(spark, args.root), args.max_folders)):
+        print(folder)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +160,7 @@ def _parser() -> ArgumentParser:
     load = add("load", _load, "file", "warehouse")
     load.add_argument("--how", choices=_LOADS, default="changed")
     load.add_argument("--all-or-nothing", action="store_true", help="fail, do not quarantine")
+    load.add_argument("--tidy-modes", action="store_true", help="trim and lower-case them first")
     load.add_argument("--consecutive-ids", action="store_true")
     add("reload-year", _reload_year, "file", "warehouse").add_argument("year", type=int)
 
@@ -171,7 +175,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
 
     add("adopt", _adopt, "input", "warehouse")
-    add("compact", _compact, "warehouse")
+    add("compact", _compact, "root").add_argument("--max-folders", type=int, default=1)
     publish = add("publish", _publish, "warehouse", "output")
     publish.add_argument("--years", type=int, nargs="*")
     publish.add_argument("--modes", nargs="*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.dashboard import charts
-from ridetally.dashboard.kpis import headline
+from ridetally.dashboard.kpis import headline, kpis_per_selection
 from ridetally.dashboard.selection import select
 from ridetally.dashboard.tallies import network_tallies
 from ridetally.dashboard.variability import box_stats
@@ -36,8 +36,7 @@ def publish_panels(
     published = {}
 
     def publish(name: str, panel: DataFrame) -> None:
-        panel.write.parquet(f"{output_dir}/{name}", "overwrite")
-        published[name] = spark.read.schema(panel.schema).parquet(f"{output_dir}/{name}")
+        published[name] = _replace_table(panel, output_dir, name)
 
     def publish_from_tallies() -> None:
         tallies = checkpoint(network_tallies(selected))
@@ -57,6 +56,14 @@ def publish_panels(
     return published
 
 
+def publish_kpi_lookup(
+    facts: DataFrame, output_dir: str, years: Sequence[int], modes: Sequence[str]
+) -> DataFrame:
+    """Replace the table of headline figures for every choice of filters, and return it."""
+    lookup = kpis_per_selection(facts, years, modes)
+    return _replace_table(lookup.hint("rebalance"), output_dir, "kpi_lookup")
+
+
 def panel_points(panels: dict[str, DataFrame]) -> DataFrame:
     """The plotted numbers of all published panels, as `panel`, `series`, `label` and `value`."""
 
@@ -81,3 +88,8 @@ def panel_points(panels: dict[str, DataFrame]) -> DataFrame:
             points("variability", mode, *[(name, name) for name in QUARTILES]),
         ]
     )
+
+
+def _replace_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    rows.write.parquet(f"{output_dir}/{name}", "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")

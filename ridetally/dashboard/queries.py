@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.dashboard import charts, selection, series, variability
-from ridetally.dashboard.kpis import headline, kpis, kpis_per_selection
-from ridetally.dashboard.publish import panel_points, publish_panels
+from ridetally.dashboard.kpis import headline, kpis
+from ridetally.dashboard.publish import panel_points, publish_kpi_lookup, publish_panels
 from ridetally.operators.sampling import sample_per_group
 from ridetally.runtime import new_folder
 from ridetally.schemas import FACT_COLUMNS, REPORTING_YEARS
@@ -46,10 +46,8 @@ def kpis_for_every_filter(
     modes: Sequence[str] = FEED_MODES,
 ) -> DataFrame:
     """Store the headline figures of every choice of years and modes as a lookup table."""
-    lookup = kpis_per_selection(read_facts(spark, data_dir), years, modes)
-    folder = new_folder(spark, "kpi-lookup")
-    lookup.hint("rebalance").write.parquet(folder)
-    return spark.read.schema(lookup.schema).parquet(folder)
+    output_dir = new_folder(spark, "dashboard")
+    return publish_kpi_lookup(read_facts(spark, data_dir), output_dir, years, modes)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:

@@ -35,8 +35,8 @@ def trailing_averages(facts: DataFrame) -> DataFrame:
     return sums.select(
         *FACT_KEY,
         "ridership",
-        (ratio("cents_7d", "values_7d") / 100).alias("avg_7d"),
-        (ratio("cents_28d", "values_28d") / 100).alias("avg_28d"),
+        ratio("cents_7d", F.col("values_7d") * 100).alias("avg_7d"),
+        ratio("cents_28d", F.col("values_28d") * 100).alias("avg_28d"),
         F.col("values_28d").cast("int"),
     )
 

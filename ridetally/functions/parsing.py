@@ -18,6 +18,7 @@ _TIME_OF_DAY = r"T00:00:00\.000|T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\d"
 _YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:{_TIME_OF_DAY})?\z"
 _MONTH_FIRST = rf"\A\d\d/\d\d/{_YEAR}\z"
 _COUNT = r"\A *+[+-]?\d++(?:\.\d++)? *+\z"
+_TYPE_SUFFIX = r"[\d.][dDfF]\s*\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -37,6 +38,12 @@ def parse_count(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_COUNT), text).try_cast("double")
 
 
+def parse_double(text: ColumnOrName) -> Column:
+    """A double as a program writes it, such as `1.0E10` or `NaN`, but not Java's `12d`."""
+    text = as_column(text)
+    return F.when(~text.rlike(_TYPE_SUFFIX), text).try_cast("double")
+
+
 def is_missing(text: ColumnOrName) -> Column:
     """Whether the text is null or one of `MISSING_TOKENS`."""
     text = as_column(text)

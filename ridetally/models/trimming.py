@@ -33,7 +33,7 @@ def trim_outliers(facts: DataFrame) -> DataFrame:
         (F.size("cents") - F.col("run.size")).cast("bigint").alias("removed"),
         from_cents(F.array_min(kept)).alias("kept_min"),
         from_cents(F.array_max(kept)).alias("kept_max"),
-        (kept_sum / F.col("run.size") / 100).alias("kept_mean"),
+        (kept_sum / (F.col("run.size") * 100)).alias("kept_mean"),
     )
 
 

@@ -39,9 +39,9 @@ def with_position(
     )
 
 
-def rows_after(rows: DataFrame, order: str, skip: int) -> DataFrame:
+def rows_after(rows: DataFrame, order: Sequence[str], skip: int) -> DataFrame:
     """The rows that follow the first `skip` in `order`."""
-    return with_position(rows, [order]).where(F.col("position") > skip).select(*rows.columns)
+    return with_position(rows, order).where(F.col("position") > skip).select(*rows.columns)
 
 
 def first_rows(rows: DataFrame, order: str, limit: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,16 +25,20 @@ def backfill(
     delivery has landed as files, the job resumes from its checkpoint and takes it as one batch.
     """
     spark = tables[0].sparkSession
-    folders = [new_folder(spark, "landing") for _ in tables]
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    positions = union_all(table.select(order) for table in tables)
-    cuts = sorted(set((positions.select(F.percentile_approx(order, shares)).first()[0] or [])[:-1]))
-
-    for after, up_to in zip([None, *cuts], [*cuts, None]):
-        is_due = F.lit(True) if after is None else F.col(order) > after
-        if up_to is not None:
-            is_due &= F.col(order) <= up_to
-        writers = [table.where(is_due).write.mode("append") for table in tables]
-        run_together(spark, *[partial(w.parquet, folder) for w, folder in zip(writers, folders)])
-        streams = [arriving_files(spark, f, table.schema) for f, table in zip(folders, tables)]
+    landing = {new_folder(spark, "landing"): table for table in tables}
+    for is_due in _ranges(union_all(table.select(order) for table in tables), order, deliveries):
+        writes = [
+            partial(table.where(is_due).write.parquet, folder, "append")
+            for folder, table in landing.items()
+        ]
+        run_together(spark, *writes)
+        streams = [arriving_files(spark, folder, table.schema) for folder, table in landing.items()]
         start_job(*streams).awaitTermination()
+
+
+def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
+    """Conditions that split the rows into `count` ascending ranges of about equal size."""
+    shares = [number / count for number in range(1, count + 1)]
+    ends = rows.select(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
+    reached = [F.lit(False), *(F.col(order) <= end for end in ends[:-1]), F.lit(True)]
+    return [up_to & ~before for before, up_to in pairwise(reached)]

@@ -32,6 +32,7 @@ RECORD_DAYS = Table(
 PEAKS = KeyedTable(
     Table("peaks", f"site_id bigint, transport_type string, peak {RIDERSHIP_TYPE}"),
     merge=lambda peaks: peaks.groupBy(*SERIES_KEY).agg(F.max("peak").alias("peak")),
+    rewrite_at_share=0.25,
 )
 
 

@@ -63,7 +63,7 @@ def latest_figures(feed: Feed) -> KeyedTable:
 
     figures = ", ".join(f"{mode} double" for mode in feed.modes)
     schema = f"site_id bigint, date date, seq bigint, {figures}, sendings bigint"
-    return KeyedTable(Table(f"latest_{feed.name}", schema), merge)
+    return KeyedTable(Table(f"latest_{feed.name}", schema), merge, rewrite_at_share=0.25)
 
 
 def start_keeping_latest(

@@ -26,6 +26,7 @@ def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda lines: facts.start_loading(lines, warehouse, f"{output_dir}/checkpoint"),
         [read_table(spark, data_dir, "load_batch")],
         order="line_no",
+        deliveries=3,
     )
     inserted = warehouse.read(FACTS).where(is_new).groupBy(*SUMMARY_KEY).count()
     return (

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 
 from ridetally.sources.releases import Draft, Release, Table, latest_release
 
-# A keyed table is rewritten once its pending changes reach this share of it, or this many folders.
-_REWRITE_AT_SHARE = 0.25
-_REWRITE_AT_FOLDERS = 64
+# However small its pending changes, a keyed table is rewritten once it has this many folders.
+_MAX_FOLDERS = 64
 
 
 def exactly_once(
@@ -41,24 +40,27 @@ def exactly_once(
 class KeyedTable:
     """A stored table with one row per key, into which micro-batches are upserted.
 
-    `merge` reduces all rows of a key to one. Late rows touch every part of a table, so rewriting
-    it for each batch would cost far more than the batch. Small changes are therefore stored
-    beside the table and merged when it is read, until there are enough to be worth a rewrite.
+    `merge` reduces all rows of a key to one. A small table is rewritten for every batch. For a
+    large one that would cost far more than the batch, since late rows touch every part of it.
+    With `rewrite_at_share`, changes are stored beside the table and merged when it is read, until
+    they amount to that share of its rows.
     """
 
     table: Table
     merge: Callable[[DataFrame], DataFrame]
+    rewrite_at_share: float = 0.0
 
     def read(self, stored: Release) -> DataFrame:
         """The current row of each key."""
         rows = stored.read(self.table)
-        return self.merge(rows) if self._folder_count(stored) > 1 else rows
+        _, pending_rows = self._sizes(stored)
+        return self.merge(rows) if pending_rows else rows
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Merge in changes that have one row per key."""
-        merged_rows, pending_rows = draft.state.get(self.table.name, (0, 0))
-        folders = self._folder_count(draft)
-        if pending_rows < merged_rows * _REWRITE_AT_SHARE and folders < _REWRITE_AT_FOLDERS:
+        merged_rows, pending_rows = self._sizes(draft)
+        folders = len(draft.folders.get(self.table.name, []))
+        if pending_rows < merged_rows * self.rewrite_at_share and folders < _MAX_FOLDERS:
             pending_rows += draft.append(self.table, changes)["row_count"]
         else:
             whole = self.merge(draft.read(self.table).unionByName(changes)) if folders else changes
@@ -66,5 +68,6 @@ class KeyedTable:
             merged_rows, pending_rows = draft.append(self.table, whole)["row_count"], 0
         draft.state[self.table.name] = (merged_rows, pending_rows)
 
-    def _folder_count(self, stored: Release) -> int:
-        return len(stored.folders.get(self.table.name, []))
+    def _sizes(self, stored: Release) -> tuple[int, int]:
+        """The rows that the last rewrite left, and the rows of the changes since."""
+        return stored.state.get(self.table.name, (0, 0))

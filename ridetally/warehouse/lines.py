@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.numbers import nan_to_null, to_stored_ridership
-from ridetally.functions.parsing import parse_date
-from ridetally.functions.text import capitalize
-from ridetally.operators.columns import normalize_text_columns
+from ridetally.functions.parsing import parse_date, parse_double
+from ridetally.functions.text import capitalize, normalize_text
 from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.keyed import first_per_key
 from ridetally.operators.ordering import rows_after, with_position
@@ -73,11 +72,14 @@ def with_consecutive_ids(facts: DataFrame, last_id: Column | int) -> DataFrame:
 
 def normalize_modes(lines: DataFrame) -> DataFrame:
     """Bring modes to one spelling, and add each line's `mode_label` and whether it `changed`."""
-    given = F.struct("transport_type")
-    normalized = normalize_text_columns(lines.withColumn("_given", given))
-    return normalized.withColumns(
-        {"mode_label": capitalize("transport_type"), "changed": given != F.col("_given")}
-    ).drop("_given")
+    normalized = normalize_text("transport_type")
+    return lines.withColumns(
+        {
+            "transport_type": normalized,
+            "mode_label": capitalize(normalized),
+            "changed": ~F.equal_null(normalized, "transport_type"),
+        }
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +105,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         # Such a scan never splits a file, so the generated ids rise through each one.
         places = {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}
         texts, order = with_position(texts.withColumns(places), list(places)), "position"
-    ridership = F.col("ridership").try_cast("double")
+    ridership = parse_double("ridership")
     is_junk = ridership.isNull() & F.col("ridership").isNotNull()
     junk_error = F.raise_error(F.concat(F.lit("unreadable ridership: "), "ridership"))
     return texts.select(
@@ -147,7 +149,8 @@ class Batch:
 
     def after(self, rows: int) -> "Batch":
         """The same file, offering only the lines after its first `rows`."""
-        tail = rows_after(self.lines, "line_no", rows)
+        # The modes that were cleaned from one feed row share its number.
+        tail = rows_after(self.lines, ["line_no", "transport_type"], rows)
         return replace(self, lines=tail, offered=max(self.row_count - rows, 0))
 
     def spans_date(self) -> Column:

@@ -44,6 +44,11 @@ def test_only_plain_decimals_are_counts(any_ansi_mode):
     assert_maps(parsing.parse_count, "string", readable | dict.fromkeys(unreadable))
 
 
+def test_doubles_may_have_an_exponent_but_no_type_suffix():
+    expected = {"1.0E10": 1e10, "-inf": -math.inf, "12d": None, "7.F ": None, "many": None}
+    assert_maps(parsing.parse_double, "string", expected)
+
+
 def test_only_exact_tokens_are_missing():
     kept = {value: value for value in ("na", " NA", "NULL", " ", "0")}
     assert_maps(parsing.missing_to_null, "string", kept | dict.fromkeys(parsing.MISSING_TOKENS))

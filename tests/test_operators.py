@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridetally.operators import joins
-from ridetally.operators.columns import modes_to_rows, normalize_headers, union_all
+from ridetally.operators.columns import (
+    modes_to_rows,
+    normalize_headers,
+    normalize_text_columns,
+    union_all,
+)
 from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.keyed import drop_repeats, first_per_key, last_per_key
 from ridetally.operators.ordering import first_rows, rows_after, with_position
@@ -25,6 +30,11 @@ def test_headers_are_tidied_unless_they_collide():
         normalize_headers(rows.toDF("date", "Date "))
 
 
+def test_every_text_column_is_normalized_and_no_other():
+    rows = frame("mode string, `a.b` string, n int", [(" BUS\t", None, 1)])
+    assert rows_of(normalize_text_columns(rows)) == [("bus", None, 1)]
+
+
 def test_reshaping_keeps_nulls_and_unions_match_by_name():
     wide = frame("id int, subway int, bus int", [(1, 5, None)])
     ferry = frame("ridership int, transport_type string", [(7, "ferry")])
@@ -66,8 +76,8 @@ def test_positions_have_no_gaps_whatever_the_gaps_in_the_order():
 def test_head_and_tail_split_a_table():
     rows = frame("seq int", [(n * n,) for n in range(10, 0, -1)])
     assert rows_of(first_rows(rows, "seq", 2)) == [(1, 1, 8), (2, 4, 8)]
-    assert rows_of(rows_after(rows, "seq", 8)) == [(81,), (100,)]
-    assert rows_of(rows_after(rows, "seq", 10)) == []
+    assert rows_of(rows_after(rows, ["seq"], 8)) == [(81,), (100,)]
+    assert rows_of(rows_after(rows, ["seq"], 10)) == []
 
 
 def test_quartiles_of_a_histogram_are_exact():

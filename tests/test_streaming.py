@@ -10,6 +10,7 @@ from ridetally.feeds.duckdb_sql import EXTRACT_SUBWAY_BUS_FEED
 from ridetally.schemas import FACT_COLUMNS, LINE_SCHEMA
 from ridetally.sources.releases import Draft, latest_release
 from ridetally.sources.tables import read_facts, read_table
+from ridetally.sources.upkeep import compact
 from ridetally.streaming import duckdb_sql, facts, feeds, pages
 from ridetally.streaming.backfill import backfill
 from ridetally.streaming.runs import arriving_files, start
@@ -147,6 +148,15 @@ def test_small_upserts_are_kept_beside_the_table_until_a_rewrite_pays(spark, out
     assert [peak for *_, peak in rows_of(facts.PEAKS.read(draft))] == [0, 3, 2, 0, 0, 0, 0, 0, 3]
 
 
+def test_compaction_leaves_a_keyed_table_one_row_per_key(spark, output_dir):
+    draft = latest_release(spark, output_dir).draft()
+    for peak in (1, 2):
+        facts.PEAKS.upsert(draft, frame(facts.PEAKS.table.schema, [(7, "bus", peak)]))
+    compacted = compact(draft.publish())
+    assert len(compacted.folders["peaks"]) == 1
+    assert rows_of(facts.PEAKS.read(compacted)) == [(7, "bus", 2)]
+
+
 def test_tables_are_not_fed_again_after_their_checkpoint_is_lost(spark, tmp_path, output_dir):
     spark.range(1).write.parquet(f"{tmp_path}/landing")
     rows = arriving_files(spark, f"{tmp_path}/landing", "id bigint")
