@@ -15,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, Spark does not merge small shuffle partitions under a cache.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_SETTINGS_LOCK = threading.Lock()
+_SETTINGS_LOCK = threading.RLock()
 
 Result = TypeVar("Result")
 

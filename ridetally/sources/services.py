@@ -26,6 +26,10 @@ from ridetally.sources.pages import HTTP_OK, succeeded
 REQUEST_KEY = ["site_id", "page_offset"]
 RESPONSE_SCHEMA = f"{PAGE_SCHEMA}, attempts bigint"
 
+# Where open-data portals offer a dataset: as one download, and page by page.
+_DOWNLOAD_PATH = "/api/views/"
+_PAGED_PATH = "/resource/"
+
 _RESPONSE_ARROW_SCHEMA = pa.schema(
     {
         "page_id": pa.int64(),
@@ -77,8 +81,8 @@ class HttpService:
     def page_url(self, site_id: int, page_offset: int, page_size: int) -> str:
         """The address of one page. Ordering by row id keeps pages from overlapping."""
         parts = urlsplit(self.url.replace("{site_id}", str(site_id)))
-        if "/resource/" not in parts.path:
-            parts = parts._replace(path=parts.path.replace("/api/views/", "/resource/"), query="")
+        if _DOWNLOAD_PATH in parts.path:
+            parts = parts._replace(path=parts.path.replace(_DOWNLOAD_PATH, _PAGED_PATH), query="")
         suffix = f".{self.page_format}"
         paging = {"$limit": page_size, "$offset": page_offset, "$order": ":id"}
         query = "&".join(filter(None, [parts.query, urlencode(paging, safe="$:")]))

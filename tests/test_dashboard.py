@@ -6,6 +6,7 @@ from ridetally.dashboard import selection, variability
 from ridetally.dashboard.kpis import headline, kpis_per_selection
 from ridetally.dashboard.publish import panel_points, publish_panels
 from ridetally.schemas import FACT_SCHEMA, MODE_SCHEMA
+from ridetally.sources.tables import read_facts, read_modes
 from tests.support import day, frame, rows_of
 
 
@@ -76,6 +77,15 @@ def test_publishing_again_replaces_every_panel(facts, modes, output_dir):
     assert set(rows_of(points, "series")) == {("all",), ("2024",), ("bus",)}
 
 
+def test_the_panels_agree_however_the_facts_are_split(spark, sample_dir, output_dir):
+    facts = read_facts(spark, sample_dir).repartition(11)
+    points = panel_points(publish_panels(facts, read_modes(spark, sample_dir), output_dir))
+    total = pytest.approx(float(facts.groupBy().sum("ridership").first()[0]), rel=1e-12)
+    sums = dict(rows_of(points.groupBy("panel").sum("value")))
+    assert (sums["trend"], sums["heatmap"], sums["share"]) == (total, total, pytest.approx(100))
+    assert rows_of(points.where("label = 'total_riders'"), "value") == [(total,)]
+
+
 def test_too_many_filter_combinations_are_refused(facts):
     with pytest.raises(ValueError):
         kpis_per_selection(facts, range(1990, 2025), ["bus"])

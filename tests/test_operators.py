@@ -18,6 +18,7 @@ from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.keyed import drop_repeats, first_per_key, last_per_key
 from ridetally.operators.ordering import first_rows, rows_after, with_position
 from ridetally.operators.quartiles import exact_quartiles
+from ridetally.runtime import default_settings
 from tests.support import frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -60,6 +61,18 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(monkeypatch, how, limit):
     assert rows_of(joined) == rows_of(rows.join(table, ["key"], how))
 
 
+def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
+    def largest_task(rows):
+        return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    rows = frame("key int, id int", [(1, n) for n in range(3000)])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(joins.join_lookup(rows, frame("key int", [(1,)]), ["key"])) < 1000
+    monkeypatch.undo()
+    assert largest_task(with_position(rows, ["id"], within=["key"])) < 1000
+
+
 def test_positions_have_no_gaps_whatever_the_gaps_in_the_order():
     random = Random(1)
     values = [-(2**63), 2**63 - 1, *range(300), *(2**n for n in range(20, 62))]
