@@ -51,7 +51,7 @@ def policy_differences(raw: DataFrame, feed: Feed, years: YearSpan = REPORTING_Y
         for mode, riders in rules.riders.items()
     ]
     pairs = {mode: F.array(f"strict_{mode}", f"lenient_{mode}") for mode in feed.modes}
-    # Only lenient cleaning gives null riders, so the flag tells that from no row at all.
+    # A null strict value means that no row was accepted, but a lenient row can have null riders.
     has_lenient_row = F.bool_or(lenient(feed).fault.isNull()).alias("has_lenient_row")
     days = (
         parse_feed(raw, feed)

@@ -83,9 +83,11 @@ def _cells(facts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _merge_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    # The smallest such struct has the most riders, then the earliest date, then the first mode.
     peak = F.struct(-F.col("peak_riders"), "peak_date", "transport_type", "peak_riders")
-    per_mode_and_per_span = cells.withColumn("peak", F.when(F.isnotnull("peak_riders"), peak))
-    merged = per_mode_and_per_span.groupingSets(
+    ranked = cells.withColumn("peak", F.when(F.isnotnull("peak_riders"), peak))
+    # Merged per mode, the cells give the totals. Merged per span, they give the distinct dates.
+    merged = ranked.groupingSets(
         [[*by, "transport_type"], [*by, "span"]], *by, "transport_type", "span"
     ).agg(
         sum_or_zero("riders").alias("riders"),

@@ -39,7 +39,8 @@ def extract_feed(
     with cached(parsed):
         records = page_records(parsed)
         if feed.has_terminals:
-            records = records.withColumn("transport_type", F.lit(*feed.modes))
+            (mode,) = feed.modes
+            records = records.withColumn("transport_type", F.lit(mode))
         run_together(
             pages.sparkSession,
             lambda: write_csv(records, f"{output_dir}/{feed.raw_table}"),

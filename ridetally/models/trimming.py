@@ -56,7 +56,9 @@ def _surviving_run(values: Column) -> Column:
         narrowed = run(first, end - first, last.size, last.rounds + 1)
         return F.when(last.size < last.size_before, narrowed).otherwise(last)
 
-    return F.aggregate(values, run(F.lit(0), F.size(values), F.size(values) + 1, F.lit(-1)), step)
+    # The last step removes nothing, so counting starts below zero.
+    whole = run(F.lit(0), F.size(values), size_before=F.size(values) + 1, rounds=F.lit(-1))
+    return F.aggregate(values, whole, step)
 
 
 def _count_below(values: Column, limit: Column) -> Column:

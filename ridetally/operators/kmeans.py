@@ -40,6 +40,7 @@ def _seed(points: DataFrame, k: int, starts: int) -> list[Centres]:
     candidates: list[Centres] = [[] for _ in range(starts)]
     for draw in range(k):
         gap = F.coalesce(F.array_min(_gaps(F.col("centres"))), F.lit(1.0))
+        # The shortest exponential waiting time wins in proportion to its rate, here the gap.
         ticket = F.shiftrightunsigned(F.xxhash64(F.lit(draw), "start", "point"), 12)
         waiting_time = F.try_divide(-F.log((ticket + 0.5) / 2**52), gap)
         drawn = _per_start(points, candidates).groupBy("start").agg(F.min_by("point", waiting_time))
@@ -101,6 +102,7 @@ def _per_start(points: DataFrame, candidates: list[Centres]) -> DataFrame:
 
 
 def _literal(candidates: list[Centres]) -> Column:
+    # As JSON, all centres reach the JVM in one call rather than one per number.
     return F.from_json(F.lit(json.dumps(candidates)), "array<array<array<double>>>")
 
 

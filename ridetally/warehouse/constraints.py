@@ -20,8 +20,7 @@ def broken_rules(lines: DataFrame, facts: DataFrame, modes: DataFrame) -> DataFr
         .withColumn("first_line", F.min("first_line").over(Window.partitionBy(*FACT_KEY)))
         .join(facts.select(*FACT_KEY, F.lit(True).alias("is_stored")), FACT_KEY, "left")
     )
-    known_modes = modes.select("transport_type", F.lit(True).alias("is_known")).distinct()
-    with_mode = join_lookup(lines, known_modes, ["transport_type"], "left")
+    with_mode = join_lookup(lines, _known(modes), ["transport_type"], "left")
     judged = with_salt(with_mode, "line_no").join(keys, [*FACT_KEY, "salt"], "left")
     rules = {
         "null_key": F.isnull("date") | F.isnull("transport_type"),
@@ -38,7 +37,6 @@ def broken_rules(lines: DataFrame, facts: DataFrame, modes: DataFrame) -> DataFr
 
 def table_health(facts: DataFrame, summary: DataFrame, modes: DataFrame) -> DataFrame:
     """For each table: its rows, its modes, and its rows with an unknown mode or no measure."""
-    known = modes.select("transport_type", F.lit(True).alias("is_known")).distinct()
     checks = [
         (MODES, modes, F.lit(False)),
         (FACTS, facts, F.isnull("ridership")),
@@ -48,7 +46,7 @@ def table_health(facts: DataFrame, summary: DataFrame, modes: DataFrame) -> Data
     return union_all(
         rows.groupBy("transport_type")
         .agg(F.count("*").alias("rows"), F.count_if(lacks_measure).alias("without_measure"))
-        .join(known, "transport_type", "left")
+        .join(_known(modes), "transport_type", "left")
         .select(
             F.lit(table.name).alias("table_name"),
             F.zeroifnull(F.sum("rows")).alias("row_count"),
@@ -58,3 +56,7 @@ def table_health(facts: DataFrame, summary: DataFrame, modes: DataFrame) -> Data
         )
         for table, rows, lacks_measure in checks
     )
+
+
+def _known(modes: DataFrame) -> DataFrame:
+    return modes.select("transport_type", F.lit(True).alias("is_known")).distinct()
