@@ -2,21 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.runtime import checkpoint, measured
+from ridetally.runtime import checkpoint, measured, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _MAX_SALTS = 4096
-# A lookup table is copied once per salt. Adaptive execution splits what skew remains after these.
-_MAX_COPIES = 128
 
 
 def salt_count(spark: SparkSession) -> int:
     """Enough salts to spread one key over all of the session's shuffle partitions."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    return min(4 * shuffle_partitions(spark), _MAX_SALTS)
 
 
 def with_salt(rows: DataFrame, *columns: str, salts: int | None = None) -> DataFrame:
@@ -41,16 +39,34 @@ class Lookup:
     def join_to(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
         """An inner, left, semi or anti join, which broadcasts the table if it is small enough.
 
-        A larger table is shuffled, and salted unless `rows` is known to have no `hot_keys`.
+        A larger table is shuffled. The heaviest keys of `rows` are then salted, unless it is known
+        to have no `hot_keys`.
         """
         if self.metrics["size_bytes"] <= BROADCAST_LIMIT_BYTES:
             return rows.join(F.broadcast(self.table), self.key, how)
         if not hot_keys:
             return rows.join(self.table, self.key, how)
-        salts = min(salt_count(rows.sparkSession), _MAX_COPIES)
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        spread = with_salt(rows, *rows.columns, salts=salts)
-        return spread.join(copies, [*self.key, "salt"], how).drop("salt")
+        heaviest = F.broadcast(_salts_of_heaviest_keys(rows, self.key))
+        salts = F.coalesce("_salts", F.lit(1))
+        copies = self.table.join(heaviest, self.key, "left").select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        )
+        spread = rows.join(heaviest, self.key, "left").select(
+            *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+        )
+        return spread.join(copies, [*self.key, "_salt"], how).drop("_salt")
+
+
+def _salts_of_heaviest_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At most `_MAX_SALTS` keys, each with a number of `_salts` in proportion to its rows.
+
+    Any other key holds less than its share of one task, so it needs no salt and no copies.
+    """
+    budget = salt_count(rows.sparkSession)
+    heaviest = rows.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    salts = F.ceil(share * budget).cast("int").alias("_salts")
+    return checkpoint(heaviest.limit(budget).select(*key, salts))
 
 
 def join_lookup(

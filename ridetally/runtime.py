@@ -1,21 +1,28 @@
 """What jobs need from the cluster: a shared folder, checkpoints and concurrent actions."""
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ridetally.sources.small_files import SmallFiles
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, Spark does not merge small shuffle partitions under a cache.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SETTINGS_LOCK = threading.RLock()
+_CONTEXTS_WITH_LIBRARY = weakref.WeakSet()
 
 Result = TypeVar("Result")
 
@@ -50,6 +57,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: smaller on disk, and later scans can skip columns."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SETTINGS_LOCK:
+        # A package that is no folder came as an archive through --py-files.
+        if context in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        files, name = SmallFiles(spark, new_folder(spark, "library")), f"{package.name}-code.zip"
+        files.create(name, content.getvalue())
+        context.addPyFile(f"{files.absolute_folder()}/{name}")
+        _CONTEXTS_WITH_LIBRARY.add(context)
+
+
 def measured(
     rows: DataFrame, action: Callable[[DataFrame], Result], **metrics: Column
 ) -> tuple[Result, dict[str, Any]]:

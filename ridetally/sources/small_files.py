@@ -1,4 +1,4 @@
-"""Small text files, such as log entries, on any file system that Spark can reach."""
+"""Small files, such as log entries, on any file system that Spark can reach."""
 
 import uuid
 from contextlib import closing
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class SmallFiles:
-    """The text files of one folder."""
+    """The small files of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -32,11 +32,11 @@ class SmallFiles:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Write a new file that readers see either whole or not at all."""
         unfinished, target = self._path(f"_{uuid.uuid4().hex}"), self._path(name)
         with closing(self._system.create(unfinished, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self._system.exists(target) or not self._system.rename(unfinished, target):
             raise FileExistsError(f"{self.folder}/{name} was written by another run")
 
