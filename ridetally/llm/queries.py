@@ -1,18 +1,33 @@
 """Ready-made corpus jobs, each over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.llm.batches import spread
+from ridetally.llm.markov import RandomnessModel
+from ridetally.llm.mixing import Amounts, Mixer, share_by_weight
+from ridetally.llm.near_duplicates import near_duplicate_classes
+from ridetally.llm.neighbours import nearest_neighbours
 from ridetally.llm.packing import pack_sequences
+from ridetally.llm.page_differencing import extract_main_text
 from ridetally.llm.quality_classifier import fit_quality_network, quality_score
 from ridetally.llm.quality_rules import fit_quality_trees, quality_verdict
+from ridetally.llm.secret_samples import bootstrap_samples
+from ridetally.llm.secret_scan import PATTERNS, RANDOM, SecretScanner
 from ridetally.llm.token_store import write_token_store
 from ridetally.llm.tokenizing import vocabulary_path
 from ridetally.llm.training import is_held_out
+from ridetally.llm.web_archive import write_archive
 from ridetally.runtime import new_folder
 from ridetally.sources.tables import read_table
 
+# The mix: weights that repeat over the sources in order, and its size relative to the corpus.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SIZE = 1.5
+MAX_COPIES = 2
+
 _ID_BYTES = 4
 
 
@@ -44,11 +59,87 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into 2,048-token windows, and list each piece with a digest of its ids."""
+    """Pack all documents into windows that mirror the sources, and list the pieces."""
+    return pack_into_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials: counts and a digest of the known forms, and all spans."""
     docs = read_table(spark, data_dir, "documents")
+    scanned = spread(docs).select("doc_id", secret_scanner(docs).spans().alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    known = F.filter("found", lambda span: span["kind"] != RANDOM)
+    return scanned.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a weighted mix of the sources takes from every document."""
+    mixer = Mixer(read_table(spark, data_dir, "documents"))
+    sizes, targets = mixer.sizes(), source_targets(mixer)
+    rows = [(source, size, targets[source]) for source, size in sizes.items()]
+    sources = spark.createDataFrame(rows, "name string, source_size bigint, target double")
+    copies = mixer.mix({"source": targets}, MAX_COPIES).copies()
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return copies.join(F.broadcast(sources), F.expr("source <=> name")).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for every twentieth id as a query."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site's template and other furniture."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "shared_lines")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every web page, then look each URL up in the index and read its records back."""
+    pages = read_table(spark, data_dir, "pages")
+    records = write_archive(pages, new_folder(spark, "archive")).lookup(pages)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_scanner(docs: DataFrame) -> SecretScanner:
+    """A scanner that has learnt what ordinary tokens look like in these documents."""
+    return SecretScanner(RandomnessModel.fit(bootstrap_samples(docs)))
+
+
+def source_targets(mixer: Mixer) -> Amounts:
+    """The words wanted from each source under `SOURCE_WEIGHTS`, `MIX_SIZE` and `MAX_COPIES`."""
+    sizes = mixer.sizes()
+    weights = dict(zip(sizes, cycle(SOURCE_WEIGHTS)))
+    return share_by_weight(sizes, weights, MIX_SIZE * sum(sizes.values()), MAX_COPIES)
+
+
+def pack_into_pieces(docs: DataFrame) -> DataFrame:
+    """One row per piece of the 2,048-token windows, with its `ids` and their checksum."""
     sequences = pack_sequences(docs, vocabulary_path("word_bpe_49k.json"), end_id=1)
-    ids = F.col("ids").substr(F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES)
-    digest = F.crc32(ids).alias("ids_crc32")
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "source"
+    own = F.col("ids").substr(F.col("offset") * _ID_BYTES + 1, F.col("length") * _ID_BYTES)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own)
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "source", "ids"
     )

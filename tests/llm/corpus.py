@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+PAGES = "page_id bigint, url string, html string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that the operators use for their own columns, and names that need quoting.
