@@ -28,8 +28,8 @@ from ridetally.llm.batches import (
 )
 from ridetally.llm.kmeans_tree import KMeansTree
 from ridetally.llm.vector_shard import HIT_SCHEMA, VectorShard, matrix_of
+from ridetally.operators.columns import empty_table
 from ridetally.runtime import materialize, shuffle_partitions
-from ridetally.sources.tables import empty_table
 
 NEIGHBOUR_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
