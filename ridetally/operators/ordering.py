@@ -40,8 +40,16 @@ def with_position(
 
 
 def rows_after(rows: DataFrame, order: Sequence[str], skip: int) -> DataFrame:
-    """The rows that follow the first `skip` in `order`."""
-    return with_position(rows, order).where(F.col("position") > skip).select(*rows.columns)
+    """The rows that follow the first `skip` in `order`, whose first column is never null.
+
+    Only the order columns are sorted. The rows themselves pass a filter that reaches their scan.
+    """
+    ranked = with_position(rows.select(*order), order)
+    first = ranked.where(F.col("position") == skip + 1).first()
+    if first is None:
+        return rows.limit(0)
+    start = [F.lit(first[name]).cast(rows.schema[name].dataType).alias(name) for name in order]
+    return rows.where((F.col(order[0]) >= start[0]) & (F.struct(*order) >= F.struct(*start)))
 
 
 def first_rows(rows: DataFrame, order: str, limit: int) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.functions.parsing import missing_to_null
 from ridetally.operators.columns import map_text_columns, normalize_headers
+from ridetally.operators.joins import join_lookup
+from ridetally.runtime import materialize
 
 # A file with line breaks inside values is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
@@ -49,13 +52,33 @@ def land_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_written_csv(rows.sparkSession, folder, rows.schema)
 
 
-def scan_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, line_end: str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Any CSV with a header, as text columns under their tidied names.
 
     Empty fields and tokens such as `NA` are null. All files must have the same header. Line
-    ends are detected unless `line_end` is given.
+    ends are detected unless `line_end` is given. A file is split over many tasks, unless values
+    have line breaks in them. If `multi_line` does not say so, a search for open quotes does.
     """
+    if multi_line is None:
+        quotes = F.regexp_count("value", F.lit('"'))
+        multi_line = spark.read.text(path, lineSep=line_end).where(quotes % 2 == 1).count() > 0
     rows = spark.read.options(**DIALECT).csv(
-        path, enforceSchema=False, multiLine=True, lineSep=line_end
+        path, enforceSchema=False, multiLine=multi_line, lineSep=line_end
     )
     return map_text_columns(normalize_headers(rows), missing_to_null)
+
+
+def in_file_order(scanned: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 1, by file name and place in the file, in a single scan.
+
+    No row is sorted. The only window sees one row for each block of a file.
+    """
+    block = {"_file": F.input_file_name(), "_block": F.input_file_block_start()}
+    places = {**block, "_place": F.monotonically_increasing_id()}
+    placed = materialize(scanned.withColumns(places), "scanned")
+    blocks = placed.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    offset = F.sum("rows").over(Window.orderBy(*block)) - F.col("last")
+    numbered = join_lookup(placed, blocks.select(*block, offset.alias("_offset")), list(block))
+    return numbered.select(*scanned.columns, (F.col("_place") + F.col("_offset")).alias("position"))

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.functions.dates import dated_in
-from ridetally.operators.columns import union_all
+from ridetally.operators.columns import empty_table, union_all
 from ridetally.runtime import measured
 from ridetally.sources.small_files import SmallFiles
-from ridetally.sources.tables import empty_table
 
 
 class Table(NamedTuple):
-    """A table's name and columns. With `by_year` it has a folder for each year of its `date`."""
+    """A table's name and columns.
+
+    With `by_year` it has a folder for each year of its `date`, or without one for each `year`.
+    """
 
     name: str
     schema: str
@@ -55,15 +57,16 @@ class Release:
     state: dict[str, Any] = field(default_factory=dict)
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or only those dated in `years`."""
+        """The table's rows, or only those of its folders for `years`."""
         wanted = [f for f in self.folders.get(table.name, []) if years is None or f.year in years]
         reader = self.spark.read.schema(table.schema)
         own = [f"{self.root}/{folder.path}" for folder in wanted if not folder.adopted]
         parts = [reader.parquet(*own)] if own else []
         if adopted := [folder for folder in wanted if folder.adopted]:
             rows = reader.parquet(adopted[0].path)
-            if table.by_year:
-                rows = rows.where(dated_in("date", [folder.year for folder in adopted]))
+            if held := [folder.year for folder in adopted if folder.year is not None]:
+                is_dated = "date" in rows.columns
+                rows = rows.where(dated_in("date", held) if is_dated else F.col("year").isin(held))
             parts.append(rows)
         return union_all(parts) if parts else empty_table(self.spark, table.schema)
 
@@ -90,34 +93,36 @@ class Draft(Release):
         self.folders[table.name] = [Folder(path, year, adopted=True) for year in periods]
 
     def append(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
-        """Add rows to a table. Returns their `row_count` and the aggregates asked for."""
+        """Add rows to a table. Returns their `row_count`, `folders` and the `metrics`."""
         self.create(table)
-        path = self._prefix(table) + uuid.uuid4().hex[:8]
+        path = f"{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(StructType.fromDDL(table.schema))
         metrics["row_count"] = F.count("*")
+        dates = ["date"] if "date" in rows.columns else []
         if table.by_year:
-            rows = rows.withColumn("date_year", F.year("date"))
-            metrics["years"] = F.collect_set("date_year")
+            rows = rows.withColumn("in_year", F.year("date") if dates else F.col("year"))
+            metrics["years"] = F.collect_set("in_year")
 
         def write(observed: DataFrame) -> None:
-            partitions = ["date_year"] if table.by_year else None
-            observed.write.parquet(f"{self.root}/{path}", partitionBy=partitions)
+            writer = observed.write
+            if table.by_year:
+                writer = observed.sortWithinPartitions("in_year", *dates).write.partitionBy("in_year")
+            writer.parquet(f"{self.root}/{path}")
 
         _, found = measured(rows, write, **metrics)
         if table.by_year:
-            added = [Folder(f"{path}/date_year={year}", year) for year in sorted(found["years"])]
+            added = [Folder(f"{path}/in_year={year}", year) for year in sorted(found["years"])]
         else:
             added = [Folder(path)] if found["row_count"] else []
         self.folders[table.name] = self.folders[table.name] + added
-        return found
+        return found | {"folders": added}
 
-    def appended(self, table: Table) -> DataFrame:
-        """Only the rows that this draft has added to the table."""
-        own = [f for f in self.folders[table.name] if f.path.startswith(self._prefix(table))]
-        return Release(self.spark, self.root, folders={table.name: own}).read(table)
+    def appended(self, table: Table, folders: Collection[Folder]) -> DataFrame:
+        """Only the rows in the `folders` that an `append` has reported."""
+        return Release(self.spark, self.root, folders={table.name: list(folders)}).read(table)
 
     def clear(self, table: Table, years: Collection[int] | None = None) -> None:
-        """Leave the table's rows, or those dated in `years`, out of this release. No file goes."""
+        """Leave the table's rows, or those of `years`, out of this release. No file goes."""
         folders = self.folders.get(table.name, [])
         self.folders[table.name] = [f for f in folders if years is not None and f.year not in years]
 
@@ -129,9 +134,6 @@ class Draft(Release):
         _log(self.spark, self.root).create(_entry_name(self.number), json.dumps(entry, default=str))
         return Release(self.spark, self.root, self.number, self.schemas, self.folders, self.state)
 
-    def _prefix(self, table: Table) -> str:
-        return f"{table.name}/{self.number:08d}-"
-
 
 def latest_release(spark: SparkSession, root: str) -> Release:
     """The release in force under `root`; an empty one, number 0, if there is none yet."""

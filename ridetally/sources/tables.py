@@ -1,8 +1,13 @@
-"""Input tables, which lie in one data folder as `<name>.parquet` files or folders."""
+"""Input tables, which lie in one data folder as `<name>.parquet` files or folders.
+
+The three stored tables may instead come from a warehouse, in the folder or its `warehouse`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.schemas import FACT_SCHEMA, MODE_SCHEMA, SUMMARY_SCHEMA
+from ridetally.sources.releases import Table, latest_release
+from ridetally.sources.small_files import SmallFiles
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,19 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily facts."""
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path(data_dir, "daily_ridership"))
+    return _read_stored(spark, data_dir, Table("daily_ridership", FACT_SCHEMA))
 
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals per site, year and mode."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(table_path(data_dir, "yearly_ridership"))
+    return _read_stored(spark, data_dir, Table("yearly_ridership", SUMMARY_SCHEMA))
 
 
 def read_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of transport modes."""
-    return spark.read.schema(MODE_SCHEMA).parquet(table_path(data_dir, "transport_types"))
+    return _read_stored(spark, data_dir, Table("transport_types", MODE_SCHEMA))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that Catalyst knows to be empty, so that joins with it are planned away."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+def _read_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    if not SmallFiles(spark, data_dir).exists(f"{table.name}.parquet"):
+        for root in (data_dir, f"{data_dir}/warehouse"):
+            if table.name in (stored := latest_release(spark, root)).schemas:
+                return stored.read(table)
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, table.name))

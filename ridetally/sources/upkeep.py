@@ -1,6 +1,7 @@
 """Housekeeping for a warehouse, or a stream's tables, after many small appends."""
 
 from collections import Counter
+from collections.abc import Iterator
 
 from ridetally.sources.releases import Release, Table
 from ridetally.sources.small_files import SmallFiles
@@ -19,7 +20,8 @@ def compact(stored: Release, max_folders: int = 1) -> Release:
             table = Table(name, stored.schemas[name], by_year=None not in counts)
             rows = stored.read(table, scattered)
             draft.clear(table, scattered)
-            draft.append(table, rows.orderBy("date") if table.by_year else rows.hint("rebalance"))
+            is_dated = table.by_year and "date" in rows.columns
+            draft.append(table, rows.orderBy("date") if is_dated else rows.hint("rebalance"))
     return stored if draft.folders == stored.folders else draft.publish()
 
 
@@ -28,11 +30,14 @@ def unused_folders(stored: Release) -> list[str]:
 
     They are safe to remove once no job is writing and no reader holds an older release.
     """
-    paths = [folder.path for folders in stored.folders.values() for folder in folders]
-    in_use = {tuple(path.split("/")[:2]) for path in paths}
-    return [
-        f"{stored.root}/{table}/{name}"
-        for table in stored.schemas
-        for name in SmallFiles(stored.spark, f"{stored.root}/{table}").names()
-        if (table, name) not in in_use
-    ]
+    in_use = {folder.path for folders in stored.folders.values() for folder in folders}
+    partly_in_use = {path.rpartition("/")[0] for path in in_use}
+
+    def unused_under(parent: str) -> Iterator[str]:
+        for name in SmallFiles(stored.spark, f"{stored.root}/{parent}").names():
+            if (path := f"{parent}/{name}") in partly_in_use:
+                yield from unused_under(path)
+            elif path not in in_use and not name.startswith("_"):
+                yield f"{stored.root}/{path}"
+
+    return [folder for table in stored.schemas for folder in unused_under(table)]

@@ -10,10 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.schemas import FACT_KEY, SUMMARY_KEY
+from ridetally.operators.columns import union_all
+from ridetally.operators.joins import Lookup
+from ridetally.schemas import FACT_KEY, RIDERSHIP_TYPE, SUMMARY_KEY
 from ridetally.sources.releases import Table
 from ridetally.warehouse.lines import Batch, invalid_lines, mode_too_long, with_consecutive_ids
-from ridetally.warehouse.summary import merge_totals, summarize
+from ridetally.warehouse.summary import differences_of, merge_totals, totals_of
 from ridetally.warehouse.tables import (
     FACTS,
     ID_COLUMNS,
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. The latest report is the state from which the next load is decided."""
+    """What a load did."""
 
     load_no: int
     decision: str
@@ -52,10 +54,17 @@ class Change:
         self.warehouse = warehouse
         self.before = warehouse.snapshot()
         self.draft = self.before.draft()
+        if self.draft.schemas.pop(SUMMARY.name, SUMMARY.schema) != SUMMARY.schema:
+            # A summary in an earlier layout lacks columns, so it is summed afresh.
+            self.draft.state["summary_is_stale"] = True
         for table in ID_COLUMNS:
             self.draft.create(table)
         self._last_ids = {table.name: last_id(self.before, table) for table in ID_COLUMNS}
+        self.draft.state.setdefault("size", {"rows": 0, "total": 0})
         self._inserted = 0
+        # The facts inserted or corrected so far, and the stored years towards which they count.
+        self._changed_facts: list[DataFrame] = []
+        self._changed_years: set[int] = set()
 
     def quarantine(self, lines: DataFrame) -> None:
         """Set the invalid lines aside with a reason, unless an earlier load already has."""
@@ -74,50 +83,80 @@ class Change:
         """Remove all facts, or those dated in `years`."""
         self.draft.clear(FACTS, years)
 
+    def remove_sites(self, sites: Lookup) -> None:
+        """Remove all facts of some sites, rewriting only the years in which they have any."""
+        theirs = sites.join_to(self.before.read(FACTS), "left_semi", hot_keys=False)
+        if years := theirs.agg(F.collect_set(F.year("date"))).first()[0]:
+            self.clear_facts(years)
+            stored = self.before.read(FACTS, years)
+            self._write(FACTS, sites.join_to(stored, "left_anti", hot_keys=False))
+
     def insert_facts(self, facts: DataFrame) -> None:
-        """Append lines whose keys are distinct and not stored."""
+        """Append lines whose keys are distinct and not stored.
+
+        Each file gets a narrow range of dates, so that later loads and queries can skip it.
+        """
         if self.warehouse.consecutive_ids:
             facts = with_consecutive_ids(facts, last_id(self.before, FACTS))
-        else:
+        facts = facts.repartitionByRange("date", "site_id")
+        if not self.warehouse.consecutive_ids:
             facts = facts.withColumn("id", self._new_id(FACTS))
-        self._write_facts(facts.withColumn("load_no", F.lit(self.draft.number)))
-
-    def correct_facts(self, corrections: DataFrame, years: Collection[int]) -> None:
-        """Upsert lines with distinct keys, rewriting only the `years` in which they are dated.
-
-        A stored fact takes the new ridership, even a null one, and keeps its id and year.
+        facts = facts.withColumn("load_no", F.lit(self.draft.number))
+        written = self._write(FACTS, facts, stored_years=F.collect_set("year"))
+        self._inserted += written["row_count"]
+        earlier = {"was_stored": F.lit(False), "old_ridership": F.lit(None).cast(RIDERSHIP_TYPE)}
+        new = self.draft.appended(FACTS, written["folders"]).withColumns(earlier)
+        self._note_changes(new, written["stored_years"])
+
+    def correct_facts(self, corrections: DataFrame, stored: DataFrame) -> None:
+        """Upsert lines with distinct keys. `stored` must include the facts that have these keys.
+
+        A stored fact takes the new ridership, even a null one, and keeps its id and year. Only the
+        years in which a value changes are rewritten, without a shuffle if the changes are few.
         """
-        correction = F.struct("ridership", "year").alias("new")
-        merged = self.before.read(FACTS, years).join(
-            corrections.select(*FACT_KEY, correction), FACT_KEY, "full"
-        )
-        ridership = F.nvl2("new", "new.ridership", "ridership")
-        is_unchanged = F.col("id").isNotNull() & ridership.eqNullSafe(F.col("ridership"))
-        load_no = F.when(is_unchanged, F.col("load_no")).otherwise(self.draft.number)
-        self.clear_facts(years)
-        self._write_facts(
-            merged.select(
-                F.coalesce("id", self._new_id(FACTS)).alias("id"),
-                *FACT_KEY,
-                ridership.alias("ridership"),
-                F.coalesce("year", "new.year").alias("year"),
-                load_no.alias("load_no"),
-            )
+        old = stored.select(*FACT_KEY, "year", F.col("ridership").alias("old_ridership"))
+        differs = ~F.equal_null("ridership", "old_ridership")
+        matched = Lookup(
+            old.join(corrections.select(*FACT_KEY, "ridership"), FACT_KEY),
+            FACT_KEY,
+            years=F.collect_set(F.when(differs, F.year("date"))),
+            stored_years=F.collect_set(F.when(differs, F.col("year"))),
         )
+        if years := matched.metrics["years"]:
+            changed = matched.table.where(differs).withColumn("was_stored", F.lit(True))
+            values = Lookup(changed.select(*FACT_KEY, F.struct("ridership").alias("new")), FACT_KEY)
+            facts = values.join_to(self.before.read(FACTS, years), "left", hot_keys=False)
+            corrected = {
+                "ridership": F.nvl2("new", "new.ridership", "ridership"),
+                "load_no": F.nvl2("new", F.lit(self.draft.number), "load_no"),
+            }
+            self.clear_facts(years)
+            self._write(FACTS, facts.withColumns(corrected))
+            self._note_changes(changed, matched.metrics["stored_years"])
+        self.insert_facts(matched.join_to(corrections, "left_anti", hot_keys=False))
 
     def upsert_summary(self) -> None:
         """Merge the totals of all facts into the summary. Rows without facts keep their total."""
-        totals = summarize(self.draft.read(FACTS))
+        totals = totals_of(self.draft.read(FACTS))
         self.draft.state["summary_is_stale"] = False
         self._write_summary(merge_totals(self.draft.read(SUMMARY), totals))
 
-    def add_inserts_to_summary(self) -> None:
-        """`upsert_summary` after inserts alone. A current summary needs only the new facts."""
-        if self.before.state.get("summary_is_stale"):
+    def add_changes_to_summary(self) -> None:
+        """`upsert_summary` after inserts and corrections.
+
+        A current summary needs only the changed facts, and only their years are rewritten.
+        """
+        if self.draft.state.get("summary_is_stale"):
             self.upsert_summary()
-        elif self._inserted:
-            totals = summarize(self.draft.appended(FACTS))
-            self._write_summary(merge_totals(self.draft.read(SUMMARY), totals, add=True))
+        elif years := self._changed_years:
+            differences = differences_of(union_all(self._changed_facts))
+            merged = merge_totals(self.draft.read(SUMMARY, years), differences, add=True)
+            self._write_summary(merged, years)
+
+    def rebuild_summary_of_sites(self, sites: Lookup) -> None:
+        """Replace the summary rows of some sites by the totals of the facts just inserted."""
+        others = sites.join_to(self.before.read(SUMMARY), "left_anti", hot_keys=False)
+        self._write_summary(union_all([others, totals_of(union_all(self._changed_facts))]))
 
     def rebuild_summary(self) -> None:
         """Replace the summary by the facts' totals, so that rows without facts go."""
@@ -135,19 +174,26 @@ class Change:
         strays = dated.where(F.col("year") != year).select(*SUMMARY_KEY).distinct()
         first, last = strays.agg(F.min("year"), F.max("year")).first()
         facts = self.draft.read(FACTS)
-        totals = summarize(facts.where(F.col("year") == year))
+        totals = totals_of(facts.where(F.col("year") == year))
         kept = summary.where(F.col("year") != year)
         if first is not None:
             nearby = facts.where(F.col("year").between(first, last) & (F.col("year") != year))
-            totals = totals.unionByName(summarize(nearby).join(strays, SUMMARY_KEY, "left_semi"))
+            totals = totals.unionByName(totals_of(nearby).join(strays, SUMMARY_KEY, "left_semi"))
             kept = kept.join(strays, SUMMARY_KEY, "left_anti")
         rebuilt = totals.join(summary.select("id", *SUMMARY_KEY), SUMMARY_KEY, "left")
         self._write_summary(kept.unionByName(rebuilt))
 
-    def commit(self, decision: str, batch: Batch | None = None) -> LoadReport:
-        """Save the load state, which puts all tables written so far in force together."""
+    def commit(
+        self, decision: str, batch: Batch | None = None, whole_file: bool = False
+    ) -> LoadReport:
+        """Save the load state, which puts all tables written so far in force together.
+
+        If the batch is the `whole_file`, the file's next version will be compared with it.
+        """
+        if whole_file:
+            self.draft.state["file"] = {"fingerprint": batch.fingerprint, "rows": batch.row_count}
         is_current = not self.draft.state.get("summary_is_stale")
-        size = self.draft.state.get("size", {"rows": 0, "total": 0})
+        size = self.draft.state["size"]
         of_batch = ("source", "fingerprint", "row_count", "offered", "invalid_rows")
         report = LoadReport(
             load_no=self.draft.number,
@@ -166,19 +212,26 @@ class Change:
         """Ids above all earlier ones, which tasks can hand out without a shuffle."""
         return F.monotonically_increasing_id() + (self._last_ids[table.name] + 1)
 
-    def _write_facts(self, facts: DataFrame) -> None:
-        is_new = F.col("id") > self._last_ids[FACTS.name]
-        self._inserted += self._write(FACTS, facts, inserted=F.count_if(is_new))["inserted"]
-
-    def _write_summary(self, rows: DataFrame) -> None:
-        self.draft.clear(SUMMARY)
-        written = self._write(
-            SUMMARY,
-            rows.withColumn("id", F.coalesce("id", self._new_id(SUMMARY))),
-            facts=F.sum("days"),
-            total=F.sum(F.when(F.col("days") > 0, F.col("total_ridership"))).cast("string"),
-        )
-        self.draft.state["size"] = {"rows": written["facts"] or 0, "total": written["total"] or 0}
+    def _note_changes(self, facts: DataFrame, stored_years: Collection[int]) -> None:
+        self._changed_facts.append(facts)
+        self._changed_years.update(stored_years)
+
+    def _write_summary(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
+        """Replace the summary, or some of its years, and keep track of the warehouse's size."""
+        facts = F.zeroifnull(F.sum("days"))
+        total = F.zeroifnull(F.sum(F.when(F.col("days") > 0, F.col("total_ridership"))))
+        other_facts, other_total = 0, Decimal(0)
+        if years is not None:
+            size, old = self.draft.state["size"], self.draft.read(SUMMARY, years)
+            old_facts, old_total = old.agg(facts, total).first()
+            other_facts, other_total = size["rows"] - old_facts, Decimal(size["total"]) - old_total
+        self.draft.clear(SUMMARY, years)
+        numbered = rows.withColumn("id", F.coalesce("id", self._new_id(SUMMARY)))
+        written = self._write(SUMMARY, numbered, facts=facts, total=total.cast("string"))
+        self.draft.state["size"] = {
+            "rows": other_facts + written["facts"],
+            "total": str(other_total + Decimal(written["total"])),
+        }
 
     def _write(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         written = self.draft.append(table, rows, last_id=F.max(ID_COLUMNS[table]), **metrics)

@@ -16,8 +16,9 @@ from ridetally.functions.text import capitalize, normalize_text
 from ridetally.operators.fingerprints import fingerprint
 from ridetally.operators.keyed import first_per_key
 from ridetally.operators.ordering import rows_after, with_position
+from ridetally.runtime import materialize
 from ridetally.schemas import FACT_COLUMNS, FACT_KEY, MODE_MAX_CHARS, SINGLE_SITE
-from ridetally.sources.csv_files import scan_csv
+from ridetally.sources.csv_files import in_file_order, scan_csv
 
 LINE_COLUMNS = ["line_no", *FACT_COLUMNS]
 
@@ -93,29 +94,28 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The order is that of a `line_no` or `seq` column, or else that of the files' names and rows.
     An unreadable site, date or year becomes null, so the loader rejects the line. An unreadable
-    ridership is an error, since null would be stored as a day without a count.
+    ridership is an error, since null would be stored as a day without a count. The text is
+    parsed once, however often a load then goes over the lines.
     """
     texts = scan_csv(spark, path)
     if "site_id" not in texts.columns:
         texts = texts.withColumn("site_id", F.lit(SINGLE_SITE))
     if absent := [name for name in FACT_COLUMNS if name not in texts.columns]:
         raise InvalidBatch(f"{path} lacks the columns {absent}")
-    order = next((name for name in ("line_no", "seq") if name in texts.columns), None)
-    if order is None:
-        # Such a scan never splits a file, so the generated ids rise through each one.
-        places = {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}
-        texts, order = with_position(texts.withColumns(places), list(places)), "position"
     ridership = parse_double("ridership")
     is_junk = ridership.isNull() & F.col("ridership").isNotNull()
     junk_error = F.raise_error(F.concat(F.lit("unreadable ridership: "), "ridership"))
-    return texts.select(
-        F.col(order).cast("decimal(30,0)").alias("line_no"),
+    values = (
         F.col("site_id").try_cast("bigint").alias("site_id"),
         parse_date("date").alias("date"),
         "transport_type",
         F.when(is_junk, junk_error).otherwise(ridership).alias("ridership"),
         F.col("year").try_cast("int").alias("year"),
     )
+    for order in ("line_no", "seq"):
+        if order in texts.columns:
+            return materialize(texts.select(_as_line_no(order), *values), "lines")
+    return in_file_order(texts.select(*values)).select(_as_line_no("position"), *FACT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -178,6 +178,10 @@ class Batch:
         )
 
 
+def _as_line_no(order: str) -> Column:
+    return F.col(order).cast("decimal(30,0)").alias("line_no")
+
+
 def _profiles(lines: DataFrame, *by: str) -> list[Row]:
     judged = lines.withColumn("valid_date", F.when(rejection_reason().isNull(), F.col("date")))
     first, last = F.min("valid_date"), F.max("valid_date")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.dates import dated_in
-from ridetally.operators.joins import BROADCAST_LIMIT_BYTES
+from ridetally.operators.joins import BROADCAST_LIMIT_BYTES, Lookup
 from ridetally.operators.keyed import first_per_key, last_per_key
 from ridetally.runtime import run_together
 from ridetally.schemas import FACT_KEY
@@ -26,18 +26,14 @@ FULL, INCREMENTAL, SKIP = "full", "incremental", "skip"
 SMALL_BATCH_LINES = BROADCAST_LIMIT_BYTES // 128
 
 
-def append_unseen(warehouse: Warehouse, batch: Batch) -> LoadReport:
+def append_unseen(warehouse: Warehouse, batch: Batch, whole_file: bool = False) -> LoadReport:
     """Insert the first line of each key that is not stored yet. Stored facts are not touched."""
 
     def store(change: Change, valid: DataFrame) -> None:
-        stored = change.before.read(FACTS, batch.years).where(batch.spans_date())
-        if batch.offered <= SMALL_BATCH_LINES:
-            # Sent to the scan, the batch's keys spare the stored facts a shuffle.
-            stored = stored.join(F.broadcast(valid.select(*FACT_KEY)), FACT_KEY, "left_semi")
-        change.insert_facts(unseen_facts(valid, stored))
-        change.add_inserts_to_summary()
+        change.insert_facts(unseen_facts(valid, _facts_near(change, batch, valid)))
+        change.add_changes_to_summary()
 
-    return _load(warehouse, batch, INCREMENTAL, store)
+    return _load(warehouse, batch, INCREMENTAL, store, whole_file)
 
 
 def replace_all(warehouse: Warehouse, batch: Batch, allow_empty: bool = False) -> LoadReport:
@@ -54,7 +50,7 @@ def replace_all(warehouse: Warehouse, batch: Batch, allow_empty: bool = False) -
         change.insert_facts(first_per_key(valid, FACT_KEY, "line_no"))
         change.rebuild_summary()
 
-    return _load(warehouse, batch, FULL, store)
+    return _load(warehouse, batch, FULL, store, whole_file=True)
 
 
 def replace_year(warehouse: Warehouse, lines: DataFrame, year: int) -> LoadReport:
@@ -69,24 +65,40 @@ def replace_year(warehouse: Warehouse, lines: DataFrame, year: int) -> LoadRepor
     return _load(warehouse, batch, f"year {year}", store)
 
 
+def replace_sites(warehouse: Warehouse, batch: Batch, sites: DataFrame) -> LoadReport:
+    """Replace all facts and totals of each `site_id`. The batch must have no lines of others."""
+
+    def store(change: Change, valid: DataFrame) -> None:
+        replaced = Lookup(sites.select("site_id").distinct(), ["site_id"])
+        change.remove_sites(replaced)
+        change.insert_facts(first_per_key(valid, FACT_KEY, "line_no"))
+        change.rebuild_summary_of_sites(replaced)
+
+    return _load(warehouse, batch, "sites", store)
+
+
 def apply_corrections(warehouse: Warehouse, batch: Batch) -> LoadReport:
     """Upsert the last line of each key, so that the newest figure replaces the stored one."""
 
     def store(change: Change, valid: DataFrame) -> None:
-        change.correct_facts(last_per_key(valid, FACT_KEY, "line_no"), batch.years)
-        change.upsert_summary()
+        newest = last_per_key(valid, FACT_KEY, "line_no")
+        change.correct_facts(newest, _facts_near(change, batch, valid))
+        change.add_changes_to_summary()
 
     return _load(warehouse, batch, "corrections", store)
 
 
 def decide_load(warehouse: Warehouse, batch: Batch) -> str:
-    """Whether a new version of the whole clean file needs a full, an incremental or no load."""
-    previous = warehouse.snapshot().state.get("load", {})
-    if previous.get("decision") not in (FULL, INCREMENTAL, SKIP):
+    """Whether a new version of the whole clean file needs a full, an incremental or no load.
+
+    It is compared with the last whole file. Corrections and appends since then play no part.
+    """
+    previous = warehouse.snapshot().state.get("file")
+    if previous is None:
         return FULL
     if batch.fingerprint == previous["fingerprint"]:
         return SKIP
-    return INCREMENTAL if batch.row_count > previous["row_count"] else FULL
+    return INCREMENTAL if batch.row_count > previous["rows"] else FULL
 
 
 def load_if_changed(
@@ -104,8 +116,8 @@ def load_if_changed(
     if decision == FULL:
         return replace_all(warehouse, batch, allow_empty)
     if tail_only:
-        batch = batch.after(warehouse.snapshot().state["load"]["row_count"])
-    return append_unseen(warehouse, batch)
+        batch = batch.after(warehouse.snapshot().state["file"]["rows"])
+    return append_unseen(warehouse, batch, whole_file=True)
 
 
 def register_modes(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
@@ -115,15 +127,31 @@ def register_modes(warehouse: Warehouse, lines: DataFrame) -> LoadReport:
     return change.commit("modes")
 
 
-def refresh_summary(warehouse: Warehouse) -> LoadReport:
-    """Recompute every total from the stored facts and merge it into the summary."""
+def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> LoadReport:
+    """Recompute every total from the stored facts. With `rebuild`, rows without facts go."""
     change = Change(warehouse)
-    change.upsert_summary()
+    if rebuild:
+        change.rebuild_summary()
+    else:
+        change.upsert_summary()
     return change.commit("summary")
 
 
+def _facts_near(change: Change, batch: Batch, valid: DataFrame) -> DataFrame:
+    """Stored facts that include all those with the key of a valid line, and as few others as may be."""
+    stored = change.before.read(FACTS, batch.years).where(batch.spans_date())
+    if batch.offered > SMALL_BATCH_LINES:
+        return stored
+    # Sent to the scan, the batch's keys spare the stored facts a shuffle.
+    return stored.join(F.broadcast(valid.select(*FACT_KEY)), FACT_KEY, "left_semi")
+
+
 def _load(
-    warehouse: Warehouse, batch: Batch, decision: str, store: Callable[[Change, DataFrame], None]
+    warehouse: Warehouse,
+    batch: Batch,
+    decision: str,
+    store: Callable[[Change, DataFrame], None],
+    whole_file: bool = False,
 ) -> LoadReport:
     change = Change(warehouse)
     valid = valid_lines(batch.lines)
@@ -131,4 +159,4 @@ def _load(
     if batch.invalid_rows:
         steps.append(lambda: change.quarantine(batch.lines))
     run_together(warehouse.spark, *steps)
-    return change.commit(decision, batch)
+    return change.commit(decision, batch, whole_file)

@@ -12,22 +12,39 @@ def summarize(facts: DataFrame, *more: Column) -> DataFrame:
     return facts.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("days"), total, *more)
 
 
+def totals_of(facts: DataFrame) -> DataFrame:
+    """The rows that the warehouse's summary has for these facts, without ids."""
+    return summarize(facts, F.count("ridership").alias("valued_days"))
+
+
+def differences_of(facts: DataFrame) -> DataFrame:
+    """What changed facts add to each total. One that `was_stored` replaces its `old_ridership`."""
+    change = F.zeroifnull(F.sum("ridership")) - F.zeroifnull(F.sum("old_ridership"))
+    return facts.groupBy(*SUMMARY_KEY).agg(
+        F.count_if(~F.col("was_stored")).alias("days"),
+        change.cast(YEARLY_TOTAL_TYPE).alias("total_ridership"),
+        (F.count("ridership") - F.count("old_ridership")).alias("valued_days"),
+    )
+
+
 def merge_totals(summary: DataFrame, totals: DataFrame, add: bool = False) -> DataFrame:
     """Upsert `totals` into a summary. Stored rows keep their `id`; new ones have none yet.
 
-    A new total replaces the stored one even if it is null. With `add`, the totals are those of
-    further facts, and are added instead. Rows without a new total stay as they are.
+    A new total replaces the stored one even if it is null. With `add`, the totals are differences,
+    and are added instead. Rows without a new total stay as they are.
     """
-    fresh = totals.withColumnsRenamed({"days": "new_days", "total_ridership": "new_total"})
-    stored_days, stored_total = F.coalesce("days", F.lit(0)), F.col("total_ridership")
-    days, total = F.col("new_days"), F.col("new_total")
+    names = ("days", "valued_days", "total_ridership")
+    fresh = totals.select(*SUMMARY_KEY, F.struct(*names).alias("new"))
+    days, valued_days, total = (F.col("new")[name] for name in names)
     if add:
         # A stored total without facts behind it does not carry over.
-        so_far = F.when(stored_days > 0, stored_total)
-        days, total = days + stored_days, F.coalesce(total + so_far, total, so_far)
+        so_far = F.when(F.col("valued_days") > 0, F.col("total_ridership")).otherwise(0)
+        days, valued_days = days + F.zeroifnull("days"), valued_days + F.zeroifnull("valued_days")
+        total = F.when(valued_days > 0, total + so_far)
     return summary.join(fresh, SUMMARY_KEY, "full").select(
         "id",
         *SUMMARY_KEY,
-        F.nvl2(days, total, stored_total).alias("total_ridership"),
-        F.coalesce(days, stored_days).alias("days"),
+        F.nvl2("new", total, "total_ridership").alias("total_ridership"),
+        F.coalesce(days, "days", F.lit(0)).alias("days"),
+        F.coalesce(valued_days, "valued_days", F.lit(0)).alias("valued_days"),
     )

@@ -14,7 +14,10 @@ from ridetally.sources.tables import table_path
 MODES = Table("transport_types", MODE_SCHEMA)
 # `load_no` is the load that wrote the fact's value; null for a fact that was adopted.
 FACTS = Table("daily_ridership", f"{FACT_SCHEMA}, load_no bigint", by_year=True)
-SUMMARY = Table("yearly_ridership", f"{SUMMARY_SCHEMA}, days bigint")
+# `days` counts the facts behind a total, and `valued_days` those of them that have a ridership.
+SUMMARY = Table(
+    "yearly_ridership", f"{SUMMARY_SCHEMA}, days bigint, valued_days bigint", by_year=True
+)
 QUARANTINE = Table(
     "quarantine",
     "line_no decimal(30,0), site_id bigint, date date, transport_type string, ridership double, "
@@ -91,7 +94,7 @@ class Warehouse:
 
         def extent(table: Table) -> DataFrame:
             rows = self.spark.read.schema(table.schema).parquet(table_path(data_dir, table.name))
-            year = F.year("date") if table.by_year else F.lit(None).cast("int")
+            year = {FACTS: F.year("date"), SUMMARY: F.col("year"), MODES: F.lit(0)}[table]
             return rows.groupBy(F.lit(table.name).alias("name"), year.alias("year")).agg(
                 F.max(ID_COLUMNS[table]).alias("last_id")
             )
