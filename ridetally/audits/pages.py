@@ -13,7 +13,7 @@ from ridetally.sources.services import REQUEST_KEY
 def unanswered_requests(pages: DataFrame, feed: Feed) -> DataFrame:
     """The requests without one usable response, and how their responses went wrong.
 
-    A fetch stops retrying at status 200, so only parsing finds the pages that came cut off.
+    A page that came cut off has status 200, so only parsing finds it.
     """
     problem = F.col("problem")
     # Copies of a page go after parsing, so that no body is shuffled.

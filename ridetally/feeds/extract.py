@@ -10,6 +10,9 @@ from ridetally.runtime import cached, run_together
 from ridetally.sources.csv_files import read_written_csv, write_csv
 from ridetally.sources.pages import (
     bad_pages,
+    count_csv_records,
+    count_json_records,
+    each_page_once,
     page_records,
     parse_csv_pages,
     parse_json_pages,
@@ -20,6 +23,24 @@ from ridetally.sources.pages import (
 _RECORDS_PER_PAGE_ID = 10**10
 
 
+class FeedDown(RuntimeError):
+    """A feed has not one good page. Loading the others alone would drop all its facts."""
+
+
+def count_records(feed: Feed, body: str) -> int | None:
+    """The number of records that `parse_pages` finds in one body; None if it is malformed."""
+    if feed.page_format == "json":
+        return count_json_records(body)
+    return count_csv_records(body, feed.required_fields)
+
+
+def require_good_pages(pages: PerFeed) -> None:
+    """Raise `FeedDown` unless every feed has a good page. The search stops at the first one."""
+    for feed, responses in pages.items():
+        if parse_pages(responses, feed).where(F.isnull("problem")).isEmpty():
+            raise FeedDown(f"the {feed.name} feed has no good page")
+
+
 def parse_pages(pages: DataFrame, feed: Feed, tidy_keys: bool = False) -> DataFrame:
     """Add each page's `records`, or its `problem`. CSV headers are always tidied."""
     if feed.page_format == "json":
@@ -35,7 +56,7 @@ def extract_feed(
     A page stored twice counts once. Values are left as they came. The records of a terminal
     feed are tagged with its mode, which their fields do not name.
     """
-    parsed = records_or_body(parse_pages(pages.dropDuplicates(["page_id"]), feed, tidy_keys))
+    parsed = records_or_body(parse_pages(each_page_once(pages), feed, tidy_keys))
     with cached(parsed):
         records = page_records(parsed)
         if feed.has_terminals:

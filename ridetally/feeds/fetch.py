@@ -1,16 +1,19 @@
 """Fetching pages from a feed service and landing them for the extract stage."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
-from ridetally.feeds.extract import parse_pages
-from ridetally.operators.columns import union_all
+from ridetally.feeds.extract import count_records
+from ridetally.operators.columns import empty_table, union_all
+from ridetally.operators.joins import join_lookup
 from ridetally.operators.ordering import with_position
-from ridetally.runtime import checkpoint
-from ridetally.sources.pages import succeeded
+from ridetally.runtime import checkpoint, materialize
 from ridetally.sources.services import REQUEST_KEY, RESPONSE_SCHEMA, FeedService
-from ridetally.sources.tables import empty_table, table_path
+from ridetally.sources.small_files import SmallFiles
+from ridetally.sources.tables import table_path
 
 PAGE_SIZE = 1000
 
@@ -21,42 +24,74 @@ def crawl(
     sites: DataFrame,
     page_size: int = PAGE_SIZE,
     row_limit: int | None = None,
+    after_page_id: int = 0,
 ) -> DataFrame:
     """The responses for every page of each site's feed, or for its first `row_limit` records.
 
-    How long a feed is shows only at its end. So pages are requested in waves that double in
-    size, for all unfinished sites at once, and a feed of n pages takes log2(n) waves. A site is
-    finished by a short page, or by a wave without one good page, whose responses say why.
+    A feed ends only at a well-formed empty page right behind its last record. Failed and malformed
+    pages are asked for again, and so are pages with fewer records than the feed has there. A site
+    has been fetched whole exactly if all its responses are `ok`. Page ids rise with the offset.
     """
-    unfinished = checkpoint(with_position(sites.select("site_id").distinct(), ["site_id"]))
-    waves = [empty_table(sites.sparkSession, RESPONSE_SCHEMA)]
-    first_page = 0
+    numbered = checkpoint(with_position(sites.select("site_id").distinct(), ["site_id"]))
+    offset, records = F.col("page_offset"), F.col("record_count")
+    size = F.lit(page_size) if row_limit is None else F.least(F.lit(page_size), row_limit - offset)
+
+    def ask(wanted: DataFrame) -> DataFrame:
+        page_id = after_page_id + offset * F.col("group_rows") + F.col("position")
+        requests = wanted.join(numbered, "site_id").where(size > 0)
+        columns = [page_id.alias("page_id"), size.alias("page_size"), *wanted.columns]
+        responses = service.fetch(requests.select(*columns), partial(count_records, feed))
+        return materialize(responses, "responses")
+
+    # How long a feed is shows only at its end, so pages are requested in waves that double in size.
+    # A site is given up once a whole wave of several pages has brought nothing usable.
+    pages, unfinished, first = empty_table(sites.sparkSession, RESPONSE_SCHEMA), numbered, 0
     while not unfinished.isEmpty():
-        last_page = 2 * first_page
-        requests = _page_requests(unfinished, first_page, last_page, page_size, row_limit)
-        responses = checkpoint(service.fetch(requests))
-        all_full = (
-            parse_pages(responses, feed)
-            .where(F.col("problem").isNull())
-            .groupBy("site_id")
-            .agg(F.min(F.size("records")).alias("fewest_records"))
-            .where(F.col("fewest_records") >= page_size)
-        )
-        unfinished = checkpoint(unfinished.join(all_full, "site_id", "left_semi"))
-        waves.append(responses)
-        first_page = last_page + 1
-    return union_all(waves)
+        wave = ask(unfinished.select("site_id", _offsets(first, 2 * first + 1, page_size)))
+        fewest = wave.groupBy("site_id").agg(F.min(records).alias("fewest"))
+        pages, unfinished, first = pages.unionByName(wave), fewest.where("fewest > 0"), 2 * first + 2
+
+    # A cut-off CSV page looks like a short last one. Asking for what follows tells them apart.
+    end = F.max(F.when(records > 0, offset + records))
+    ends = pages.groupBy("site_id").agg(end.alias("page_offset"))
+    probes = empty_table(sites.sparkSession, RESPONSE_SCHEMA)
+    while not (unsure := ends.where(offset % page_size > 0)).isEmpty():
+        probed = ask(unsure)
+        probes = probes.unionByName(probed)
+        in_same_page = probed.where(offset % page_size + records < page_size)
+        ends = in_same_page.groupBy("site_id").agg(end.alias("page_offset"))
+
+    lengths = pages.unionByName(probes).groupBy("site_id").agg(end.alias("length"))
+    expected = F.least(size, F.zeroifnull("length") - offset)
+    judged = join_lookup(pages, lengths, ["site_id"]).withColumn("min_records", expected)
+    is_short = F.col("ok") & (records < F.col("min_records"))
+    again = ask(judged.where(is_short).select(*REQUEST_KEY, "min_records"))
+    # A page that stays short loses its body, so that its cut-off last record is never extracted.
+    again = again.withColumn("body", F.when(F.col("ok"), F.col("body")))
+    whole = judged.where(~is_short).select(*pages.columns)
+    return union_all([whole, again, probes.where(F.zeroifnull(records) == 0)])
+
+
+def incomplete_sites(responses: DataFrame) -> DataFrame:
+    """Each site whose feed was not fetched whole, with its number of `unanswered` requests."""
+    return responses.where("NOT ok").groupBy("site_id").agg(F.count("*").alias("unanswered"))
+
+
+def last_page_id(spark: SparkSession, feed: Feed, output_dir: str) -> int:
+    """The highest id among the feed's landed pages, or 0. The next crawl continues after it."""
+    if not SmallFiles(spark, output_dir).exists(f"{feed.pages_table}.parquet"):
+        return 0
+    return _landed(spark, feed, output_dir).agg(F.zeroifnull(F.max("page_id"))).first()[0]
 
 
 def land_responses(responses: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    """Replace the feed's pages table, and return its rows.
+    """Add the responses to the feed's pages table, and return all its rows.
 
-    Successful responses land under `ok=true`. Requests that never succeeded go under
-    `ok=false`, where they can be reported and tried again.
+    Accepted responses land under `ok=true`. Requests that never got one go under `ok=false`,
+    where they can be reported and tried again.
     """
-    folder = table_path(output_dir, feed.pages_table)
-    responses.withColumn("ok", succeeded()).write.parquet(folder, "overwrite", partitionBy="ok")
-    return responses.sparkSession.read.schema(f"{RESPONSE_SCHEMA}, ok boolean").parquet(folder)
+    responses.write.parquet(table_path(output_dir, feed.pages_table), "append", partitionBy="ok")
+    return _landed(responses.sparkSession, feed, output_dir)
 
 
 def request_outcomes(landed: PerFeed) -> DataFrame:
@@ -66,17 +101,10 @@ def request_outcomes(landed: PerFeed) -> DataFrame:
     return stack_feeds(landed, lambda responses, _: responses.select(*columns))
 
 
-def _page_requests(
-    sites: DataFrame, first_page: int, last_page: int, page_size: int, row_limit: int | None
-) -> DataFrame:
-    page_no = F.explode(F.sequence(F.lit(first_page).cast("bigint"), F.lit(last_page)))
-    # Ids rise with the offset and repeat from run to run, so unchanged data is recognised.
-    page_id = F.col("page_no") * F.col("group_rows") + F.col("position")
-    offset = F.col("page_no") * page_size
-    size = F.lit(page_size) if row_limit is None else F.least(F.lit(page_size), row_limit - offset)
-    return (
-        sites.withColumn("page_no", page_no)
-        .withColumns({"page_id": page_id, "page_offset": offset, "page_size": size})
-        .where(F.col("page_size") > 0)
-        .select("page_id", *REQUEST_KEY, "page_size")
-    )
+def _landed(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(output_dir, feed.pages_table))
+
+
+def _offsets(first_page: int, last_page: int, page_size: int) -> Column:
+    numbers = (F.lit(page * page_size).cast("bigint") for page in (first_page, last_page, 1))
+    return F.explode(F.sequence(*numbers)).alias("page_offset")

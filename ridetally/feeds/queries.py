@@ -32,7 +32,7 @@ def paged_feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fetch(feed: Feed) -> DataFrame:
         service = RecordedService(read_table(spark, data_dir, feed.pages_table))
-        return land_responses(service.fetch(service.requests()), feed, output_dir)
+        return land_responses(service.fetch_all(), feed, output_dir)
 
     landed = run_together(spark, *[partial(fetch, feed) for feed in FEEDS])
     return request_outcomes(dict(zip(FEEDS, landed)))
@@ -64,7 +64,7 @@ def csv_write_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the raw subway and bus feed on as CSV, and return it as the receiver reads it."""
     folder = new_folder(spark, "handover")
     write_csv(read_table(spark, data_dir, SUBWAY_BUS.raw_table), folder)
-    scanned = scan_csv(spark, folder, line_end="\n")
+    scanned = scan_csv(spark, folder, line_end="\n", multi_line=True)
     ids = [scanned[name].cast("bigint") for name in ("seq", "site_id")]
     return scanned.select(*ids, *SUBWAY_BUS.fields, "notes").withColumnsRenamed(SPELLING_REPAIRS)
 

@@ -5,26 +5,37 @@ good one. A good page has `records`, an array of structs with one text per reque
 `spellings`, the names of all its fields as it writes them.
 """
 
+import csv
+import json
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.functions.text import tidy_name_column
+from ridetally.functions.text import tidy_name, tidy_name_column
 from ridetally.operators.columns import compute_once
+from ridetally.operators.joins import Lookup
 
 HTTP_OK = 200
 FAILED = "failed"
 MALFORMED = "malformed"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no service can know, and so no body can contain.
+_END_MARK = uuid.uuid4().hex
 
-# These find the next bare fraction that is a record's value, stepping over strings and inner
-# objects. Every repetition is possessive, so that a long body cannot overflow the stack.
+# These cut a body before and after each record's value that is a number, an array or an object.
+# Every repetition is possessive, so that a long body cannot overflow the stack.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_INNER_OBJECT = rf':\s*+\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}'
-_UP_TO_FRACTION = rf'(?:[^":]++|{_JSON_STRING}|{_INNER_OBJECT}|:(?!\s*+{_JSON_FRACTION}))*+:\s*+'
+_EXACT_DEPTH = 32
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_JSON_STRING}|' * _EXACT_DEPTH + r")*+[\]}]" * _EXACT_DEPTH
+_UNQUOTED = rf"(?:[-0-9][-+.0-9eE]*+|{_NESTED})"
+_UP_TO_UNQUOTED = rf'(?:[^":]++|{_JSON_STRING}|:(?!\s*+[-0-9\[{{]))*+:\s*+(?={_UNQUOTED})'
+_AROUND_UNQUOTED = rf"(?s)\G({_UP_TO_UNQUOTED}|.++)({_UNQUOTED})?"
+# A value that `from_json` might respell. Strings and plain integers are safe.
+_RESPELLABLE = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
 
 # A quoted or a plain field, up to its comma.
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
@@ -41,14 +52,13 @@ def parse_json_pages(pages: DataFrame, fields: Sequence[str], tidy_keys: bool =
     Keys match exactly, or after tidying if `tidy_keys`; the first of equal keys wins. An absent
     key gives null, and a value that is not a string gives its JSON text.
     """
-    # `from_json` ignores whatever follows the first value. Inside an outer array, such text is
-    # a syntax error or changes the number of elements.
-    enclosed = F.concat(F.lit("["), _quote_fractions(F.col("body")), F.lit(",[]]"))
-    outer = F.from_json(
-        F.when(succeeded(), enclosed), "array<array<map<string,string>>>", _STANDARD_JSON
-    )
+    body = F.when(succeeded(), F.col("body"))
+    # Quoting would hide a syntax error inside a value, so the body is first parsed as it came.
+    exact = F.when(_parse_enclosed(body).isNotNull(), _quote_values(body))
+    outer = _parse_enclosed(F.when(body.rlike(_RESPELLABLE), exact).otherwise(body))
     objects = F.get("_outer", 0)
-    well_formed = (F.size("_outer") == 2) & F.forall(objects, lambda item: item.isNotNull())
+    reaches_end = F.get(F.get("_outer", 1), 0)[_END_MARK].isNotNull()
+    well_formed = reaches_end & F.forall(objects, lambda item: item.isNotNull())
 
     def to_record(item: Column) -> Column:
         return F.struct(*[item[name].alias(name) for name in fields])
@@ -101,6 +111,41 @@ def parse_csv_pages(pages: DataFrame, fields: Sequence[str], required: Sequence[
     )
 
 
+def count_json_records(body: str) -> int | None:
+    """The records of one body, or None if it is malformed, for a fetch that may ask again."""
+    try:
+        # `int` rejects NaN and Infinity, which are not JSON.
+        records = json.loads(body, parse_int=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    is_page = isinstance(records, list) and all(isinstance(record, dict) for record in records)
+    return len(records) if is_page else None
+
+
+def count_csv_records(body: str, required: Sequence[str]) -> int | None:
+    """Like `count_json_records`, for a body that needs a header with the `required` columns."""
+    lines = [line for line in re.split(r"\r?\n", body) if line]
+    try:
+        header = next(csv.reader(lines[:1]), [])
+    except csv.Error:
+        return None
+    return len(lines) - 1 if set(required) <= set(map(tidy_name, header)) else None
+
+
+def each_page_once(pages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One copy of each page, except those whose `page_id` has been `seen`.
+
+    Repeats are found from the ids alone, so only their bodies are shuffled.
+    """
+    ids = pages.select("page_id", F.lit(False).alias("_seen"))
+    if seen is not None:
+        ids = ids.union(seen.select("page_id", F.lit(True)))
+    counts = ids.groupBy("page_id").agg(F.max("_seen").alias("_seen"), F.count("*").alias("copies"))
+    repeated = Lookup(counts.where("copies > 1").drop("copies"), ["page_id"])
+    copies = repeated.join_to(pages).where("NOT _seen").drop("_seen")
+    return repeated.join_to(pages, "left_anti").unionByName(copies.dropDuplicates(["page_id"]))
+
+
 def page_records(parsed: DataFrame) -> DataFrame:
     """One row per record of a good page, with its `record_no` in the page, from 1."""
     exploded = parsed.select("page_id", "site_id", F.posexplode("records").alias("index", "record"))
@@ -129,10 +174,25 @@ def _verdict(well_formed: Column, records: Column, spellings: Column) -> list[Co
     ]
 
 
-def _quote_fractions(body: Column) -> Column:
-    """Quote bare fractions, because `from_json` would respell 12345678.5 as 1.23456785E7."""
-    quoted = F.regexp_replace(body, rf"\G({_UP_TO_FRACTION})({_JSON_FRACTION})", '$1"$2"')
-    return F.when(body.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), quoted).otherwise(body)
+def _parse_enclosed(body: Column) -> Column:
+    """The body and an end mark, in one array.
+
+    `from_json` ignores whatever follows the first value. Here, such text is a syntax error or
+    takes the place of the mark.
+    """
+    enclosed = F.concat(F.lit("["), body, F.lit(f',[{{"{_END_MARK}":""}}]]'))
+    return F.from_json(enclosed, "array<array<map<string,string>>>", _STANDARD_JSON)
+
+
+def _quote_values(body: Column) -> Column:
+    """Turn values into strings of their own text; `from_json` writes 12345678.5 as 1.23456785E7."""
+
+    def rejoin(before: Column, value: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        return F.when(value == "", before).otherwise(F.concat(before, quoted))
+
+    parts = [F.regexp_extract_all(body, F.lit(_AROUND_UNQUOTED), group) for group in (1, 2)]
+    return F.array_join(F.zip_with(*parts, rejoin), "")
 
 
 def _index_of(names: Column, name: str) -> Column:

@@ -1,8 +1,8 @@
 """Paged feed services: a live one over HTTP, and a recorded one that needs no network.
 
-A request is a `site_id` and a `page_offset`. A service tries each request until it is answered
-with status 200 or the attempts run out. It returns the last response to each, failed or not, as
-a page with its number of `attempts`. Bodies stay text, so the same services fetch JSON and CSV.
+A request is a `site_id` and a `page_offset`. Both services hand its responses, one attempt at a
+time, to the same `Retry` routine on the executors, and return the last response to each request,
+failed or not. Bodies stay text, so the same services fetch JSON and CSV.
 """
 
 import time
@@ -10,21 +10,25 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from typing import Protocol
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.operators.joins import with_salt
+from ridetally.operators.joins import join_lookup
+from ridetally.runtime import ship_library
 from ridetally.schemas import PAGE_SCHEMA
-from ridetally.sources.pages import HTTP_OK, succeeded
+from ridetally.sources.pages import HTTP_OK, each_page_once
 
 REQUEST_KEY = ["site_id", "page_offset"]
-RESPONSE_SCHEMA = f"{PAGE_SCHEMA}, attempts bigint"
+# `ok` says whether the response was accepted. `record_count` is null unless its body was checked.
+RESPONSE_SCHEMA = f"{PAGE_SCHEMA}, attempts bigint, record_count bigint, ok boolean"
 
 # Where open-data portals offer a dataset: as one download, and page by page.
 _DOWNLOAD_PATH = "/api/views/"
@@ -39,19 +43,52 @@ _RESPONSE_ARROW_SCHEMA = pa.schema(
         "http_status": pa.int32(),
         "body": pa.string(),
         "attempts": pa.int64(),
+        "record_count": pa.int64(),
+        "ok": pa.bool_(),
     }
 )
 
 Response = tuple[int | None, str | None]
+Page = dict[str, Any]
+# Gives the number of records in a body, or None if it is malformed.
+BodyCheck = Callable[[str], int | None]
+
+_PAGES_PER_BATCH = 64
 
 
 class FeedService(Protocol):
     """Anything that answers page requests."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, check: BodyCheck | None = None) -> DataFrame:
         """The last response to each request, in `RESPONSE_SCHEMA`."""
 
 
+@dataclass(frozen=True)
+class Retry:
+    """Asks until a response is accepted, with pauses that double. None sets no limit."""
+
+    max_attempts: int | None = 5
+    first_pause_seconds: float = 1.0
+
+    def last_response(self, responses: Iterator[Page], check: BodyCheck | None) -> Page:
+        """Take no more of a request's responses than needed.
+
+        A response needs status 200. With a `check`, its body must also be well-formed and have
+        the request's `min_records`, if it names any.
+        """
+        pause = self.first_pause_seconds
+        for attempt, page in enumerate(islice(responses, self.max_attempts), start=1):
+            ok, records = page["http_status"] == HTTP_OK, None
+            if ok and check:
+                records = check(page["body"] or "")
+                ok = records is not None and records >= page.get("min_records", 0)
+            if ok or attempt == self.max_attempts:
+                break
+            time.sleep(pause)
+            pause *= 2
+        return page | {"attempts": attempt, "record_count": records, "ok": ok}
+
+
 def http_get(url: str, timeout_seconds: float = 60) -> Response:
     """The status and body of one GET; neither if no whole answer came."""
     try:
@@ -74,8 +111,7 @@ class HttpService:
     url: str
     page_format: str
     connections: int = 16
-    max_attempts: int = 5
-    first_pause_seconds: float = 1.0
+    retry: Retry = Retry()
     get: Callable[[str], Response] = http_get
 
     def page_url(self, site_id: int, page_offset: int, page_size: int) -> str:
@@ -88,61 +124,67 @@ class HttpService:
         query = "&".join(filter(None, [parts.query, urlencode(paging, safe="$:")]))
         return parts._replace(path=parts.path.removesuffix(suffix) + suffix, query=query).geturl()
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, check: BodyCheck | None = None) -> DataFrame:
         """The last response to each request. Every action on the result calls the API again."""
-        spread = requests.select("page_id", *REQUEST_KEY, "page_size").repartition(
-            self.connections, *REQUEST_KEY
-        )
-        return spread.mapInArrow(self._answer, RESPONSE_SCHEMA)
-
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for request in batch.to_pylist():
-                url = self.page_url(*(request[name] for name in (*REQUEST_KEY, "page_size")))
-                # One page per batch, so that a task never holds more than one body.
-                page = {**request, **self._get_with_retries(url)}
-                yield pa.RecordBatch.from_pylist([page], _RESPONSE_ARROW_SCHEMA)
-
-    def _get_with_retries(self, url: str) -> dict:
-        attempts = 1
-        status, body = self.get(url)
-        while status != HTTP_OK and attempts < self.max_attempts:
-            time.sleep(self.first_pause_seconds * 2 ** (attempts - 1))
-            attempts += 1
+        spread = requests.repartition(self.connections, *REQUEST_KEY)
+        return _ask(spread, lambda rows: map(self._responses, rows), self.retry, check)
+
+    def _responses(self, request: Page) -> Iterator[Page]:
+        url = self.page_url(*(request[name] for name in (*REQUEST_KEY, "page_size")))
+        while True:
             status, body = self.get(url)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {"fetched_at": now, "http_status": status, "body": body, "attempts": attempts}
+            now = datetime.now(UTC).replace(tzinfo=None)
+            yield request | {"fetched_at": now, "http_status": status, "body": body}
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers from a table of pages: a request's `page_id`s, ascending, are its attempts."""
+    """Answers from a table of pages: a request's `page_id`s, ascending, are its responses."""
 
     pages: DataFrame
+    retry: Retry = Retry(max_attempts=None, first_pause_seconds=0)
 
-    def requests(self) -> DataFrame:
-        """Every request that the recording can answer."""
-        return self.pages.select(*REQUEST_KEY).distinct()
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, check: BodyCheck | None = None) -> DataFrame:
         """The last response to each request. One that was never recorded gives no row."""
-        calls = self.pages.select(*REQUEST_KEY, "page_id", succeeded().alias("ok")).distinct()
-        calls = with_salt(calls, "page_id")
-        first_success = F.min(F.when(F.col("ok"), F.col("page_id")))
-        # A request's outcome is copied to each salt in use, so that no task gets all its calls.
-        outcomes = (
-            calls.groupBy(*REQUEST_KEY)
-            .agg(
-                F.coalesce(first_success, F.max("page_id")).alias("last_page_id"),
-                F.collect_set("salt").alias("salts"),
-            )
-            .join(requests, REQUEST_KEY, "left_semi")
-            .select(*REQUEST_KEY, "last_page_id", F.explode("salts").alias("salt"))
-        )
-        attempts = (
-            calls.join(outcomes, [*REQUEST_KEY, "salt"])
-            .where(F.col("page_id") <= F.col("last_page_id"))
-            .groupBy(F.col("last_page_id").alias("page_id"))
-            .agg(F.count("*").alias("attempts"))
+        return self._replay(join_lookup(self.pages, requests.drop("page_id"), REQUEST_KEY), check)
+
+    def fetch_all(self, check: BodyCheck | None = None) -> DataFrame:
+        """The last response to every request that was recorded."""
+        return self._replay(self.pages, check)
+
+    def _replay(self, pages: DataFrame, check: BodyCheck | None) -> DataFrame:
+        def by_request(rows: Iterator[Page]) -> Iterator[Iterator[Page]]:
+            return map(itemgetter(1), groupby(rows, itemgetter(*REQUEST_KEY)))
+
+        # Without a limit, one request can have any number of responses. They are then tried in
+        # stretches, by several tasks, and the stretches count up to the first that succeeds.
+        order = [*REQUEST_KEY, "page_id"]
+        ranges = each_page_once(pages).repartitionByRange(
+            *(order if self.retry.max_attempts is None else REQUEST_KEY)
         )
-        return self.pages.drop("attempts").dropDuplicates(["page_id"]).join(attempts, "page_id")
+        stretches = _ask(ranges.sortWithinPartitions(*order), by_request, self.retry, check)
+        request = Window.partitionBy(*REQUEST_KEY)
+        first_success = F.min(F.when(F.col("ok"), F.col("page_id"))).over(request)
+        outcome = {
+            "attempts": F.sum("attempts").over(request.orderBy("page_id")),
+            "last": F.coalesce(first_success, F.max("page_id").over(request)),
+        }
+        return stretches.withColumns(outcome).where("page_id = last").drop("last")
+
+
+def _ask(
+    rows: DataFrame,
+    transport: Callable[[Iterator[Page]], Iterator[Iterator[Page]]],
+    retry: Retry,
+    check: BodyCheck | None,
+) -> DataFrame:
+    """Run the retries in tasks. `transport` turns a task's rows into each request's responses."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = transport(row for batch in batches for row in batch.to_pylist())
+        pages = (retry.last_response(responses, check) for responses in requests)
+        while some := list(islice(pages, _PAGES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _RESPONSE_ARROW_SCHEMA)
+
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(answer, RESPONSE_SCHEMA)

@@ -3,25 +3,38 @@
 import json
 from collections import Counter
 from dataclasses import dataclass, field
+from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from ridetally.feeds.definitions import FEEDS, SUBWAY_BUS, Feed
+from ridetally import cli
+from ridetally.feeds.definitions import FEEDS, FERRY, SUBWAY_BUS, Feed
 from ridetally.feeds.extract import extract_feed
-from ridetally.feeds.fetch import crawl, land_responses
-from ridetally.sources.services import HttpService, RecordedService, http_get
+from ridetally.feeds.fetch import crawl, incomplete_sites, land_responses
+from ridetally.schemas import LINE_SCHEMA, PAGE_SCHEMA
+from ridetally.sources import services
+from ridetally.sources.services import HttpService, RecordedService, Retry, http_get
 from ridetally.sources.tables import read_table
+from ridetally.warehouse.lines import Batch
+from ridetally.warehouse.loads import replace_all
+from ridetally.warehouse.tables import SUMMARY
 from tests.support import frame, rows_of
 
+URL = "https://feeds.invalid/resource/riders?site={site_id}"
 BROKEN_SITE = 99
 
 
 @dataclass
 class FlakyApi:
-    """Site n has n records. Every page times out once, and `BROKEN_SITE` never answers."""
+    """Site n has n records. Every page times out once, and `BROKEN_SITE` never answers.
 
-    feed: Feed
+    A (site, offset) in `always_cut` comes cut off with status 200. So does one for which the
+    folder `cut_once` has an empty file, but only the first time.
+    """
+
+    always_cut: tuple = ()
+    cut_once: Path | None = None
     calls: Counter = field(default_factory=Counter)
 
     def __call__(self, url: str):
@@ -32,17 +45,52 @@ class FlakyApi:
             return None, None
         if site == BROKEN_SITE:
             return 503, "Service Unavailable"
-        fields = self.feed.required_fields
-        records = [[str(n)] * len(fields) for n in range(site)[offset : offset + limit]]
-        if self.feed.page_format == "json":
-            return 200, json.dumps([dict(zip(fields, record)) for record in records])
-        return 200, "\n".join(map(",".join, [fields, *records]))
+        records = [[date, "10", "20"] for date in dates_of(site)[offset : offset + limit]]
+        if ".json" in url:
+            body = json.dumps([dict(zip(SUBWAY_BUS.fields, record)) for record in records])
+        else:
+            body = "\n".join(map(",".join, [FERRY.required_fields, *records]))
+        return 200, body[:-25] if self.is_cut(site, offset) else body
+
+    def is_cut(self, site: int, offset: int) -> bool:
+        marker = self.cut_once and self.cut_once / f"{site}-{offset}"
+        if marker and marker.exists() and not marker.read_text():
+            return bool(marker.write_text("done"))
+        return (site, offset) in self.always_cut
+
+
+def dates_of(site: int) -> list[str]:
+    return [f"2021-03-{n + 1:02d}" for n in range(site)]
+
+
+def service(url: str, page_format: str, connections: int = 2, **damage) -> HttpService:
+    return HttpService(url, page_format, connections, Retry(3, 0), FlakyApi(**damage))
+
+
+def sites_of(*sites: int):
+    return frame("site_id bigint", [(site,) for site in sites])
 
 
 def fetched(feed: Feed, sites: list[int], **options):
-    url = "https://feeds.invalid/resource/riders?site={site_id}"
-    service = HttpService(url, feed.page_format, 2, 3, first_pause_seconds=0, get=FlakyApi(feed))
-    return crawl(service, feed, frame("site_id bigint", [(s,) for s in sites]), 4, **options)
+    return crawl(service(URL, feed.page_format), feed, sites_of(*sites), 4, **options)
+
+
+def extracted(pages, feed: Feed, output_dir: str) -> list[tuple]:
+    records = extract_feed(pages, feed, output_dir)
+    return [(row[0], row[-1]) for row in rows_of(records, "site_id", "page_id", "record_no", "date")]
+
+
+@pytest.fixture
+def command(tmp_path, monkeypatch):
+    """Runs a fetching command for some sites, against the made-up service."""
+    monkeypatch.setattr(service, "connections", 2, raising=False)
+    monkeypatch.setattr(cli, "HttpService", service)
+
+    def run(sites: list[int], *arguments: str) -> int:
+        sites_of(*sites).write.parquet(f"{tmp_path}/sites", "overwrite")
+        return cli.main([*arguments, "--sites", f"{tmp_path}/sites", "--page-size", "4"])
+
+    return run
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -50,12 +98,25 @@ def test_every_record_is_fetched_once_and_in_order(spark, output_dir, feed):
     landed = land_responses(fetched(feed, [0, 3, 4, 4, 21, BROKEN_SITE]), feed, output_dir)
     assert set(rows_of(landed.where("ok"), "attempts", "http_status")) == {(2, 200)}
     failed = rows_of(landed.where("NOT ok"), "site_id", "page_offset", "attempts", "http_status")
-    assert failed == [(BROKEN_SITE, 0, 3, 503)]
+    assert failed == [(BROKEN_SITE, 0, 3, 503), (BROKEN_SITE, 4, 3, 503)]
+    records = extracted(read_table(spark, output_dir, feed.pages_table), feed, output_dir)
+    assert records == [(site, date) for site in (3, 4, 21) for date in dates_of(site)]
 
-    records = extract_feed(read_table(spark, output_dir, feed.pages_table), feed, output_dir)
-    in_order = rows_of(records, "site_id", "page_id", "record_no", "date")
-    expected = [(site, str(n)) for site in (3, 4, 21) for n in range(site)]
-    assert [(site, value) for site, _, _, value in in_order] == expected
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_cut_off_page_is_fetched_again_or_its_site_is_reported(tmp_path, output_dir, feed):
+    for first_inner_or_last in ("9-0", "10-4", "11-8", "12-8"):
+        (tmp_path / first_inner_or_last).touch()
+    lasting = ((13, 0), (14, 4), (15, 12))
+    damaging = service(URL, feed.page_format, always_cut=lasting, cut_once=tmp_path)
+    responses = crawl(damaging, feed, sites_of(*range(9, 16)), 4)
+    assert rows_of(incomplete_sites(responses)) == [(13, 1), (14, 1), (15, 1)]
+    assert extracted(responses, feed, output_dir) == [
+        (site, date)
+        for site in range(9, 16)
+        for place, date in enumerate(dates_of(site))
+        if (site, place - place % 4) not in lasting
+    ]
 
 
 def test_a_row_limit_cuts_each_site(output_dir):
@@ -64,13 +125,42 @@ def test_a_row_limit_cuts_each_site(output_dir):
 
 
 def test_a_recording_answers_only_what_is_asked():
-    recording = fetched(SUBWAY_BUS, [3, 9])
-    replayed = crawl(RecordedService(recording), SUBWAY_BUS, frame("site_id bigint", [(9,)]), 4)
+    recording = fetched(SUBWAY_BUS, [3, 7])
+    replayed = crawl(RecordedService(recording), SUBWAY_BUS, sites_of(7), 4)
     assert rows_of(replayed, "page_id", "body") == rows_of(
-        recording.where("site_id = 9"), "page_id", "body"
+        recording.where("site_id = 7"), "page_id", "body"
     )
 
 
+def test_a_much_repeated_request_is_tried_by_several_tasks(many_tasks, monkeypatch):
+    responses = [(n, 1, 0, "2025-01-01T00:00:00", 200 if n > 700 else 503, "") for n in range(1, 900)]
+    pages, stretches, ask = frame(PAGE_SCHEMA, responses * 2), [], services._ask
+    monkeypatch.setattr(services, "_ask", lambda *args: stretches.append(ask(*args)) or stretches[-1])
+    outcome = ["page_id", "attempts", "ok"]
+    assert rows_of(RecordedService(pages).fetch_all(), *outcome) == [(701, 701, True)]
+    assert max(rows_of(stretches[0], "attempts")) < (300,)
+    assert rows_of(RecordedService(pages, Retry(5, 0)).fetch_all(), *outcome) == [(5, 5, False)]
+
+
+def test_a_second_fetch_appends_under_new_ids(spark, command, output_dir):
+    assert command([3, BROKEN_SITE], "fetch", URL, output_dir, "--feed", "ferry") == 1
+    assert command([4], "fetch", URL, output_dir, "--feed", "ferry") == 0
+    pages = rows_of(read_table(spark, output_dir, FERRY.pages_table), "page_id", "site_id")
+    assert len(dict(pages)) == len(pages)
+    assert [site for _, site in pages if site != BROKEN_SITE] == [3, 3, 3, 4, 4]
+
+
+def test_one_command_fetches_and_refreshes_the_sites_that_answer(command, warehouse, output_dir):
+    lines = [(site, site, "2020-01-01", 1, "tram", 2020) for site in (0, 2, 50, BROKEN_SITE)]
+    replace_all(warehouse, Batch.of(frame(LINE_SCHEMA, lines)))
+    locations = URL, URL, output_dir, warehouse.root
+    assert command([0, 2, BROKEN_SITE], "fetch-and-refresh", *locations) == 1
+    assert rows_of(warehouse.read(SUMMARY), "site_id", "transport_type", "total_ridership") == [
+        *[(2, "bus", 40), (2, "ferry", 60), (2, "subway", 20)],
+        *[(50, "tram", 1), (BROKEN_SITE, "tram", 1)],
+    ]
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [

@@ -7,8 +7,15 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridetally.sources.pages import parse_csv_pages, parse_json_pages
-from tests.support import frame
+from ridetally.feeds.definitions import read_pages
+from ridetally.feeds.extract import count_records, parse_pages
+from ridetally.sources.pages import (
+    count_json_records,
+    each_page_once,
+    parse_csv_pages,
+    parse_json_pages,
+)
+from tests.support import frame, plan_of, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -35,9 +42,10 @@ def test_anything_but_one_json_array_of_objects_is_malformed():
         *["[null]", "[1]", '[""]', "[[{}]]", "[{},2]", "[{},]", "[{}] x", "[{}][{}]", "[{}],[{}]"],
         *["[{}]]", "[{'a':1}]", "[{a:1}]", '[{"a":NaN}]', '[{"a":01}]', '[{"a":"\t"}]'],
         *['[{"a":1.}]', '[{"a":01.5}]', '[{"a":1.5.2}]', '[{"a":1e}]', '[{"a":.5}]'],
-        '[{"a":+1.5}]',
+        *['[{"a":+1.5}]', '[{"a":"1"}],[]] junk', '[{"a":"1"}],[{}]]', '[{"a":{"x":}}]'],
     ]
     assert parsed(parse_json_pages, bodies) == ["malformed"] * len(bodies)
+    assert {count_json_records(body or "") for body in bodies} == {None}
 
 
 def test_json_values_keep_their_text():
@@ -55,6 +63,30 @@ def test_json_values_keep_their_text():
     assert parsed(parse_json_pages, expected) == list(expected.values())
 
 
+def test_nothing_inside_a_nested_value_is_respelt():
+    values = [
+        *['[{"x":1.5}]', '{"x":1.5,"y":{"z":2}}', "[12345678.50]", "-0", "[]"],
+        *['{ "é\\"]" : [ 1e3,\n-0 ] }', "[" * 20 + '{"x":1.50}' + "]" * 20],
+    ]
+    bodies = [f'[{{"b_c":"[: 1","a": {value} }},{{"a":0.10}}]' for value in values]
+    assert parsed(parse_json_pages, bodies) == [[(value, "[: 1"), ("0.10", None)] for value in values]
+
+
+def test_a_fetch_and_an_extract_agree_on_every_body(spark, data_dir):
+    for feed, pages in read_pages(spark, data_dir).items():
+        for page in parse_pages(pages.where("http_status = 200"), feed).collect():
+            assert count_records(feed, page.body or "") == (None if page.problem else len(page.records))
+
+
+def test_only_repeated_pages_are_shuffled():
+    pages = frame("page_id int, body string", [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "c")])
+    once = each_page_once(pages, seen=frame("page_id int", [(3,), (4,)]))
+    singles, repeats = plan_of(once).split("\n   +- ")
+    assert "LeftAnti" in singles and "hashpartitioning" not in singles
+    assert repeats.index("hashpartitioning") < repeats.index("BroadcastHashJoin")
+    assert rows_of(once) == [(1, "a"), (2, "b")]
+
+
 def test_the_first_of_equal_tidied_keys_wins_even_if_null():
     body = '[{" A":null,"a":"2","B C ":"3","b_c":"4"}]'
     assert parsed(parse_json_pages, [body], tidy_keys=True) == [[(None, "3")]]
