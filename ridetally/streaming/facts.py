@@ -1,16 +1,19 @@
 """Streaming jobs that load facts, or follow them as they are stored."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridetally.operators.joins import join_lookup
 from ridetally.operators.keyed import last_per_key
 from ridetally.runtime import cached
 from ridetally.schemas import RIDERSHIP_TYPE, SERIES_KEY, SUMMARY_KEY, YEARLY_TOTAL_TYPE
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import start
 from ridetally.streaming.sinks import KeyedTable, exactly_once
-from ridetally.warehouse.lines import Batch
+from ridetally.warehouse.lines import Batch, rejection_reason
 from ridetally.warehouse.loads import append_unseen
 from ridetally.warehouse.summary import summarize
 from ridetally.warehouse.tables import Warehouse
@@ -23,6 +26,7 @@ YEARLY_TOTALS = KeyedTable(
     ),
     # Each new total of a key has more days behind it than the one before.
     merge=lambda totals: last_per_key(totals, SUMMARY_KEY, "days"),
+    rewrite_at_share=0.25,
 )
 RECORD_DAYS = Table(
     "record_days",
@@ -35,20 +39,31 @@ PEAKS = KeyedTable(
     rewrite_at_share=0.25,
 )
 
+_ARRIVAL = ["file_modification_time", "file_path"]
+
 
 def start_loading(
-    lines: DataFrame, warehouse: Warehouse, checkpoint_dir: str, every: str | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    every: str | None = None,
+    numbered_across_files: bool = False,
 ) -> StreamingQuery:
     """Load the lines of arriving files into the warehouse, one load per micro-batch.
 
-    The checkpoint remembers which files have been read. Stored facts always win, so a batch or
-    a file that comes a second time changes no table.
+    Of lines with one key, the first in the oldest file wins, however the files fall into batches.
+    If they are parts of one file and `numbered_across_files`, `line_no` alone decides. The
+    checkpoint remembers which files have been read. Stored facts always win, so a batch or a file
+    that comes a second time changes no table.
     """
 
     def load(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            append_unseen(warehouse, Batch.of(rows, source=f"micro-batch {batch_id}"))
+            ordered = rows if numbered_across_files else _in_arrival_order(rows)
+            append_unseen(warehouse, Batch.of(ordered, source=f"micro-batch {batch_id}"))
 
+    if not numbered_across_files:
+        lines = lines.select("*", *[f"_metadata.{name}" for name in _ARRIVAL])
     return start(warehouse.spark, lines.writeStream.foreachBatch(load), checkpoint_dir, every)
 
 
@@ -94,3 +109,12 @@ def new_records(facts: DataFrame, peaks: DataFrame) -> DataFrame:
         .where(is_record)
         .drop("peak")
     )
+
+
+def _in_arrival_order(lines: DataFrame) -> DataFrame:
+    """Number each file's valid lines after those of older files. Others keep their own number."""
+    file_no = F.row_number().over(Window.orderBy(*_ARRIVAL)) - 1
+    files = lines.select(*_ARRIVAL).distinct().withColumn("file_no", file_no)
+    shift = F.when(rejection_reason().isNull(), F.col("file_no")).otherwise(0) * Decimal(2**64)
+    line_no = (shift + F.col("line_no")).cast("decimal(30,0)")
+    return join_lookup(lines, files, _ARRIVAL).withColumn("line_no", line_no)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridetally.feeds.cleaning import accepted_rows, lenient, rejected_rows, strict
 from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
 from ridetally.operators.columns import modes_to_rows, union_all
-from ridetally.runtime import cached
+from ridetally.runtime import cached, run_together
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import start
@@ -41,8 +41,11 @@ def start_cleaning(
 
     def write(rows: DataFrame, draft: Draft) -> None:
         with cached(rows):
-            draft.append(CLEAN_VALUES, rows.where(F.isnull("reason")))
-            draft.append(REJECTED_ROWS, rows.where(F.isnotnull("reason")))
+            run_together(
+                draft.spark,
+                lambda: draft.append(CLEAN_VALUES, rows.where(F.isnull("reason"))),
+                lambda: draft.append(REJECTED_ROWS, rows.where(F.isnotnull("reason"))),
+            )
 
     sent = union_all(values(rows, feed) for feed, rows in raw.items())
     unseen = first_sightings(sent).withColumn("year", F.year("date"))

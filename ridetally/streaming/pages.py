@@ -9,7 +9,13 @@ from ridetally.feeds.extract import parse_pages
 from ridetally.functions.numbers import percent
 from ridetally.runtime import cached, run_together
 from ridetally.schemas import PAGE_SCHEMA
-from ridetally.sources.pages import bad_pages, page_records, records_or_body, succeeded
+from ridetally.sources.pages import (
+    bad_pages,
+    each_page_once,
+    page_records,
+    records_or_body,
+    succeeded,
+)
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import start
 from ridetally.streaming.sinks import exactly_once
@@ -41,7 +47,7 @@ def start_extracting(
     def write(arrived: DataFrame, draft: Draft) -> None:
         id_range = arrived.select(F.min("page_id"), F.max("page_id")).first()
         seen = draft.read(PAGE_LEDGER).where(F.col("page_id").between(*id_range))
-        new_pages = arrived.dropDuplicates(["page_id"]).join(seen, "page_id", "left_anti")
+        new_pages = each_page_once(arrived, seen)
         with cached(records_or_body(parse_pages(new_pages, feed))) as parsed:
             status = F.coalesce("problem", F.lit("ok"))
             records = F.zeroifnull(F.array_size("records"))

@@ -23,7 +23,9 @@ def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, f"{output_dir}/warehouse").adopt(data_dir)
     is_new = F.col("id") > last_id(warehouse.snapshot(), FACTS)
     backfill(
-        lambda lines: facts.start_loading(lines, warehouse, f"{output_dir}/checkpoint"),
+        lambda lines: facts.start_loading(
+            lines, warehouse, f"{output_dir}/checkpoint", numbered_across_files=True
+        ),
         [read_table(spark, data_dir, "load_batch")],
         order="line_no",
         deliveries=3,

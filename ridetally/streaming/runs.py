@@ -23,11 +23,16 @@ def arriving_files(
     schema: StructType | str,
     files_per_batch: int | None = None,
     file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """The rows of the files that land in a folder, oldest first. CSV headers must fit `schema`."""
+    """The rows of the files that land in a folder, oldest first. CSV headers must fit `schema`.
+
+    CSV values may have line breaks only with `multi_line`, which gives each file to a single task.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "csv":
-        reader = reader.options(**DIALECT, enforceSchema=False, multiLine=True, mode="FAILFAST")
+        strictly = {"enforceSchema": False, "mode": "FAILFAST"}
+        reader = reader.options(**DIALECT, **strictly, multiLine=multi_line)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing_dir)

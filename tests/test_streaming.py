@@ -1,5 +1,8 @@
 """Streams end with the same tables however their rows arrive, and wherever they are stopped."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from ridetally.streaming.runs import arriving_files, start
 from ridetally.streaming.sinks import exactly_once
 from ridetally.warehouse.duckdb_sql import LOAD_FIRST_RUN_WITHOUT_IDS
 from ridetally.warehouse.tables import FACTS, MODES, QUARANTINE, SUMMARY
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -138,6 +141,30 @@ def test_files_load_like_one_batch(
     assert contents() == before
 
 
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_older_file_wins_whatever_its_name_and_line_numbers(
+    spark, tmp_path, output_dir, warehouse, files_per_batch
+):
+    (landing := tmp_path / "landing").mkdir()
+    for time, name, line_no, riders in [(1000, "b", 2, 10), (2000, "a", 1, 99)]:
+        line = (line_no, 1, "2021-03-01", riders, "bus", 2021)
+        pq.write_table(arrow_table(LINE_SCHEMA, [line]), landing / name)
+        os.utime(landing / name, (time, time))
+    lines = arriving_files(spark, str(landing), LINE_SCHEMA, files_per_batch)
+    facts.start_loading(lines, warehouse, output_dir).awaitTermination()
+    assert rows_of(warehouse.read(FACTS), "ridership") == [(10,)]
+
+
+def test_a_small_batch_leaves_the_stored_totals_in_place(spark, awkward_dir, tmp_path, output_dir):
+    stored, folders = read_facts(spark, awkward_dir), []
+    for arriving in (stored.where("id > 1"), stored.where("id = 1")):
+        arriving.write.parquet(f"{tmp_path}/landing", "append")
+        landed = arriving_files(spark, f"{tmp_path}/landing", stored.schema)
+        facts.start_totalling(landed, output_dir).awaitTermination()
+        folders.append(latest_release(spark, output_dir).folders["yearly_totals"])
+    assert folders[1][:-1] == folders[0]
+
+
 def test_small_upserts_are_kept_beside_the_table_until_a_rewrite_pays(spark, output_dir):
     draft, folders = latest_release(spark, output_dir).draft(), []
     for peak, sites in enumerate([range(8), [1], [2], [1, 8]]):
