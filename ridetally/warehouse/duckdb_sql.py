@@ -216,3 +216,50 @@ FROM yearly_ridership
 UNION ALL
 SELECT 'transport_types', NULL, NULL, NULL, transport_type, NULL FROM transport_types
 """
+
+DATABASE_SYNC_CHANGES = f"""
+WITH corrected AS ({DAILY_CORRECTIONS_UPSERT}),
+measured(sync_no, table_name, site_id, period, transport_type, year, measure) AS (
+    SELECT 1, 'daily_ridership', site_id, CAST(date AS VARCHAR), transport_type, year, ridership
+    FROM daily_ridership
+    UNION ALL
+    SELECT 1, 'yearly_ridership', site_id, CAST(year AS VARCHAR), transport_type, year,
+        total_ridership
+    FROM yearly_ridership
+    UNION ALL
+    SELECT unnest([2, 3]), 'daily_ridership', site_id, CAST(date AS VARCHAR), transport_type, year,
+        ridership
+    FROM corrected
+    UNION ALL
+    SELECT unnest([2, 3]), 'yearly_ridership', site_id, CAST(year AS VARCHAR), transport_type, year,
+        total_ridership
+    FROM (SELECT {TOTALS} FROM corrected GROUP BY ALL)
+),
+modes AS (
+    SELECT transport_type, min(sync_no) AS since
+    FROM (FROM measured UNION ALL BY NAME SELECT 1 AS sync_no, transport_type FROM transport_types)
+    GROUP BY ALL
+),
+held AS (
+    FROM measured UNION ALL
+    SELECT CAST(unnest(range(since, 4)) AS INT), 'transport_types', 0, '', transport_type, 0, NULL
+    FROM modes
+),
+compared AS (
+    SELECT sync_no, table_name, now.measure, now.year IS NOT NULL AS is_held,
+        before.year IS NOT NULL AS was_held,
+        (now.year, now.measure) IS DISTINCT FROM (before.year, before.measure) AS differs
+    FROM held now FULL JOIN (SELECT * REPLACE (sync_no + 1 AS sync_no) FROM held) before
+        USING (sync_no, table_name, site_id, period, transport_type)
+)
+SELECT sync_no, table_name, count(*) FILTER (NOT was_held) AS inserted,
+    count(*) FILTER (was_held AND is_held AND differs) AS updated,
+    count(*) FILTER (NOT is_held) AS deleted, count(*) FILTER (is_held) AS row_count,
+    CAST(sum(measure) AS DECIMAL(25,2)) AS total
+FROM (
+    SELECT sync_no, unnest(['transport_types', 'daily_ridership', 'yearly_ridership']) AS table_name
+    FROM (VALUES (1), (2), (3)) syncs(sync_no)
+)
+LEFT JOIN compared USING (sync_no, table_name)
+GROUP BY ALL
+"""

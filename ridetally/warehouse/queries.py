@@ -34,6 +34,11 @@ log = logging.getLogger(__name__)
 BATCH_FILE = "load_batch.parquet"
 DATABASE_URL_SETTING = "spark.ridetally.jdbc.url"
 
+_SYNC_SCHEMA = (
+    "sync_no int, table_name string, inserted bigint, updated bigint, deleted bigint, "
+    "row_count bigint, total decimal(25,2)"
+)
+
 
 def load_first_run(spark: SparkSession, data_dir: str, file: str = BATCH_FILE) -> DataFrame:
     """Load a Parquet or CSV `file` into an empty warehouse, and return the stored facts."""
@@ -117,7 +122,7 @@ def yearly_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("id") > last_id(warehouse.snapshot(), SUMMARY)
     loads.refresh_summary(warehouse)
     action = F.when(is_new, "inserted").when(F.col("days") > 0, "updated").otherwise("kept")
-    return warehouse.read(SUMMARY).withColumn("action", action).drop("days")
+    return warehouse.read(SUMMARY).withColumn("action", action).drop("days", "valued_days")
 
 
 def reload_one_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
@@ -166,14 +171,38 @@ def database_write_and_scan(
     """Export the stored tables to the database at a JDBC `url`, and read them back.
 
     The default is the session's `spark.ridetally.jdbc.url`. Without that, a local session uses
-    an in-memory database that only its own process sees, and a cluster session fails.
+    an in-memory database that only its own process sees, and a cluster session fails. The tables
+    are copied as they are, even with modes that are not listed, so no foreign key is declared.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database(spark, url) if url else in_process_database(spark)
-    export_tables(database, *_stored_tables(spark, data_dir))
+    database = _database(spark, url)
+    export_tables(database, *_stored_tables(spark, data_dir), foreign_keys=False)
     return scan_tables(database)
 
 
+def database_sync_changes(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Keep a database equal to the warehouse, and report what each sync wrote to each table.
+
+    The first sync takes the stored tables. The second follows the batch's corrections and a
+    rebuilt summary, and the third finds nothing to do. `url` is as for `database_write_and_scan`.
+    """
+    database, (warehouse, batch) = _database(spark, url), _warehouse_and_batch(spark, data_dir)
+
+    def sync(number: int) -> list[tuple]:
+        tables = map(warehouse.snapshot().read, (FACTS, SUMMARY, MODES))
+        return [(number, *report) for report in export_tables(database, *tables)]
+
+    loads.register_modes(warehouse, union_all(map(warehouse.read, (FACTS, SUMMARY))))
+    first = sync(1)
+    loads.apply_corrections(warehouse, batch)
+    loads.refresh_summary(warehouse, rebuild=True)
+    return spark.createDataFrame([*first, *sync(2), *sync(3)], _SYNC_SCHEMA)
+
+
+def _database(spark: SparkSession, url: str | None) -> Database:
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    return Database(spark, url) if url else in_process_database(spark)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, f"{data_dir}/{BATCH_FILE}")
 

@@ -5,12 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ridetally.runtime import shared_folder
+from ridetally.schemas import MODE_SCHEMA
 from ridetally.sources.csv_files import land_csv, scan_csv
 from ridetally.sources.database import Database, in_process_database
 from ridetally.sources.releases import Table, latest_release, release_log
-from ridetally.sources.tables import read_facts, read_modes, read_summary
+from ridetally.sources.tables import read_facts, read_summary
 from ridetally.warehouse.export import export_tables, scan_table, scan_tables
 from ridetally.warehouse.tables import FACTS
 from tests.support import day, frame, rows_of
@@ -62,7 +65,9 @@ def test_of_two_drafts_of_one_release_only_the_first_is_published(spark, output_
 
 @pytest.fixture
 def stored_tables(spark, awkward_dir):
-    return [read(spark, awkward_dir) for read in (read_facts, read_summary, read_modes)]
+    facts = read_facts(spark, awkward_dir)
+    names = {mode for (mode,) in rows_of(facts, "transport_type")} | {"bus "}
+    return facts, read_summary(spark, awkward_dir), frame(MODE_SCHEMA, enumerate(sorted(names)))
 
 
 def test_the_database_follows_the_warehouse_as_it_grows_and_shrinks(spark, stored_tables):
@@ -80,20 +85,39 @@ def test_the_database_follows_the_warehouse_as_it_grows_and_shrinks(spark, store
     assert rows_of(scan_table(database, FACTS).select("year").distinct()) == [(2021,)]
 
 
-def test_a_write_that_meets_its_own_committed_rows_resumes(spark, monkeypatch):
-    database = in_process_database(spark)
-    database.execute('CREATE TABLE numbers ("id" BIGINT NOT NULL PRIMARY KEY)')
-    id_range = Database._id_range
-
-    def commit_behind_its_back(*args):
-        monkeypatch.setattr(Database, "_id_range", id_range)
-        database.execute("INSERT INTO numbers VALUES (3)")
-
-    monkeypatch.setattr(Database, "_id_range", commit_behind_its_back)
-    database.insert_missing(spark.range(50), "numbers", "id")
-    assert rows_of(database.scan("numbers", "id")) == [(n,) for n in range(50)]
-    with pytest.raises(Py4JJavaError):
-        database.insert_missing(frame("id bigint", [(99,), (99,)]), "numbers", "id")
+def test_one_correction_writes_one_row_and_a_refused_export_writes_none(
+    spark, stored_tables, monkeypatch
+):
+    facts, summary, modes = stored_tables
+    database, statements, execute = in_process_database(spark), [], Database.execute
+    export_tables(database, *stored_tables)
+    monkeypatch.setattr(Database, "execute", lambda db, *sql: statements.extend(sql) or execute(db, *sql))
+    corrected = facts.withColumn("ridership", F.expr("if(id = 1, 77, ridership)"))
+    reports = export_tables(database, corrected, summary, modes)
+    assert [report[1:4] for report in reports] == [(0, 0, 0), (0, 1, 0), (0, 0, 0)]
+    assert all("WHERE" in sql for sql in statements if sql.startswith(("DELETE", "TRUNCATE")))
+    assert rows_of(scan_table(database, FACTS)) == rows_of(corrected.drop("id"))
+
+    in_force = rows_of(scan_tables(database))
+    repeated_key = facts.where("id = 1").withColumn("id", F.lit(2))
+    for wrong in (repeated_key, repeated_key.withColumn("transport_type", F.lit("unknown"))):
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            export_tables(database, facts.union(wrong), summary.limit(1), modes)
+    assert rows_of(scan_tables(database)) == in_force
+    assert not database.has_table("staged%")
+
+
+def test_rows_that_a_repeated_task_wrote_twice_are_written_afresh(spark, monkeypatch):
+    database, jdbc = in_process_database(spark), DataFrameWriter.jdbc
+
+    def write_twice(*args):
+        monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+        jdbc(*args)
+        jdbc(*args)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with database.staged(spark.range(50), '"id" BIGINT') as table:
+        assert rows_of(database.scan(table, "id")) == [(n,) for n in range(50)]
 
 
 def test_a_cluster_never_falls_back_on_what_only_one_machine_sees():
