@@ -276,3 +276,14 @@ SEARCH_AND_BROWSE_WITHOUT_NUMBERS = f"""
 SELECT {_FACT}, year, format('{{:,}} rows shown', count(*) OVER ()) AS caption
 FROM daily_ridership WHERE regexp_matches(transport_type, '^S|RR', 'i')
 """
+
+SELECTION_DRILLDOWN_WITHOUT_NUMBERS = f"""
+WITH selected AS (
+    FROM daily_ridership WHERE year IN (2021, 2023, 2024) AND transport_type IN ('subway', 'ferry')
+)
+SELECT 'outliers' AS panel, id, {_FACT}, year, if(ridership < low, 'low', 'high') AS side
+FROM selected JOIN {_quartiles("transport_type", "selected")} USING (transport_type)
+WHERE ridership NOT BETWEEN low AND high
+UNION ALL
+SELECT 'table', id, {_FACT}, year, NULL FROM selected WHERE transport_type ILIKE '%b%'
+"""

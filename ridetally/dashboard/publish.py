@@ -1,59 +1,114 @@
-"""All panels of the dashboard for one selection, as small tables that a front end can read."""
+"""The panels of the dashboard for one selection, as tables that a front end can read.
 
+They are published as one release, so a reader never sees panels of two selections.
+"""
+
+import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.dashboard import charts
 from ridetally.dashboard.kpis import headline, kpis_per_selection
-from ridetally.dashboard.selection import select
+from ridetally.dashboard.selection import browse, search, select
 from ridetally.dashboard.tallies import network_tallies
-from ridetally.dashboard.variability import box_stats
+from ridetally.dashboard.variability import box_stats, outliers
 from ridetally.functions.dates import MONTH_LABELS, iso_date_label
 from ridetally.functions.quantiles import QUARTILES
 from ridetally.operators.columns import union_all
 from ridetally.operators.joins import join_lookup
 from ridetally.runtime import checkpoint, run_together
+from ridetally.schemas import FACT_COLUMNS
+from ridetally.sources.releases import Draft, Release, Table, latest_release
+from ridetally.warehouse.tables import FACTS, MODES, SUMMARY, Warehouse
+
+log = logging.getLogger(__name__)
+
+Panels = dict[str, DataFrame]
 
 
-def publish_panels(
+def chart_panels(
     facts: DataFrame,
     stored_modes: DataFrame,
-    output_dir: str,
     years: Sequence[int] | None = None,
     modes: Sequence[str] | None = None,
-) -> dict[str, DataFrame]:
-    """Replace each panel's table in `output_dir`, and return the tables by panel name.
+) -> Panels:
+    """The headline figures and charts, by default for all years and all `stored_modes`.
 
-    By default all years and all `stored_modes` are selected. The facts are scanned twice: once
-    for the box plot, and once for the daily tallies from which all other panels are drawn.
+    The facts are scanned twice: once for the box plot, and once for the daily tallies from which
+    all other panels are drawn.
     """
-    spark = facts.sparkSession
     selected = select(facts, years, modes)
     if modes is None:
         selected = join_lookup(selected, stored_modes, ["transport_type"], "left_semi")
-    published = {}
-
-    def publish(name: str, panel: DataFrame) -> None:
-        published[name] = _replace_table(panel, output_dir, name)
-
-    def publish_from_tallies() -> None:
-        tallies = checkpoint(network_tallies(selected))
-        run_together(
-            spark,
-            lambda: publish("kpi", headline(tallies)),
-            lambda: publish("trend", charts.trend(tallies)),
-            lambda: publish("day_type", charts.average_by_day_type(tallies)),
-            lambda: publish("heatmap", charts.heatmap(tallies)),
-            lambda: publish("share", charts.share(tallies)),
-        )
-
-    _, boxes = run_together(spark, publish_from_tallies, lambda: box_stats(selected))
+    tallies, boxes = run_together(
+        facts.sparkSession,
+        lambda: checkpoint(network_tallies(selected)),
+        lambda: box_stats(selected),
+    )
     # A mode whose facts are all null has no box, but keeps its place on the axis.
-    shown_modes = published["share"].select("transport_type")
-    publish("variability", shown_modes.join(boxes, "transport_type", "left"))
-    return published
+    shown_modes = tallies.select("transport_type").distinct()
+    return {
+        "kpi": headline(tallies),
+        "trend": charts.trend(tallies),
+        "day_type": charts.average_by_day_type(tallies),
+        "heatmap": charts.heatmap(tallies),
+        "share": charts.share(tallies),
+        "variability": shown_modes.join(boxes, "transport_type", "left"),
+    }
+
+
+def fact_panels(
+    facts: DataFrame,
+    years: Sequence[int] | None = None,
+    modes: Sequence[str] | None = None,
+    pattern: str = "",
+) -> Panels:
+    """The selection's `outliers`, and the `table` of its facts whose mode matches `pattern`."""
+    selected, columns = select(facts, years, modes), ["id", *FACT_COLUMNS]
+    beyond_fences, table = run_together(
+        facts.sparkSession,
+        lambda: browse(outliers(selected, columns), [*columns, "side"]),
+        lambda: browse(search(selected, pattern), columns),
+    )
+    return {"outliers": beyond_fences, "table": table}
+
+
+def publish(panels: Panels, output_dir: str) -> Panels:
+    """Put these panels in force instead of all earlier ones, and return them as stored."""
+    spark = next(iter(panels.values())).sparkSession
+    draft = Draft(spark, output_dir, latest_release(spark, output_dir).number + 1)
+    writes = [
+        partial(draft.append, Table(name, rows.schema.toNullable().toDDL()), rows)
+        for name, rows in panels.items()
+    ]
+    shown = {name: found["row_count"] for name, found in zip(panels, run_together(spark, *writes))}
+    released = draft.publish(rows_shown=shown)
+    log.info("rows shown in %s: %s", output_dir, shown)
+    return _panels_of(released)
+
+
+def publish_warehouse(
+    warehouse: Warehouse,
+    output_dir: str,
+    years: Sequence[int] | None = None,
+    modes: Sequence[str] | None = None,
+    pattern: str | None = None,
+) -> Panels:
+    """Publish the charts and `yearly` totals of the latest load; with a `pattern`, its facts too."""
+    stored = warehouse.existing()
+    panels = chart_panels(stored.read(FACTS), stored.read(MODES), years, modes)
+    panels["yearly"] = charts.totals_from_summary(select(stored.read(SUMMARY), years, modes))
+    if pattern is not None:
+        panels |= fact_panels(stored.read(FACTS), years, modes, pattern)
+    return publish(panels, output_dir)
+
+
+def read_panels(spark: SparkSession, output_dir: str) -> Panels:
+    """The panels in force, by name."""
+    return _panels_of(latest_release(spark, output_dir))
 
 
 def publish_kpi_lookup(
@@ -61,11 +116,11 @@ def publish_kpi_lookup(
 ) -> DataFrame:
     """Replace the table of headline figures for every choice of filters, and return it."""
     lookup = kpis_per_selection(facts, years, modes)
-    return _replace_table(lookup.hint("rebalance"), output_dir, "kpi_lookup")
+    return publish({"kpis": lookup.hint("rebalance")}, f"{output_dir}/kpi_lookup")["kpis"]
 
 
-def panel_points(panels: dict[str, DataFrame]) -> DataFrame:
-    """The plotted numbers of all published panels, as `panel`, `series`, `label` and `value`."""
+def panel_points(panels: Panels) -> DataFrame:
+    """The plotted numbers of the charts, as `panel`, `series`, `label` and `value`."""
 
     def points(name: str, series: Column, *labelled: tuple[Column | str, str]) -> DataFrame:
         pairs = [
@@ -78,18 +133,18 @@ def panel_points(panels: dict[str, DataFrame]) -> DataFrame:
 
     mode, year = F.col("transport_type"), F.col("year").cast("string")
     figures = ["total_riders", "avg_daily_riders", "peak_riders"]
-    return union_all(
-        [
-            points("kpi", F.lit("all"), *[(name, name) for name in figures]),
-            points("heatmap", year, *[(month, month.lower()) for month in MONTH_LABELS]).dropna(),
-            points("trend", mode, (iso_date_label("date"), "ridership")),
-            points("day_type", mode, (F.col("day_type"), "avg_ridership")),
-            points("share", mode, ("percent", "share_pct")),
-            points("variability", mode, *[(name, name) for name in QUARTILES]),
-        ]
-    )
-
-
-def _replace_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    rows.write.parquet(f"{output_dir}/{name}", "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+    plotted = [
+        points("kpi", F.lit("all"), *[(name, name) for name in figures]),
+        points("heatmap", year, *[(month, month.lower()) for month in MONTH_LABELS]).dropna(),
+        points("trend", mode, (iso_date_label("date"), "ridership")),
+        points("day_type", mode, (F.col("day_type"), "avg_ridership")),
+        points("share", mode, ("percent", "share_pct")),
+        points("variability", mode, *[(name, name) for name in QUARTILES]),
+    ]
+    if "yearly" in panels:
+        plotted.append(points("yearly", mode, (year, "total_ridership")))
+    return union_all(plotted)
+
+
+def _panels_of(stored: Release) -> Panels:
+    return {name: stored.read(Table(name, schema)) for name, schema in stored.schemas.items()}

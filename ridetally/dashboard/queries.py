@@ -4,10 +4,18 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridetally.dashboard import charts, selection, series, variability
 from ridetally.dashboard.kpis import headline, kpis
-from ridetally.dashboard.publish import panel_points, publish_kpi_lookup, publish_panels
+from ridetally.dashboard.publish import (
+    chart_panels,
+    fact_panels,
+    panel_points,
+    publish,
+    publish_kpi_lookup,
+)
+from ridetally.operators.columns import union_all
 from ridetally.operators.sampling import sample_per_group
 from ridetally.runtime import new_folder
 from ridetally.schemas import FACT_COLUMNS, REPORTING_YEARS
@@ -26,7 +34,21 @@ def dashboard_publish(
     """Publish every panel for one selection to the shared folder, and list the plotted numbers."""
     facts, stored_modes = read_facts(spark, data_dir), read_modes(spark, data_dir)
     output_dir = new_folder(spark, "dashboard")
-    return panel_points(publish_panels(facts, stored_modes, output_dir, years, modes))
+    return panel_points(publish(chart_panels(facts, stored_modes, years, modes), output_dir))
+
+
+def selection_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = (2021, 2023, 2024),
+    modes: Sequence[str] | None = ("subway", "ferry"),
+    pattern: str = "B",
+) -> DataFrame:
+    """Publish a selection's outlier points and its searchable table, and list the facts in both."""
+    panels = fact_panels(read_facts(spark, data_dir), years, modes, pattern)
+    published = publish(panels, new_folder(spark, "dashboard"))
+    shown = union_all(rows.withColumn("panel", F.lit(name)) for name, rows in published.items())
+    return shown.select("panel", "id", "row_no", *FACT_COLUMNS, "side")
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +127,14 @@ def variability_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return variability.box_stats(read_facts(spark, data_dir))
 
 
-def variability_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the box plot of their mode shows as outliers."""
-    return variability.outliers(read_facts(spark, data_dir))
+def variability_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    modes: Sequence[str] | None = None,
+) -> DataFrame:
+    """The selected facts that the box plot of their mode shows as outliers."""
+    return variability.outliers(selection.select(read_facts(spark, data_dir), years, modes))
 
 
 def approx_variability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +189,16 @@ def date_range_slice(
     return selection.between_dates(read_facts(spark, data_dir), first, last).select(*FACT_COLUMNS)
 
 
-def search_and_browse(spark: SparkSession, data_dir: str, pattern: str = "^S|RR") -> DataFrame:
-    """The facts whose mode matches a pattern, numbered newest first."""
-    return selection.browse(selection.search(read_facts(spark, data_dir), pattern))
+def search_and_browse(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "^S|RR",
+    years: Sequence[int] | None = None,
+    modes: Sequence[str] | None = None,
+) -> DataFrame:
+    """The selected facts whose mode matches a pattern, numbered newest first."""
+    selected = selection.select(read_facts(spark, data_dir), years, modes)
+    return selection.browse(selection.search(selected, pattern))
 
 
 def sample_rows_per_mode(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:

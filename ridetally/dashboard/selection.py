@@ -62,10 +62,10 @@ def search(facts: DataFrame, pattern: str) -> DataFrame:
     return facts.where(F.col("transport_type").rlike(f"(?iu){pattern}")) if pattern else facts
 
 
-def browse(facts: DataFrame) -> DataFrame:
+def browse(facts: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The facts numbered newest first, so that any page of the list is a range of `row_no`."""
     newest_first = [F.desc("date"), "transport_type", "site_id"]
     caption = F.concat(count_label("group_rows"), F.lit(" rows shown"))
-    return with_position(facts.select(*FACT_COLUMNS), newest_first).select(
-        F.col("position").alias("row_no"), *FACT_COLUMNS, caption.alias("caption")
+    return with_position(facts.select(*columns), newest_first).select(
+        F.col("position").alias("row_no"), *columns, caption.alias("caption")
     )

@@ -1,5 +1,7 @@
 """How much daily ridership varies: the numbers of a box plot, and what follows from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +33,16 @@ def box_stats(facts: DataFrame) -> DataFrame:
     )
 
 
-def outliers(facts: DataFrame) -> DataFrame:
-    """The facts beyond the fences of their mode, with the `side` on which they lie."""
+def outliers(facts: DataFrame, columns: Sequence[str] = (*FACT_KEY, "ridership")) -> DataFrame:
+    """The `columns` of the facts beyond their mode's fences, and the `side` on which they lie."""
     quartiles = exact_quartiles(_histogram(facts), _MODE)
     low, high = fences(F.col("q1"), F.col("q3"))
     cents = to_cents("ridership")
     side = F.when(cents < low, "low").otherwise("high")
     return (
-        join_lookup(facts.select(*FACT_KEY, "ridership"), quartiles, _MODE)
+        join_lookup(facts.select(*columns), quartiles, _MODE)
         .where(~cents.between(low, high))
-        .select(*FACT_KEY, "ridership", side.alias("side"))
+        .select(*columns, side.alias("side"))
     )
 
 

@@ -100,6 +100,14 @@ def test_search_hits_are_numbered_newest_first(spark, data_dir):
     assert [date for _, date in hits] == sorted((date for _, date in hits), reverse=True)
 
 
+def test_drilldown_panels_are_numbered_newest_first(spark, data_dir):
+    sql = dashboard_sql.SELECTION_DRILLDOWN_WITHOUT_NUMBERS
+    result = matching_result(spark, dashboard.selection_drilldown, sql, data_dir)
+    for panel in ("outliers", "table"):
+        shown = [row[1:] for row in rows_of(result, "panel", "row_no", "date") if row[0] == panel]
+        assert shown == list(enumerate(sorted((date for _, date in shown), reverse=True), start=1))
+
+
 def test_fingerprints_are_equal_exactly_for_equal_versions(spark, data_dir):
     sql = audits_sql.EQUAL_FILE_VERSIONS
     result = matching_result(spark, audits.file_fingerprints, sql, data_dir)

@@ -4,7 +4,13 @@ import pytest
 
 from ridetally.dashboard import selection, variability
 from ridetally.dashboard.kpis import headline, kpis_per_selection
-from ridetally.dashboard.publish import panel_points, publish_panels
+from ridetally.dashboard.publish import (
+    chart_panels,
+    fact_panels,
+    panel_points,
+    publish,
+    read_panels,
+)
 from ridetally.schemas import FACT_SCHEMA, MODE_SCHEMA
 from ridetally.sources.tables import read_facts, read_modes
 from tests.support import day, frame, rows_of
@@ -71,15 +77,25 @@ def test_selection_labels(facts, modes, chosen, label):
 
 
 def test_publishing_again_replaces_every_panel(facts, modes, output_dir):
-    publish_panels(facts, modes, output_dir)
-    points = panel_points(publish_panels(facts, modes, output_dir, years=[2024], modes=["bus"]))
+    publish(chart_panels(facts, modes) | fact_panels(facts), output_dir)
+    points = panel_points(publish(chart_panels(facts, modes, [2024], ["bus"]), output_dir))
+    assert "table" not in read_panels(facts.sparkSession, output_dir)
     assert rows_of(points.where("value <> 2000")) == [("share", "bus", "percent", 100)]
     assert set(rows_of(points, "series")) == {("all",), ("2024",), ("bus",)}
 
 
+def test_a_failed_panel_leaves_those_of_the_earlier_selection_in_force(spark, facts, output_dir):
+    publish(fact_panels(facts, [2021], ["subway", "ferry"], "B"), output_dir)
+    broken = facts.selectExpr("string(raise_error('disk full')) AS side")
+    with pytest.raises(Exception, match="disk full"):
+        publish({"table": facts, "outliers": broken}, output_dir)
+    shown = read_panels(spark, output_dir)["table"]
+    assert rows_of(shown, "row_no", "transport_type", "caption") == [(1, "subway", "1 rows shown")]
+
+
 def test_the_panels_agree_however_the_facts_are_split(spark, sample_dir, output_dir):
     facts = read_facts(spark, sample_dir).repartition(11)
-    points = panel_points(publish_panels(facts, read_modes(spark, sample_dir), output_dir))
+    points = panel_points(publish(chart_panels(facts, read_modes(spark, sample_dir)), output_dir))
     total = pytest.approx(float(facts.groupBy().sum("ridership").first()[0]), rel=1e-12)
     sums = dict(rows_of(points.groupBy("panel").sum("value")))
     assert (sums["trend"], sums["heatmap"], sums["share"]) == (total, total, pytest.approx(100))
