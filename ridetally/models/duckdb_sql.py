@@ -32,3 +32,23 @@ FROM (
 WINDOW series AS (PARTITION BY site_id, transport_type)
 QUALIFY is_test AND count(*) FILTER (NOT is_test) OVER series >= 56
 """
+
+FILL_MISSING_DAYS = """
+WITH observed AS (
+    SELECT site_id, transport_type, date, isodow(date) AS weekday, ridership
+    FROM daily_ridership WHERE ridership IS NOT NULL
+),
+gaps AS (
+    SELECT earlier.*, later.ridership AS next_ridership, later.date - earlier.date AS days,
+        unnest(range(7, later.date - earlier.date, 7)) AS passed
+    FROM observed earlier ASOF JOIN observed later
+        ON earlier.site_id = later.site_id AND earlier.transport_type = later.transport_type
+        AND earlier.weekday = later.weekday AND earlier.date < later.date
+)
+SELECT site_id, transport_type, date, CAST(ridership AS DOUBLE) AS ridership, false AS estimated
+FROM observed
+UNION ALL
+SELECT site_id, transport_type, date + CAST(passed AS INT),
+    (ridership * days + (next_ridership - ridership) * passed) / days, true
+FROM gaps
+"""

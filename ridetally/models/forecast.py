@@ -1,11 +1,15 @@
 """Daily riders a few weeks ahead: a series' weekly shape, scaled to its recent level.
 
-Both are medians, so spikes and outages do not move them. All steps are windows over one series,
-which has at most one fact per calendar day, so they share a single shuffle.
+Both are weighted medians of the whole history, in which recent values count most, so spikes and
+outages do not move them. All steps are windows over one series, which has at most one fact per
+calendar day, so they share a single shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ridetally.functions.numbers import ratio
 from ridetally.schemas import SERIES_KEY
@@ -13,16 +17,24 @@ from ridetally.schemas import SERIES_KEY
 HORIZON_DAYS = 28
 MIN_TRAINING_FACTS = 56
 
-# How many of the latest known values the weekly shape and the level are learnt from.
-_SHAPE_VALUES = 182
-_LEVEL_VALUES = 21
 
+class HalfLives(NamedTuple):
+    """After how many later values a value counts half, for the weekly shape and for the level."""
+
+    shape: float = 63
+    level: float = 7
 
-def backtest(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+
+def backtest(
+    facts: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    half_lives: HalfLives = HalfLives(),
+    min_training_facts: int = MIN_TRAINING_FACTS,
+) -> DataFrame:
     """Hide the last `horizon_days` of each series, and forecast them from the days before.
 
     Each forecast stands beside the `actual` value and the `baseline` that it should beat, the
-    mean of the earlier values. Series with too short a history give no rows.
+    mean of the earlier values. Series with fewer than `min_training_facts` of those give no rows.
     """
     days_to_end = F.datediff(F.max("date").over(Window.partitionBy(*SERIES_KEY)), "date")
     days = facts.dropna(subset="ridership").select(
@@ -31,11 +43,17 @@ def backtest(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         F.col("ridership").alias("actual"),
         F.when(days_to_end >= horizon_days, F.col("ridership")).alias("known"),
     )
-    return _predict(days).select(*SERIES_KEY, "date", "actual", "baseline", "forecast")
+    tested = _predict(days, half_lives).where(F.col("values") >= min_training_facts)
+    return tested.select(*SERIES_KEY, "date", "actual", "baseline", "forecast")
+
 
+def forecast_ahead(
+    facts: DataFrame, horizon_days: int = HORIZON_DAYS, half_lives: HalfLives = HalfLives()
+) -> DataFrame:
+    """Forecast the `horizon_days` after each series' last value, on the weekdays it has run.
 
-def forecast_ahead(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the `horizon_days` after each series' last value, on the weekdays it runs."""
+    Every series with a value gets a forecast, however short it is.
+    """
     known = facts.dropna(subset="ridership").select(*SERIES_KEY, "date", "ridership")
     is_last = F.col("date") == F.max("date").over(Window.partitionBy(*SERIES_KEY))
     days = (
@@ -47,24 +65,36 @@ def forecast_ahead(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
             F.when(F.col("ahead") == 0, F.col("ridership")).alias("known"),
         )
     )
-    return _predict(days).dropna(subset="usual").select(*SERIES_KEY, "date", "forecast")
+    running = _predict(days, half_lives).dropna(subset="usual")
+    return running.select(*SERIES_KEY, "date", "forecast")
 
 
-def _predict(days: DataFrame) -> DataFrame:
-    """The days whose `known` value is null, with a forecast learnt from the other days alone."""
+def _predict(days: DataFrame, half_lives: HalfLives) -> DataFrame:
+    """The days whose `known` value is null, with a forecast learnt from all the other days."""
     series = Window.partitionBy(*SERIES_KEY)
-    same_weekday = Window.partitionBy(*SERIES_KEY, F.weekday("date"))
-    known, recency = F.col("known"), F.col("recency")
-    recent = (
-        days.withColumn("recency", F.count(known).over(series.orderBy(F.desc("date"))))
-        .withColumns({"values": F.count(known).over(series), "total": F.sum(known).over(series)})
-        .where((F.col("values") >= MIN_TRAINING_FACTS) & (recency <= _SHAPE_VALUES))
-        .withColumn("usual", F.median(known).over(same_weekday))
-    )
-    is_latest = recency <= _LEVEL_VALUES
-    level = F.median(F.when(is_latest, ratio(known, "usual"))).over(series)
-    any_weekday = F.median(F.when(is_latest, known)).over(series)
-    forecast = F.coalesce(F.col("usual") * level, "usual", any_weekday)
-    return recent.withColumns(
-        {"baseline": ratio("total", "values"), "forecast": F.greatest(forecast, F.lit(0.0))}
-    ).where(known.isNull())
+    same_weekday = Window.partitionBy(*SERIES_KEY, "weekday")
+    known, age = F.col("known"), F.col("age")
+    history = {
+        "age": F.count(known).over(series.orderBy(F.desc("date"))),
+        "values": F.count(known).over(series),
+        "baseline": ratio(F.sum(known).over(series), F.count(known).over(series)),
+        "weekday": F.weekday("date"),
+    }
+    days = days.withColumns(history)
+    days = _with_median(days, "usual", known, 0.5 ** (age / half_lives.shape), same_weekday)
+    days = _with_median(days, "level", ratio(known, "usual"), 0.5 ** (age / half_lives.level), series)
+    typical = F.coalesce("usual", F.median("usual").over(series))
+    forecast = F.greatest(typical * F.coalesce("level", F.lit(1.0)), F.lit(0.0))
+    return days.withColumn("forecast", forecast).where(known.isNull())
+
+
+def _with_median(
+    rows: DataFrame, name: str, value: Column, weight: Column, group: WindowSpec
+) -> DataFrame:
+    """Add the lowest value of each group at which the weights of the non-null values reach half."""
+    weighed = rows.withColumns({name: value, "weight": F.when(value.isNotNull(), weight)})
+    rising = group.orderBy(name, "date")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached = 2 * F.sum("weight").over(rising) >= F.sum("weight").over(whole)
+    upper_half = weighed.withColumn("upper", F.when(reached, F.col(name)))
+    return upper_half.withColumn(name, F.min("upper").over(group).cast("double"))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.feeds.definitions import FERRY
 from ridetally.models.forecast import backtest, forecast_ahead
+from ridetally.models.gap_filling import fill_from_same_weekday
+from ridetally.models.level_shifts import steady_stretches
 from ridetally.models.monthly_index import fit_monthly_index
 from ridetally.models.profiles import cluster_profiles
 from ridetally.models.terminals import impute_terminal
@@ -45,3 +47,13 @@ def cluster_weekly_profiles(spark: SparkSession, data_dir: str, kinds: int = 4)
 def site_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A growth trend and a weekend effect for every site and mode."""
     return fit_trends(read_facts(spark, data_dir))
+
+
+def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series, completed with estimates for missing days from the same weekday."""
+    return fill_from_same_weekday(read_facts(spark, data_dir))
+
+
+def ridership_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series split into steady stretches of at least four weeks, with their levels."""
+    return steady_stretches(read_facts(spark, data_dir))

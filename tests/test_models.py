@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ridetally.models import queries
 from ridetally.models.duckdb_sql import FORECAST_TEST_DAYS
-from ridetally.models.forecast import backtest, forecast_ahead
+from ridetally.models.forecast import HalfLives, backtest, forecast_ahead
+from ridetally.models.gap_filling import fill_from_same_weekday
+from ridetally.models.level_shifts import best_split, steady_stretches
 from ridetally.models.profiles import WEEKDAYS, cluster_profiles
 from ridetally.operators.kmeans import kmeans
 from ridetally.schemas import FACT_KEY, FACT_SCHEMA, SERIES_KEY
@@ -121,6 +123,63 @@ def test_forecast_ahead_continues_a_weekly_pattern_on_the_days_a_series_runs():
     assert rows_of(ahead, *FACT_KEY, "forecast") == [row for row in pattern if row[1] >= dates[-28]]
 
 
+def daily(values):
+    """One series that starts on a Monday."""
+    dates = (day("2024-01-01") + datetime.timedelta(n) for n in range(len(values)))
+    return frame(FACT_SCHEMA, [(0, 1, d, value, "bus", d.year) for d, value in zip(dates, values)])
+
+
+def test_old_values_count_as_far_as_the_half_lives_say():
+    facts = daily([10] * 700 + [50] * 300)
+    assert set(rows_of(forecast_ahead(facts), "forecast")) == {(50,)}
+    assert set(rows_of(forecast_ahead(facts, 28, HalfLives(1e6, 1e6)), "forecast")) == {(10,)}
+
+
+def test_every_series_with_a_value_gets_a_forecast(spark, data_dir):
+    covered = queries.forecast_next_weeks(spark, data_dir).dropna().select(*SERIES_KEY).distinct()
+    assert rows_of(covered) == sorted(series_of(data_dir))
+
+
+def test_missing_days_lie_on_the_line_between_their_weekdays():
+    mondays = [100, *[None] * 20, 160]
+    filled = fill_from_same_weekday(daily([*mondays, 7]).where("date != '2024-01-08'"))
+    assert [row[1:] for row in rows_of(filled, "date", "ridership", "estimated")] == [
+        *[(100, False), (120, True), (140, True), (160, False)],
+        (7, False),
+    ]
+
+
+def test_a_slump_and_a_recovery_are_segments_and_a_spike_is_not():
+    values = [100] * 40 + [None] + [20] * 30 + [90] * 25 + [190] + [90] * 24
+    segments = steady_stretches(daily(values)).groupBy("segment_no", "level").count()
+    assert rows_of(segments) == [(1, 100, 40), (2, 20, 30), (3, 92, 50)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_split_is_cheaper_than_the_one_found(seed):
+    random = np.random.default_rng(seed)
+    values = random.integers(0, 40, 5).repeat(random.integers(1, 8, 5)) * 10**10
+    values += random.integers(0, 10**10, len(values))
+
+    def splits(start):
+        yield [start]
+        for following in range(start + 3, len(values) - 2):
+            yield from ([start, *rest] for rest in splits(following))
+
+    def cost(starts):
+        penalty = 2 * values.var() * np.log(len(values))
+        return sum(len(part) * part.var() + penalty for part in np.split(values, starts[1:]))
+
+    assert best_split(values, 3) == min(splits(0), key=cost)
+
+
+def test_level_shifts_keep_every_value(spark, data_dir):
+    found = queries.ridership_level_shifts(spark, data_dir).toArrow()
+    columns = [*SERIES_KEY, "date", "ridership"]
+    assert rows_of(found, *columns) == rows_of(read_facts(spark, data_dir).dropna(), *columns)
+    assert found["level"].null_count == found["segment_no"].null_count == 0
+
+
 def assert_is_clustering(points: np.ndarray, clusters: np.ndarray, distances: np.ndarray, k: int):
     assert set(clusters) == set(range(min(k, len(np.unique(points, axis=0)))))
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in set(clusters)])
