@@ -183,8 +183,21 @@ GROUP BY 1, 2, 3
 """
 
 WAREHOUSE_FRESHNESS = f"""
+WITH {PARSED_CTES},
+sent AS (
+    SELECT site_id, day, received_at, unnest(['subway', 'bus']) AS transport_type
+    FROM wide JOIN (SELECT seq, received_at FROM raw_subway_bus) USING (seq)
+    WHERE subway + bus IS NOT NULL
+    UNION ALL
+    SELECT site_id, day, received_at, 'ferry'
+    FROM terminals JOIN (SELECT seq, received_at FROM raw_ferry) USING (seq)
+    WHERE whitehall + stgeorge IS NOT NULL AND sailings NOT IN {MISSING}
+)
 SELECT *, CAST(if(last_stored > last_sent, 0, last_sent - last_stored) AS INT) AS days_behind
-FROM (SELECT site_id, transport_type, max(date) AS last_sent FROM ({TRANSFORM_STRICT}) GROUP BY ALL)
+FROM (
+    SELECT site_id, transport_type, max(day) AS last_sent FROM sent
+    WHERE day <= received_at GROUP BY ALL
+)
 LEFT JOIN (
     SELECT site_id, transport_type, max(date) AS last_stored FROM daily_ridership GROUP BY ALL
 ) USING (site_id, transport_type)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetally.feeds.cleaning import accepted_rows, strict
+from ridetally.feeds.cleaning import accepted_rows, parse_feed, strict
 from ridetally.feeds.definitions import Feed, PerFeed
+from ridetally.functions.dates import dated_in
 from ridetally.functions.numbers import to_stored_ridership
 from ridetally.operators.columns import modes_to_rows, union_all
 from ridetally.schemas import REPORTING_YEARS, SERIES_KEY, SUMMARY_KEY, YearSpan
@@ -31,7 +32,8 @@ def reconcile(
             .otherwise("differing")
         )
 
-    stored = facts.where(F.col("transport_type").isin(*feed.modes) & F.year("date").between(*years))
+    in_span = dated_in("date", range(years[0], years[1] + 1))
+    stored = facts.where(F.col("transport_type").isin(*feed.modes) & in_span)
     # One aggregation both picks a day's first row and sets it beside the day's facts.
     days = (
         union_all([accepted_rows(raw, feed, strict, years), stored])
@@ -47,16 +49,18 @@ def reconcile(
     )
 
 
-def freshness(raw: PerFeed, facts: DataFrame, years: YearSpan = REPORTING_YEARS) -> DataFrame:
+def freshness(raw: PerFeed, facts: DataFrame) -> DataFrame:
     """For each series that a feed reports, by how many days the stored facts lag behind it.
 
+    Every readable row counts, in any year, unless it is dated after the day on which it arrived.
     `last_stored` and `days_behind` are null for a series that was never loaded.
     """
 
     def last_sent(rows: DataFrame, feed: Feed) -> DataFrame:
-        sites = accepted_rows(rows, feed, strict, years).groupBy("site_id")
+        readable = parse_feed(rows, feed).where(strict(feed).fault.isNull())
+        sites = readable.where(F.col("day") <= F.to_date("received_at")).groupBy("site_id")
         modes = F.explode(F.lit(list(feed.modes)))
-        return sites.agg(F.max("date").alias("last_sent")).withColumn("transport_type", modes)
+        return sites.agg(F.max("day").alias("last_sent")).withColumn("transport_type", modes)
 
     sent = union_all(last_sent(rows, feed) for feed, rows in raw.items())
     stored = facts.groupBy(*SERIES_KEY).agg(F.max("date").alias("last_stored"))
