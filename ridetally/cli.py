@@ -4,17 +4,18 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.catalog import all_queries
-from ridetally.dashboard.publish import publish_panels
+from ridetally.dashboard.publish import publish_warehouse
 from ridetally.feeds.cleaning import POLICIES
-from ridetally.feeds.definitions import FEEDS, read_pages
+from ridetally.feeds.definitions import FEEDS, Feed, read_pages
 from ridetally.feeds.extract import extract_feeds, read_extracted
-from ridetally.feeds.fetch import PAGE_SIZE, crawl, land_responses
+from ridetally.feeds.fetch import PAGE_SIZE, crawl, incomplete_sites, land_responses, last_page_id
 from ridetally.feeds.transform import transform
 from ridetally.operators.columns import normalize_text_columns
 from ridetally.plans.etl import refresh, run_etl
+from ridetally.plans.site_refresh import fetch_and_refresh
 from ridetally.schemas import LINE_SCHEMA, REPORTING_YEARS, SINGLE_SITE
 from ridetally.session import build_session
 from ridetally.sources.database import Database
@@ -41,16 +42,38 @@ _LOADS = {
 }
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> int:
-    """Fetch a feed's pages over HTTP; fails if a request never succeeds."""
-    feed = _FEEDS[args.feed]
+def _crawl(
+    spark: SparkSession, args: Namespace, feed: Feed, url: str, after_page_id: int = 0
+) -> DataFrame:
     only_site = spark.range(SINGLE_SITE, SINGLE_SITE + 1).toDF("site_id")
     sites = spark.read.parquet(args.sites) if args.sites else only_site
-    service = HttpService(args.url, feed.page_format, args.connections)
-    responses = crawl(service, feed, sites, args.page_size, args.row_limit)
-    failed = land_responses(responses, feed, args.output).where("NOT ok").count()
-    print(f"{failed} requests never succeeded")
-    return int(failed > 0)
+    service = HttpService(url, feed.page_format, args.connections)
+    return crawl(service, feed, sites, args.page_size, args.row_limit, after_page_id)
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> int:
+    """Fetch a feed's pages over HTTP and add them to OUTPUT; fails if a site is incomplete."""
+    feed = _FEEDS[args.feed]
+    responses = _crawl(spark, args, feed, args.url, last_page_id(spark, feed, args.output))
+    land_responses(responses, feed, args.output)
+    return _report_sites(incomplete_sites(responses), "were not fetched whole")
+
+
+def _fetch_and_refresh(spark: SparkSession, args: Namespace) -> int:
+    """Fetch both feeds and refresh each site that came whole; fails if another did not."""
+
+    def fetch(feed: Feed) -> DataFrame:
+        return _crawl(spark, args, feed, getattr(args, f"{feed.name}_url"))
+
+    sites = fetch_and_refresh(Warehouse(spark, args.warehouse), fetch, args.output, args.span)
+    return _report_sites(sites.where("outcome = 'feed_down'"), "keep their earlier facts")
+
+
+def _report_sites(sites: DataFrame, problem: str) -> int:
+    if count := sites.count():
+        print(f"{count} sites {problem}")
+        sites.show()
+    return int(count > 0)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +119,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load each file of a landing folder into a warehouse, once."""
-    lines = arriving_files(spark, args.landing, LINE_SCHEMA, args.files_per_batch, args.format)
+    layout = args.files_per_batch, args.format, args.multi_line
+    lines = arriving_files(spark, args.landing, LINE_SCHEMA, *layout)
     warehouse = Warehouse(spark, args.warehouse)
     start_loading(lines, warehouse, args.checkpoint, args.every).awaitTermination()
 
@@ -114,19 +138,19 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's panels for a selection of a warehouse's facts."""
-    stored = Warehouse(spark, args.warehouse).existing()
-    publish_panels(stored.read(FACTS), stored.read(MODES), args.output, args.years, args.modes)
+    warehouse = Warehouse(spark, args.warehouse)
+    publish_warehouse(warehouse, args.output, args.years, args.modes, args.search)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a warehouse to the database at a JDBC URL."""
+    """Make the database at a JDBC URL equal to a warehouse, writing only what differs."""
     stored = Warehouse(spark, args.warehouse).existing()
     tables = [stored.read(table) for table in (FACTS, SUMMARY, MODES)]
-    export_tables(Database(spark, args.url), *tables)
+    print(*export_tables(Database(spark, args.url), *tables), sep="\n")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on a data folder, a warehouse or the output of etl."""
     result = all_queries()[args.name](spark, args.input)
     if args.save_to:
         result.write.parquet(args.save_to)
@@ -147,10 +171,13 @@ def _parser() -> ArgumentParser:
 
     fetch = add("fetch", _fetch, "url", "output")
     fetch.add_argument("--feed", choices=_FEEDS, required=True)
-    fetch.add_argument("--sites", help="Parquet table of the site_id values to put into the URL")
-    fetch.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    fetch.add_argument("--row-limit", type=int, help="take only this many records per site")
-    fetch.add_argument("--connections", type=int, default=HttpService.connections)
+    urls = [f"{name}_url" for name in _FEEDS]
+    live = add("fetch-and-refresh", _fetch_and_refresh, *urls, "output", "warehouse")
+    for job in (fetch, live):
+        job.add_argument("--sites", help="Parquet table of the site_id values to put into the URL")
+        job.add_argument("--page-size", type=int, default=PAGE_SIZE)
+        job.add_argument("--row-limit", type=int, help="take only this many records per site")
+        job.add_argument("--connections", type=int, default=HttpService.connections)
 
     add("extract", _extract, "input", "output")
     cleaning = add("transform", _transform, "input", "output")
@@ -166,19 +193,23 @@ def _parser() -> ArgumentParser:
 
     batch = add("etl", _etl, "input", "output")
     on_demand = add("refresh", _refresh, "input", "output", "warehouse")
-    for job in (cleaning, batch, on_demand):
+    for job in (cleaning, batch, on_demand, live):
         job.add_argument("--span", type=int, nargs=2, default=REPORTING_YEARS, metavar="YEAR")
 
     follow = add("follow", _follow, "landing", "warehouse", "checkpoint")
     follow.add_argument("--every", help='keep running, and look for files this often: "5 minutes"')
     follow.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--multi-line", action="store_true", help="CSV values have line breaks")
 
     add("adopt", _adopt, "input", "warehouse")
     add("compact", _compact, "root").add_argument("--max-folders", type=int, default=1)
     publish = add("publish", _publish, "warehouse", "output")
     publish.add_argument("--years", type=int, nargs="*")
     publish.add_argument("--modes", nargs="*")
+    publish.add_argument(
+        "--search", nargs="?", const="", help="add the outliers and the table of matching facts"
+    )
     add("export", _export, "warehouse", "url")
 
     query = add("query", _query)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.feeds.cleaning import lenient, strict
-from ridetally.feeds.definitions import read_pages
-from ridetally.feeds.extract import extract_feeds
+from ridetally.feeds.definitions import PerFeed, read_pages
+from ridetally.feeds.extract import extract_feeds, require_good_pages
 from ridetally.feeds.transform import transform, transform_without_file
 from ridetally.runtime import cached
 from ridetally.schemas import REPORTING_YEARS, YearSpan
@@ -41,22 +41,33 @@ class RefreshResult:
         """Whether the warehouse now holds the new data."""
         return self.error is None
 
+    def require_success(self) -> None:
+        """Raise the failure, for a caller that cannot go on without the new data."""
+        if not self.succeeded:
+            raise RuntimeError(self.message) from self.error
+
 
 def run_etl(
-    spark: SparkSession, input_dir: str, output_dir: str, years: YearSpan = REPORTING_YEARS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    years: YearSpan = REPORTING_YEARS,
+    allow_feed_down: bool = False,
+    warehouse: Warehouse | None = None,
 ) -> EtlResult:
     """Extract the pages in `input_dir`, clean them strictly, and load them if they have changed.
 
-    Raw feeds, clean file, quarantine and `warehouse` all go to `output_dir`. A stage that fails
-    raises, so the later ones do not run, and running the job again is always safe. Feeds that
-    clean down to nothing may start a warehouse, but not empty one.
+    Raw feeds, clean file, quarantine and by default the `warehouse` go to `output_dir`. A stage
+    that fails raises, so the later ones do not run, and running the job again is always safe. So
+    does a feed without one good page, unless `allow_feed_down`. Feeds that clean down to nothing
+    may start a warehouse, but not empty one.
     """
-    raw = extract_feeds(read_pages(spark, input_dir), output_dir)
+    raw = extract_feeds(_pages(spark, input_dir, allow_feed_down), output_dir)
     clean = transform(raw, output_dir, strict, years)
-    warehouse = Warehouse(spark, f"{output_dir}/warehouse")
+    warehouse = warehouse or Warehouse(spark, f"{output_dir}/warehouse")
     is_first_run = warehouse.snapshot().number == 0
     with cached(clean):
-        load = load_if_changed(warehouse, _as_batch(clean, input_dir), allow_empty=is_first_run)
+        load = load_if_changed(warehouse, as_batch(clean, input_dir), allow_empty=is_first_run)
     row_counts = dict(warehouse.row_counts().collect())
     log.info("rows stored: %s", row_counts)
     return EtlResult(warehouse, load, row_counts)
@@ -68,17 +79,20 @@ def refresh(
     output_dir: str,
     years: YearSpan = REPORTING_YEARS,
     allow_empty: bool = False,
+    allow_feed_down: bool = False,
 ) -> RefreshResult:
     """Replace the warehouse's facts and summary by the pages in `input_dir`, cleaned leniently.
 
     Meant to stand behind a button, so a failure is reported and not raised. The earlier tables
-    then stay in force. Raw feeds and quarantine go to `output_dir`.
+    then stay in force. A feed without one good page is a failure unless `allow_feed_down`. Raw
+    feeds and quarantine go to `output_dir`.
     """
     fetched, stage = 0, "read the feeds"
     try:
-        raw = extract_feeds(read_pages(warehouse.spark, input_dir), output_dir, tidy_keys=True)
+        pages = _pages(warehouse.spark, input_dir, allow_feed_down)
+        raw = extract_feeds(pages, output_dir, tidy_keys=True)
         with cached(transform_without_file(raw, output_dir, lenient, years)) as clean:
-            batch = _as_batch(clean, input_dir)
+            batch = as_batch(clean, input_dir)
             fetched, stage = batch.row_count, "replace the stored facts"
             load = replace_all(warehouse, batch, allow_empty)
     except Exception as error:
@@ -87,5 +101,13 @@ def refresh(
     return RefreshResult(fetched, f"{fetched:,} rows fetched, {load.inserted:,} facts stored.")
 
 
-def _as_batch(clean: DataFrame, source: str) -> Batch:
+def as_batch(clean: DataFrame, source: str) -> Batch:
+    """Cleaned feed rows as the loader takes them, in the order in which they were sent."""
     return Batch.of(clean.withColumnRenamed("seq", "line_no"), source)
+
+
+def _pages(spark: SparkSession, input_dir: str, allow_feed_down: bool) -> PerFeed:
+    pages = read_pages(spark, input_dir)
+    if not allow_feed_down:
+        require_good_pages(pages)
+    return pages

@@ -1,16 +1,28 @@
-"""The end-to-end jobs, ready to run on a data folder. Their output goes to the shared folder."""
+"""The end-to-end jobs, ready to run on a data folder. Their output goes to the shared folder.
+
+They work on warehouses of their own, so they go on with the good pages even if a feed has none.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridetally.dashboard.publish import panel_points
+from ridetally.feeds.definitions import Feed, read_pages
+from ridetally.feeds.extract import count_records
 from ridetally.plans.etl import refresh, run_etl
+from ridetally.plans.serving import load_and_publish
+from ridetally.plans.site_refresh import fetch_and_refresh
 from ridetally.runtime import new_folder
 from ridetally.schemas import FACT_COLUMNS, SUMMARY_KEY
+from ridetally.sources.services import RecordedService
 from ridetally.warehouse.tables import FACTS, SUMMARY, Warehouse
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, transform and load the fetched pages into a new warehouse; return its summary."""
-    result = run_etl(spark, data_dir, new_folder(spark, "etl"))
+    result = run_etl(spark, data_dir, new_folder(spark, "etl"), allow_feed_down=True)
     return result.warehouse.read(SUMMARY).select(*SUMMARY_KEY, "days", "total_ridership")
 
 
@@ -18,7 +30,30 @@ def refresh_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored facts by the fetched pages, cleaned leniently; return the new facts."""
     output_dir = new_folder(spark, "refresh")
     warehouse = Warehouse(spark, f"{output_dir}/warehouse").adopt(data_dir)
-    result = refresh(warehouse, data_dir, output_dir, allow_empty=True)
-    if not result.succeeded:
-        raise RuntimeError(result.message) from result.error
+    result = refresh(warehouse, data_dir, output_dir, allow_empty=True, allow_feed_down=True)
+    result.require_success()
     return warehouse.read(FACTS).select(*FACT_COLUMNS)
+
+
+def fetch_and_refresh_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recorded feeds, refresh the sites that came whole, and report on every site."""
+    output_dir, pages = new_folder(spark, "site-refresh"), read_pages(spark, data_dir)
+    warehouse = Warehouse(spark, f"{output_dir}/warehouse").adopt(data_dir)
+
+    def replay(feed: Feed) -> DataFrame:
+        return RecordedService(pages[feed]).fetch_all(partial(count_records, feed))
+
+    return fetch_and_refresh(warehouse, replay, output_dir)
+
+
+def dashboard_from_loaded_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that the dashboard shows after the batch job, and again after a refresh."""
+    output_dir = new_folder(spark, "serving")
+    warehouse = Warehouse(spark, f"{output_dir}/warehouse")
+    run = partial(load_and_publish, data_dir, output_dir, warehouse, f"{output_dir}/dashboard")
+
+    def shown_after(stage: str, on_demand: bool) -> DataFrame:
+        points = panel_points(run(on_demand, allow_feed_down=True))
+        return points.select(F.lit(stage).alias("stage"), "*")
+
+    return shown_after("loaded", on_demand=False).union(shown_after("refreshed", on_demand=True))

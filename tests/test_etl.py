@@ -3,12 +3,17 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from ridetally.cli import main
 from ridetally.dashboard.kpis import headline
+from ridetally.dashboard.publish import read_panels
+from ridetally.dashboard.queries import headline_kpis, yearly_by_mode
+from ridetally.feeds.extract import FeedDown
 from ridetally.plans.etl import refresh, run_etl
+from ridetally.plans.serving import load_and_publish
 from ridetally.schemas import LINE_SCHEMA
 from ridetally.sources.csv_files import write_csv
 from ridetally.sources.database import in_process_database
@@ -31,6 +36,8 @@ def test_the_batch_job_fills_every_table_and_skips_unchanged_data(spark, tmp_pat
     for pages in ("subway_bus_pages", "ferry_pages"):
         quarantined = spark.read.parquet(f"{output_dir}/quarantine/{pages}")
         assert rows_of(quarantined, "page_id", "reason") == [(0, "failed"), (1, "malformed")]
+    assert headline_kpis(spark, output_dir).first().total_riders == 8200
+    assert yearly_by_mode(spark, first.warehouse.root).count() == 8
 
     second = run_etl(spark, str(tmp_path), output_dir)
     assert (second.load.decision, second.row_counts) == ("skip", first.row_counts)
@@ -42,6 +49,19 @@ def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, output_dir):
     assert not Path(output_dir).exists()
 
 
+def test_a_feed_without_a_good_page_changes_no_table_and_no_panel(spark, tmp_path, output_dir):
+    pages, ferry = write_pages(tmp_path), tmp_path / "ferry_pages.parquet"
+    warehouse = run_etl(spark, pages, output_dir).warehouse
+    in_force = warehouse.snapshot()
+    pq.write_table(pq.read_table(ferry).slice(0, 2), ferry)
+    assert main(["refresh", pages, output_dir, warehouse.root]) == 1
+    with pytest.raises(FeedDown, match="ferry"):
+        main(["etl", pages, output_dir])
+    with pytest.raises(RuntimeError, match="ferry"):
+        load_and_publish(pages, output_dir, warehouse, f"{tmp_path}/panels", on_demand=True)
+    assert warehouse.snapshot() == in_force and read_panels(spark, f"{tmp_path}/panels") == {}
+
+
 def test_a_refresh_replaces_the_facts_or_leaves_them_in_force(warehouse, tmp_path, output_dir):
     result = refresh(warehouse, write_pages(tmp_path), output_dir)
     assert (result.succeeded, result.rows_fetched) == (True, 14)
@@ -72,11 +92,12 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, output
         ["load", f"{output_dir}/clean_ridership", root, "--all-or-nothing"],
         ["follow", landing, root, f"{tmp_path}/checkpoint", "--format", "csv"],
         ["compact", root],
-        ["publish", root, panels, "--years", "2021", "2024", "--modes", "bus", "ferry"],
+        ["publish", root, panels, "--years", "2021", "2024", "--modes", "bus", "ferry", "--search"],
         ["export", root, database.url],
     ]:
         assert main(command) == 0
-    share = spark.read.parquet(f"{panels}/share")
+    share, table = map(read_panels(spark, panels).get, ("share", "table"))
+    assert rows_of(table, "row_no", "ridership") == [(1, 5), (2, 800), (3, 70)]
     assert rows_of(share, "transport_type", "total_ridership") == [("bus", 800), ("ferry", 75)]
     assert scan_table(database, FACTS).count() == Warehouse(spark, root).read(FACTS).count() == 9
 
