@@ -25,7 +25,8 @@ def _halved(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     half = len(ours) // 2
     forward, backward = _lengths(ours[:half], theirs), _lengths(ours[half:][::-1], theirs[::-1])
     cut = int((forward + backward[::-1]).argmax())
-    first, second = common_places(ours[:half], theirs[:cut]), common_places(ours[half:], theirs[cut:])
+    first = common_places(ours[:half], theirs[:cut])
+    second = common_places(ours[half:], theirs[cut:])
     return np.concatenate([first, half + second])
 
 
@@ -33,5 +34,6 @@ def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The length of the longest subsequence that `ours` shares with each prefix of `theirs`."""
     lengths = np.zeros(len(theirs) + 1, np.int32)
     for value in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == value)))
+        extended = np.maximum(lengths[1:], lengths[:-1] + (theirs == value))
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths

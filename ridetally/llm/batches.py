@@ -105,11 +105,10 @@ def sum_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a single small file, which one task would otherwise read alone."""
-    if len(rows.inputFiles()) != 1:
-        return rows
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size <= _ONE_ROW_GROUP_BYTES else rows
+    if size > _ONE_ROW_GROUP_BYTES or len(rows.inputFiles()) != 1:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _as(values: Sequence | np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:

@@ -40,7 +40,10 @@ def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
             return
         shard, first_key = TaskContext.get().partitionId(), _key(block[0])
         name = files.unique_name(f"index/{shard:05d}", "")
-        with files.create(folder, f"{name}.cdx.gz") as blocks, files.create(folder, f"{name}.idx") as directory:
+        with (
+            files.create(folder, f"{name}.cdx.gz") as blocks,
+            files.create(folder, f"{name}.idx") as directory,
+        ):
             while block:
                 packed = gzip.compress("".join(block).encode(), 6, mtime=0)
                 directory.write(f"{_key(block[0])} {blocks.tell()} {len(packed)}\n".encode())

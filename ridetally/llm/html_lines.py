@@ -93,7 +93,7 @@ def _blocks(html: str) -> list[list[tuple[str, _Place]]]:
             if closed == tag:
                 break
 
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿"))) + [""] * 4
+    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))) + [""] * 4
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             blocks[-1].append((unescape(text), stack[-1]))

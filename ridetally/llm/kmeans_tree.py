@@ -26,7 +26,9 @@ class KMeansTree:
     radius: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: float, seed: int = 0) -> "KMeansTree":
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_rows: float, seed: int = 0
+    ) -> "KMeansTree":
         """Split a non-empty sample until a node has at most `leaf_rows`, or only equal vectors."""
         random, radius = np.random.default_rng(seed), float(np.linalg.norm(sample, axis=1).max())
         centres, children, leaves = [], [], 0
@@ -42,7 +44,8 @@ class KMeansTree:
             siblings.append(len(centres))
             centres.append(own)
             children.append([])
-            unsplit += [(points[nearest == part], children[-1]) for part in reversed(range(len(own)))]
+            for part in reversed(range(len(own))):
+                unsplit.append((points[nearest == part], children[-1]))
         return cls(centres, children, leaves, radius)
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
@@ -55,7 +58,8 @@ class KMeansTree:
                 leaves[rows] = ~node
             elif len(rows):
                 nearest = _nearest(points[rows], self.centres[node])
-                descending += [(child, rows[nearest == n]) for n, child in enumerate(self.children[node])]
+                for part, child in enumerate(self.children[node]):
+                    descending.append((child, rows[nearest == part]))
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:

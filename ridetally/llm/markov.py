@@ -36,7 +36,7 @@ _KIND_SHARE = 0.4
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each three characters, how much likelier the last is in a random string, as a logarithm."""
+    """For each three characters, the log of how much likelier the last is in a random string."""
 
     log_ratios: np.ndarray
 
@@ -46,7 +46,8 @@ class RandomnessModel:
 
         Rows with a null are ignored. Without samples, every ratio is 0.
         """
-        partial = map_batches(samples.select("token", "is_random").dropna(), _count, "cell int, n long")
+        labelled = samples.select("token", "is_random").dropna()
+        partial = map_batches(labelled, _count, "cell int, n bigint")
         totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(2 * _SIZE**3)
         counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()

@@ -27,7 +27,7 @@ _BAND_WIDTH = 1 / 256
 
 
 def share_by_weight(sizes: Amounts, weights: Amounts, total: float, max_copies: int) -> Amounts:
-    """Divide `total` by weight. A share stops at `max_copies` times its size; others get the rest."""
+    """Divide `total` by weight. A share stops at `max_copies` times its size; the rest moves on."""
     shares = dict.fromkeys(sizes, 0.0)
     weighted = [group for group in sizes if weights[group] > 0]
     weight_left = sum(weights[group] for group in weighted)
@@ -146,7 +146,9 @@ def _with_cutoffs(sized: DataFrame, cells: DataFrame, rate: Column) -> DataFrame
     gap = F.coalesce("second_gap", "first_gap")
     nearest = F.min_by("priority", F.struct(F.abs(F.col("size") - gap), "priority")).alias("last")
     last = left.where(F.col("size") < 2 * gap).groupBy("cell").agg(nearest)
-    return _held(cells.join(first, "cell", "left").join(second, "cell", "left").join(last, "cell", "left"))
+    for found in (first, second, last):
+        cells = cells.join(found, "cell", "left")
+    return _held(cells)
 
 
 def _first_misfit(rows: DataFrame, room: str) -> DataFrame:

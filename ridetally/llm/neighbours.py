@@ -75,7 +75,11 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 50_000, branching: int = 16, leaf_rows: int = 128
+        cls,
+        vectors: DataFrame,
+        sample_rows: int = 50_000,
+        branching: int = 16,
+        leaf_rows: int = 128,
     ) -> "VectorIndex | None":
         """Fit the tree on at most `sample_rows` vectors and index all; None if none is usable."""
         lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
@@ -118,14 +122,16 @@ class VectorIndex:
         true_leaves = defaultdict(list)
         for hit in _ranked(map_batches(self.rows, compare, HIT_SCHEMA), k).collect():
             true_leaves[hit.query_id].append(hit.leaf)
-        walks = [(self.tree.best_bins(vector), true_leaves[own]) for own, vector in zip(ids, vectors)]
+        walks = list(zip(map(self.tree.best_bins, vectors), (true_leaves[own] for own in ids)))
         visits, found, wanted = 0, 0, sum(map(len, true_leaves.values()))
         while found < target_recall * wanted and visits < self.tree.leaves:
             visits += 1
             found += sum(leaves.count(next(walk)) for walk, leaves in walks)
         return Calibration(visits, found / wanted if wanted else 1.0)
 
-    def search(self, queries: DataFrame, k: int, visits: int, shard_rows: int = 16_384) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, visits: int, shard_rows: int = 16_384
+    ) -> DataFrame:
         """The best `k` in each query's first `visits` leaves, or more if these hold too few."""
         spark, tree, sizes = self.rows.sparkSession, self.tree, self.leaf_sizes
         starts = offsets_of(sizes)[:-1]
@@ -161,14 +167,18 @@ class VectorIndex:
         layout = pa.table({"leaf": np.arange(tree.leaves), "start": starts, "size": sizes})
         slot = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
         stored = self.rows.join(F.broadcast(spark.createDataFrame(layout)), "leaf").select(
-            *self.rows.columns, (slot / shard_rows).cast("int").alias("shard"), F.lit(False).alias("asks")
+            *self.rows.columns,
+            (slot / shard_rows).cast("int").alias("shard"),
+            F.lit(False).alias("asks"),
         )
-        shards = stored.unionByName(probes, allowMissingColumns=True).repartitionById(tasks, "shard")
+        together = stored.unionByName(probes, allowMissingColumns=True)
+        shards = together.repartitionById(tasks, "shard")
         hits = map_batches(shards.sortWithinPartitions("shard", "asks"), answer, HIT_SCHEMA)
         return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
 
     def _distinct(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries, self.dimensions).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        by_id = _usable(queries, self.dimensions).groupBy("vec_id")
+        return by_id.agg(F.min("vector").alias("vector"))
 
 
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:

@@ -90,8 +90,9 @@ def _enqueue(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def encode(batches: Batches) -> Iterator[Columns]:
         task, queued = TaskContext.get().partitionId(), Counter()
+        encoder = encoder_for(vocabulary.value)
         for batch in batches:
-            for rows, ids, lengths in encoder_for(vocabulary.value).documents(batch["text"], end_id):
+            for rows, ids, lengths in encoder.documents(batch["text"], end_id):
                 sources, places = batch["source"][rows], []
                 for source, length in zip(sources.to_pylist(), lengths.tolist()):
                     places.append(queued[source])

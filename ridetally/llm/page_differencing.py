@@ -54,15 +54,16 @@ def extract_main_text(
     outlines = map_batches(located.where("host != ''"), partial(_outline, use_markup), _OUTLINE)
     ordered = with_position(outlines.dropDuplicates(["capture"]), ["host", "path", "capture"])
     # Pages near the edge of a block also go to the next one, as partners only.
-    first, home, last = (
-        F.floor((F.col("position") + shift) / block_pages).cast("int") for shift in (-_REACH, 0, _REACH)
+    position = F.col("position")
+    first, home, last = (F.floor((position + n) / block_pages) for n in (-_REACH, 0, _REACH))
+    blocks = (
+        ordered.withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("at_home", F.col("block") == home)
+        .repartition("block")
+        .sortWithinPartitions("block", "position")
     )
-    blocks = ordered.withColumn("block", F.explode(F.sequence(first, last)))
-    blocks = blocks.withColumn("at_home", F.col("block") == home).repartition("block")
-    shared = map_batches(
-        blocks.sortWithinPartitions("block", "position"), _compare, "capture binary, shared array<int>"
-    )
-    marked = join_lookup(rows, shared, ["capture"], "left").select("page_id", "url", "html", "shared")
+    shared = map_batches(blocks, _compare, "capture binary, shared array<int>")
+    marked = join_lookup(rows, shared, ["capture"], "left").drop("capture")
     schema = "page_id bigint, url string, text string, shared_lines int"
     return map_batches(marked, partial(_remainder, use_markup), schema)
 

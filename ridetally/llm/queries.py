@@ -32,7 +32,7 @@ _ID_BYTES = 4
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good, from a network that never saw the held-out third."""
+    """Every document's probability of being good. A third of the labels is held out for testing."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     network = fit_quality_network(docs, labels.where(~is_held_out()))
     scored = spread(docs).select(

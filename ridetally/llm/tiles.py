@@ -67,14 +67,14 @@ class Likeness:
 
     def verify(self, batches: Batches) -> Iterator[Columns]:
         """Of sorted tiles with a `sketch` and a `text`, pairs of classes that hold near copies."""
-        links = []
+        links, least = [], self.threshold - _ROUNDING
         for band, tile in _tiles(batches):
             shingles = Shingles.of(tile["text"], self.shingle_words)
             roots = tile["root"].to_numpy().copy()
             for row, partners in self._likely_partners(band, tile, roots):
                 for partner in partners:
                     low, high = sorted((roots[row], roots[partner]))
-                    if low < high and shingles.similarity(row, partner) >= self.threshold - _ROUNDING:
+                    if low < high and shingles.similarity(row, partner) >= least:
                         links.append((high, low))
                         roots[roots == high] = low
             if len(links) >= _ROWS_PER_BATCH:

@@ -164,10 +164,11 @@ def write_token_store(
             yield [task], [name], [written], [len(shard.matrix)], [len(shard.documents)]
             written += len(shard.matrix)
 
-    order = ["doc_id", "text"]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ranges = texts.repartitionByRange(shuffle_partitions(spark), "doc_id", F.left("text", F.lit(32)))
-    shards = map_batches(ranges.sortWithinPartitions(*order), write, f"task int, {_MANIFEST}")
+    # The start of the text lets one much-repeated id spread over several ranges.
+    ranges = texts.repartitionByRange(shuffle_partitions(spark), "doc_id", texts.text.substr(1, 32))
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    shards = map_batches(in_order, write, f"task int, {_MANIFEST}")
     _in_stream(materialize(shards, "shards")).write.parquet(f"{folder}/manifest")
     return TokenStore(spark, folder)
 
@@ -205,7 +206,7 @@ def _shards(blocks: Iterable[tuple[np.ndarray, np.ndarray]], shard_tokens: int)
 
 
 def _in_stream(shards: DataFrame) -> DataFrame:
-    """Move each shard's start behind the tokens of earlier tasks. The window sees a row per task."""
+    """Move each shard behind the tokens of earlier tasks. The window sees one row per task."""
     tasks = shards.groupBy("task").agg(F.sum("n_tokens").alias("tokens"))
     earlier = F.sum("tokens").over(Window.orderBy("task")) - F.col("tokens")
     placed = shards.join(tasks.select("task", earlier.alias("earlier")), "task")

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ridetally.llm.batches import offsets_of, text_blocks
+from ridetally.llm.batches import text_blocks
 from ridetally.llm.words import is_space, utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -33,7 +33,7 @@ _BYTE_SPACE = "Ġ"
 # The last but one UTF-8 byte of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 # Has every kind of cut. A tokenizer that encodes it differently in fragments gets whole texts.
-_PROBE = "It's one  of the 1,234.5 U.S. Trains,\n\n a\u00a0 \tcafé  ΟΔΟΣ e\u0301... 東京 end.\r\nOk.\n"
+_PROBE = "It's one  of 1,234.5 U.S. Trains,\n\n a\u00a0 \tcafé  ΟΔΟΣ e\u0301... 東京 end.\r\nOk.\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ridetally.functions import ColumnOrName
 
 # Host, port, path and query, without the scheme, the user and the fragment.
-_PARTS = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:\d*)?)?([^?#]*)\??([^#]*)"
+_AUTHORITY = r"(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:\d*)?"
+_PARTS = rf"^\s*(?:{_AUTHORITY})?([^?#]*)\??([^#]*)"
 
 
 def encoded(url: ColumnOrName) -> Column:
@@ -14,7 +15,8 @@ def encoded(url: ColumnOrName) -> Column:
     runs = F.regexp_extract_all(url, F.lit("[!-~]+|[^!-~]+"), 0)
 
     def escaped(run: Column) -> Column:
-        return F.when(run.rlike("^[!-~]"), run).otherwise(F.replace(F.url_encode(run), F.lit("+"), F.lit("%20")))
+        percents = F.replace(F.url_encode(run), F.lit("+"), F.lit("%20"))
+        return F.when(run.rlike("^[!-~]"), run).otherwise(percents)
 
     return F.array_join(F.transform(runs, escaped), "")
 

@@ -69,7 +69,7 @@ class VectorShard:
 
 
 def _able_to_win(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Of equal vectors, those with the lowest ids: `k`, and `k` more in case one id is the query's."""
+    """Of equal vectors, the `k` with the lowest ids, and `k` more in case one id is the query's."""
 
     def firsts(rows: np.ndarray, count: int, *keys: np.ndarray) -> np.ndarray:
         sizes = np.array([run.stop - run.start for run in runs(*(key[rows] for key in keys))])

@@ -33,12 +33,13 @@ class Record(NamedTuple):
         """The record as stored. Its URLs must already be percent-encoded."""
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": self.payload_bytes}
         block = _head("HTTP/1.1 200 OK", http) + (self.payload or b"")
+        digest = base64.b32encode(bytes.fromhex(self.payload_digest)).decode()
         fields = {
             "WARC-Type": self.record_type,
             "WARC-Record-ID": self._record_id(self.page_id, self.url, date),
             "WARC-Date": date,
             "WARC-Target-URI": _uri(self.url),
-            "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(self.payload_digest)).decode()}",
+            "WARC-Payload-Digest": f"sha1:{digest}",
             "Page-ID": self.page_id,
         }
         if self.record_type == REVISIT:
@@ -49,7 +50,8 @@ class Record(NamedTuple):
                 "WARC-Refers-To-Date": date,
                 "Refers-To-Page-ID": self.refers_to,
             }
-        fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
+        fields["Content-Type"] = "application/http;msgtype=response"
+        fields["Content-Length"] = len(block)
         return gzip.compress(_head("WARC/1.1", fields) + block + _BLANK_LINE, 4, mtime=0)
 
     @classmethod

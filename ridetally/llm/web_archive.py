@@ -18,6 +18,7 @@ from ridetally.llm.warc_records import RECORD_SCHEMA, RESPONSE, REVISIT, Record
 from ridetally.operators.joins import join_lookup
 from ridetally.runtime import materialize, shuffle_partitions
 
+_DIGEST = ["payload_digest"]
 _LAST_CHARACTER = "\U0010ffff"
 _ROWS_PER_BATCH = 1024
 
@@ -34,7 +35,8 @@ class WebArchive:
 
         URLs match by `urls.sort_key`, so the scheme, a `www.` and a fragment do not count.
         """
-        keys = wanted.select(urls.encoded("url").alias("url")).select(urls.sort_key("url").alias("low"))
+        addresses = wanted.select(urls.encoded("url").alias("url"))
+        keys = addresses.select(urls.sort_key("url").alias("low"))
         return self._read(keys.withColumn("high", F.col("low")))
 
     def domain(self, name: str) -> DataFrame:
@@ -45,12 +47,12 @@ class WebArchive:
         return self._read(starts.withColumn("high", F.concat("low", F.lit(_LAST_CHARACTER))))
 
     def pages(self, wanted: DataFrame) -> DataFrame:
-        """The `page_id`, `url` and `html` of `lookup`, with each revisit's HTML from its response."""
+        """The `page_id`, `url` and `html` of `lookup`; a revisit gets its response's HTML."""
         records = materialize(self.lookup(wanted), "records")
         revisits = records.where(F.col("record_type") == REVISIT).drop("payload")
         referred = self.lookup(revisits.select(F.col("refers_to_url").alias("url")))
         payloads = referred.select("payload_digest", "payload").dropna()
-        filled = join_lookup(revisits, payloads.dropDuplicates(["payload_digest"]), ["payload_digest"])
+        filled = join_lookup(revisits, payloads.dropDuplicates(_DIGEST), _DIGEST)
         whole = records.where(F.col("record_type") == RESPONSE).unionByName(filled)
         return whole.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
@@ -58,7 +60,8 @@ class WebArchive:
         folder = files.absolute(self.spark, self.folder)
         # Neighbouring records go to the same task, which reads each file from front to back.
         stretch = F.floor(F.col("offset") / BLOCK_BYTES)
-        captures = find_captures(ranges, folder).repartition(shuffle_partitions(self.spark), "file", stretch)
+        tasks = shuffle_partitions(self.spark)
+        captures = find_captures(ranges, folder).repartition(tasks, "file", stretch)
         in_order = captures.sortWithinPartitions("file", "offset")
         return map_batches(in_order, partial(_read_records, folder), RECORD_SCHEMA)
 
@@ -94,10 +97,12 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each row's index `key` and the fields of its `Record`. Only digests are aggregated."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     digests = {"payload_bytes": F.length("payload"), "payload_digest": F.sha1("payload")}
-    rows = spread(pages).select("page_id", urls.encoded("url").alias("url"), payload).withColumns(digests)
+    url = urls.encoded("url").alias("url")
+    rows = spread(pages).select("page_id", url, payload).withColumns(digests)
     payloads = rows.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
-    originals = payloads.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    joined = join_lookup(rows, originals.where("n > 1"), ["payload_digest"], "left")
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    originals = payloads.agg(original, F.count("*").alias("n"))
+    joined = join_lookup(rows, originals.where("n > 1"), _DIGEST, "left")
     revisits = F.col("n").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     fields = {
         "key": urls.sort_key("url"),
@@ -117,7 +122,8 @@ def _write_records(folder: str, date: str, file_bytes: int, batches: Batches) ->
         for row in zip(*batch.slice(start, _ROWS_PER_BATCH).to_pydict().values())
     )
     for first in rows:
-        name, captures = files.unique_name(f"warc/{TaskContext.get().partitionId():05d}", ".warc.gz"), []
+        name = files.unique_name(f"warc/{TaskContext.get().partitionId():05d}", ".warc.gz")
+        captures = []
         with files.create(folder, name) as file:
             for key, *fields in chain([first], rows):
                 stored = Record(*fields).to_bytes(date)
@@ -136,7 +142,8 @@ def _read_records(folder: str, batches: Batches) -> Iterator[Columns]:
     for (name,), captures in sorted_groups(batches, "file"):
         with files.open_file(folder, name) as file:
             for capture in chain.from_iterable(batch.to_pylist() for batch in captures):
-                records.append(Record.from_bytes(file.read_at(capture["length"], capture["offset"])))
+                stored = file.read_at(capture["length"], capture["offset"])
+                records.append(Record.from_bytes(stored))
                 size += capture["length"] + records[-1].payload_bytes
                 if size >= BLOCK_BYTES:
                     yield list(zip(*records))

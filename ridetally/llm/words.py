@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from ridetally.functions import ColumnOrName
-from ridetally.llm.batches import map_texts, offsets_of, sum_within
+from ridetally.llm.batches import map_texts, offsets_of
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,8 +38,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "word",
     "  two\twords\n\n",
-    "no break em　wide\u0085next     \x1c\x00 end",
-    "😀 naïve é ΟΔΟΣ İstanbul 東京 it's <|endoftext|> they'll, 1,234.5",
+    "no\u00a0break\u2003em\u3000wide\u0085next \u00a0 \u2028 \x1c\x00 end",
+    "😀 naïve e\u0301 ΟΔΟΣ İstanbul 東京 it's <|endoftext|> they'll, 1,234.5",
     "same line\nsame line\n \n \nsame line\r\n#*$%&|<> !!",
     "x" * 20_000,
     prose(0, 30_000),
@@ -48,7 +48,7 @@ ODD_TEXTS = [
 
 def documents(texts: Iterable[str | None], sources: Iterable[str | None] = ()) -> DataFrame:
     sources = iter(sources)
-    rows = [(n, text, "en", next(sources, "web"), text and len(text) or 0) for n, text in enumerate(texts)]
+    rows = [(n, text, "en", next(sources, "web"), len(text or "")) for n, text in enumerate(texts)]
     return frame(DOCUMENTS, rows)
 
 

@@ -83,7 +83,8 @@ def test_odd_rows_are_all_doubled_except_those_without_words():
     docs = with_clashing_columns(frame(DOCUMENTS, odd_rows()))
     mixer = Mixer(docs)
     assert list(mixer.sizes()) == ["", "books", "web", None]
-    mixed = mixer.mix({"source": {name: 2 * size for name, size in mixer.sizes().items()}}).documents()
+    doubled = {name: 2 * size for name, size in mixer.sizes().items()}
+    mixed = mixer.mix({"source": doubled}).documents()
     worded = docs.where(F.col("text").rlike(WORD.pattern))
     assert rows_of(mixed) == rows_of(worded.union(worded))
 

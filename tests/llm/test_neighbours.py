@@ -28,7 +28,8 @@ def brute_force(matrix, query_ids, k):
 
 
 def recall(found, expected):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) / len(expected)
+    pairs = {(query, match) for query, _, match, _ in found}
+    return np.mean([(query, match) in pairs for query, _, match, _ in expected])
 
 
 def test_the_walk_reaches_every_leaf_once_and_the_query_s_own_early():
@@ -54,7 +55,7 @@ def test_visiting_every_leaf_is_exact_even_with_a_crowd_of_equal_vectors():
 
 def test_calibration_reaches_its_recall_in_few_leaves_when_lengths_differ():
     random = np.random.default_rng(2)
-    clustered = random.normal(size=(40, 16)).repeat(100, axis=0) + 0.3 * random.normal(size=(4000, 16))
+    clustered = random.normal(random.normal(size=(40, 16)).repeat(100, axis=0), 0.3)
     matrix = clustered * random.uniform(0.5, 2, (4000, 1))
     vectors = table_of(matrix)
     index, queries = VectorIndex.build(vectors), vectors.where("vec_id % 10 = 0")
@@ -87,5 +88,6 @@ def test_the_query_has_exact_scores_and_a_recall_of_nine_in_ten(spark, sample_di
     expected = brute_force(matrix, range(0, len(matrix), 20), 20)
     found = rows_of(similar_vectors(spark, sample_dir), *COLUMNS)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert [row[3] for row in found] == pytest.approx([matrix[q] @ matrix[v] for q, _, v, _ in found], abs=1e-14)
+    exact = [matrix[query] @ matrix[match] for query, _, match, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, abs=1e-14)
     assert recall(found, expected) >= 0.9

@@ -33,7 +33,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     def longest(a, b):
         if a == len(ours) or b == len(theirs):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), (ours[a] == theirs[b]) + longest(a + 1, b + 1))
+        diagonal = (ours[a] == theirs[b]) + longest(a + 1, b + 1)
+        return max(longest(a + 1, b), longest(a, b + 1), diagonal)
 
     places, rest = common_places(np.array(ours), np.array(theirs)), iter(theirs)
     assert len(places) == longest(0, 0) and (np.diff(places) > 0).all()
@@ -43,16 +44,18 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
 @pytest.mark.parametrize(
     ("html", "lines"),
     [
-        ("<P>a <b>b</b>c\n &amp;&nbsp;&#233; &lt;p&gt;<p>1 < 2<br>x", ["a bc & é <p>", "1 < 2", "x"]),
+        ("<P>a <b>b</b>c\n &amp;&nbsp;&#233; &lt;p&gt;", ["a bc & é <p>"]),
+        ("<p>0<p>1 < 2<br>x", ["0", "1 < 2", "x"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c -->kept', ["kept"]),
         ('<p title="a > b">text</i></div><img alt=it\'s><p>cut <a href="x', ["text", "cut"]),
         ("<header>h</header><nav>n</nav><form><p>f</form>body<aside>a</aside><footer>f", ["body"]),
-        ('<p class="top ad-slot">buy<p id=road>read<div hidden>h</div><ol id=comments><li>c', ["read"]),
-        ("<p>out<article><header><h1>title</h1></header><p><a>link</a></article>", ["title", "link"]),
+        ('<p class="top ad-slot">buy<p id=road>read', ["read"]),
+        ("read<div hidden>h</div><ol id=comments><li>c", ["read"]),
+        ("<p>out<article><header><h1>name</h1></header><p><a>link</a></article>", ["name", "link"]),
         ('<div class="has-sidebar"><p>text<div role="navigation">n</div></div>', ["text"]),
         ("<form>search<main><p>text</main></form>", ["text"]),
         ("<div><a>Home</a> | <a>Contact</a></div><p>see <a>this</a> page", ["see this page"]),
-        ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, ["deep �"]),
+        ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, ["deep \ufffd"]),
     ],
     ids=lambda value: str(value)[:20],
 )
@@ -64,7 +67,7 @@ def test_each_page_loses_the_template_of_its_own_section_across_blocks():
     articles = [f"{prose(n, 8)}\n{prose(-n - 1, 12)}".replace(".\n", ". ") for n in range(60)]
     sections = [("news", "shop", "wiki")[n % 3] for n in range(60)]
     pages = [
-        (f"https://a.example/{section}/{n}", page("Welcome", *article.split("\n"), f"More {section}"))
+        (f"http://a.example/{section}/{n}", page("Hello", *article.split("\n"), f"More {section}"))
         for n, (section, article) in enumerate(zip(sections, articles))
     ]
     assert texts_of(pages, block_pages=7) == articles
@@ -84,7 +87,7 @@ def test_partners_are_on_the_same_host_and_are_not_copies():
 
 
 def test_markup_protects_an_article_s_prose_and_removes_changing_adverts():
-    template = '<div class="ad">Ad {0}</div><article><p>Text {0}<p>Quote</p><div>Print</div></article>'
+    template = "<p class=ad>Ad {0}</p><article><p>Text {0}<p>Quote</p><div>Print</div></article>"
     pages = [(f"http://a.example/{n}", template.format(n)) for n in range(2)]
     assert texts_of(pages) == ["Text 0\nQuote", "Text 1\nQuote"]
     assert texts_of(pages, use_markup=False) == ["Ad 0\nText 0", "Ad 1\nText 1"]
@@ -93,8 +96,8 @@ def test_markup_protects_an_article_s_prose_and_removes_changing_adverts():
 def test_odd_rows_and_no_rows():
     lines = [f"line {n}" for n in range(30_000)]
     twice = (4, "http://a.example/2", page("Menu", "Text"))
-    rows = [(None, None, None), (1, "no url", page("Menu")), (2, "http://a.example/1", ""), twice, twice]
-    rows.append((3, "http://a.example/3", page("Menu", *lines)))
+    rows = [(None, None, None), (1, "no url", page("Menu")), (2, "http://a.example/1", "")]
+    rows += [(3, "http://a.example/3", page("Menu", *lines)), twice, twice]
     extracted = extract_main_text(with_clashing_columns(frame(PAGES, rows)))
     assert rows_of(extracted, "page_id", "text", "shared_lines") == [
         *[(None, "", 0), (1, "Menu", 0), (2, "", 0)],

@@ -46,7 +46,7 @@ def assert_counts(texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aaB  \n\n\r\t é#!.7", max_size=60), min_size=1, max_size=5))
+@given(st.lists(st.text("aaB  \n\n\r\t\u00a0é#!.7", max_size=60), min_size=1, max_size=5))
 def test_statistics_of_any_texts(texts):
     assert_counts(texts)
 
@@ -88,7 +88,8 @@ def test_the_trees_reject_junk_that_the_fixed_rules_pass():
     # The junk is made up for the test.
     docs = documents(prose(n, 80).replace(" ", " " if n % 4 else " | ") for n in range(120))
     forest = fit_quality_trees(docs, frame(LABELS, [(n, int(n % 4 > 0)) for n in range(60)]))
-    assert rows_of(keep_good_documents(docs, forest), "doc_id") == [(n,) for n in range(120) if n % 4]
+    kept = keep_good_documents(docs, forest)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(120) if n % 4]
 
 
 def test_odd_rows_and_no_rows():
@@ -106,7 +107,8 @@ def test_odd_rows_and_no_rows():
 def test_the_query_counts_exactly_and_agrees_with_held_out_labels(spark, sample_dir):
     texts = dict(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     held_out = read_table(spark, sample_dir, "labels").where(is_held_out())
-    labels, rows = dict(rows_of(held_out, "doc_id", "quality")), quality_rules(spark, sample_dir).collect()
+    labels = dict(rows_of(held_out, "doc_id", "quality"))
+    rows = quality_rules(spark, sample_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert list(row[1:6]) == list(counted_by_hand(texts[row.doc_id]).values())[:5]

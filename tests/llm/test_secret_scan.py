@@ -5,7 +5,6 @@ import hashlib
 import random
 import re
 import string
-import sys
 import uuid
 from importlib import import_module
 
@@ -22,7 +21,9 @@ from tests.support import frame, rows_of
 SAMPLES = "token string, is_random boolean"
 HEX = "0123456789abcdef" * 2
 KEY = "q7ZxK2pW9vLm4RtY8sBn3Hd6"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,17 +61,19 @@ def test_known_forms_at_their_limits(scanner):
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(scanner):
     chooser = random.Random(5)
     encodings = base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode
-    keys = [encode(chooser.randbytes(size)).decode() for encode in encodings for size in range(15, 60)]
+    keys = [encode(chooser.randbytes(n)).decode() for encode in encodings for n in range(15, 60)]
     keys += [str(uuid.UUID(bytes=chooser.randbytes(16))) for _ in range(40)]
-    modules = map(import_module, ["asyncio", "builtins", "inspect", "pyspark.errors", "pyspark.ml.feature", "ssl"])
-    names = sorted({name for module in [sys, *modules] for name in dir(module) if len(name) >= 20})
+    libraries = "asyncio builtins inspect pyspark.errors pyspark.ml.feature ssl sys".split()
+    modules = map(import_module, libraries)
+    names = sorted({name for module in modules for name in dir(module) if len(name) >= 20})
     assert len(names) > 100
     assert np.mean([bool(spans) for spans in spans_of(scanner, keys)]) >= 0.97
     assert np.mean([bool(spans) for spans in spans_of(scanner, names)]) <= 0.01
 
 
 def test_the_model_learns_from_the_labels_that_it_is_given():
-    rows = [(string.ascii_lowercase, True), ("zzzz" * 6, False), (None, True), ("é", None), ("", True)]
+    unusable = [(None, True), ("é", None), ("", True)]
+    rows = [(string.ascii_lowercase, True), ("zzzz" * 6, False), *unusable]
     model = RandomnessModel.fit(frame(SAMPLES, rows * 50))
     rising, flat, empty = model.log_likelihood_ratios(["cdefghij", "zzzzzzzz", ""])
     assert flat < empty == 0 < rising

@@ -8,7 +8,8 @@ from tokenizers import Tokenizer, normalizers
 from ridetally.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, prose
 
-TRICKY = [*" \n\t\r.,'sdaZ7é́ \u0085   　\x1cΣİ東😀", "<|endoftext|>", " ab"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000"
+TRICKY = [*SPACES, *".,'sdaZ7é\u0301ΣİГ東😀", "<|endoftext|>", " ab"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

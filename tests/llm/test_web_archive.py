@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -33,7 +34,8 @@ def wanted(*addresses):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pages, folder = with_clashing_columns(frame(PAGES, ROWS)), str(tmp_path_factory.mktemp("archive"))
+    pages = with_clashing_columns(frame(PAGES, ROWS))
+    folder = str(tmp_path_factory.mktemp("archive"))
     written = write_archive(pages, folder, file_bytes=9000, block_lines=5)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return written
@@ -63,19 +65,20 @@ def test_only_large_copies_revisit_the_largest_id(archive):
 
 
 def test_lookups_by_url_and_by_domain(archive):
-    found = archive.lookup(wanted("https://busy.example.org", "http://www.example.net/333", "http://zz.zz/"))
+    addresses = wanted("https://busy.example.org", "http://www.example.net/333", "http://zz.zz/")
+    found = archive.lookup(addresses)
     assert rows_of(found, "page_id") == [(n,) for n in [*range(100, 300), 333]]
     in_domain = [None, *range(len(ODD_TEXTS)), 20, 21, 22, 22]
     assert rows_of(archive.domain("Example.com"), "page_id") == [(n,) for n in in_domain]
 
 
 def test_a_lookup_reads_at_most_two_blocks_of_one_shard(spark, archive, monkeypatch):
-    key, reads, read_block = "net,example)/333", [], capture_index._read_block
-    monkeypatch.setattr(capture_index, "_read_block", lambda *at: reads.append(at) or read_block(*at))
+    key, reads = "net,example)/333", Mock(wraps=capture_index._read_block)
+    monkeypatch.setattr(capture_index, "_read_block", reads)
     shards = spark.read.parquet(f"{archive.folder}/manifest").collect()
     (name,) = [shard.name for shard in shards if shard.first_key <= key <= shard.last_key]
     assert len(list(capture_index.search_shard(archive.folder, name, [(key, key)]))) == 1
-    assert len(reads) <= 2
+    assert 1 <= reads.call_count <= 2
     assert sum(shard.last_key == "org,example,busy)/" for shard in shards) > 1
 
 
