@@ -40,7 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text stays null, with a null count.
     """
     masked = F.when(F.col("text").isNotNull(), secret_scanner(docs).masked())
-    return spread(docs).withColumn("text", masked).withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.length("text").cast("bigint")
+    return spread(docs).withColumn("text", masked).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
