@@ -97,7 +97,7 @@ def publish_warehouse(
     modes: Sequence[str] | None = None,
     pattern: str | None = None,
 ) -> Panels:
-    """Publish the charts and `yearly` totals of the latest load; with a `pattern`, its facts too."""
+    """Publish the latest load's charts and `yearly` totals; with a `pattern`, its facts too."""
     stored = warehouse.existing()
     panels = chart_panels(stored.read(FACTS), stored.read(MODES), years, modes)
     panels["yearly"] = charts.totals_from_summary(select(stored.read(SUMMARY), years, modes))

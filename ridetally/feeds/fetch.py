@@ -49,7 +49,8 @@ def crawl(
     while not unfinished.isEmpty():
         wave = ask(unfinished.select("site_id", _offsets(first, 2 * first + 1, page_size)))
         fewest = wave.groupBy("site_id").agg(F.min(records).alias("fewest"))
-        pages, unfinished, first = pages.unionByName(wave), fewest.where("fewest > 0"), 2 * first + 2
+        pages, unfinished = pages.unionByName(wave), fewest.where("fewest > 0")
+        first = 2 * first + 2
 
     # A cut-off CSV page looks like a short last one. Asking for what follows tells them apart.
     end = F.max(F.when(records > 0, offset + records))

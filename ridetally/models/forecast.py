@@ -82,7 +82,8 @@ def _predict(days: DataFrame, half_lives: HalfLives) -> DataFrame:
     }
     days = days.withColumns(history)
     days = _with_median(days, "usual", known, 0.5 ** (age / half_lives.shape), same_weekday)
-    days = _with_median(days, "level", ratio(known, "usual"), 0.5 ** (age / half_lives.level), series)
+    against_usual = ratio(known, "usual")
+    days = _with_median(days, "level", against_usual, 0.5 ** (age / half_lives.level), series)
     typical = F.coalesce("usual", F.median("usual").over(series))
     forecast = F.greatest(typical * F.coalesce("level", F.lit(1.0)), F.lit(0.0))
     return days.withColumn("forecast", forecast).where(known.isNull())

@@ -13,7 +13,7 @@ MIN_SEGMENT_FACTS = 28
 
 
 def steady_stretches(facts: DataFrame, min_facts: int = MIN_SEGMENT_FACTS) -> DataFrame:
-    """Each fact that has a value, with its `segment_no` in its series and that segment's `level`."""
+    """Each fact that has a value, with its series' `segment_no` and that segment's `level`."""
 
     def describe(cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = best_split(cents, min_facts)

@@ -106,7 +106,8 @@ class Draft(Release):
         def write(observed: DataFrame) -> None:
             writer = observed.write
             if table.by_year:
-                writer = observed.sortWithinPartitions("in_year", *dates).write.partitionBy("in_year")
+                in_order = observed.sortWithinPartitions("in_year", *dates)
+                writer = in_order.write.partitionBy("in_year")
             writer.parquet(f"{self.root}/{path}")
 
         _, found = measured(rows, write, **metrics)

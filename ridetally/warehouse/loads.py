@@ -138,7 +138,7 @@ def refresh_summary(warehouse: Warehouse, rebuild: bool = False) -> LoadReport:
 
 
 def _facts_near(change: Change, batch: Batch, valid: DataFrame) -> DataFrame:
-    """Stored facts that include all those with the key of a valid line, and as few others as may be."""
+    """A narrow part of the stored facts that includes all those with the key of a valid line."""
     stored = change.before.read(FACTS, batch.years).where(batch.spans_date())
     if batch.offered > SMALL_BATCH_LINES:
         return stored

@@ -77,7 +77,8 @@ def fetched(feed: Feed, sites: list[int], **options):
 
 def extracted(pages, feed: Feed, output_dir: str) -> list[tuple]:
     records = extract_feed(pages, feed, output_dir)
-    return [(row[0], row[-1]) for row in rows_of(records, "site_id", "page_id", "record_no", "date")]
+    in_order = rows_of(records, "site_id", "page_id", "record_no", "date")
+    return [(site, date) for site, _, _, date in in_order]
 
 
 @pytest.fixture
@@ -133,9 +134,13 @@ def test_a_recording_answers_only_what_is_asked():
 
 
 def test_a_much_repeated_request_is_tried_by_several_tasks(many_tasks, monkeypatch):
-    responses = [(n, 1, 0, "2025-01-01T00:00:00", 200 if n > 700 else 503, "") for n in range(1, 900)]
+    def remembering(*args):
+        stretches.append(ask(*args))
+        return stretches[-1]
+
+    responses = [(n, 1, 0, "2025-01-01", 200 if n > 700 else 503, "") for n in range(1, 900)]
     pages, stretches, ask = frame(PAGE_SCHEMA, responses * 2), [], services._ask
-    monkeypatch.setattr(services, "_ask", lambda *args: stretches.append(ask(*args)) or stretches[-1])
+    monkeypatch.setattr(services, "_ask", remembering)
     outcome = ["page_id", "attempts", "ok"]
     assert rows_of(RecordedService(pages).fetch_all(), *outcome) == [(701, 701, True)]
     assert max(rows_of(stretches[0], "attempts")) < (300,)

@@ -69,13 +69,15 @@ def test_nothing_inside_a_nested_value_is_respelt():
         *['{ "é\\"]" : [ 1e3,\n-0 ] }', "[" * 20 + '{"x":1.50}' + "]" * 20],
     ]
     bodies = [f'[{{"b_c":"[: 1","a": {value} }},{{"a":0.10}}]' for value in values]
-    assert parsed(parse_json_pages, bodies) == [[(value, "[: 1"), ("0.10", None)] for value in values]
+    expected = [[(value, "[: 1"), ("0.10", None)] for value in values]
+    assert parsed(parse_json_pages, bodies) == expected
 
 
 def test_a_fetch_and_an_extract_agree_on_every_body(spark, data_dir):
     for feed, pages in read_pages(spark, data_dir).items():
         for page in parse_pages(pages.where("http_status = 200"), feed).collect():
-            assert count_records(feed, page.body or "") == (None if page.problem else len(page.records))
+            extracted = None if page.problem else len(page.records)
+            assert count_records(feed, page.body or "") == extracted
 
 
 def test_only_repeated_pages_are_shuffled():

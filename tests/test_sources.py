@@ -91,7 +91,9 @@ def test_one_correction_writes_one_row_and_a_refused_export_writes_none(
     facts, summary, modes = stored_tables
     database, statements, execute = in_process_database(spark), [], Database.execute
     export_tables(database, *stored_tables)
-    monkeypatch.setattr(Database, "execute", lambda db, *sql: statements.extend(sql) or execute(db, *sql))
+    monkeypatch.setattr(
+        Database, "execute", lambda self, *sql: statements.extend(sql) or execute(self, *sql)
+    )
     corrected = facts.withColumn("ridership", F.expr("if(id = 1, 77, ridership)"))
     reports = export_tables(database, corrected, summary, modes)
     assert [report[1:4] for report in reports] == [(0, 0, 0), (0, 1, 0), (0, 0, 0)]

@@ -131,7 +131,8 @@ def test_feed_warehouse_reconciliation(result):
 
 def test_missing_day_gaps(result):
     stored = [fact(1, 5), fact(2, 0), fact(4, None), fact(6, 5), fact(8, None)]
-    assert result("missing_day_gaps", daily_ridership=stored) == [(1, "bus", march(3), march(5), 3, 1)]
+    found = result("missing_day_gaps", daily_ridership=stored)
+    assert found == [(1, "bus", march(3), march(5), 3, 1)]
 
 
 def test_constraint_violations(result):
@@ -158,7 +159,8 @@ def test_verify_warehouse(result):
 
 
 def test_monthly_average(result):
-    assert result("monthly_average", **STORED) == [("bus", 3, "Mar", 2, 20), ("tram", 4, "Apr", 0, None)]
+    found = result("monthly_average", **STORED)
+    assert found == [("bus", 3, "Mar", 2, 20), ("tram", 4, "Apr", 0, None)]
 
 
 def test_filter_options(result):
