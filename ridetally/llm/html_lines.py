@@ -1,7 +1,8 @@
-"""The lines of text on a web page, one per block, without what its markup calls furniture."""
+"""The lines of text on a web page, one per block, with what its markup says about each."""
 
 import re
 from collections import Counter
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -37,16 +38,29 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe""".split()
 )
 
+# How closely an element focuses on the main text; any other has 0.
+_MAIN, _ARTICLE = 1, 2
+# A block with this share of its text in links is a menu.
+_MENU_SHARE = 0.7
+
+
+class Role(IntEnum):
+    """Whether markup shows a line to be furniture, an article's own prose, or neither."""
+
+    FURNITURE = 0
+    UNMARKED = 1
+    PROSE = 2
+
 
 class Line(NamedTuple):
-    """A block's text, and whether it is a heading, paragraph or the like inside an `<article>`."""
+    """The text of one block."""
 
     text: str
-    in_article: bool
+    role: Role
 
 
 class _Place(NamedTuple):
-    """What the open elements say about the text in them. `focus` is 1 in main, 2 in an article."""
+    """What the open elements say about the text in them."""
 
     tag: str = ""
     focus: int = 0
@@ -59,24 +73,31 @@ class _Place(NamedTuple):
 def text_lines(html: str, use_markup: bool = True) -> list[Line]:
     """The non-blank blocks in page order, with references decoded and white space made single.
 
-    With `use_markup`, furniture and forms are left out, and so is everything outside the article
-    or main element if the page has one. Blocks that are mostly links count as menus unless they
-    are an article's prose.
+    Furniture is what tags, roles and class names call so, forms, blocks that are mostly links, and
+    everything outside the article or main element of a page that has one. Prose is a heading,
+    paragraph or the like inside an `<article>`. Without `use_markup`, all lines are unmarked.
     """
-    blocks = _blocks(html)
-    if use_markup:
-        blocks = [[run for run in runs if not (run[1].furniture or run[1].form)] for runs in blocks]
-    lines = [(text, runs) for runs in blocks if (text := _squeezed(runs))]
+    blocks = [(text, runs) for runs in _blocks(html) if (text := _squeezed(runs))]
     if not use_markup:
-        return [Line(text, False) for text, _ in lines]
-    focus, kept = max((runs[0][1].focus for _, runs in lines), default=0), []
-    for text, runs in lines:
-        place = runs[0][1]
-        in_article = place.focus == 2 and place.prose
-        linked = 0 if in_article else len(_squeezed([run for run in runs if run[1].link]))
-        if place.focus == focus and linked < 0.7 * len(text):
-            kept.append(Line(text, in_article))
-    return kept
+        return [Line(text, Role.UNMARKED) for text, _ in blocks]
+    judged = [_judged(text, runs) for text, runs in blocks]
+    innermost = max((focus for line, focus in judged if line.role != Role.FURNITURE), default=0)
+    return [
+        line if focus == innermost else Line(line.text, Role.FURNITURE) for line, focus in judged
+    ]
+
+
+def _judged(text: str, runs: list[tuple[str, _Place]]) -> tuple[Line, int]:
+    """A block's line, without inline furniture such as a button, and its focus."""
+    own = [(part, place) for part, place in runs if not (place.furniture or place.form)]
+    own_text = text if len(own) == len(runs) else _squeezed(own)
+    if not own_text:
+        return Line(text, Role.FURNITURE), 0
+    place = own[0][1]
+    if place.focus == _ARTICLE and place.prose:
+        return Line(own_text, Role.PROSE), place.focus
+    is_menu = len(_squeezed([run for run in own if run[1].link])) >= _MENU_SHARE * len(own_text)
+    return Line(own_text, Role.FURNITURE if is_menu else Role.UNMARKED), place.focus
 
 
 def _squeezed(runs: list[tuple[str, _Place]]) -> str:
@@ -122,7 +143,7 @@ def _inside(outer: _Place, tag: str, attributes: str) -> _Place:
 
 @lru_cache(maxsize=4096)
 def _place(outer: _Place, tag: str, names: str, role: str, hidden: bool) -> _Place:
-    focus = {"main": 1, "article": 2}.get(role, 0)
+    focus = {"main": _MAIN, "article": _ARTICLE}.get(role, 0)
     # A name such as "has-sidebar" describes a wrapper of the whole page, not the sidebar.
     own = re.sub(r"\b(has|with|no|tag|category)[-_]\S*", "", names)
     words = set() if tag in ("html", "body", "main") else set(re.findall("[a-z]+", own))

@@ -18,13 +18,13 @@ from xxhash import xxh3_64_intdigest
 from ridetally.llm import urls
 from ridetally.llm.alignment import common_places
 from ridetally.llm.batches import Batches, Columns, map_batches, sorted_groups, spread, text_blocks
-from ridetally.llm.html_lines import text_lines
+from ridetally.llm.html_lines import Role, text_lines
 from ridetally.operators.joins import join_lookup
 from ridetally.operators.ordering import with_position
 
 _OUTLINE = (
     "capture binary, host string, path string,"
-    " hashes array<bigint>, lengths array<int>, protected array<boolean>"
+    " hashes array<bigint>, lengths array<int>, roles array<tinyint>"
 )
 # How many pages on either side may stand in if nearer ones are copies of the page.
 _REACH = 4
@@ -38,8 +38,8 @@ def extract_main_text(
     """Each row's `page_id`, `url`, main `text` and the number of `shared_lines` deleted from it.
 
     Differencing alone misses furniture that changes from page to page, such as adverts and
-    comments, and deletes paragraphs that two articles both quote. So with `use_markup`, furniture
-    that the markup names goes first, and the prose of an `<article>` is never deleted.
+    comments, and deletes paragraphs that two articles both quote. So with `use_markup`, the
+    prose of an `<article>` is never deleted, and furniture that the markup names goes afterwards.
 
     The nearest page has the longest common start of its path; of two, the earlier wins. Copies of
     a page and other captures of its URL are passed over. A page that is alone on its host, or has
@@ -76,7 +76,7 @@ def _outline(use_markup: bool, batches: Batches) -> Iterator[Columns]:
                 *batch[rows].columns[:3],
                 [[xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines] for lines in pages],
                 [[len(line.text) for line in lines] for lines in pages],
-                [[line.in_article for line in lines] for lines in pages],
+                [[line.role for line in lines] for lines in pages],
             )
 
 
@@ -84,7 +84,7 @@ def _compare(batches: Batches) -> Iterator[Columns]:
     for _, rows in sorted_groups(batches, "block"):
         pages, found = pa.Table.from_batches(rows).to_pylist(), []
         for place, page in enumerate(pages):
-            if page["at_home"] and not all(page["protected"]):
+            if page["at_home"] and page["hashes"]:
                 before, after = pages[max(place - _REACH, 0) : place], pages[place + 1 :][:_REACH]
                 if shared := _template_lines(page, before[::-1] + after):
                     found.append((page["capture"], shared))
@@ -92,13 +92,14 @@ def _compare(batches: Batches) -> Iterator[Columns]:
 
 
 def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """The places of the unprotected lines that a page shares with its nearest true partner."""
-    host, path, lengths = page["host"], page["path"], np.array(page["lengths"])
+    """The places of the lines, other than prose, that a page shares with its nearest partner."""
+    host, path, roles = page["host"], page["path"], np.array(page["roles"])
+    lengths = np.where(roles == Role.FURNITURE, 0, page["lengths"])
     partners = [other for other in neighbours if other["host"] == host and other["path"] != path]
     for other in sorted(partners, key=lambda other: -len(commonprefix([path, other["path"]]))):
         shared = common_places(np.array(page["hashes"]), np.array(other["hashes"], np.int64))
         if other["hashes"] and lengths[shared].sum() <= _COPY_SHARE * lengths.sum():
-            return [line for line in shared.tolist() if not page["protected"][line]]
+            return shared[roles[shared] != Role.PROSE].tolist()
     return []
 
 
@@ -109,5 +110,6 @@ def _remainder(use_markup: bool, batches: Batches) -> Iterator[Columns]:
             texts = []
             for html, gone in zip(block.to_pylist(), deleted):
                 lines = enumerate(text_lines(html, use_markup))
-                texts.append("\n".join([line.text for place, line in lines if place not in gone]))
+                own = [line for place, line in lines if place not in gone]
+                texts.append("\n".join([text for text, role in own if role != Role.FURNITURE]))
             yield batch["page_id"][rows], batch["url"][rows], texts, list(map(len, deleted))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridetally.llm.alignment import common_places
-from ridetally.llm.html_lines import text_lines
+from ridetally.llm.html_lines import Role, text_lines
 from ridetally.llm.page_differencing import extract_main_text
 from ridetally.llm.queries import main_text
 from ridetally.sources.tables import read_table
@@ -60,7 +60,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     ids=lambda value: str(value)[:20],
 )
 def test_lines_of_a_page(html, lines):
-    assert [line.text for line in text_lines(html)] == lines
+    assert [text for text, role in text_lines(html) if role != Role.FURNITURE] == lines
 
 
 def test_each_page_loses_the_template_of_its_own_section_across_blocks():
