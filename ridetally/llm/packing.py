@@ -44,7 +44,7 @@ def pack_sequences(
     end_id: int,
     window: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    min_piece: int = 128,
+    min_piece: int = 32,
     pad_id: int = 0,
     span_windows: int = 128,
 ) -> DataFrame:
