@@ -121,24 +121,33 @@ class _Search:
         return sides.distinct().select(F.lit(ANY_BAND), "tile", "node", "node", "leads", ~F.col("leads"))
 
     def remaining_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """Each block of a bucket against each other, except two blocks of its largest class."""
+        """One tile for each two blocks of a bucket that still has several classes.
+
+        A class too large for one block gets blocks of its own, which need not meet each other. A
+        mixed block is compared with itself in the tile where it meets the next one.
+        """
         classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         buckets = classed.groupBy(*_BUCKET, "root").count().groupBy(*_BUCKET)
+        large = F.when(F.col("count") > self.likeness.tile_rows, F.col("count"))
         sizes = buckets.agg(
-            F.max_by("root", "count").alias("largest"),
-            F.max("count").alias("inside"),
-            (F.sum("count") - F.max("count")).alias("outside"),
+            F.count("*").alias("classes"),
+            F.max_by("root", large).alias("apart"),
+            self._blocks(F.zeroifnull(F.max(large))).alias("pure"),
+            self._blocks(F.sum("count") - F.zeroifnull(F.max(large))).alias("mixed"),
         )
-        mixed, inner = self._blocks(F.col("outside")), self._blocks(F.col("inside"))
-        apart = (F.col("root") == F.col("largest")) & (F.col("inside") > 1)
-        draw = F.xxhash64("node")
-        own = F.when(apart, mixed + F.pmod(draw, inner)).otherwise(F.pmod(draw, mixed))
-        others = F.sequence(F.lit(0), F.when(apart, mixed).otherwise(mixed + inner) - 1)
-        paired = join_lookup(classed, sizes.where("outside > 0"), _BUCKET)
-        other = F.col("other")
+        mixed, pure, own, other = map(F.col, ("mixed", "pure", "own", "other"))
+        draw, is_apart = F.xxhash64("node"), F.col("root") == F.col("apart")
+        block = F.when(is_apart, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
+        others = F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + pure) - 1)
+        meets_itself = (own < mixed) & (other == (own + 1) % mixed)
+        other_does = (other < mixed) & (own == (other + 1) % mixed)
+        left = meets_itself | (~other_does & (own < other))
         tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-        return paired.withColumn("other", F.explode(others)).select(
-            "band", tile, "node", "root", own <= other, own >= other
+        return (
+            join_lookup(classed, sizes.where("classes > 1"), _BUCKET)
+            .select("*", block.alias("own"), F.explode(others).alias("other"))
+            .where(meets_itself | (own != other))
+            .select("band", tile, "node", "root", left, meets_itself | ~left)
         )
 
     def links(self, tiles: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from ridetally.llm import probminhash
 from ridetally.llm.components import connected_components
-from ridetally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from ridetally.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicate_classes
 from ridetally.llm.probminhash import Shingles
 from ridetally.llm.queries import near_duplicates
 from ridetally.llm.tiles import Likeness
@@ -101,7 +101,7 @@ def test_most_shingles_of_a_long_text_arrive_only_once(monkeypatch):
     assert sum(draws) < 25_000
 
 
-def test_components_of_a_long_chain_a_hub_and_loops():
+def test_components_of_a_long_chain_a_hub_and_loops(many_tasks):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *[(500, n) for n in range(400, 600)], (700, 700), (8, 9), (9, 8)]
     expected = smallest_connected({end for link in links for end in link}, links)
@@ -139,3 +139,20 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = rows_of(near_duplicates(spark, sample_dir), "doc_id", "class_id")
     assert found == classes_by_brute_force(texts)
+
+
+def test_tiles_bring_every_pair_of_different_classes_together_exactly_once():
+    sizes = {1: 2, 2: 9, 3: 14, 4: 23, 5: 60}
+    rows = [(0, bucket, node) for bucket, size in sizes.items() for node in range(size)]
+    roots = {node: 20 for node in range(21, 50)} | {1: 0}
+    tiles = _Search(None, None, Likeness(tile_rows=5)).remaining_tiles(
+        frame("band int, bucket int, node bigint", rows), frame("node long, root long", roots.items())
+    )
+    members, met = defaultdict(list), Counter()
+    for _, tile, *member in rows_of(tiles):
+        members[tile].append(member)
+    for tile in members.values():
+        for (a, a_root, a_left, a_right), (b, b_root, b_left, b_right) in combinations(tile, 2):
+            met[a, b] += a_root != b_root and (a_left and b_right or b_left and a_right)
+    pairs = (pair for size in sizes.values() for pair in combinations(range(size), 2))
+    assert +met == Counter((a, b) for a, b in pairs if roots.get(a, a) != roots.get(b, b))
