@@ -1,28 +1,50 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 No step adds links, long chains halve each time, and a node with a huge number of neighbours is
-only ever aggregated over or joined with salt.
+only ever aggregated over or joined with salt. Before the first step, each task joins up the links
+that it holds itself, which leaves few steps to take.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.llm.batches import Batches, Columns, map_batches
 from ridetally.operators.joins import join_lookup
 from ridetally.runtime import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its component as its `root`; roots have no row.
 
     `links` has two non-null columns of nodes, in either order. Repeats and loops are ignored.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = _settled(links.select(*ends).where("node != root"))
+    nearby = links.toDF("node", "root").hint("rebalance", F.col("root"))
+    edges = _settled(map_batches(nearby, _local_stars, "node bigint, root bigint"))
     while not _are_stars(edges):
         edges = _settled(_small_star(_large_star(edges)))
     return edges
 
 
+def _local_stars(batches: Batches) -> Iterator[Columns]:
+    """Point each node of a bounded run of links at the smallest one that these links reach."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique(np.stack(pa.concat_batches(some).columns), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        moved = nodes[roots] != nodes
+        yield nodes[moved], nodes[roots[moved]]
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest one."""
     joined = join_lookup(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
