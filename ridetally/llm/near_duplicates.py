@@ -64,13 +64,13 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _digested(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(text, 256)).substr(1, 16)
-    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), digest.alias("digest"))
+    digest = F.unhex(F.sha2(text, 256)).substr(1, 16).alias("digest")
+    return docs.select(F.struct("*").alias("row"), "doc_id", text.alias("text"), digest)
 
 
 def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
     """The distinct texts, numbered so that the most copied come first."""
-    sketched = rows.select("doc_id", "digest", map_texts("text", likeness.sketch, "binary").alias("sketch"))
+    sketched = rows.withColumn("sketch", map_texts("text", likeness.sketch, "binary"))
     texts = sketched.groupBy("digest", "sketch").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
@@ -81,7 +81,8 @@ def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
 def _classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """The class of each text that is not alone in it, and whether the text `leads` that class."""
     linked = roots.union(roots.select("root", "root").distinct())
-    grouped = nodes.drop("sketch").join(linked, "node", "left").where("root IS NOT NULL OR copies > 1")
+    rooted = nodes.drop("sketch").join(linked, "node", "left")
+    grouped = rooted.where("root IS NOT NULL OR copies > 1")
     grouped = materialize(grouped.withColumn("root", F.coalesce("root", "node")), "classes")
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("leader")
     classes = grouped.groupBy("root").agg(leader, F.sum("copies").alias("class_size"))
@@ -107,7 +108,8 @@ class _Search:
         bands = F.explode(F.sequence(F.lit(0), F.lit(self.likeness.bands - 1)))
         bucket = F.xxhash64(F.col("sketch").substr(F.col("band") * width + 1, F.lit(width)))
         banded = self.nodes.withColumn("band", bands).select("band", bucket.alias("bucket"), "node")
-        buckets = banded.groupBy(*_BUCKET).agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+        pivot = F.min("node").alias("pivot")
+        buckets = banded.groupBy(*_BUCKET).agg(pivot, F.count("*").alias("n"))
         members = join_lookup(banded, buckets.where("n > 1").drop("n"), _BUCKET)
         return materialize(members.where(F.col("node") != F.col("pivot")), "buckets")
 
@@ -118,7 +120,8 @@ class _Search:
         tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), self._blocks(F.col("n"))))
         tiled = join_lookup(followers, sizes, ["pivot"]).withColumn("tile", tile)
         sides = tiled.selectExpr("tile", "stack(2, `pivot`, true, node, false) AS (node, leads)")
-        return sides.distinct().select(F.lit(ANY_BAND), "tile", "node", "node", "leads", ~F.col("leads"))
+        columns = F.lit(ANY_BAND), "tile", "node", "node", "leads", ~F.col("leads")
+        return sides.distinct().select(*columns)
 
     def remaining_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """One tile for each two blocks of a bucket that still has several classes.

@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,8 @@ def classes_by_brute_force(texts):
     # No similarity exceeds the share of a text's weight that lies in common shingles.
     needed = {doc_id: max(len(bag) - 0.21 * bag.total(), 1) for doc_id, bag in bags.items()}
     pairs = [(a, b) for a, b in combinations(bags, 2) if len(keys[a] & keys[b]) >= needed[a]]
-    return smallest_connected(bags, [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8])
+    links = [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8]
+    return smallest_connected(bags, links)
 
 
 def edited(text, seed, changes):
@@ -95,15 +97,16 @@ def test_a_sketch_does_not_depend_on_the_other_texts():
 
 
 def test_most_shingles_of_a_long_text_arrive_only_once(monkeypatch):
-    draws, mix = [], probminhash._mix
-    monkeypatch.setattr(probminhash, "_mix", lambda values: draws.append(values.size) or mix(values))
+    mix = Mock(wraps=probminhash._mix)
+    monkeypatch.setattr(probminhash, "_mix", mix)
     Likeness().sketch(pa.array([prose(1, 20_000)]))
-    assert sum(draws) < 25_000
+    assert sum(call.args[0].size for call in mix.mock_calls) < 25_000
 
 
 def test_components_of_a_long_chain_a_hub_and_loops(many_tasks):
     chain = random.Random(0).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *[(500, n) for n in range(400, 600)], (700, 700), (8, 9), (9, 8)]
+    hub = [(500, n) for n in range(400, 600)]
+    links = [*zip(chain, chain[1:]), *hub, (700, 700), (8, 9), (9, 8)]
     expected = smallest_connected({end for link in links for end in link}, links)
     found = connected_components(frame("a bigint, b bigint", links))
     assert rows_of(found) == [(node, root) for node, root in expected if node != root]
@@ -146,7 +149,8 @@ def test_tiles_bring_every_pair_of_different_classes_together_exactly_once():
     rows = [(0, bucket, node) for bucket, size in sizes.items() for node in range(size)]
     roots = {node: 20 for node in range(21, 50)} | {1: 0}
     tiles = _Search(None, None, Likeness(tile_rows=5)).remaining_tiles(
-        frame("band int, bucket int, node bigint", rows), frame("node long, root long", roots.items())
+        frame("band int, bucket int, node bigint", rows),
+        frame("node bigint, root bigint", roots.items()),
     )
     members, met = defaultdict(list), Counter()
     for _, tile, *member in rows_of(tiles):
