@@ -48,8 +48,8 @@ def crawl(
     pages, unfinished, first = empty_table(sites.sparkSession, RESPONSE_SCHEMA), numbered, 0
     while not unfinished.isEmpty():
         wave = ask(unfinished.select("site_id", _offsets(first, 2 * first + 1, page_size)))
-        fewest = wave.groupBy("site_id").agg(F.min(records).alias("fewest"))
-        pages, unfinished = pages.unionByName(wave), fewest.where("fewest > 0")
+        last = wave.where("ok").groupBy("site_id").agg(F.max_by(records, offset).alias("records"))
+        pages, unfinished = pages.unionByName(wave), last.where("records > 0")
         first = 2 * first + 2
 
     # A cut-off CSV page looks like a short last one. Asking for what follows tells them apart.

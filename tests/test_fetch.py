@@ -35,6 +35,7 @@ class FlakyApi:
 
     always_cut: tuple = ()
     cut_once: Path | None = None
+    cut_at: int = -25
     calls: Counter = field(default_factory=Counter)
 
     def __call__(self, url: str):
@@ -50,7 +51,7 @@ class FlakyApi:
             body = json.dumps([dict(zip(SUBWAY_BUS.fields, record)) for record in records])
         else:
             body = "\n".join(map(",".join, [FERRY.required_fields, *records]))
-        return 200, body[:-25] if self.is_cut(site, offset) else body
+        return 200, body[: self.cut_at] if self.is_cut(site, offset) else body
 
     def is_cut(self, site: int, offset: int) -> bool:
         marker = self.cut_once and self.cut_once / f"{site}-{offset}"
@@ -120,6 +121,14 @@ def test_a_cut_off_page_is_fetched_again_or_its_site_is_reported(tmp_path, outpu
     ]
 
 
+def test_a_page_cut_down_to_its_header_does_not_end_the_feed(tmp_path, output_dir):
+    (tmp_path / "12-0").touch()
+    header = ",".join(FERRY.required_fields)
+    damaging = service(URL, "csv", cut_once=tmp_path, cut_at=len(header))
+    responses = crawl(damaging, FERRY, sites_of(12), 4)
+    assert extracted(responses, FERRY, output_dir) == [(12, date) for date in dates_of(12)]
+
+
 def test_a_row_limit_cuts_each_site(output_dir):
     records = extract_feed(fetched(SUBWAY_BUS, [3, 21], row_limit=10), SUBWAY_BUS, output_dir)
     assert rows_of(records.groupBy("site_id").count()) == [(3, 3), (21, 10)]
