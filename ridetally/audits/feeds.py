@@ -9,6 +9,7 @@ from ridetally.functions.parsing import parse_date
 from ridetally.functions.quantiles import quantile_weight
 from ridetally.operators.columns import compute_once, modes_to_rows
 from ridetally.operators.joins import with_salt
+from ridetally.runtime import materialize
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 
 # Figures are due the morning after their service day.
@@ -98,7 +99,9 @@ def revisions(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def lateness(raw: PerFeed, years: YearSpan = REPORTING_YEARS) -> DataFrame:
     """Per feed and site, how many days after their date rows arrive, and how many out of order."""
-    arrivals = _dated(raw, "seq", "received_at").where(in_years(years))
+    dated = _dated(raw, "seq", "received_at").where(in_years(years))
+    delay = F.datediff("received_at", "day").alias("delay")
+    arrivals = materialize(dated.select(*_SENDER, "seq", "day", delay), "arrivals")
     return (
         _delays(arrivals)
         .join(_overtaken_rows(arrivals), _SENDER, "left")
@@ -136,7 +139,7 @@ def _dated(raw: PerFeed, *columns: str) -> DataFrame:
 def _delays(arrivals: DataFrame) -> DataFrame:
     """Statistics from a histogram with one row per sender and whole number of days."""
     delay, rows = F.col("delay"), F.col("count")
-    histogram = arrivals.groupBy(*_SENDER, F.datediff("received_at", "day").alias("delay")).count()
+    histogram = arrivals.groupBy(*_SENDER, "delay").count()
     sender = Window.partitionBy(*_SENDER)
     ranked = histogram.withColumns(
         {"up_to": F.sum(rows).over(sender.orderBy(delay)), "all_rows": F.sum(rows).over(sender)}

@@ -18,11 +18,13 @@ def backfill(
     tables: Sequence[DataFrame],
     order: str,
     deliveries: int = 2,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Feed whole tables to a job in about equal `deliveries`, ascending in the column `order`.
 
     `start_job` takes one stream per table and must stop when it has caught up. After each
-    delivery has landed as files, the job resumes from its checkpoint and takes it as one batch.
+    delivery has landed as files, the job resumes from its checkpoint and takes it as one batch. A
+    job that does not depend on the order of its rows may take it in `bytes_per_batch` instead.
     """
     spark = tables[0].sparkSession
     landing = {new_folder(spark, "landing"): table for table in tables}
@@ -32,7 +34,10 @@ def backfill(
             for folder, table in landing.items()
         ]
         run_together(spark, *writes)
-        streams = [arriving_files(spark, folder, table.schema) for folder, table in landing.items()]
+        streams = [
+            arriving_files(spark, folder, table.schema, bytes_per_batch=bytes_per_batch)
+            for folder, table in landing.items()
+        ]
         start_job(*streams).awaitTermination()
 
 

@@ -24,6 +24,7 @@ def arriving_files(
     files_per_batch: int | None = None,
     file_format: str = "parquet",
     multi_line: bool = False,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that land in a folder, oldest first. CSV headers must fit `schema`.
 
@@ -35,6 +36,8 @@ def arriving_files(
         reader = reader.options(**DIALECT, **strictly, multiLine=multi_line)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.load(landing_dir)
 
 
