@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from ridetally.llm.batches import map_batches, map_texts, spread
 from ridetally.llm.components import connected_components
 from ridetally.llm.tiles import ANY_BAND, TILE_SCHEMA, Likeness
-from ridetally.operators.joins import join_lookup
+from ridetally.operators.joins import Lookup, join_lookup
 from ridetally.runtime import materialize, shuffle_partitions
 
 _BUCKET = ["band", "bucket"]
+_TILE = ["band", "tile"]
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -156,19 +157,24 @@ class _Search:
     def links(self, tiles: DataFrame) -> DataFrame:
         """The verified links between classes, from tiles with the columns of `TILE_SCHEMA`."""
         tiles = tiles.toDF("band", "tile", "node", "root", "left", "right")
-        sketched = tiles.join(self.nodes, "node").select(*tiles.columns, "sketch")
-        screened = map_batches(_by_tile(sketched), self.likeness.screen, f"{TILE_SCHEMA}, sketch binary")
-        suspects = materialize(screened, "suspects")
-        wanted = self.nodes.join(suspects, "node", "semi").select("digest", "first_id", "node")
-        found = join_lookup(self.rows.drop("row"), wanted, ["digest"]).where("doc_id <=> first_id")
-        texts = found.select("node", "text").dropDuplicates(["node"])
-        with_texts = _by_tile(suspects.join(texts, "node"))
-        return map_batches(with_texts, self.likeness.verify, "node bigint, root bigint")
+        sketched = tiles.join(self.nodes, "node").select(
+            *tiles.columns, "sketch", "digest", F.xxhash64("first_id").alias("id_hash")
+        )
+        schema = f"{TILE_SCHEMA}, sketch binary, digest binary, id_hash bigint"
+        screened = map_batches(_in_order(_by_tile(sketched)), self.likeness.screen, schema)
+        # Only a text's first row matches, so even a text with countless copies is no hot key.
+        suspects = Lookup(screened, ["digest", "id_hash"])
+        texts = self.rows.select("digest", F.xxhash64("doc_id").alias("id_hash"), "text")
+        found = _by_tile(suspects.join_to(texts, hot_keys=False)).dropDuplicates([*_TILE, "node"])
+        return map_batches(_in_order(found), self.likeness.verify, "node bigint, root bigint")
 
     def _blocks(self, rows: Column) -> Column:
         return F.ceil(rows / self.likeness.tile_rows)
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(tasks, "band", "tile").sortWithinPartitions("band", "tile", "node")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+
+
+def _in_order(tiles: DataFrame) -> DataFrame:
+    return tiles.sortWithinPartitions(*_TILE, "node")
