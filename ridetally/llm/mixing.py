@@ -163,10 +163,12 @@ def _first_misfit(rows: DataFrame, room: str) -> DataFrame:
         first = F.min(F.when(F.col("left") < 0, F.col(order)))
         gap = F.min(F.when(F.col("left") >= 0, F.col("left")).otherwise(F.col(room)))
         found = F.coalesce(first, F.lit(np.inf)).alias(order), gap.alias("gap")
-        return _held(totals.withColumn("left", left).groupBy("cell").agg(*found))
+        return totals.withColumn("left", left).groupBy("cell").agg(*found)
 
     banded = rows.withColumn("band", F.floor(F.col("priority") / _BAND_WIDTH).cast("double"))
-    return misfit(banded.join(misfit(banded, "band", room), ["cell", "band"]), "priority", "gap")
+    bands = _held(misfit(banded, "band", room))
+    all_fit = bands.where(F.col("band") == np.inf)
+    return _held(misfit(banded.join(bands, ["cell", "band"]), "priority", "gap").union(all_fit))
 
 
 def _held(cells: DataFrame) -> DataFrame:

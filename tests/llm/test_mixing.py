@@ -64,6 +64,13 @@ def test_the_documents_are_the_copies_whatever_the_partitioning(scored):
     assert np.mean(np.diff(ids) == 0) < 0.02
 
 
+@pytest.mark.parametrize("rate", [1, 2])
+def test_a_rate_just_below_a_whole_number_is_rounded_up_for_all(scored, rate):
+    mixer = Mixer(scored)
+    found = mixer.mix({"source": {"a": rate * mixer.sizes()["a"] - 0.2}}).copies()
+    assert set(rows_of(found, "source", "copies")) == {("a", rate), ("b", 1)}
+
+
 def test_targets_of_nothing_and_of_too_much(scored):
     mixer = Mixer(scored)
     found = mixer.mix({"source": {"a": 0}}).copies()
