@@ -1,7 +1,7 @@
 """Running numpy code over Arrow batches inside Spark tasks, with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from ridetally.functions import ColumnOrName
+from ridetally.llm.workers import task_scope
 from ridetally.runtime import ship_library
 
 # Text is worked on in blocks of about this size, so that temporary arrays stay small.
@@ -32,9 +33,10 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
-        for columns in filter(len, work(batches)):
-            arrays = [_as(values, kind) for values, kind in zip(columns, fields.types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        with task_scope():
+            for columns in filter(len, work(batches)):
+                arrays = starmap(_as, zip(columns, fields.types, strict=True))
+                yield pa.RecordBatch.from_arrays(list(arrays), schema=fields)
 
     return rows.mapInArrow(typed, schema)
 
@@ -46,9 +48,11 @@ def map_texts(
     ship_library(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result))
 
-    def by_block(texts: pa.Array) -> pa.Array:
-        parts = [_as(work(block), kind) for _, block in text_blocks(texts)]
-        return pa.concat_arrays(parts or [pa.array([], kind)])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_scope():
+            for texts in batches:
+                parts = [_as(work(block), kind) for _, block in text_blocks(texts)]
+                yield pa.concat_arrays(parts or [pa.array([], kind)])
 
     # The flag only keeps Catalyst from running the function again for a filter on its result.
     return F.arrow_udf(by_block, result).asNondeterministic()(text)

@@ -18,6 +18,7 @@ from ridetally.llm.batches import spread
 from ridetally.llm.entropy_balancing import balance, tilted_rate
 from ridetally.llm.groups import collect_groups, group_key
 from ridetally.llm.words import word_count
+from ridetally.operators.columns import compute_once
 from ridetally.runtime import materialize
 
 Amounts = Mapping[str | None, float]
@@ -116,18 +117,19 @@ class Mix:
         return ordered.repartition("order").sortWithinPartitions("order").select("row.*")
 
     def _decided(self, rows: DataFrame) -> DataFrame:
-        priority = _priority(self._rate)
+        priority = F.col("priority")
         fills = (priority < F.col("second_cutoff")) & (F.col("size") <= F.col("first_gap"))
         one_more = (priority < F.col("first_cutoff")) | fills | (priority == F.col("last"))
-        copies = F.floor(self._rate) + F.when(one_more, 1).otherwise(0)
-        return rows.join(self._cells, "cell").withColumns(
-            {"rate": self._rate, "copies": F.when(F.col("size") > 0, copies).otherwise(0)}
-        )
+        copies = F.floor("rate") + F.when(one_more, 1).otherwise(0)
+        ranked = _ranked(rows, self._cells, self._rate)
+        return ranked.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
 
 
-def _priority(rate: Column) -> Column:
-    """The lower, the sooner a row gets one more copy; null if its rate is whole."""
-    return F.log("draw") - F.log1p(-F.col("draw")) - F.log(rate % 1) + F.log1p(-(rate % 1))
+def _ranked(rows: DataFrame, cells: DataFrame, rate: Column) -> DataFrame:
+    """Add the `rate`, and the `priority` for one more copy: low is early, and null is never."""
+    draw, fraction = F.col("draw"), F.col("rate") % 1
+    priority = F.log(draw) - F.log1p(-draw) - F.log(fraction) + F.log1p(-fraction)
+    return compute_once(rows.join(cells, "cell").withColumn("rate", rate), priority=priority)
 
 
 def _with_cutoffs(sized: DataFrame, cells: DataFrame, rate: Column) -> DataFrame:
@@ -136,8 +138,7 @@ def _with_cutoffs(sized: DataFrame, cells: DataFrame, rate: Column) -> DataFrame
     Rows are taken until one does not fit. As that may be a very long one, later rows that are
     shorter than the gap are taken in the same way. The `last` is the row nearest to what remains.
     """
-    queued = sized.join(cells, "cell").withColumn("priority", _priority(rate))
-    queued = queued.where("size > 0 AND priority IS NOT NULL")
+    queued = _ranked(sized, cells, rate).where("size > 0 AND priority IS NOT NULL")
     first = _first_misfit(queued, "owed").toDF("cell", "first_cutoff", "first_gap")
     later = queued.join(first, "cell").where("priority >= first_cutoff")
     second = _first_misfit(later.where("size <= first_gap"), "first_gap")

@@ -176,8 +176,9 @@ def write_token_store(
 def _encoded(
     batches: Batches, vocabulary: str, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    encoder = encoder_for(vocabulary)
     for batch in batches:
-        for rows, ids, lengths in encoder_for(vocabulary).documents(batch["text"], end_id):
+        for rows, ids, lengths in encoder.documents(batch["text"], end_id):
             doc_ids, listing = batch["doc_id"][rows], np.empty(len(lengths), _DOCUMENT)
             listing["doc_id"], listing["has_id"] = doc_ids.fill_null(0), doc_ids.is_valid()
             listing["n_tokens"] = lengths

@@ -7,7 +7,6 @@ together by array lookups. The result equals that of encoding each text whole.
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from ridetally.llm.batches import text_blocks
 from ridetally.llm.words import is_space, utf8
+from ridetally.llm.workers import reused
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -46,12 +46,11 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> "Encoder":
     """This process's encoder, whose memory of fragments lasts from task to task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_str(vocabulary))
+    return reused(vocabulary, lambda: Encoder(Tokenizer.from_str(vocabulary)))
 
 
 class Encoder:

@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from ridetally.llm.tokenizing import Encoder, vocabulary_path
+from ridetally.llm.tokenizing import Encoder, encoder_for, vocabulary_path
+from ridetally.llm.workers import task_scope
 from tests.llm.corpus import ODD_TEXTS, prose
 
 SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000"
@@ -54,3 +55,12 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     marking = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     marking.normalizer = normalizers.Prepend("^")
     assert_encodes_like_the_library(Encoder(marking), marking, [prose(1, 50)])
+
+
+def test_a_worker_keeps_its_encoder_only_while_task_after_task_needs_it(tokenizer):
+    def run_task(encodes):
+        with task_scope():
+            return encodes and encoder_for(tokenizer.to_str())
+
+    first, second, _, later = map(run_task, [True, True, False, True])
+    assert first is second and later is not first
