@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.llm.batches import Batches, Columns, map_batches
+from ridetally.runtime import materialize
 
 # The alphabets in which keys and tokens are written.
 _KEY_ALPHABETS = (
@@ -52,7 +53,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "semi")
     code = docs.sparkSession.range(_TEXTS_OF_CODE_WORDS).select("id", F.lit(" ".join(_CODE_WORDS)))
     seeded = texts.union(code).select(F.xxhash64("doc_id", "text"), F.coalesce("text", F.lit("")))
-    return map_batches(seeded, _samples, "token string, is_random boolean")
+    # Two Python steps in one task would each take a worker, and idle workers are never ended.
+    return materialize(map_batches(seeded, _samples, "token string, is_random boolean"), "samples")
 
 
 def _samples(batches: Batches) -> Iterator[Columns]:
