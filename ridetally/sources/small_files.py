@@ -1,5 +1,6 @@
 """Small files, such as log entries, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from contextlib import closing
 
@@ -19,6 +20,13 @@ class SmallFiles:
         """The folder's address with its file system, valid from any working directory."""
         return self._system.makeQualified(self._hadoop_path(self.folder)).toString()
 
+    def real_folder(self) -> str:
+        """The folder's address behind any mount table or link. It need not exist yet."""
+        path, names = self._hadoop_path(self.absolute_folder()), []
+        while not (path.isRoot() or self._system.exists(path)):
+            path, names = path.getParent(), [path.getName(), *names]
+        return posixpath.join(self._system.resolvePath(path).toString(), *names)
+
     def exists(self, name: str) -> bool:
         """Whether the folder has a file of that name."""
         return self._system.exists(self._path(name))
