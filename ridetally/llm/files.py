@@ -6,6 +6,8 @@ commits. A lost executor can therefore leave a stray file behind, but never one
 
 import posixpath
 import uuid
+from functools import lru_cache
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -13,10 +15,21 @@ from pyspark.sql import SparkSession
 
 from ridetally.sources.small_files import SmallFiles
 
+# Schemes of Hadoop that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def absolute(spark: SparkSession, folder: str) -> str:
-    """The folder's address with its file system, which means the same on every machine."""
-    return SmallFiles(spark, folder).absolute_folder()
+    """The folder's address on the file system that holds it, the same from every machine."""
+    return SmallFiles(spark, folder).real_folder()
+
+
+def arrow_address(folder: str) -> str:
+    """An `absolute` address in the spelling that PyArrow expects."""
+    scheme, is_remote, rest = folder.partition("://")
+    if not is_remote:
+        return folder.removeprefix("file:")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(rest, safe='/:@')}"
 
 
 def unique_name(stem: str, suffix: str) -> str:
@@ -38,5 +51,10 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    system, path = FileSystem.from_uri(folder.removeprefix("file:"))
+    system, path = _connect(folder)
     return system, posixpath.join(path, name)
+
+
+@lru_cache(maxsize=8)
+def _connect(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(arrow_address(folder))
