@@ -70,9 +70,14 @@ def _digested(docs: DataFrame) -> DataFrame:
 
 
 def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct texts, numbered so that the most copied come first."""
+    """The distinct texts, numbered so that the most copied come first.
+
+    A text's `load` is the number of a tile's rows that it takes up: one, unless it is long.
+    """
+    share = F.least(F.octet_length("text") / likeness.tile_bytes, F.lit(1))
+    load = F.greatest(F.ceil(share * likeness.tile_rows), F.lit(1))
     sketched = rows.withColumn("sketch", map_texts("text", likeness.sketch, "binary"))
-    texts = sketched.groupBy("digest", "sketch").agg(
+    texts = sketched.groupBy("digest", "sketch", load.alias("load")).agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     ranked = texts.orderBy(F.desc("copies"), "digest")
@@ -108,7 +113,8 @@ class _Search:
         width = self.likeness.band_registers
         bands = F.explode(F.sequence(F.lit(0), F.lit(self.likeness.bands - 1)))
         bucket = F.xxhash64(F.col("sketch").substr(F.col("band") * width + 1, F.lit(width)))
-        banded = self.nodes.withColumn("band", bands).select("band", bucket.alias("bucket"), "node")
+        banded = self.nodes.withColumn("band", bands).withColumn("bucket", bucket)
+        banded = banded.select(*_BUCKET, "node", "load")
         pivot = F.min("node").alias("pivot")
         buckets = banded.groupBy(*_BUCKET).agg(pivot, F.count("*").alias("n"))
         members = join_lookup(banded, buckets.where("n > 1").drop("n"), _BUCKET)
@@ -116,8 +122,8 @@ class _Search:
 
     def pivot_tiles(self, members: DataFrame) -> DataFrame:
         """Each pivot against blocks of the nodes that share any bucket with it."""
-        followers = members.select("pivot", "node").distinct()
-        sizes = followers.groupBy("pivot").agg(F.count("*").alias("n"))
+        followers = members.select("pivot", "node", "load").distinct()
+        sizes = followers.groupBy("pivot").agg(F.sum("load").alias("n"))
         tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), self._blocks(F.col("n"))))
         tiled = join_lookup(followers, sizes, ["pivot"]).withColumn("tile", tile)
         sides = tiled.selectExpr("tile", "stack(2, `pivot`, true, node, false) AS (node, leads)")
@@ -131,13 +137,13 @@ class _Search:
         mixed block is compared with itself in the tile where it meets the next one.
         """
         classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        buckets = classed.groupBy(*_BUCKET, "root").count().groupBy(*_BUCKET)
-        large = F.when(F.col("count") > self.likeness.tile_rows, F.col("count"))
-        sizes = buckets.agg(
+        classes = classed.groupBy(*_BUCKET, "root").agg(F.sum("load").alias("load"))
+        large = F.when(F.col("load") > self.likeness.tile_rows, F.col("load"))
+        sizes = classes.groupBy(*_BUCKET).agg(
             F.count("*").alias("classes"),
             F.max_by("root", large).alias("apart"),
             self._blocks(F.zeroifnull(F.max(large))).alias("pure"),
-            self._blocks(F.sum("count") - F.zeroifnull(F.max(large))).alias("mixed"),
+            self._blocks(F.sum("load") - F.zeroifnull(F.max(large))).alias("mixed"),
         )
         mixed, pure, own, other = map(F.col, ("mixed", "pure", "own", "other"))
         draw, is_apart = F.xxhash64("node"), F.col("root") == F.col("apart")

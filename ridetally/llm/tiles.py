@@ -31,7 +31,8 @@ class Likeness:
     """What makes two texts near copies, and how they are looked for.
 
     With these values, a pair right at the threshold is missed 7 times in a million, and one at
-    0.85 less than once in a hundred million. Each side of a tile has about `tile_rows` texts.
+    0.85 less than once in a hundred million. Each side of a tile has about `tile_rows` texts, or
+    as many as make `tile_bytes` if they are long.
     """
 
     threshold: float = 0.8
@@ -39,6 +40,7 @@ class Likeness:
     bands: int = 40
     band_registers: int = 6
     tile_rows: int = 512
+    tile_bytes: int = 4 << 20
 
     @property
     def registers(self) -> int:

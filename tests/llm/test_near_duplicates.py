@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridetally.llm import probminhash
+from ridetally.llm.batches import sorted_groups
 from ridetally.llm.components import connected_components
 from ridetally.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicate_classes
 from ridetally.llm.probminhash import Shingles
@@ -144,12 +145,28 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert found == classes_by_brute_force(texts)
 
 
-def test_tiles_bring_every_pair_of_different_classes_together_exactly_once():
+def test_long_texts_get_smaller_tiles_and_the_same_classes():
+    class Watched(Likeness):
+        def verify(self, batches):
+            batches = list(batches)
+            for _, tile in sorted_groups(iter(batches), "band", "tile"):
+                assert sum(rows["text"].nbytes for rows in tile) < 5 * self.tile_bytes
+            return super().verify(iter(batches))
+
+    texts = [edited(prose(1, 400), seed, 3 + seed % 9) for seed in range(80)]
+    likeness = Watched(tile_bytes=20_000)
+    assert sum(map(len, texts)) > 10 * likeness.tile_bytes
+    found = near_duplicate_classes(documents(texts), likeness)
+    assert rows_of(found, "doc_id", "class_id") == classes_by_brute_force(enumerate(texts))
+
+
+@pytest.mark.parametrize("heaviest", [1, 5])
+def test_tiles_bring_every_pair_of_different_classes_together_exactly_once(heaviest):
     sizes = {1: 2, 2: 9, 3: 14, 4: 23, 5: 60}
-    rows = [(0, bucket, node) for bucket, size in sizes.items() for node in range(size)]
+    rows = [(0, bucket, n, 1 + n % heaviest) for bucket in sizes for n in range(sizes[bucket])]
     roots = {node: 20 for node in range(21, 50)} | {1: 0}
     tiles = _Search(None, None, Likeness(tile_rows=5)).remaining_tiles(
-        frame("band int, bucket int, node bigint", rows),
+        frame("band int, bucket int, node bigint, load bigint", rows),
         frame("node bigint, root bigint", roots.items()),
     )
     members, met = defaultdict(list), Counter()
