@@ -48,6 +48,11 @@ class KMeansTree:
                 unsplit.append((points[nearest == part], children[-1]))
         return cls(centres, children, leaves, radius)
 
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors, without the added component."""
+        return self.centres[0].shape[1] - 1
+
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest centre."""
         points, leaves = _lifted(vectors, self.radius), np.empty(len(vectors), np.int32)

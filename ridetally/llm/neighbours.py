@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetally.llm.batches import (
@@ -27,6 +27,7 @@ from ridetally.llm.batches import (
     sorted_groups,
 )
 from ridetally.llm.kmeans_tree import KMeansTree
+from ridetally.llm.model_files import load_model, save_model
 from ridetally.llm.vector_shard import HIT_SCHEMA, VectorShard, matrix_of
 from ridetally.operators.columns import empty_table
 from ridetally.runtime import materialize, shuffle_partitions
@@ -71,7 +72,6 @@ class VectorIndex:
     tree: KMeansTree
     rows: DataFrame
     leaf_sizes: np.ndarray
-    dimensions: int
 
     @classmethod
     def build(
@@ -98,10 +98,24 @@ class VectorIndex:
                 yield *batch.columns, tree.leaf_of(matrix_of(batch["vector"]))
 
         schema = f"{usable.schema.toNullable().toDDL()}, leaf int"
-        rows = materialize(map_batches(usable, assign, schema), "vectors")
+        return cls._over(materialize(map_batches(usable, assign, schema), "vectors"), tree)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that `save` wrote, ready to be calibrated and searched."""
+        tree = load_model(spark, KMeansTree, f"{folder}/tree.json")
+        return cls._over(spark.read.parquet(f"{folder}/vectors"), tree)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The tree comes last, so half an index cannot be read."""
+        self.rows.write.parquet(f"{folder}/vectors")
+        save_model(self.rows.sparkSession, self.tree, f"{folder}/tree.json")
+
+    @classmethod
+    def _over(cls, rows: DataFrame, tree: KMeansTree) -> "VectorIndex":
         counts, sizes = rows.groupBy("leaf").count().toArrow(), np.zeros(tree.leaves, np.int64)
         sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-        return cls(tree, rows, sizes, dimensions)
+        return cls(tree, rows, sizes)
 
     def calibrate(
         self, queries: DataFrame, k: int, target_recall: float, trial_queries: int = 256
@@ -177,7 +191,7 @@ class VectorIndex:
         return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
 
     def _distinct(self, queries: DataFrame) -> DataFrame:
-        by_id = _usable(queries, self.dimensions).groupBy("vec_id")
+        by_id = _usable(queries, self.tree.dimensions).groupBy("vec_id")
         return by_id.agg(F.min("vector").alias("vector"))
 
 

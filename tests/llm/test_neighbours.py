@@ -65,6 +65,14 @@ def test_calibration_reaches_its_recall_in_few_leaves_when_lengths_differ():
     assert recall(rows_of(index.search(queries, 10, visits)), expected) >= 0.9
 
 
+def test_a_saved_index_gives_the_same_neighbours(spark, output_dir):
+    vectors = table_of(np.random.default_rng(3).normal(size=(300, 4)))
+    index, queries = VectorIndex.build(vectors), vectors.where("vec_id < 20")
+    index.save(output_dir)
+    found = rows_of(VectorIndex.load(spark, output_dir).search(queries, 5, visits=2))
+    assert len(found) == 100 and found == rows_of(index.search(queries, 5, visits=2))
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
