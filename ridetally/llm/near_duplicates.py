@@ -4,8 +4,10 @@
    sketches share a bucket.
 2. Each node is compared with the pivot of its buckets, their most copied text. This joins even
    a huge family of near copies in time proportional to its size.
-3. Where a bucket still holds several classes, all its pairs across classes are compared, in
-   tiles that spread a large bucket over many tasks. No bucket is capped or skipped.
+3. Where a bucket still holds a crowd of classes, as texts around a common passage do, their
+   shingles are counted. Texts with too much of their own to be near copies leave the bucket.
+4. The pairs that are still open are compared in tiles, which spread a large bucket over many
+   tasks. No bucket is capped or skipped.
 
 Every link is verified on the whole texts, and only texts with a likely partner are shuffled.
 """
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 
 from ridetally.llm.batches import map_batches, map_texts, spread
 from ridetally.llm.components import connected_components
+from ridetally.llm.crowds import is_aloof, is_like_none, own_shares
 from ridetally.llm.tiles import ANY_BAND, TILE_SCHEMA, Likeness
 from ridetally.operators.joins import Lookup, join_lookup
 from ridetally.runtime import materialize, shuffle_partitions
 
 _BUCKET = ["band", "bucket"]
 _TILE = ["band", "tile"]
+# The party of the texts that cannot be like each other. Every other party is one class.
+_ALOOF = -1
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -133,20 +138,18 @@ class _Search:
     def remaining_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """One tile for each two blocks of a bucket that still has several classes.
 
-        A class too large for one block gets blocks of its own, which need not meet each other. A
-        mixed block is compared with itself in the tile where it meets the next one.
+        Nodes of one `party` need no comparing, so a party too large for one block gets blocks of
+        its own, which do not meet each other. A mixed block is compared with itself in the tile
+        where it meets the next one.
         """
-        classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        classes = classed.groupBy(*_BUCKET, "root").agg(F.sum("load").alias("load"))
-        large = F.when(F.col("load") > self.likeness.tile_rows, F.col("load"))
-        sizes = classes.groupBy(*_BUCKET).agg(
-            F.count("*").alias("classes"),
-            F.max_by("root", large).alias("apart"),
-            self._blocks(F.zeroifnull(F.max(large))).alias("pure"),
-            self._blocks(F.sum("load") - F.zeroifnull(F.max(large))).alias("mixed"),
-        )
+        root = F.coalesce("root", "node")
+        classed = members.join(roots, "node", "left").withColumns({"root": root, "party": root})
+        layout = self._layout(classed)
+        if layout.metrics["any_crowded"]:
+            thinned = self._thinned(layout.join_to(classed)).select(classed.columns)
+            layout = self._layout(classed := materialize(thinned, "buckets"))
         mixed, pure, own, other = map(F.col, ("mixed", "pure", "own", "other"))
-        draw, is_apart = F.xxhash64("node"), F.col("root") == F.col("apart")
+        draw, is_apart = F.xxhash64("node"), F.col("party") == F.col("apart")
         block = F.when(is_apart, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
         others = F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + pure) - 1)
         meets_itself = (own < mixed) & (other == (own + 1) % mixed)
@@ -154,7 +157,7 @@ class _Search:
         left = meets_itself | (~other_does & (own < other))
         tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
         return (
-            join_lookup(classed, sizes.where("classes > 1"), _BUCKET)
+            layout.join_to(classed)
             .select("*", block.alias("own"), F.explode(others).alias("other"))
             .where(meets_itself | (own != other))
             .select("band", tile, "node", "root", left, meets_itself | ~left)
@@ -168,12 +171,38 @@ class _Search:
         )
         schema = f"{TILE_SCHEMA}, sketch binary, digest binary, id_hash bigint"
         screened = map_batches(_in_order(_by_tile(sketched)), self.likeness.screen, schema)
-        # Only a text's first row matches, so even a text with countless copies is no hot key.
-        suspects = Lookup(screened, ["digest", "id_hash"])
-        texts = self.rows.select("digest", F.xxhash64("doc_id").alias("id_hash"), "text")
-        found = _by_tile(suspects.join_to(texts, hot_keys=False)).dropDuplicates([*_TILE, "node"])
+        found = _by_tile(self._with_texts(screened)).dropDuplicates([*_TILE, "node"])
         return map_batches(_in_order(found), self.likeness.verify, "node bigint, root bigint")
 
+    def _layout(self, classed: DataFrame) -> Lookup:
+        """For each bucket with open pairs, the party that stands `apart` and the block counts."""
+        roots = F.min("root").alias("low"), F.max("root").alias("high")
+        parties = classed.groupBy(*_BUCKET, "party").agg(F.sum("load").alias("load"), *roots)
+        large = F.when(F.col("load") > self.likeness.tile_rows, F.col("load"))
+        sizes = parties.groupBy(*_BUCKET).agg(
+            ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("open"),
+            F.max_by("party", large).alias("apart"),
+            self._blocks(F.zeroifnull(F.max(large))).alias("pure"),
+            self._blocks(F.sum("load") - F.zeroifnull(F.max(large))).alias("mixed"),
+            (F.count("*") > self.likeness.crowd_classes).alias("crowded"),
+        )
+        return Lookup(sizes.where("open").drop("open"), _BUCKET, any_crowded=F.max("crowded"))
+
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """In `crowded` buckets, drop the texts that are like no other, and unite the aloof ones."""
+        crowd = self.nodes.join(members.where("crowded").select("node").distinct(), "node")
+        wanted = crowd.select("node", "digest", F.xxhash64("first_id").alias("id_hash"))
+        shares = own_shares(self._with_texts(wanted), self.likeness.shingle_words)
+        own, threshold = F.expr("if(crowded, zeroifnull(own), 0)"), self.likeness.threshold
+        aloof = is_aloof(own, threshold) & (F.col("root") == F.col("node"))
+        left = members.join(shares, "node", "left").where(~is_like_none(own, threshold))
+        return left.withColumn("party", F.when(aloof, _ALOOF).otherwise(F.col("party")))
+
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the `text`. Only its first row matches, so countless copies make no hot key."""
+        texts = self.rows.select("digest", F.xxhash64("doc_id").alias("id_hash"), "text")
+        return Lookup(wanted, ["digest", "id_hash"]).join_to(texts, hot_keys=False)
+
     def _blocks(self, rows: Column) -> Column:
         return F.ceil(rows / self.likeness.tile_rows)
 

@@ -7,6 +7,7 @@ texts agree in a register with a probability equal to their similarity.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from ridetally.llm.batches import index_within, offsets_of
+from ridetally.llm.batches import index_within, offsets_of, sum_within
 from ridetally.llm.words import Words
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -91,6 +92,18 @@ class Shingles:
         from_y = self.weights[other].sum() - y[::-1].cumsum()[::-1]
         return float((1 / (from_x / x + from_y / y)).sum())
 
+    def ceilings(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Upper bounds of a text's similarity to others, from the shingles that each has alone."""
+        return 1 / (1 + self._own_odds[text] + self._own_odds[others])
+
+    @cached_property
+    def _own_odds(self) -> np.ndarray:
+        """Each text's weight in shingles that no other has, divided by its weight in the rest."""
+        _, shingle, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        own = sum_within(self.weights * (holders[shingle] == 1), self.offsets)
+        with np.errstate(divide="ignore"):
+            return own / (sum_within(self.weights, self.offsets) - own)
+
 
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _FIRST

@@ -32,7 +32,8 @@ class Likeness:
 
     With these values, a pair right at the threshold is missed 7 times in a million, and one at
     0.85 less than once in a hundred million. Each side of a tile has about `tile_rows` texts, or
-    as many as make `tile_bytes` if they are long.
+    as many as make `tile_bytes` if they are long. A bucket with more than `crowd_classes` classes
+    is thinned out first. These three never change the result.
     """
 
     threshold: float = 0.8
@@ -41,6 +42,7 @@ class Likeness:
     band_registers: int = 6
     tile_rows: int = 512
     tile_bytes: int = 4 << 20
+    crowd_classes: int = 256
 
     @property
     def registers(self) -> int:
@@ -74,7 +76,7 @@ class Likeness:
             shingles = Shingles.of(tile["text"], self.shingle_words)
             roots = tile["root"].to_numpy().copy()
             for row, partners in self._likely_partners(band, tile, roots):
-                for partner in partners:
+                for partner in partners[shingles.ceilings(row, partners) >= least]:
                     low, high = sorted((roots[row], roots[partner]))
                     if low < high and shingles.similarity(row, partner) >= least:
                         links.append((high, low))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from ridetally.llm import probminhash
 from ridetally.llm.batches import sorted_groups
 from ridetally.llm.components import connected_components
+from ridetally.llm.crowds import own_shares
 from ridetally.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicate_classes
 from ridetally.llm.probminhash import Shingles
 from ridetally.llm.queries import near_duplicates
@@ -119,7 +120,8 @@ def test_classes_equal_those_of_all_pairs(tile_rows, broadcast_bytes, monkeypatc
     texts = tangled_texts()
     expected = classes_by_brute_force(enumerate(texts))
     sizes = Counter(root for _, root in expected)
-    found = near_duplicate_classes(documents(texts), Likeness(tile_rows=tile_rows))
+    likeness = Likeness(tile_rows=tile_rows, crowd_classes=tile_rows)
+    found = near_duplicate_classes(documents(texts), likeness)
     assert rows_of(found) == [(n, root, sizes[root], n == root) for n, root in expected]
 
 
@@ -145,6 +147,37 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert found == classes_by_brute_force(texts)
 
 
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.sampled_from("ab"), max_size=60).map(" ".join)] * 2)
+def test_what_two_texts_do_not_share_bounds_their_similarity(first, second):
+    (ceiling,) = Shingles.of(pa.array([first, second]), 5).ceilings(0, np.array([1]))
+    assert similarity(shingled(first), shingled(second)) <= ceiling + 1e-12
+
+
+def test_the_bound_is_the_similarity_itself_when_no_shingle_repeats():
+    pair = Shingles.of(pa.array([prose(1, 90), edited(prose(1, 90), 1, 2)]), 5)
+    assert pair.ceilings(0, np.array([1])) == pytest.approx([pair.similarity(0, 1)])
+
+
+def test_own_shares_go_by_weight_and_ignore_repeated_rows():
+    rows = [(1, "a b b b"), (1, "a b b b"), (2, "a c"), (3, "A"), (4, None)]
+    found = own_shares(frame("node bigint, text string", rows), shingle_words=1)
+    assert rows_of(found) == [(1, 0.75), (2, 0.5), (4, 1.0)]
+
+
+@pytest.mark.parametrize("own_words", [15, 30], ids=["aloof", "like none"])
+def test_a_crowd_around_a_passage_keeps_its_links_in_few_tiles(own_words, monkeypatch):
+    passage, links, tile_rows = prose(1, 90), _Search.links, []
+    texts = [f"{passage} {prose(100 + n, own_words)}" for n in range(300)]
+    texts += [f"{text} too" for text in texts[:3]]
+    monkeypatch.setattr(
+        _Search, "links", lambda self, tiles: tile_rows.append(tiles.count()) or links(self, tiles)
+    )
+    found = near_duplicate_classes(documents(texts), Likeness(tile_rows=8, crowd_classes=16))
+    assert rows_of(found, "doc_id", "class_id") == classes_by_brute_force(enumerate(texts))
+    assert tile_rows[-1] < len(texts) * Likeness().bands
+
+
 def test_long_texts_get_smaller_tiles_and_the_same_classes():
     class Watched(Likeness):
         def verify(self, batches):
