@@ -5,6 +5,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from itertools import filterfalse
 from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -18,6 +19,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+# The gap in a name like "cookieBanner". Generated names like "bdAdXy" have none.
+_CAMEL_GAP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+# Names like "has-sidebar" and "comments-open" describe the page, and are not the part they name.
+_STATE_NAME = re.compile(r"\b(has|with|no|tag|category)[-_]|[-_](open|closed|enabled|disabled)$")
 
 # Elements that start a new line, that have no end tag, and that a sibling's start tag ends.
 _BLOCKS = frozenset(
@@ -30,16 +35,21 @@ _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 # Elements that hold an author's text.
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # The elements, roles and words in a class or id that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer menu object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising alert breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies dialog disqus modal newsletter notice
+    pagination popup promo related replies reply share sharing social sponsor sponsored
+    subscribe""".split()
 )
+# Words for the frame of a page. It is furniture too, but a wrapper of the article may bear them.
+_FRAME_WORDS = frozenset("banner footer masthead menu nav navbar navigation sidebar".split())
 
-# How closely an element focuses on the main text; any other has 0.
-_MAIN, _ARTICLE = 1, 2
+# The regions in which the main text may lie: anywhere, the main element, an article inside the
+# frame, or any other article.
+_PAGE, _MAIN, _FRAMED_ARTICLE, _ARTICLE = range(4)
 # A block with this share of its text in links is a menu.
 _MENU_SHARE = 0.7
 
@@ -63,41 +73,74 @@ class _Place(NamedTuple):
     """What the open elements say about the text in them."""
 
     tag: str = ""
-    focus: int = 0
+    region: int = _PAGE
     furniture: bool = False
+    frame: bool = False
     form: bool = False
     prose: bool = False
+    headline: bool = False
     link: bool = False
 
 
+class _Block(NamedTuple):
+    """A line, where it starts, and whether it is mostly links."""
+
+    line: Line
+    place: _Place = _Place()
+    is_links: bool = False
+
+
 def text_lines(html: str, use_markup: bool = True) -> list[Line]:
     """The non-blank blocks in page order, with references decoded and white space made single.
 
     Furniture is what tags, roles and class names call so, forms, blocks that are mostly links, and
-    everything outside the article or main element of a page that has one. Prose is a heading,
+    everything outside the article or main element that holds the page's text. Prose is a heading,
     paragraph or the like inside an `<article>`. Without `use_markup`, all lines are unmarked.
     """
     blocks = [(text, runs) for runs in _blocks(html) if (text := _squeezed(runs))]
     if not use_markup:
         return [Line(text, Role.UNMARKED) for text, _ in blocks]
     judged = [_judged(text, runs) for text, runs in blocks]
-    innermost = max((focus for line, focus in judged if line.role != Role.FURNITURE), default=0)
+    body, title = _main_regions([block for block in judged if block.line.role != Role.FURNITURE])
     return [
-        line if focus == innermost else Line(line.text, Role.FURNITURE) for line, focus in judged
+        line
+        if place.region == (title if place.headline else body)
+        else Line(line.text, Role.FURNITURE)
+        for line, place, _ in judged
     ]
 
 
-def _judged(text: str, runs: list[tuple[str, _Place]]) -> tuple[Line, int]:
-    """A block's line, without inline furniture such as a button, and its focus."""
-    own = [(part, place) for part, place in runs if not (place.furniture or place.form)]
+def _judged(text: str, runs: list[tuple[str, _Place]]) -> _Block:
+    """A block without its inline furniture, such as a button."""
+    own = [(part, at) for part, at in runs if not (at.furniture or at.frame or at.form)]
     own_text = text if len(own) == len(runs) else _squeezed(own)
     if not own_text:
-        return Line(text, Role.FURNITURE), 0
+        return _Block(Line(text, Role.FURNITURE))
     place = own[0][1]
-    if place.focus == _ARTICLE and place.prose:
-        return Line(own_text, Role.PROSE), place.focus
-    is_menu = len(_squeezed([run for run in own if run[1].link])) >= _MENU_SHARE * len(own_text)
-    return Line(own_text, Role.FURNITURE if is_menu else Role.UNMARKED), place.focus
+    is_links = len(_squeezed([run for run in own if run[1].link])) >= _MENU_SHARE * len(own_text)
+    if place.region >= _FRAMED_ARTICLE and place.prose:
+        return _Block(Line(own_text, Role.PROSE), place, is_links)
+    return _Block(Line(own_text, Role.FURNITURE if is_links else Role.UNMARKED), place, is_links)
+
+
+def _main_regions(blocks: list[_Block]) -> tuple[int, int]:
+    """The region of the page's text, and that of its headline.
+
+    An article comes first, unless it is a teaser: only links, or less text than a main element
+    that has the headline. One inside the frame needs the page's only headline, or its only text.
+    """
+    titled = {block.place.region for block in blocks if block.place.headline}
+    sizes = Counter()
+    for line, place, is_links in blocks:
+        if not (place.headline or is_links):
+            sizes[place.region] += len(line.text)
+    if _ARTICLE in titled or (titled == {_FRAMED_ARTICLE} and not sizes[_ARTICLE]):
+        return max(titled), max(titled)
+    if _MAIN in titled and sizes[_MAIN] > sizes[_ARTICLE]:
+        return _MAIN, _MAIN
+    order = (_ARTICLE, _MAIN, _PAGE, _FRAMED_ARTICLE)
+    body = next(filter(sizes.get, order), max(titled, default=_ARTICLE))
+    return body, _MAIN if _MAIN in titled else body
 
 
 def _squeezed(runs: list[tuple[str, _Place]]) -> str:
@@ -135,25 +178,32 @@ def _blocks(html: str) -> list[list[tuple[str, _Place]]]:
 
 
 def _inside(outer: _Place, tag: str, attributes: str) -> _Place:
-    named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    hidden = "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+    named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in named or "display:none" in named.get("style", "").lower().replace(" ", "")
     names = " ".join([named[name] for name in ("class", "id", "role") if name in named])
-    return _place(outer, tag, names, named.get("role", tag), hidden)
+    return _place(outer, tag, names, named.get("role", tag).lower(), hidden)
 
 
 @lru_cache(maxsize=4096)
 def _place(outer: _Place, tag: str, names: str, role: str, hidden: bool) -> _Place:
-    focus = {"main": _MAIN, "article": _ARTICLE}.get(role, 0)
-    # A name such as "has-sidebar" describes a wrapper of the whole page, not the sidebar.
-    own = re.sub(r"\b(has|with|no|tag|category)[-_]\S*", "", names)
-    words = set() if tag in ("html", "body", "main") else set(re.findall("[a-z]+", own))
-    page_header = not outer.focus and (tag == "header" or "header" in words)
-    marked = hidden or page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+    words = set() if tag in ("html", "body", "main") else _words(names)
+    page_header = outer.region == _PAGE and (tag == "header" or "header" in words)
+    frame = outer.frame or page_header or tag == "nav" or bool(words & _FRAME_WORDS)
+    marked = hidden or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+    region = {"main": _MAIN, "article": _FRAMED_ARTICLE if frame else _ARTICLE}.get(role, _PAGE)
     return _Place(
         tag,
-        focus=max(outer.focus, focus),
+        region=max(outer.region, region),
         furniture=outer.furniture or marked,
-        form=tag == "form" or (outer.form and not focus),
-        prose=tag in _PROSE or (outer.prose and not focus),
+        frame=frame and region <= outer.region,
+        form=tag == "form" or (outer.form and region == _PAGE),
+        prose=tag in _PROSE or (outer.prose and region == _PAGE),
+        headline=tag == "h1" or (outer.headline and tag not in _BLOCKS),
         link=outer.link or tag == "a",
     )
+
+
+def _words(names: str) -> set[str]:
+    """The words in those of an element's names that say what it is."""
+    parted = _CAMEL_GAP.sub("-", names).lower().split()
+    return set(re.findall("[a-z]+", " ".join(filterfalse(_STATE_NAME.search, parted))))

@@ -54,6 +54,9 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<p>out<article><header><h1>name</h1></header><p><a>link</a></article>", ["name", "link"]),
         ('<div class="has-sidebar"><p>text<div role="navigation">n</div></div>', ["text"]),
         ("<form>search<main><p>text</main></form>", ["text"]),
+        ("<main><h1>long name</h1><article><p>text</article></main>", ["long name", "text"]),
+        ('<div class="sidebar-left"><article><p>text</article>links</div>', ["text"]),
+        ("<nav>n</nav><div id=comments><article><p>c</article></div>", []),
         ("<div><a>Home</a> | <a>Contact</a></div><p>see <a>this</a> page", ["see this page"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5000 + ";" + "<a " * 50_000, ["deep \ufffd"]),
     ],
@@ -63,6 +66,27 @@ def test_lines_of_a_page(html, lines):
     assert [text for text, role in text_lines(html) if role != Role.FURNITURE] == lines
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="layout sidebar-left"><article>{}</article><p>Links</p></div><p>Imprint',
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">Links</div></div>',
+        '<article class="post comments-open">{}</article><p>Imprint',
+        "<nav><ul><li>Home<li>Contact</ul><article>{}</article>",
+        "<main>{}</main><article><h3><a>Next story</a></h3></article>",
+        "<main>{}<article><h3>Next</h3><p>Soon</p></article></main>",
+        '<div>{}</div><div class="sidebar"><article><h1>Next</h1><p>Soon</p></article></div>',
+        '<div>{}</div><div id="comments"><article><h1>First!</h1></article></div>',
+        '<article>{}<div class="sidebar"><article><p>Soon</p></article></div></article>',
+        '<p id="mainNav">Home<div class="hasSidebar bdAdXy">{}</div><p class="userComments">First!',
+        "<article>{}<video>Cannot play this</video><div id=disqus_thread>First!</div></article>",
+    ],
+)
+def test_the_article_is_told_from_wrappers_teasers_and_comments(layout):
+    lines = text_lines(layout.format("<h1>Title</h1><p>The whole story.</p>"))
+    assert [text for text, role in lines if role != Role.FURNITURE] == ["Title", "The whole story."]
+
+
 def test_each_page_loses_the_template_of_its_own_section_across_blocks():
     articles = [f"{prose(n, 8)}\n{prose(-n - 1, 12)}".replace(".\n", ". ") for n in range(60)]
     sections = [("news", "shop", "wiki")[n % 3] for n in range(60)]
