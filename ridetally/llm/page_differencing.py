@@ -19,17 +19,18 @@ from ridetally.llm import urls
 from ridetally.llm.alignment import common_places
 from ridetally.llm.batches import Batches, Columns, map_batches, sorted_groups, spread, text_blocks
 from ridetally.llm.html_lines import Role, text_lines
+from ridetally.llm.page_partners import Neighbourhood, Stretch, nearest_others
 from ridetally.operators.joins import join_lookup
 from ridetally.operators.ordering import with_position
+from ridetally.runtime import materialize
 
 _OUTLINE = (
     "capture binary, host string, path string,"
     " hashes array<bigint>, lengths array<int>, roles array<tinyint>"
 )
-# How many pages on either side may stand in if nearer ones are copies of the page.
-_REACH = 4
-# A page that shares more of its characters than this is the same article, not just the template.
-_COPY_SHARE = 0.95
+_SHARED = "capture binary, shared array<int>"
+# Blocks overlap by so many pages, which spares most pages a search beyond their block.
+_OVERLAP = 4
 
 
 def extract_main_text(
@@ -42,9 +43,11 @@ def extract_main_text(
     prose of an `<article>` is never deleted, and furniture that the markup names goes afterwards.
 
     The nearest page has the longest common start of its path; of two, the earlier wins. Copies of
-    a page and other captures of its URL are passed over. A page that is alone on its host, or has
-    a null or hostless URL, has no partner and loses no shared lines. Null HTML gives empty text.
-    Repeated rows get the same text, no rows give no rows, and other columns are ignored.
+    a page and other captures of its URL are passed over, however many they are.
+
+    A page that is alone on its host, or has a null or hostless URL, has no partner and loses no
+    shared lines. Null HTML gives empty text. Repeated rows get the same text, no rows give no rows,
+    and other columns are ignored.
     """
     html = F.coalesce("html", F.lit(""))
     capture = F.unhex(F.md5(F.concat_ws(" ", urls.sort_key("url"), html))).alias("capture")
@@ -52,17 +55,23 @@ def extract_main_text(
     address = urls.host("url").alias("host"), urls.resource("url").alias("path")
     located = rows.select("capture", *address, "html")
     outlines = map_batches(located.where("host != ''"), partial(_outline, use_markup), _OUTLINE)
-    ordered = with_position(outlines.dropDuplicates(["capture"]), ["host", "path", "capture"])
+    distinct = outlines.where(F.size("hashes") > 0).dropDuplicates(["capture"])
+    ordered = with_position(distinct, ["host", "path", "capture"])
     # Pages near the edge of a block also go to the next one, as partners only.
     position = F.col("position")
-    first, home, last = (F.floor((position + n) / block_pages) for n in (-_REACH, 0, _REACH))
+    first, home, last = (F.floor((position + n) / block_pages) for n in (-_OVERLAP, 0, _OVERLAP))
     blocks = (
         ordered.withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("at_home", F.col("block") == home)
         .repartition("block")
         .sortWithinPartitions("block", "position")
     )
-    shared = map_batches(blocks, _compare, "capture binary, shared array<int>")
+    compared = materialize(map_batches(blocks, _compare, f"position bigint, {_SHARED}"), "shared")
+    shared = compared.where("shared IS NOT NULL").drop("position")
+    seekers = compared.where("shared IS NULL").select("position")
+    if not seekers.isEmpty():
+        pairs = nearest_others(ordered, seekers, fan_out=max(block_pages, 2))
+        shared = shared.union(map_batches(_with_others(ordered, pairs), _compare_distant, _SHARED))
     marked = join_lookup(rows, shared, ["capture"], "left").drop("capture")
     schema = "page_id bigint, url string, text string, shared_lines int"
     return map_batches(marked, partial(_remainder, use_markup), schema)
@@ -81,26 +90,46 @@ def _outline(use_markup: bool, batches: Batches) -> Iterator[Columns]:
 
 
 def _compare(batches: Batches) -> Iterator[Columns]:
+    """Each page's shared lines, or null if its nearest partner may lie beyond its block."""
     for _, rows in sorted_groups(batches, "block"):
-        pages, found = pa.Table.from_batches(rows).to_pylist(), []
-        for place, page in enumerate(pages):
-            if page["at_home"] and page["hashes"]:
-                before, after = pages[max(place - _REACH, 0) : place], pages[place + 1 :][:_REACH]
-                if shared := _template_lines(page, before[::-1] + after):
-                    found.append((page["capture"], shared))
+        pages = {page["position"]: page for page in pa.Table.from_batches(rows).to_pylist()}
+        around, found = Neighbourhood({at: Stretch.of_page(page) for at, page in pages.items()}), []
+        for at, page in pages.items():
+            if not page["at_home"]:
+                continue
+            ends = [around.skip_repeats(around.stretches[at], at + step, step) for step in (-1, 1)]
+            if any(end not in pages and 1 <= end <= page["group_rows"] for end in ends):
+                found.append((at, page["capture"], None))
+            elif shared := _template_lines(page, [pages[end] for end in ends if end in pages]):
+                found.append((at, page["capture"], shared))
         yield list(zip(*found))
 
 
-def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
+def _with_others(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The page at each `position` of `pairs`, with its `others` in order."""
+    outline = F.struct("position", "host", "path", "hashes").alias("outline")
+    others = pages.select(F.col("position").alias("other"), outline)
+    wanted = others.join(pairs.select("other").distinct(), "other", "semi")
+    listed = F.sort_array(F.collect_list("outline")).alias("others")
+    paired = join_lookup(pairs, wanted, ["other"]).groupBy("position").agg(listed)
+    return pages.join(paired, "position")
+
+
+def _compare_distant(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        pages = (row.as_py() for row in batch.to_struct_array())
+        yield batch["capture"], [_template_lines(page, page["others"]) for page in pages]
+
+
+def _template_lines(page: dict, others: list[dict]) -> list[int]:
     """The places of the lines, other than prose, that a page shares with its nearest partner."""
-    host, path, roles = page["host"], page["path"], np.array(page["roles"])
-    lengths = np.where(roles == Role.FURNITURE, 0, page["lengths"])
-    partners = [other for other in neighbours if other["host"] == host and other["path"] != path]
-    for other in sorted(partners, key=lambda other: -len(commonprefix([path, other["path"]]))):
-        shared = common_places(np.array(page["hashes"]), np.array(other["hashes"], np.int64))
-        if other["hashes"] and lengths[shared].sum() <= _COPY_SHARE * lengths.sum():
-            return shared[roles[shared] != Role.PROSE].tolist()
-    return []
+    path, roles = page["path"], np.array(page["roles"])
+    partners = [other for other in others if other["host"] == page["host"]]
+    if not partners:
+        return []
+    nearest = max(partners, key=lambda other: len(commonprefix([path, other["path"]])))
+    shared = common_places(np.array(page["hashes"]), np.array(nearest["hashes"]))
+    return shared[roles[shared] != Role.PROSE].tolist()
 
 
 def _remainder(use_markup: bool, batches: Batches) -> Iterator[Columns]:

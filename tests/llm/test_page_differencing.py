@@ -110,6 +110,31 @@ def test_partners_are_on_the_same_host_and_are_not_copies():
     assert texts_of(pages) == ["Story\nMenu", "Story\nUpdate", "Other", alone, alone]
 
 
+@pytest.mark.parametrize("url", ["http://a.example/story", "http://a.example/story?utm={}"])
+def test_hundreds_of_captures_or_copies_all_lose_the_template(url):
+    story = " ".join(prose(1, 100).split())
+    pages = [(url.format(n), page("Menu", story, f"Seen {n}", "Imprint")) for n in range(600)]
+    pages.append(("http://a.example/weather", page("Menu", "Rain", "Imprint")))
+    expected = [*(f"{story}\nSeen {n}" for n in range(600)), "Rain"]
+    wrong = sum(text != own for text, own in zip(texts_of(pages), expected, strict=True))
+    assert wrong == 0
+
+
+def test_partners_do_not_depend_on_the_size_of_blocks(many_tasks):
+    # Versions drift, so the copy of a copy need not be one, and one URL has unrelated captures.
+    lines = [f"line {n:03}" for n in range(300)]
+    versions = [page("Menu", *lines[n // 8 :][:60], "Imprint") for n in range(40)]
+    pages = [(f"http://b.example/story?v={n:02}", html) for n, html in enumerate(versions)]
+    pages += [("http://b.example/story", versions[0] + page(n)) for n in range(10)]
+    pages += [("http://b.example/story", page("Menu", f"Error {n}")) for n in range(10)]
+    pages += [(f"http://{host}.example/{n}", versions[0]) for host in "ac" for n in range(15)]
+    pages.append(("http://c.example/", page("Menu", "Home", "Imprint")))
+    texts = texts_of(pages, block_pages=5)
+    assert texts == texts_of(pages, block_pages=1000)
+    assert texts[0] == "\n".join(lines[:4])
+    assert [n for n, text in enumerate(texts) if "Menu" in text] == list(range(60, 75))
+
+
 def test_markup_protects_an_article_s_prose_and_removes_changing_adverts():
     template = "<p class=ad>Ad {0}</p><article><p>Text {0}<p>Quote</p><div>Print</div></article>"
     pages = [(f"http://a.example/{n}", template.format(n)) for n in range(2)]
