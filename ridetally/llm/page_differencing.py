@@ -43,7 +43,10 @@ def extract_main_text(
     prose of an `<article>` is never deleted, and furniture that the markup names goes afterwards.
 
     The nearest page has the longest common start of its path; of two, the earlier wins. Copies of
-    a page and other captures of its URL are passed over, however many they are.
+    a page and other captures of its URL are passed over, however many they are. Two pages are
+    copies if each has nearly all the text of the other. A longer page that has nearly all of this
+    one's may be the same article with additions, so the partner on the other side is preferred
+    unless it has that text too.
 
     A page that is alone on its host, or has a null or hostless URL, has no partner and loses no
     shared lines. Null HTML gives empty text. Repeated rows get the same text, no rows give no rows,
@@ -107,7 +110,7 @@ def _compare(batches: Batches) -> Iterator[Columns]:
 
 def _with_others(pages: DataFrame, pairs: DataFrame) -> DataFrame:
     """The page at each `position` of `pairs`, with its `others` in order."""
-    outline = F.struct("position", "host", "path", "hashes").alias("outline")
+    outline = F.struct("position", "host", "path", "hashes", "lengths", "roles").alias("outline")
     others = pages.select(F.col("position").alias("other"), outline)
     wanted = others.join(pairs.select("other").distinct(), "other", "semi")
     listed = F.sort_array(F.collect_list("outline")).alias("others")
@@ -127,7 +130,9 @@ def _template_lines(page: dict, others: list[dict]) -> list[int]:
     partners = [other for other in others if other["host"] == page["host"]]
     if not partners:
         return []
-    nearest = max(partners, key=lambda other: len(commonprefix([path, other["path"]])))
+    own = Stretch.of_page(page)
+    unlike = [other for other in partners if not Stretch.of_page(other).covers(own)]
+    nearest = max(unlike or partners, key=lambda other: len(commonprefix([path, other["path"]])))
     shared = common_places(np.array(page["hashes"]), np.array(nearest["hashes"]))
     return shared[roles[shared] != Role.PROSE].tolist()
 

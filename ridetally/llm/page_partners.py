@@ -18,8 +18,8 @@ from ridetally.llm.html_lines import Role
 from ridetally.operators.joins import join_lookup
 from ridetally.runtime import materialize
 
-# A page that shares more of its characters than this is the same article, not just the template.
-COPY_SHARE = 0.95
+# Two pages that each share more of their characters than this have the same article.
+_COPY_SHARE = 0.95
 
 _NODE = (
     "level int, index bigint, host string, path string,"
@@ -66,10 +66,13 @@ class Stretch(NamedTuple):
 
     def repeats(self, page: Self) -> bool:
         """Whether every page here is sure to be a copy of `page` or a capture of its URL."""
-        return self.host == page.host and (self.path == page.path or self._covers(page))
+        if self.host != page.host:
+            return False
+        return self.path == page.path or (self.covers(page) and page.covers(self))
 
-    def _covers(self, other: Self) -> bool:
-        return (other.text & self.lines).total() > COPY_SHARE * other.size
+    def covers(self, other: Self) -> bool:
+        """Whether every page here is sure to have nearly all the text of every page there."""
+        return (other.text & self.lines).total() > _COPY_SHARE * other.size
 
 
 class Neighbourhood:

@@ -135,6 +135,19 @@ def test_partners_do_not_depend_on_the_size_of_blocks(many_tasks):
     assert [n for n, text in enumerate(texts) if "Menu" in text] == list(range(60, 75))
 
 
+def test_stubs_and_pages_without_an_article_lose_the_template():
+    menu, imprint, story = (" ".join(prose(n, 100).split()) for n in range(3))
+    articles = [[], *[[f"Soon {n}"] for n in range(12)], [story]]
+    pages = [(f"http://a.example/{n:02}", page(menu, *a, imprint)) for n, a in enumerate(articles)]
+    assert texts_of(pages, block_pages=5) == ["".join(article) for article in articles]
+
+
+def test_an_article_is_kept_beside_a_longer_version_of_itself():
+    articles = {"other": ["Other"], "story": ["Story"], "story/replies": ["Story", "First!"]}
+    pages = [(f"http://a.example/{path}", page("Menu", *own)) for path, own in articles.items()]
+    assert texts_of(pages)[1] == "Story"
+
+
 def test_markup_protects_an_article_s_prose_and_removes_changing_adverts():
     template = "<p class=ad>Ad {0}</p><article><p>Text {0}<p>Quote</p><div>Print</div></article>"
     pages = [(f"http://a.example/{n}", template.format(n)) for n in range(2)]
