@@ -64,7 +64,7 @@ def _samples(batches: Batches) -> Iterator[Columns]:
             chooser, words = random.Random(seed), _WORD.findall(text) or _CODE_WORDS
             samples.append((max(words, key=len), False))
             for _ in range(_SAMPLES_PER_TEXT):
-                key = chooser.choices(chooser.choice(_KEY_ALPHABETS), k=chooser.randint(20, 64))
+                key = chooser.choices(chooser.choice(_KEY_ALPHABETS), k=chooser.randint(16, 64))
                 samples += [("".join(key), True), (_identifier(chooser, words), False)]
         yield list(zip(*samples))
 
@@ -77,4 +77,5 @@ def _identifier(chooser: random.Random, words: list[str]) -> str:
     if chooser.random() < 0.03:
         parts.append(chooser.choice(string.ascii_lowercase + string.digits) * 16)
     case = chooser.choice([str.lower, str.lower, str.capitalize, str.capitalize, str.upper])
-    return chooser.choice(["", "", "_", "_", "-", "/"]).join(map(case, parts))
+    name = chooser.choice(["", "", "_", "_", "-", "/"]).join(map(case, parts))
+    return chooser.choice([f"_{name}", f"__{name}__"]) if chooser.random() < 0.1 else name

@@ -40,13 +40,13 @@ class SecretScanner:
 
     A token is a run of at least `min_length` key characters with a letter among them. It is random
     if its log-likelihood ratio reaches `min_evidence` plus `min_evidence_per_character` times its
-    length.
+    length. Shorter strings are found only in the known forms.
 
     Texts are scanned whole, each on its own, so repeated rows agree. A null text has no spans.
     """
 
     model: RandomnessModel
-    min_length: int = 20
+    min_length: int = 16
     min_evidence: float = 4.0
     min_evidence_per_character: float = 0.2
 

@@ -71,6 +71,19 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(scanner):
     assert np.mean([bool(spans) for spans in spans_of(scanner, names)]) <= 0.01
 
 
+def test_short_keys_are_found_and_masked(scanner):
+    chooser, alphabet = random.Random(7), string.ascii_letters + string.digits
+    keys = ["".join(chooser.choices(alphabet, k=k)) for k in range(16, 20) for _ in range(100)]
+    libraries = "asyncio builtins inspect pyspark.errors pyspark.ml.feature ssl sys".split()
+    modules = map(import_module, libraries)
+    names = sorted({name for module in modules for name in dir(module) if 16 <= len(name) < 20})
+    assert len(names) > 100
+    assert np.mean([bool(spans) for spans in spans_of(scanner, keys)]) >= 0.97
+    assert np.mean([bool(spans) for spans in spans_of(scanner, names)]) <= 0.01
+    header = documents([f"Bearer {KEY[:16]}"])
+    assert header.select(scanner.masked(mask="#")).first()[0] == "Bearer #"
+
+
 def test_the_model_learns_from_the_labels_that_it_is_given():
     unusable = [(None, True), ("é", None), ("", True)]
     rows = [(string.ascii_lowercase, True), ("zzzz" * 6, False), *unusable]
