@@ -2,7 +2,8 @@
 
 Both are weighted medians of the whole history, in which recent values count most, so spikes and
 outages do not move them. All steps are windows over one series, which has at most one fact per
-calendar day, so they share a single shuffle.
+calendar day, so they share a single shuffle. Each of their sorts holds all rows of its task, so
+the number of tasks follows the number of facts.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from ridetally.functions.numbers import ratio
+from ridetally.operators.partitioning import spread_by
 from ridetally.schemas import SERIES_KEY
 
 HORIZON_DAYS = 28
@@ -37,7 +39,7 @@ def backtest(
     mean of the earlier values. Series with fewer than `min_training_facts` of those give no rows.
     """
     days_to_end = F.datediff(F.max("date").over(Window.partitionBy(*SERIES_KEY)), "date")
-    days = facts.dropna(subset="ridership").select(
+    days = _values_by_series(facts).select(
         *SERIES_KEY,
         "date",
         F.col("ridership").alias("actual"),
@@ -69,6 +71,11 @@ def forecast_ahead(
     return running.select(*SERIES_KEY, "date", "forecast")
 
 
+def _values_by_series(facts: DataFrame) -> DataFrame:
+    values = facts.dropna(subset="ridership").select(*SERIES_KEY, "date", "ridership")
+    return spread_by(values, SERIES_KEY)
+
+
 def _predict(days: DataFrame, half_lives: HalfLives) -> DataFrame:
     """The days whose `known` value is null, with a forecast learnt from all the other days."""
     series = Window.partitionBy(*SERIES_KEY)
