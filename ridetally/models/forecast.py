@@ -56,7 +56,7 @@ def forecast_ahead(
 
     Every series with a value gets a forecast, however short it is.
     """
-    known = facts.dropna(subset="ridership").select(*SERIES_KEY, "date", "ridership")
+    known = _values_by_series(facts)
     is_last = F.col("date") == F.max("date").over(Window.partitionBy(*SERIES_KEY))
     days = (
         known.withColumn("extra_days", F.when(is_last, horizon_days).otherwise(0))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.models.forecast import backtest
+from ridetally.models.forecast import backtest, forecast_ahead
 from tests.support import rows_of
 
 SITES, DAYS, SITES_PER_TASK = 400, 90, 10
@@ -39,3 +39,9 @@ def test_a_backtest_sorts_few_series_in_each_task(facts):
     result = backtest(facts)
     assert_few_sites_per_task(result)
     assert rows_of(result, "site_id", "forecast") == sorted([(n, n) for n in range(SITES)] * 28)
+
+
+def test_a_forecast_sorts_few_series_in_each_task(facts):
+    result = forecast_ahead(facts)
+    assert_few_sites_per_task(result)
+    assert rows_of(result, "site_id", "forecast") == sorted([(n, n) for n in range(SITES)] * 28)
