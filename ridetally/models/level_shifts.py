@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.functions.numbers import from_cents, to_cents
+from ridetally.operators.partitioning import spread_by
 from ridetally.runtime import ship_library
 from ridetally.schemas import SERIES_KEY
 
@@ -28,7 +29,9 @@ def steady_stretches(facts: DataFrame, min_facts: int = MIN_SEGMENT_FACTS) -> Da
     ship_library(facts.sparkSession)
     # A series has at most one value per calendar day, so its array stays small.
     days = F.sort_array(F.collect_list(F.struct("date", to_cents("ridership").alias("cents"))))
-    series = facts.dropna(subset="ridership").groupBy(*SERIES_KEY).agg(days.alias("days"))
+    # An Arrow batch takes thousands of arrays, so only small tasks keep the Python workers small.
+    values = facts.dropna(subset="ridership").select(*SERIES_KEY, "date", "ridership")
+    series = spread_by(values, SERIES_KEY).groupBy(*SERIES_KEY).agg(days.alias("days"))
     found = series.select(*SERIES_KEY, "days", segments("days.cents").alias("found"))
     zipped = F.arrays_zip("days", "segment_no", "level")
     rows = found.select(*SERIES_KEY, "days", "found.*").select(*SERIES_KEY, F.inline(zipped))

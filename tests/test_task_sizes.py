@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.models.forecast import backtest, forecast_ahead
+from ridetally.models.level_shifts import steady_stretches
 from tests.support import rows_of
 
 SITES, DAYS, SITES_PER_TASK = 400, 90, 10
@@ -45,3 +46,10 @@ def test_a_forecast_sorts_few_series_in_each_task(facts):
     result = forecast_ahead(facts)
     assert_few_sites_per_task(result)
     assert rows_of(result, "site_id", "forecast") == sorted([(n, n) for n in range(SITES)] * 28)
+
+
+def test_level_shifts_hand_few_series_to_each_python_worker(facts):
+    result = steady_stretches(facts)
+    assert_few_sites_per_task(result)
+    segments = result.groupBy("site_id", "segment_no", "level").count()
+    assert rows_of(segments) == [(n, 1, n, DAYS) for n in range(SITES)]
