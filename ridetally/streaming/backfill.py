@@ -12,6 +12,9 @@ from ridetally.operators.columns import union_all
 from ridetally.runtime import new_folder, run_together
 from ridetally.streaming.runs import arriving_files
 
+# A row group cannot be split among tasks, so large ones would leave most cores without work.
+_LANDING_OPTIONS = {"parquet.block.size": 8 << 20}
+
 
 def backfill(
     start_job: Callable[..., StreamingQuery],
@@ -30,7 +33,7 @@ def backfill(
     landing = {new_folder(spark, "landing"): table for table in tables}
     for is_due in _ranges(union_all(table.select(order) for table in tables), order, deliveries):
         writes = [
-            partial(table.where(is_due).write.parquet, folder, "append")
+            partial(table.where(is_due).write.options(**_LANDING_OPTIONS).parquet, folder, "append")
             for folder, table in landing.items()
         ]
         run_together(spark, *writes)

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ridetally.feeds.cleaning import accepted_rows, lenient, rejected_rows, strict
 from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
 from ridetally.operators.columns import modes_to_rows, union_all
-from ridetally.runtime import cached, run_together
+from ridetally.runtime import run_together
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.sources.releases import Draft, Table
-from ridetally.streaming.runs import start
+from ridetally.streaming.runs import small_tasks, start
 from ridetally.streaming.sinks import KeyedTable, exactly_once
-from ridetally.streaming.state import first_sightings
+from ridetally.streaming.state import unseen_rows
 
 CLEAN_VALUES = Table(
     "clean_ridership",
@@ -22,14 +22,19 @@ REJECTED_ROWS = Table("quarantine", "feed string, seq bigint, reason string, raw
 
 _SITE_DAY = ["site_id", "date"]
 
+# A batch's site-days are broadcast if it has at most this many rows, and this share of the table's.
+_SMALL_BATCH_ROWS = 2_000_000
+_SMALL_BATCH_SHARE = 0.1
+
 
 def start_cleaning(
     raw: PerFeed, output_dir: str, years: YearSpan = REPORTING_YEARS, every: str | None = None
 ) -> StreamingQuery:
     """Clean the feeds leniently into one table, and quarantine the rows that are unusable.
 
-    Spark's state remembers the values seen, so a resend is dropped however late it comes, while
-    a revised value is appended beside the earlier one.
+    The table itself remembers the values seen, so a resend is dropped however late it comes, while
+    a revised value is appended beside the earlier one. State in Spark would be a second copy of
+    the table, read and written one value at a time.
     """
 
     def values(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -40,18 +45,32 @@ def start_cleaning(
         return rejected_rows(rows, feed, lenient).select("seq", "reason", raw_row)
 
     def write(rows: DataFrame, draft: Draft) -> None:
-        with cached(rows):
-            run_together(
-                draft.spark,
-                lambda: draft.append(CLEAN_VALUES, rows.where(F.isnull("reason"))),
-                lambda: draft.append(REJECTED_ROWS, rows.where(F.isnotnull("reason"))),
-            )
-
-    sent = union_all(values(rows, feed) for feed, rows in raw.items())
-    unseen = first_sightings(sent).withColumn("year", F.year("date"))
-    writer = union_all([unseen, stack_feeds(raw, rejects)]).writeStream.outputMode("update")
-    writer = writer.foreachBatch(exactly_once(output_dir, write))
-    return start(unseen.sparkSession, writer, f"{output_dir}/checkpoint", every)
+        arrived = {feed: rows.where(F.col("feed") == feed.name) for feed in raw}
+        sent = union_all(values(own, feed) for feed, own in arrived.items())
+        stored = draft.read(CLEAN_VALUES)
+        small = min(_SMALL_BATCH_ROWS, _SMALL_BATCH_SHARE * stored.count())
+        if small and rows.count() <= small:
+            stored = _on_site_days_of(sent, stored)
+        unseen = unseen_rows(sent, stored).withColumn("year", F.year("date"))
+        run_together(
+            draft.spark,
+            lambda: draft.append(CLEAN_VALUES, unseen),
+            lambda: draft.append(REJECTED_ROWS, stack_feeds(arrived, rejects)),
+        )
+
+    both = stack_feeds(raw, lambda rows, feed: rows.select("seq", "site_id", *feed.required_fields))
+    writer = both.writeStream.foreachBatch(exactly_once(output_dir, write))
+    spark = both.sparkSession
+    return start(spark, writer, f"{output_dir}/checkpoint", every, small_tasks(spark))
+
+
+def _on_site_days_of(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored values that a small batch could repeat, found without shuffling the table."""
+    first, last = sent.select(F.min("date"), F.max("date")).first()
+    site_day = F.xxhash64(*_SITE_DAY)
+    wanted = F.broadcast(sent.select(site_day.alias("site_day")).distinct())
+    in_span = stored.where(F.col("date").between(first, last))
+    return in_span.join(wanted, site_day == F.col("site_day"), "left_semi")
 
 
 def latest_figures(feed: Feed) -> KeyedTable:

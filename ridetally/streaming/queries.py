@@ -16,9 +16,6 @@ from ridetally.streaming import facts, feeds, pages
 from ridetally.streaming.backfill import backfill
 from ridetally.warehouse.tables import FACTS, SUMMARY, Warehouse, last_id
 
-# The input of a micro-batch that is cached while it is written.
-_CACHED_BYTES_PER_CORE = 128 << 20
-
 
 def stream_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the batch file by file on top of the stored tables; return the summary of the facts."""
@@ -73,7 +70,6 @@ def stream_clean_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda *arriving: feeds.start_cleaning(dict(zip(raw, arriving)), output_dir),
         [rows.select("seq", "site_id", *feed.required_fields) for feed, rows in raw.items()],
         order="seq",
-        bytes_per_batch=_CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
     )
     return latest_release(spark, output_dir).read(feeds.CLEAN_VALUES)
 

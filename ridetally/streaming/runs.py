@@ -1,10 +1,12 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridetally.runtime import default_settings, is_local
+from ridetally.runtime import default_settings, is_local, shuffle_partitions
 from ridetally.sources.csv_files import DIALECT
 
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
@@ -15,6 +17,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_TASK_BYTES = "16m"
+_MIN_SHUFFLE_PIECES = 1000
 
 
 def arriving_files(
@@ -41,8 +45,25 @@ def arriving_files(
     return reader.load(landing_dir)
 
 
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings for a job without state whose rows take far more room in memory than in files.
+
+    Its shuffles are cut into many pieces, which Spark merges into as few tasks as a batch needs.
+    """
+    pieces = max(_MIN_SHUFFLE_PIECES, shuffle_partitions(spark))
+    return {
+        "spark.sql.files.maxPartitionBytes": _SMALL_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SMALL_TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
+    }
+
+
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint_dir: str,
+    every: str | None,
+    job_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint.
 
@@ -50,7 +71,7 @@ def start(
     up. Settings that the session leaves open are chosen here, for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = dict(_STATE_SETTINGS)
+    settings = {**_STATE_SETTINGS, **(job_settings or {})}
     if is_local(spark):
         # Each shuffle partition is a state store, and Spark's 200 are far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

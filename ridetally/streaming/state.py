@@ -18,3 +18,19 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_first")
         .drop("_is_first")
     )
+
+
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first sightings in a micro-batch, for a job that has `stored` all earlier ones.
+
+    Copies are combined before the shuffle, as in `first_sightings`, and nulls are equal.
+    """
+    earlier = stored.select(*batch.columns, F.lit(False).alias("_is_first"))
+    return (
+        batch.withColumn("_is_first", F.lit(True))
+        .unionByName(earlier)
+        .groupBy(*batch.columns)
+        .agg(F.bool_and("_is_first").alias("_is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )

@@ -94,6 +94,27 @@ def test_resent_values_are_dropped(spark, awkward_dir, output_dir, crashing_run,
     assert rows_of(stored.read(feeds.REJECTED_ROWS), *columns) == rows_of(rejected, *columns)
 
 
+def test_small_late_batches_are_checked_against_the_table_without_a_copy_in_state(
+    spark, tmp_path, output_dir
+):
+    fields = ", ".join(f"{name} string" for name in SUBWAY_BUS.required_fields)
+    schema = f"seq bigint, site_id bigint, {fields}"
+    # The rows, and the junk in them, are made up for the test.
+    history = [(site, site, "2021-03-01", "10", "junk") for site in range(50)]
+    resent = [(50, 1, "03/01/2021", "10.0", "NA"), (51, 2, "2021-03-01", "11", "junk")]
+    for delivery in (history, resent, [(52, 1, "someday", "1", "2")]):
+        frame(schema, delivery).write.parquet(f"{tmp_path}/landing", "append")
+        landed = arriving_files(spark, f"{tmp_path}/landing", schema)
+        query = feeds.start_cleaning({SUBWAY_BUS: landed}, output_dir)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+
+    stored = latest_release(spark, output_dir)
+    values = stored.read(feeds.CLEAN_VALUES).groupBy("transport_type", "ridership").count()
+    assert rows_of(values) == [("bus", None, 50), ("subway", 10, 50), ("subway", 11, 1)]
+    assert rows_of(stored.read(feeds.REJECTED_ROWS), "seq", "reason") == [(52, "bad_date")]
+
+
 def test_old_figures_never_win(spark, awkward_dir, output_dir, crashing_run, assert_sql):
     stored = crashing_run(
         lambda arriving: feeds.start_keeping_latest(arriving, SUBWAY_BUS, output_dir),
