@@ -9,7 +9,8 @@ from ridetally.functions.parsing import parse_date
 from ridetally.functions.quantiles import quantile_weight
 from ridetally.operators.columns import compute_once, modes_to_rows
 from ridetally.operators.joins import with_salt
-from ridetally.runtime import materialize
+from ridetally.operators.partitioning import task_count
+from ridetally.runtime import materialize, shuffle_partitions
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 
 # Figures are due the morning after their service day.
@@ -102,9 +103,10 @@ def lateness(raw: PerFeed, years: YearSpan = REPORTING_YEARS) -> DataFrame:
     dated = _dated(raw, "seq", "received_at").where(in_years(years))
     delay = F.datediff("received_at", "day").alias("delay")
     arrivals = materialize(dated.select(*_SENDER, "seq", "day", delay), "arrivals")
+    tasks = task_count(arrivals)
     return (
-        _delays(arrivals)
-        .join(_overtaken_rows(arrivals), _SENDER, "left")
+        _delays(arrivals, tasks)
+        .join(_overtaken_rows(arrivals, tasks), _SENDER, "left")
         .fillna(0, "out_of_order_rows")
     )
 
@@ -136,10 +138,10 @@ def _dated(raw: PerFeed, *columns: str) -> DataFrame:
     return compute_once(stacked, day=parse_date("date")).dropna(subset="day")
 
 
-def _delays(arrivals: DataFrame) -> DataFrame:
+def _delays(arrivals: DataFrame, tasks: int) -> DataFrame:
     """Statistics from a histogram with one row per sender and whole number of days."""
     delay, rows = F.col("delay"), F.col("count")
-    histogram = arrivals.groupBy(*_SENDER, "delay").count()
+    histogram = arrivals.groupBy(*_SENDER, "delay").count().repartition(tasks, *_SENDER)
     sender = Window.partitionBy(*_SENDER)
     ranked = histogram.withColumns(
         {"up_to": F.sum(rows).over(sender.orderBy(delay)), "all_rows": F.sum(rows).over(sender)}
@@ -153,7 +155,7 @@ def _delays(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _overtaken_rows(arrivals: DataFrame) -> DataFrame:
+def _overtaken_rows(arrivals: DataFrame, tasks: int) -> DataFrame:
     """Count the rows that arrived after the first row of any later day.
 
     That first arrival is found by a window over a sender's days, not its rows. Days are salted,
@@ -161,19 +163,20 @@ def _overtaken_rows(arrivals: DataFrame) -> DataFrame:
     """
     cell = [*_SENDER, "day_number", "salt"]
     # Aggregation and join share one shuffle only if their inputs are planned alike, so the null
-    # checks that Catalyst would add for the join alone are written out.
+    # checks and the least number of tasks that Catalyst would give the join alone are written out.
     salted = (
         with_salt(arrivals, "seq")
         .withColumn("day_number", F.unix_date("day"))
         .select(*cell, "seq")
         .where(" AND ".join(f"{name} IS NOT NULL" for name in cell))
-        .repartition(*cell)
+        .repartition(max(tasks, shuffle_partitions(arrivals.sparkSession)), *cell)
     )
     newest_first = Window.partitionBy(*_SENDER).orderBy(F.desc("day_number"))
     later_days = newest_first.rangeBetween(Window.unboundedPreceding, -1)
     overtaken = (
         salted.groupBy(*cell)
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .repartition(tasks, *_SENDER)
         .withColumn("overtaken_at", F.min("first_seq").over(later_days))
         .where(F.col("last_seq") > F.col("overtaken_at"))
     )

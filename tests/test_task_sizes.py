@@ -1,12 +1,16 @@
 """Larger tables get more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.audits.feeds import lateness
+from ridetally.feeds.definitions import FERRY
 from ridetally.models.forecast import backtest, forecast_ahead
 from ridetally.models.level_shifts import steady_stretches
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SITES, DAYS, SITES_PER_TASK = 400, 90, 10
 
@@ -53,3 +57,14 @@ def test_level_shifts_hand_few_series_to_each_python_worker(facts):
     assert_few_sites_per_task(result)
     segments = result.groupBy("site_id", "segment_no", "level").count()
     assert rows_of(segments) == [(n, 1, n, DAYS) for n in range(SITES)]
+
+
+def test_lateness_spreads_its_windows_and_joins_by_the_number_of_rows(facts):
+    newest_first = facts.selectExpr(
+        "-id AS seq", "site_id", "string(date)", "TIMESTAMP_NTZ '2024-03-31 08:00' AS received_at"
+    )
+    result = lateness({FERRY: newest_first})
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\).*\n(.*)", plan_of(result))
+    not_summed_first = {int(tasks) for tasks, source in shuffles if "partial_count" not in source}
+    assert not_summed_first == {SITES // SITES_PER_TASK}
+    assert rows_of(result) == [("ferry", n, 90, 89, 45.5, 90, 89) for n in range(SITES)]
