@@ -1,5 +1,6 @@
 """The transform stage: raw feeds become the clean file, and unusable rows are set aside."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from ridetally.feeds.cleaning import Policy, clean_feeds, rejected_rows, strict
 from ridetally.feeds.definitions import PerFeed, session_of
 from ridetally.feeds.extract import quarantine
 from ridetally.operators.columns import normalize_headers
-from ridetally.runtime import run_together
+from ridetally.runtime import cached, run_together
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.sources.csv_files import land_csv
 
@@ -26,22 +27,26 @@ def transform(
     policy: Policy = strict,
     years: YearSpan = REPORTING_YEARS,
     stop_at_junk: bool = False,
+    caches: ExitStack | None = None,
 ) -> DataFrame:
     """Replace the clean CSV file and the quarantined rows, and return the file's rows.
 
     A feed that lacks a column fails before anything is written. With `stop_at_junk`, so does
-    one with an unreadable value, which is otherwise only quarantined.
+    one with an unreadable value, which is otherwise only quarantined. Given `caches`, the rows
+    stay cached until that stack closes, so that the next stage need not parse the file.
     """
     raw = _with_tidy_headers(raw)
     clean = clean_feeds(raw, policy, years)
     if stop_at_junk:
         _require_readable(raw, policy)
+    if caches:
+        caches.enter_context(cached(clean))
     landed, _ = run_together(
         clean.sparkSession,
         lambda: land_csv(clean, f"{output_dir}/{CLEAN_FOLDER}"),
         lambda: quarantine_rejected(raw, output_dir, policy),
     )
-    return landed
+    return clean if caches else landed
 
 
 def transform_without_file(

@@ -1,6 +1,7 @@
 """The scheduled batch and the on-demand refresh."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,10 @@ def run_etl(
     may start a warehouse, but not empty one.
     """
     raw = extract_feeds(_pages(spark, input_dir, allow_feed_down), output_dir)
-    clean = transform(raw, output_dir, strict, years)
     warehouse = warehouse or Warehouse(spark, f"{output_dir}/warehouse")
-    is_first_run = warehouse.snapshot().number == 0
-    with cached(clean):
+    with ExitStack() as caches:
+        clean = transform(raw, output_dir, strict, years, caches=caches)
+        is_first_run = warehouse.snapshot().number == 0
         load = load_if_changed(warehouse, as_batch(clean, input_dir), allow_empty=is_first_run)
     row_counts = dict(warehouse.row_counts().collect())
     log.info("rows stored: %s", row_counts)

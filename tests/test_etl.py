@@ -12,7 +12,8 @@ from ridetally.dashboard.kpis import headline
 from ridetally.dashboard.publish import read_panels
 from ridetally.dashboard.queries import headline_kpis, yearly_by_mode
 from ridetally.feeds.extract import FeedDown
-from ridetally.plans.etl import refresh, run_etl
+from ridetally.feeds.transform import CLEAN_FOLDER
+from ridetally.plans.etl import as_batch, refresh, run_etl
 from ridetally.plans.serving import load_and_publish
 from ridetally.schemas import LINE_SCHEMA
 from ridetally.sources.csv_files import write_csv
@@ -43,6 +44,25 @@ def test_the_batch_job_fills_every_table_and_skips_unchanged_data(spark, tmp_pat
     assert (second.load.decision, second.row_counts) == ("skip", first.row_counts)
 
 
+def test_the_batch_job_loads_without_parsing_its_clean_file(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    offered = []
+
+    def note_rows(clean, source):
+        offered.append((clean, clean.storageLevel))
+        return as_batch(clean, source)
+
+    monkeypatch.setattr("ridetally.plans.etl.as_batch", note_rows)
+    result = run_etl(spark, write_pages(tmp_path), output_dir)
+
+    ((clean, during_load),) = offered
+    assert not any(CLEAN_FOLDER in file for file in clean.select("*").inputFiles())
+    assert during_load.useDisk and not clean.storageLevel.useDisk
+    landed = spark.read.csv(f"{output_dir}/{CLEAN_FOLDER}", header=True)
+    assert landed.count() == result.load.row_count == 13
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, output_dir):
     with pytest.raises(AnalysisException):
         run_etl(spark, str(tmp_path), output_dir)

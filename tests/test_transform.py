@@ -1,13 +1,16 @@
 """Where the two cleaning policies agree and differ, and what the stage leaves on disk."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ridetally.feeds.cleaning import clean_feeds, lenient, strict
 from ridetally.feeds.definitions import FERRY, SUBWAY_BUS
 from ridetally.feeds.transform import CLEAN_FOLDER, UnreadableFeed, transform
+from ridetally.plans.etl import as_batch
 from tests.golden_feeds import raw_feeds
 from tests.support import rows_of
 
@@ -49,6 +52,18 @@ def test_the_clean_file_is_replaced_and_unusable_rows_are_quarantined(spark, out
     assert rows_of(quarantined, "seq", "reason") == reasons
 
 
+@pytest.mark.parametrize("counts", [[], [None, "", "junk", "-0", "0.005", "7", "7", "9" * 400]])
+def test_cached_rows_equal_those_of_the_clean_file(output_dir, counts):
+    # The odd counts are made up for the test. Each is also sent without a site.
+    sent = raw_feeds([(DATE, n, "1") for n in counts], [(DATE, n, n, "9") for n in counts])
+    raw = {feed: rows.union(rows.withColumn("site_id", F.lit(None))) for feed, rows in sent.items()}
+    landed = transform(raw, f"{output_dir}/landed")
+    with ExitStack() as caches:
+        kept = transform(raw, f"{output_dir}/kept", caches=caches)
+        assert (kept.dtypes, rows_of(kept)) == (landed.dtypes, rows_of(landed))
+        assert as_batch(kept, "kept").fingerprint == as_batch(landed, "landed").fingerprint
+
+
 def test_a_missing_column_or_forbidden_junk_fails_before_any_write(output_dir):
     raw = raw_feeds()
     with pytest.raises(AnalysisException, match="sailings"):
