stream_clean_feeds: clean all feeds of a batch in the same pass

Symptom: Every micro-batch was read four or five times: once per feed for the values, once per feed for the quarantine, and once more to count it.
Evidence: A filter on the feed cannot reach the scan behind a micro-batch. On the large input the query read 46,315,146 rows in 20 stages, with 9 scans of its two batches.
Fix: Each row is judged by its own feed's rules within one pass per output table. The quarantine pass counts the batch, so the stored table is counted only if the batch may be small. Nothing is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1101 s, shuffle 1.73 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.31 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6086 -> 5836 s, shuffle 10.26 -> 10.25 GB, spill 10.01 -> 9.95 GB, read 23.21 -> 14.70 GB, longest task 112 -> 112 s, peak JVM execution memory of a task 1724 -> 1791 MB; with hot keys, at 1 GB of input CPU 1233 -> 1084 s, shuffle 1.73 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.34 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -5,7 +5,7 @@ There are two policies, and they give different answers on purpose. The schedule
 rather show a day with a gap than no day. Batch jobs, streams and audits all apply them from here.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import add, or_
 from typing import NamedTuple
@@ -69,11 +69,18 @@ def in_years(years: YearSpan | None) -> Column:
 
 
 def accepted_rows(
-    raw: DataFrame, feed: Feed, policy: Policy, years: YearSpan | None = REPORTING_YEARS
+    raw: DataFrame,
+    feed: Feed,
+    policy: Policy,
+    years: YearSpan | None = REPORTING_YEARS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that the policy accepts, repeats included: `seq`, `site_id`, `date`, each mode."""
-    accepted = _accepted(raw, feed, policy(feed), years)
-    return accepted.select("seq", "site_id", F.col("day").alias("date"), *feed.modes)
+    """The rows that the policy accepts, repeats included: `seq`, `site_id`, `date`, each mode.
+
+    `keep` names further columns to pass on.
+    """
+    accepted = _accepted(raw, feed, policy(feed)._replace(identity=list(keep)), years)
+    return accepted.select("seq", "site_id", F.col("day").alias("date"), *feed.modes, *keep)
 
 
 def rejected_rows(raw: DataFrame, feed: Feed, policy: Policy) -> DataFrame:

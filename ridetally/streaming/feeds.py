@@ -1,13 +1,15 @@
 """Streaming jobs on raw feed rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridetally.feeds.cleaning import accepted_rows, lenient, rejected_rows, strict
+from ridetally.feeds.cleaning import Policy, Rules, accepted_rows, lenient, rejected_rows, strict
 from ridetally.feeds.definitions import Feed, PerFeed, stack_feeds
-from ridetally.operators.columns import modes_to_rows, union_all
-from ridetally.runtime import run_together
+from ridetally.operators.columns import modes_to_rows
+from ridetally.runtime import measured
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.sources.releases import Draft, Table
 from ridetally.streaming.runs import small_tasks, start
@@ -36,27 +38,29 @@ def start_cleaning(
     a revised value is appended beside the earlier one. State in Spark would be a second copy of
     the table, read and written one value at a time.
     """
+    # No filter reaches the scan behind a batch, so picking out one feed would read them all.
+    stacked, policy = _as_one_feed(raw, lenient)
 
-    def values(rows: DataFrame, feed: Feed) -> DataFrame:
-        return modes_to_rows(accepted_rows(rows, feed, lenient, years), _SITE_DAY, feed.modes)
+    def values(rows: DataFrame) -> DataFrame:
+        accepted = accepted_rows(rows, stacked, policy, years, keep=["feed"])
+        every_mode = modes_to_rows(accepted, ["feed", *_SITE_DAY], stacked.modes)
+        is_own_mode = _by_feed(raw, lambda feed: F.col("transport_type").isin(*feed.modes))
+        return every_mode.where(is_own_mode).drop("feed")
 
-    def rejects(rows: DataFrame, feed: Feed) -> DataFrame:
-        raw_row = F.to_json(F.struct("site_id", *feed.required_fields)).alias("raw_row")
-        return rejected_rows(rows, feed, lenient).select("seq", "reason", raw_row)
+    def rejects(rows: DataFrame) -> DataFrame:
+        raw_row = _by_feed(raw, lambda feed: F.to_json(F.struct("site_id", *feed.required_fields)))
+        rejected = rejected_rows(rows, stacked, policy)
+        return rejected.select("feed", "seq", "reason", raw_row.alias("raw_row"))
 
     def write(rows: DataFrame, draft: Draft) -> None:
-        arrived = {feed: rows.where(F.col("feed") == feed.name) for feed in raw}
-        sent = union_all(values(own, feed) for feed, own in arrived.items())
-        stored = draft.read(CLEAN_VALUES)
-        small = min(_SMALL_BATCH_ROWS, _SMALL_BATCH_SHARE * stored.count())
-        if small and rows.count() <= small:
+        def quarantine(counted: DataFrame) -> None:
+            draft.append(REJECTED_ROWS, rejects(counted))
+
+        size = measured(rows, quarantine, size=F.count("*"))[1]["size"]
+        sent, stored = values(rows), draft.read(CLEAN_VALUES)
+        if size <= _SMALL_BATCH_ROWS and size <= _SMALL_BATCH_SHARE * stored.count():
             stored = _on_site_days_of(sent, stored)
-        unseen = unseen_rows(sent, stored).withColumn("year", F.year("date"))
-        run_together(
-            draft.spark,
-            lambda: draft.append(CLEAN_VALUES, unseen),
-            lambda: draft.append(REJECTED_ROWS, stack_feeds(arrived, rejects)),
-        )
+        draft.append(CLEAN_VALUES, unseen_rows(sent, stored).withColumn("year", F.year("date")))
 
     both = stack_feeds(raw, lambda rows, feed: rows.select("seq", "site_id", *feed.required_fields))
     writer = both.writeStream.foreachBatch(exactly_once(output_dir, write))
@@ -64,6 +68,28 @@ def start_cleaning(
     return start(spark, writer, f"{output_dir}/checkpoint", every, small_tasks(spark))
 
 
+def _as_one_feed(feeds: Collection[Feed], policy: Policy) -> tuple[Feed, Policy]:
+    """The layout of the stacked feeds, and the `policy` applied to each row by its own feed."""
+    counts = {name: field for feed in feeds for name, field in feed.counts.items()}
+    if not all(feed.counts.items() <= counts.items() for feed in feeds):
+        raise ValueError("the feeds give one short name to different count fields")
+    modes = {mode: parts for feed in feeds for mode, parts in feed.modes.items()}
+
+    def riders(mode: str) -> Column:
+        senders = [feed for feed in feeds if mode in feed.modes]
+        return _by_feed(senders, lambda feed: policy(feed).riders[mode])
+
+    fault = _by_feed(feeds, lambda feed: policy(feed).fault)
+    rules = Rules(fault, {mode: riders(mode) for mode in modes}, identity=[])
+    stacked = Feed("stacked", page_format="", counts=counts, modes=modes, extras=("feed",))
+    return stacked, lambda _: rules
+
+
+def _by_feed(feeds: Collection[Feed], value: Callable[[Feed], Column]) -> Column:
+    """For each row, the `value` of the feed that it came from."""
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds])
+
+
 def _on_site_days_of(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored values that a small batch could repeat, found without shuffling the table."""
     first, last = sent.select(F.min("date"), F.max("date")).first()

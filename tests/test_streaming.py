@@ -1,5 +1,6 @@
 """Streams end with the same tables however their rows arrive, and wherever they are stopped."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridetally.feeds.cleaning import lenient, rejected_rows
-from ridetally.feeds.definitions import SUBWAY_BUS, read_pages, read_raw, stack_feeds
+from ridetally.feeds.definitions import FERRY, SUBWAY_BUS, read_pages, read_raw, stack_feeds
 from ridetally.feeds.duckdb_sql import EXTRACT_SUBWAY_BUS_FEED
 from ridetally.schemas import FACT_COLUMNS, LINE_SCHEMA
 from ridetally.sources.releases import Draft, latest_release
@@ -115,6 +116,51 @@ def test_small_late_batches_are_checked_against_the_table_without_a_copy_in_stat
     assert rows_of(stored.read(feeds.REJECTED_ROWS), "seq", "reason") == [(52, "bad_date")]
 
 
+def delivered(spark, folder, rows):
+    """The same rows as a delivery of each feed."""
+    streams = {}
+    for feed in (SUBWAY_BUS, FERRY):
+        fields = ", ".join(f"{name} string" for name in feed.required_fields)
+        schema = f"seq bigint, site_id bigint, {fields}"
+        frame(schema, rows).write.parquet(f"{folder}/{feed.name}", "append")
+        streams[feed] = arriving_files(spark, f"{folder}/{feed.name}", schema)
+    return streams
+
+
+def test_a_batch_is_read_once_for_each_output_table(spark, tmp_path, output_dir):
+    for first in (0, 10):
+        rows = [(n, n, "2021-03-01", "1", "2") for n in range(first, first + 10)]
+        query = feeds.start_cleaning(delivered(spark, tmp_path, rows), output_dir)
+        query.awaitTermination()
+        assert [source.numInputRows for source in query.lastProgress.sources] == [20, 20]
+
+
+def test_odd_rows_of_one_batch_follow_the_rules_of_their_own_feed(spark, tmp_path, output_dir):
+    # The rows, and the junk in them, are made up for the test.
+    odd = [
+        (1, None, "2021-03-01", "x", "2"),
+        (2, 7, "2021-03-01", None, "3"),
+        (3, 7, None, "4", ""),
+    ]
+    for rows in ([], odd * 2, [], odd[:1]):
+        feeds.start_cleaning(delivered(spark, tmp_path, rows), output_dir).awaitTermination()
+
+    stored = latest_release(spark, output_dir)
+    values = rows_of(stored.read(feeds.CLEAN_VALUES), "site_id", "transport_type", "ridership")
+    assert values == [(None, "bus", 2), (None, "ferry", 2), (None, "subway", None), (7, "ferry", 3)]
+
+    def twice(feed, row, reason):
+        fields = zip(["site_id", *feed.required_fields], row[1:])
+        sent = {name: value for name, value in fields if value is not None}
+        return [(feed.name, row[0], reason, json.dumps(sent, separators=(",", ":")))] * 2
+
+    assert rows_of(stored.read(feeds.REJECTED_ROWS)) == [
+        *twice(FERRY, odd[2], "bad_date"),
+        *twice(SUBWAY_BUS, odd[1], "missing_value"),
+        *twice(SUBWAY_BUS, odd[2], "bad_date"),
+    ]
+
+
 def test_old_figures_never_win(spark, awkward_dir, output_dir, crashing_run, assert_sql):
     stored = crashing_run(
         lambda arriving: feeds.start_keeping_latest(arriving, SUBWAY_BUS, output_dir),
