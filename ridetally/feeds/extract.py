@@ -1,5 +1,6 @@
 """The extract stage: fetched pages become raw records, and bad pages are set aside."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from ridetally.sources.pages import (
 # More than any page can hold, so that one number can order records by page and then position.
 _RECORDS_PER_PAGE_ID = 10**10
 
+# Goes over records that are ready for cleaning, for instance to quarantine the unusable ones.
+Screen = Callable[[PerFeed], None]
+
 
 class FeedDown(RuntimeError):
     """A feed has not one good page. Loading the others alone would drop all its facts."""
@@ -49,12 +53,17 @@ def parse_pages(pages: DataFrame, feed: Feed, tidy_keys: bool = False) -> DataFr
 
 
 def extract_feed(
-    pages: DataFrame, feed: Feed, output_dir: str, tidy_keys: bool = False
+    pages: DataFrame,
+    feed: Feed,
+    output_dir: str,
+    tidy_keys: bool = False,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """Land the records of the good pages as CSV, quarantine the rest, and return the records.
 
     A page stored twice counts once. Values are left as they came. The records of a terminal
-    feed are tagged with its mode, which their fields do not name.
+    feed are tagged with its mode, which their fields do not name. `screen` gets the records while
+    the parsed pages are still cached, which spares it a scan of the files.
     """
     parsed = records_or_body(parse_pages(each_page_once(pages), feed, tidy_keys))
     with cached(parsed):
@@ -62,17 +71,21 @@ def extract_feed(
         if feed.has_terminals:
             (mode,) = feed.modes
             records = records.withColumn("transport_type", F.lit(mode))
-        run_together(
-            pages.sparkSession,
-            lambda: write_csv(records, f"{output_dir}/{feed.raw_table}"),
-            lambda: quarantine(bad_pages(parsed), output_dir, feed.pages_table),
-        )
+        # This write fills the cache. One running beside it would parse the pages a second time.
+        write_csv(records, f"{output_dir}/{feed.raw_table}")
+        quarantine(bad_pages(parsed), output_dir, feed.pages_table)
+        if screen:
+            screen({feed: _in_page_order(records)})
     return _read_records(pages.sparkSession, feed, output_dir)
 
 
-def extract_feeds(pages: PerFeed, output_dir: str, tidy_keys: bool = False) -> PerFeed:
+def extract_feeds(
+    pages: PerFeed, output_dir: str, tidy_keys: bool = False, screen: Screen | None = None
+) -> PerFeed:
     """Extract all feeds at once, and return their records ready for cleaning."""
-    jobs = [partial(extract_feed, pages[feed], feed, output_dir, tidy_keys) for feed in pages]
+    jobs = [
+        partial(extract_feed, pages[feed], feed, output_dir, tidy_keys, screen) for feed in pages
+    ]
     return dict(zip(pages, map(_in_page_order, run_together(session_of(pages), *jobs))))
 
 

@@ -28,12 +28,14 @@ def transform(
     years: YearSpan = REPORTING_YEARS,
     stop_at_junk: bool = False,
     caches: ExitStack | None = None,
+    screened: bool = False,
 ) -> DataFrame:
     """Replace the clean CSV file and the quarantined rows, and return the file's rows.
 
     A feed that lacks a column fails before anything is written. With `stop_at_junk`, so does
     one with an unreadable value, which is otherwise only quarantined. Given `caches`, the rows
     stay cached until that stack closes, so that the next stage need not parse the file.
+    `screened` says that `quarantine_rejected` has already seen the feeds.
     """
     raw = _with_tidy_headers(raw)
     clean = clean_feeds(raw, policy, years)
@@ -41,21 +43,25 @@ def transform(
         _require_readable(raw, policy)
     if caches:
         caches.enter_context(cached(clean))
-    landed, _ = run_together(
-        clean.sparkSession,
-        lambda: land_csv(clean, f"{output_dir}/{CLEAN_FOLDER}"),
-        lambda: quarantine_rejected(raw, output_dir, policy),
-    )
+    writes = [lambda: land_csv(clean, f"{output_dir}/{CLEAN_FOLDER}")]
+    if not screened:
+        writes.append(lambda: quarantine_rejected(raw, output_dir, policy))
+    landed, *_ = run_together(clean.sparkSession, *writes)
     return clean if caches else landed
 
 
 def transform_without_file(
-    raw: PerFeed, output_dir: str, policy: Policy, years: YearSpan = REPORTING_YEARS
+    raw: PerFeed,
+    output_dir: str,
+    policy: Policy,
+    years: YearSpan = REPORTING_YEARS,
+    screened: bool = False,
 ) -> DataFrame:
     """Quarantine like `transform`, but hand the clean rows straight on to the next stage."""
     raw = _with_tidy_headers(raw)
     clean = clean_feeds(raw, policy, years)
-    quarantine_rejected(raw, output_dir, policy)
+    if not screened:
+        quarantine_rejected(raw, output_dir, policy)
     return clean
 
 

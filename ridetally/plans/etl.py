@@ -3,13 +3,14 @@
 import logging
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.feeds.cleaning import lenient, strict
 from ridetally.feeds.definitions import PerFeed, read_pages
 from ridetally.feeds.extract import extract_feeds, require_good_pages
-from ridetally.feeds.transform import transform, transform_without_file
+from ridetally.feeds.transform import quarantine_rejected, transform, transform_without_file
 from ridetally.runtime import cached
 from ridetally.schemas import REPORTING_YEARS, YearSpan
 from ridetally.warehouse.changes import LoadReport
@@ -63,10 +64,11 @@ def run_etl(
     does a feed without one good page, unless `allow_feed_down`. Feeds that clean down to nothing
     may start a warehouse, but not empty one.
     """
-    raw = extract_feeds(_pages(spark, input_dir, allow_feed_down), output_dir)
+    screen = partial(quarantine_rejected, output_dir=output_dir, policy=strict)
+    raw = extract_feeds(_pages(spark, input_dir, allow_feed_down), output_dir, screen=screen)
     warehouse = warehouse or Warehouse(spark, f"{output_dir}/warehouse")
     with ExitStack() as caches:
-        clean = transform(raw, output_dir, strict, years, caches=caches)
+        clean = transform(raw, output_dir, strict, years, caches=caches, screened=True)
         is_first_run = warehouse.snapshot().number == 0
         load = load_if_changed(warehouse, as_batch(clean, input_dir), allow_empty=is_first_run)
     row_counts = dict(warehouse.row_counts().collect())
@@ -91,8 +93,10 @@ def refresh(
     fetched, stage = 0, "read the feeds"
     try:
         pages = _pages(warehouse.spark, input_dir, allow_feed_down)
-        raw = extract_feeds(pages, output_dir, tidy_keys=True)
-        with cached(transform_without_file(raw, output_dir, lenient, years)) as clean:
+        screen = partial(quarantine_rejected, output_dir=output_dir, policy=lenient)
+        raw = extract_feeds(pages, output_dir, tidy_keys=True, screen=screen)
+        clean = transform_without_file(raw, output_dir, lenient, years, screened=True)
+        with cached(clean):
             batch = as_batch(clean, input_dir)
             fetched, stage = batch.row_count, "replace the stored facts"
             load = replace_all(warehouse, batch, allow_empty)

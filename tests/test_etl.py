@@ -11,7 +11,9 @@ from ridetally.cli import main
 from ridetally.dashboard.kpis import headline
 from ridetally.dashboard.publish import read_panels
 from ridetally.dashboard.queries import headline_kpis, yearly_by_mode
-from ridetally.feeds.extract import FeedDown
+from ridetally.feeds.cleaning import lenient, rejected_rows, strict
+from ridetally.feeds.definitions import read_pages
+from ridetally.feeds.extract import FeedDown, extract_feeds, quarantine, read_extracted
 from ridetally.feeds.transform import CLEAN_FOLDER
 from ridetally.plans.etl import as_batch, refresh, run_etl
 from ridetally.plans.serving import load_and_publish
@@ -21,7 +23,7 @@ from ridetally.sources.database import in_process_database
 from ridetally.warehouse.export import scan_table
 from ridetally.warehouse.tables import FACTS, SUMMARY, Warehouse
 from tests.golden_feeds import write_pages
-from tests.support import day, frame, rows_of
+from tests.support import assert_same_rows, day, frame, rows_of
 
 
 def figures(warehouse):
@@ -63,6 +65,42 @@ def test_the_batch_job_loads_without_parsing_its_clean_file(
     assert landed.count() == result.load.row_count == 13
 
 
+@pytest.mark.parametrize("policy", [strict, lenient])
+def test_rejected_rows_are_found_without_scanning_the_raw_files(
+    spark, data_dir, warehouse, output_dir, monkeypatch, policy
+):
+    plans = {}
+
+    def note_plan(rows, folder, source):
+        plans[source] = rows._jdf.queryExecution().executedPlan().toString()
+        quarantine(rows, folder, source)
+
+    monkeypatch.setattr("ridetally.feeds.transform.quarantine", note_plan)
+    if policy is strict:
+        run_etl(spark, data_dir, output_dir, allow_feed_down=True)
+    else:
+        allowed = {"allow_empty": True, "allow_feed_down": True}
+        refresh(warehouse, data_dir, output_dir, **allowed).require_success()
+
+    for feed, landed in read_extracted(spark, output_dir).items():
+        plan = plans[feed.raw_table]
+        assert "InMemoryTableScan" in plan and "FileScan csv" not in plan
+        quarantined = spark.read.parquet(f"{output_dir}/quarantine/{feed.raw_table}")
+        assert_same_rows(quarantined.toArrow(), rejected_rows(landed, feed, policy).toArrow())
+
+
+def test_only_one_write_parses_the_pages(spark, tmp_path, output_dir, monkeypatch):
+    was_landed = []
+
+    def note_landing(rows, folder, source):
+        raw_table = f"raw_{source.removesuffix('_pages')}"
+        was_landed.append(Path(folder, raw_table, "_SUCCESS").exists())
+
+    monkeypatch.setattr("ridetally.feeds.extract.quarantine", note_landing)
+    extract_feeds(read_pages(spark, write_pages(tmp_path)), output_dir)
+    assert was_landed == [True, True]
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path, output_dir):
     with pytest.raises(AnalysisException):
         run_etl(spark, str(tmp_path), output_dir)
