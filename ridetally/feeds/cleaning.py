stream_clean_feeds: parse no counts for the lenient quarantine

Symptom: The quarantine pass parsed every count a second time, although lenient cleaning rejects rows only for a bad date or a null text.
Evidence: The step that parses each value once also hides unused values from column pruning. On the large input the two quarantine stages took 19.5 s of task CPU in the event log, and the plans had 4 Generate nodes.
Fix: Rejected rows are found with plain columns, so Spark parses only the values that the policy looks at.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1101 s, shuffle 1.73 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.31 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6086 -> 5836 s, shuffle 10.26 -> 10.25 GB, spill 10.01 -> 9.95 GB, read 23.21 -> 14.70 GB, longest task 112 -> 112 s, peak JVM execution memory of a task 1724 -> 1791 MB; with hot keys, at 1 GB of input CPU 1233 -> 1084 s, shuffle 1.73 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.34 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -59,8 +59,7 @@ POLICIES: dict[str, Policy] = {"strict": strict, "lenient": lenient}
 
 def parse_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add the `day`, and each count as a number under its short name; null where unreadable."""
-    counts = {name: parse_count(source) for name, source in feed.counts.items()}
-    return compute_once(raw, day=parse_date("date"), **counts)
+    return compute_once(raw, **_parsed_columns(feed))
 
 
 def in_years(years: YearSpan | None) -> Column:
@@ -88,7 +87,8 @@ def rejected_rows(raw: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
 
     Columns that cleaning ignores, such as free-text notes, are not read; `seq` leads to them.
     """
-    judged = parse_feed(raw, feed).withColumn("reason", policy(feed).fault)
+    # Unlike `parse_feed`, plain columns let Spark skip the values that the fault does not look at.
+    judged = raw.withColumns(_parsed_columns(feed)).withColumn("reason", policy(feed).fault)
     fields = [name for name in feed.fields if name in raw.columns]
     return judged.dropna(subset="reason").select("seq", "site_id", *fields, "reason")
 
@@ -122,6 +122,11 @@ def clean_feeds(raw: PerFeed, policy: Policy, years: YearSpan = REPORTING_YEARS)
     return union_all(clean_feed(rows, feed, policy, years) for feed, rows in raw.items())
 
 
+def _parsed_columns(feed: Feed) -> dict[str, Column]:
+    counts = {name: parse_count(source) for name, source in feed.counts.items()}
+    return {"day": parse_date("date"), **counts}
+
+
 def _accepted(raw: DataFrame, feed: Feed, rules: Rules, years: YearSpan | None) -> DataFrame:
     usable = parse_feed(raw, feed).where(rules.fault.isNull() & in_years(years))
     columns = dict.fromkeys(["seq", "site_id", "day", *feed.modes, *rules.identity])

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ridetally.catalog import all_queries
+from ridetally.feeds.cleaning import lenient, rejected_rows, strict
+from ridetally.feeds.definitions import read_raw
 from tests.support import plan_of
 
 QUERIES = all_queries()
@@ -52,5 +54,11 @@ def test_raw_rows_are_parsed_once_and_never_put_in_a_window(plan, name):
     assert "Window" not in text and "SortAggregate" not in text and "notes" not in text
 
 
+@pytest.mark.parametrize(("policy", "parses_counts"), [(lenient, False), (strict, True)])
+def test_rejecting_rows_parses_only_what_the_policy_asks(spark, awkward_dir, policy, parses_counts):
+    for feed, rows in read_raw(spark, awkward_dir).items():
+        assert ("as double" in plan_of(rejected_rows(rows, feed, policy))) == parses_counts
+
+
 def test_each_task_passes_on_only_its_own_busiest_sites(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("busiest_sites"))
